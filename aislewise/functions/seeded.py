@@ -4,11 +4,13 @@
 expressions give a row the same value in every run, on every cluster.
 """
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewise.functions.vectors import from_matrix
+
 DEFAULT_SEED = 42
 
 
@@ -22,17 +24,24 @@ def epoch_order(seed: int, epoch: Column | int) -> Column:
     return F.xxhash64(F.lit(f"epoch:{seed}"), F.lit(epoch).cast("int"), "row_id")
 
 
-def uniform(*keys: Column) -> Column:
-    """A uniform number strictly between 0 and 1."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+def _uniforms(states: np.ndarray, size: int) -> np.ndarray:
+    """For each 64-bit state, the next `size` outputs of SplitMix64, strictly between 0 and 1.
+
+    The constants are the generator's own (Steele, Lea and Flood, 2014).
+    """
+    bits = states[:, None] + np.arange(1, size + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52
 
 
 def normal_vector(purpose: str, seed: int, key: Column, size: int, scale: float = 1.0) -> Column:
     """`size` independent normal floats, by the Box-Muller transform."""
-    stream = F.lit(f"{purpose}:{seed}")
 
-    def draw(place: Column) -> Column:
-        radius = F.sqrt(-2 * F.ln(uniform(stream, key, place)))
-        return (scale * radius * F.cos(math.tau * uniform(stream, key, -place))).cast("float")
+    @F.arrow_udf("array<float>")
+    def draw(hashes: pa.Array) -> pa.Array:
+        lengths, angles = np.hsplit(_uniforms(hashes.to_numpy().view(np.uint64), 2 * size), 2)
+        normals = np.sqrt(-2 * np.log(lengths)) * np.cos(2 * np.pi * angles)
+        return from_matrix((scale * normals).astype(np.float32))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(size)), draw)
+    return draw(F.xxhash64(F.lit(f"{purpose}:{seed}"), key))

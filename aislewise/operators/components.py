@@ -6,13 +6,15 @@ shrinks the graph by a constant factor, so even a long chain takes a logarithmic
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.operators.joins import KeyedTable, fits_broadcast, lookup
 from aislewise.session import concurrently
 from aislewise.sources.scratch import Materialized, materialize
 
+_JUMPS = 3
+
 
 def component_sizes(rows: DataFrame) -> DataFrame:
     """One row per component: `min_user_id, n_users, n_items, n_rows`.
@@ -37,7 +39,7 @@ def component_sizes(rows: DataFrame) -> DataFrame:
     for step in count():
         if not links.count:
             return totals.drop("node")
-        leaders = KeyedTable.computed(_choose_leaders(links.df, step), "node")
+        leaders = _follow_leaders(KeyedTable.computed(_choose_leaders(links.df, step), "node"))
         contracted, merged = concurrently(
             spark, lambda: _contract(links.df, leaders), lambda: _merge_totals(totals, leaders)
         )
@@ -53,7 +55,7 @@ def _distinct_links(df: DataFrame, one_end: str, other_end: str) -> Materialized
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     """For each node, the first in a random order among its neighbours and itself."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     leader = F.when(priority("low") < priority("high"), F.col("low")).otherwise(F.col("high"))
@@ -61,6 +63,18 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 
+def _follow_leaders(leaders: KeyedTable) -> KeyedTable:
+    """Go on to the leader's leader a few times, so that one step contracts whole chains."""
+    above = KeyedTable(leaders.df.toDF("leader", "above"), ("leader",), leaders.size_bytes)
+    followed = leaders
+    for _ in range(_JUMPS):
+        df = lookup(followed.df, above).select("node", F.col("above").alias("leader"))
+        followed = KeyedTable(df, leaders.keys, leaders.size_bytes)
+        if not fits_broadcast(df.sparkSession, leaders.size_bytes):
+            followed = KeyedTable.computed(df, "node")
+    return followed
+
+
 def _contract(links: DataFrame, leaders: KeyedTable) -> Materialized:
     ends = [
         KeyedTable(leaders.df.toDF(end, f"{end}_leader"), (end,), leaders.size_bytes)

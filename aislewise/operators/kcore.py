@@ -1,5 +1,7 @@
 """Pruning rare users and items. Rows are counted, not distinct partners."""
 
+from collections import defaultdict
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
@@ -10,12 +12,15 @@ from aislewise.operators.joins import KeyedTable, fits_broadcast, fixed_width_by
 from aislewise.operators.ordering import top_k
 from aislewise.operators.skew import HotKeys, find_hot_keys
 from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import require_columns, small_table
+from aislewise.sources.tables import require_columns
 
 DEFAULT_K = 5
 
+# Below this many rows, shuffling the table costs less than the extra jobs that would avoid it.
+LARGE_TABLE_ROWS = 2_000_000
+
 # How often one sweep prunes users and then items before its result is written.
-_PASSES_PER_SWEEP = 2
+_PASSES_IF_LARGE, _PASSES_IF_SMALL = 2, 4
 
 
 def keep_supported(rows: DataFrame, key: str, k: int = DEFAULT_K) -> DataFrame:
@@ -33,85 +38,95 @@ def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The largest subset of the rows in which every user and every item has at least `k` rows.
 
     Nearly all pruning happens in the first few passes, which sweep the whole table. After them
-    comes a long, thin cascade. That is followed by recounting only the ids that just lost a row,
-    without shuffling or rewriting the table, for as many steps as it takes.
+    comes a long, thin cascade. In a large table that is followed by recounting only the ids that
+    just lost a row, without shuffling or rewriting the table, for as many steps as it takes.
     """
     require_columns(rows, ["row_id", *PAIR], "The interaction table")
     rows = with_both_ids(rows)
     if k <= 1:
         return rows
     hot = dict(zip(PAIR, find_hot_keys(rows, *[[key] for key in PAIR])))
-    previous = None
+    swept, is_large = None, True
     while True:
-        swept = materialize(_sweep(rows, k, hot), n_lost=F.count_if("_lost"))
+        passes = _PASSES_IF_LARGE if is_large else _PASSES_IF_SMALL
+        previous, swept = swept, materialize(_sweep(rows, k, hot, passes), lost=F.count_if("_lost"))
         if previous:
             previous.discard()
-        previous = swept
-        rows = swept.df.where(~F.col("_lost")).drop("_lost")
-        n_lost = swept.metrics["n_lost"]
-        if n_lost == 0 or _are_few(rows, n_lost):
-            lost = swept.df.where("_lost").select(PAIR)
-            rows, settled = _follow_cascade(rows, lost, n_lost, k, hot)
-            if settled:
-                return rows
-
-
-def _are_few(rows: DataFrame, n_pairs: int) -> bool:
-    return fits_broadcast(rows.sparkSession, fixed_width_bytes(n_pairs, len(PAIR)))
-
-
-def _sweep(rows: DataFrame, k: int, hot: dict[str, HotKeys]) -> DataFrame:
+        rows = swept.df.where("NOT _lost").drop("_lost")
+        n_lost, is_large = swept.metrics["lost"], swept.count >= LARGE_TABLE_ROWS
+        if n_lost and not (is_large and _are_few(rows, n_lost)):
+            continue
+        if dwindled := _dwindled(rows, k, hot):
+            hot = {key: hot[key].without(dwindled.get(key, ())) for key in PAIR}
+            continue
+        rows, is_core = _follow_cascade(rows, swept.df.where("_lost"), n_lost, k)
+        if is_core:
+            return rows
+
+
+def _sweep(rows: DataFrame, k: int, hot: dict[str, HotKeys], passes: int) -> DataFrame:
     """Prune users and items in turn. The rows of the last rare items stay, flagged `_lost`.
 
     Hot ids are spread over many windows, where they cannot be counted, so they pass unchecked.
     """
-    rows = rows.withColumn("_lost", F.lit(False))
-    for key in PAIR * _PASSES_PER_SWEEP:
+    is_rare = {}
+    for key in PAIR:
         support = F.count("*").over(Window.partitionBy(key, hot[key].salt("row_id")))
-        is_rare = (support < k) & (hot[key].fan_out() == 1)
-        rows = rows.where(~F.col("_lost")).withColumn("_lost", is_rare)
+        is_rare[key] = (support < k) & ~hot[key].is_hot()
+    rows = rows.withColumn("_lost", F.lit(False))
+    for key in PAIR * passes:
+        rows = rows.where("NOT _lost").withColumn("_lost", is_rare[key])
     return rows
 
 
+def _dwindled(rows: DataFrame, k: int, hot: dict[str, HotKeys]) -> dict[str, list[int]]:
+    """Per id column, the hashes of the once hot ids that now have fewer than `k` rows."""
+    ids = [
+        rows.where(hot[key].is_hot()).select(F.lit(key), F.xxhash64(key)).toDF("key", "hash")
+        for key in PAIR
+        if hot[key].hashes
+    ]
+    dwindled = defaultdict(list)
+    if ids:
+        for key, hashed, n in reduce(DataFrame.union, ids).groupBy("key", "hash").count().collect():
+            if n < k:
+                dwindled[key].append(hashed)
+    return dwindled
+
+
+def _are_few(rows: DataFrame, n_pairs: int) -> bool:
+    return fits_broadcast(rows.sparkSession, fixed_width_bytes(n_pairs, len(PAIR)))
+
+
 def _follow_cascade(
-    rows: DataFrame, lost: DataFrame, n_lost: int, k: int, hot: dict[str, HotKeys]
+    rows: DataFrame, lost: DataFrame, n_lost: int, k: int
 ) -> tuple[DataFrame, bool]:
-    """Recount the users of the `lost` pairs, then the items of whatever that drops, and so on.
+    """Recount the users of the `lost` rows, then the items of whatever that drops, and so on.
 
-    Hot ids, which the sweep let pass, are recounted too. Returns the remaining rows and whether
-    they are the core; they are not if the cascade grew too large to broadcast.
+    Returns the remaining rows and whether they are the core. They are not if the cascade grew too
+    large to broadcast.
     """
-    spark = rows.sparkSession
-    unchecked = {key: hot[key].hashes for key in PAIR if hot[key].hashes}
-    dropped = None
-    for key in cycle(PAIR):
-        remaining = rows
-        if dropped and dropped.count:
-            size = fixed_width_bytes(dropped.count, len(PAIR))
-            pairs = KeyedTable(dropped.df.select(PAIR), tuple(PAIR), size)
-            remaining = lookup(rows, pairs, how="left_anti")
-            if not _are_few(rows, dropped.count):
-                return remaining, False
-        if not n_lost and not unchecked:
-            return remaining, True
-
-        suspects = lost.select(F.xxhash64(key).alias("_suspect"))
-        if key in unchecked:
-            hashes = [[value] for value in unchecked.pop(key)]
-            suspects = suspects.union(small_table(spark, hashes, "_suspect bigint"))
-        newly = _pairs_of_rare_ids(remaining, key, suspects, k).withColumn("_new", F.lit(True))
-        earlier = dropped
-        if earlier:
-            newly = newly.union(earlier.df.withColumn("_new", F.lit(False)))
-        dropped = materialize(newly, n_lost=F.count_if("_new"))
-        if earlier:
-            earlier.discard()
-        lost, n_lost = dropped.df.where("_new"), dropped.metrics["n_lost"]
+    remaining, dropped, keys = rows, None, cycle(PAIR)
+    while n_lost:
+        pairs = _pairs_of_rare_ids(remaining, next(keys), lost, k).withColumn("_new", F.lit(True))
+        if dropped:
+            pairs = pairs.union(dropped.df.withColumn("_new", F.lit(False)))
+        previous, dropped = dropped, materialize(pairs, lost=F.count_if("_new"))
+        if previous:
+            previous.discard()
+        lost, n_lost = dropped.df.where("_new"), dropped.metrics["lost"]
+
+        size = fixed_width_bytes(dropped.count, len(PAIR))
+        gone = KeyedTable(dropped.df.select(PAIR), tuple(PAIR), size)
+        remaining = lookup(rows, gone, how="left_anti")
+        if not _are_few(rows, dropped.count):
+            break
+    return remaining, not n_lost
 
 
 def _pairs_of_rare_ids(rows: DataFrame, key: str, suspects: DataFrame, k: int) -> DataFrame:
     """The pairs of the suspected ids that have under `k` rows. Seeing `k` rows clears an id."""
-    suspected = rows.join(F.broadcast(suspects), F.xxhash64(key) == F.col("_suspect"), "left_semi")
-    evidence = top_k(suspected.select(PAIR), PAIR, k, by=[key])
+    suspected = rows.select(PAIR).join(F.broadcast(suspects.select(key)), key, "left_semi")
+    evidence = top_k(suspected, PAIR, k, by=[key])
     support = F.count("*").over(Window.partitionBy(key))
     return evidence.withColumn("n", support).where(F.col("n") < k).select(PAIR).distinct()

@@ -1,13 +1,12 @@
 """Ranks and top-k lists that never bring a whole table or group to one task."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import small_table
 
 Order = Sequence[Column | str]
 
@@ -24,28 +23,28 @@ def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFr
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, by: str | None = None) -> DataFrame:
     """Number all rows from 0, without gaps, in an order that has no ties.
 
     The rows are range-partitioned, numbered within each partition and written, which fixes the
     ranges for good. One offset per partition then makes the numbers global. Numbering starts anew
-    for each value of `by`, of which there must be a fixed few.
+    for each value of the column `by`, of which there must be a fixed few.
     """
-    ranges = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = materialize(
-        ranges.withColumns(
-            {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    ).df
-    keys = [*by, "_part"]
-    extents = placed.groupBy(keys).agg(F.min("_place"), F.count("*")).collect()
-
-    numbered, shifts = Counter(), []
-    for *group, part, first_place, size in sorted(extents, key=lambda extent: extent["_part"]):
-        shifts.append((*group, part, numbered[tuple(group)] - first_place))
-        numbered[tuple(group)] += size
-    schema = f"{placed.select(keys).schema.toDDL()}, _shift bigint"
-    shifted = placed.join(F.broadcast(small_table(df.sparkSession, shifts, schema)), keys)
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(
-        "_part", "_place", "_shift"
-    )
+    order = [by, *order] if by else order
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(place)).df
+    group = F.col(by) if by else F.lit("all")
+    extents = placed.groupBy("_part", group).agg(F.min("_place"), F.count("*")).collect()
+
+    numbered, shifts = Counter(), defaultdict(dict)
+    for part, value, first_place, size in sorted(extents, key=lambda extent: extent["_part"]):
+        shifts[value][part] = numbered[value] - first_place
+        numbered[value] += size
+
+    number = F.lit(None).cast("long")
+    for value, by_part in shifts.items():
+        listed = ", ".join(f"{by_part.get(part, 0)}L" for part in range(max(by_part) + 1))
+        shifted = F.expr(f"_place + array({listed})[_part]")
+        number = F.when(group.eqNullSafe(value), shifted).otherwise(number)
+    return placed.withColumn(name, number).drop(*place)

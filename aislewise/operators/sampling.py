@@ -120,6 +120,6 @@ def assign_minibatches(
     """Each row's `batch_no` in each epoch's shuffle. Only an epoch's last batch can be short."""
     visits = rows.select(F.explode(F.lit(list(epochs))).alias("epoch"), "row_id")
     order = [epoch_order(seed, F.col("epoch")), "row_id"]
-    shuffled = number_rows(visits, order, "place", by=["epoch"])
+    shuffled = number_rows(visits, order, "place", by="epoch")
     batch_no = floor_div(F.col("place"), batch_size)
     return shuffled.select("epoch", "row_id", batch_no.alias("batch_no"))

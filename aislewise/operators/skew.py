@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,15 @@ class HotKeys:
         """`xxhash64` of every hot key."""
         return [key for tier in self.by_fan_out.values() for key in tier]
 
+    def without(self, hashes: Collection[int]) -> "HotKeys":
+        """These hot keys, with some of them ordinary again."""
+        tiers = {n: [h for h in tier if h not in hashes] for n, tier in self.by_fan_out.items()}
+        return HotKeys(self.keys, {n: tier for n, tier in tiers.items() if tier})
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.fan_out() > 1
+
     def fan_out(self) -> Column:
         """Into how many groups a row's key is split; 1 for an ordinary key."""
         hashed = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"

@@ -6,7 +6,7 @@ each wanted value is closed in on by a few histogram passes, which shuffle nothi
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,24 +65,20 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, summary, _SUMMARY_SCHEMA)
 
 
-def _histograms(df: DataFrame, searches) -> dict[tuple, list]:
+def _histograms(df: DataFrame, searches: Iterable[_Search]) -> dict[tuple, list]:
     """For each open range, its filled buckets as `(least, greatest, count)`, from one scan."""
     ranges = sorted({search[:3] for search in searches if search.low < search.high})
-    matches = [
-        F.when(
-            _number(column).between(low, high),
-            F.struct(
-                F.lit(number).alias("range"),
-                F.width_bucket(_number(column), F.lit(low), F.lit(high), _BUCKETS).alias("bucket"),
-                _number(column).alias("value"),
-            ),
-        )
-        for number, (column, low, high) in enumerate(ranges)
-    ]
+    columns = sorted({column for column, _, _ in ranges})
+    bounds = small_table(
+        df.sparkSession,
+        [(number, columns.index(column), *ends) for number, (column, *ends) in enumerate(ranges)],
+        "range_no int, column_no int, low double, high double",
+    )
     buckets = (
-        df.select(F.inline(F.array(*matches)))
-        .where(F.col("range").isNotNull())
-        .groupBy("range", "bucket")
+        df.select(F.posexplode(F.array(*map(_number, columns))).alias("column_no", "value"))
+        .join(F.broadcast(bounds), "column_no")
+        .where("value BETWEEN low AND high")
+        .groupBy("range_no", F.width_bucket("value", "low", "high", _BUCKETS))
         .agg(F.min("value"), F.max("value"), F.count("*"))
     )
     histograms = defaultdict(list)

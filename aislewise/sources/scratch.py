@@ -69,7 +69,8 @@ def materialize(df: DataFrame, *, under: str | None = None, **metrics: Column) -
     writer = df.observe(observation, F.count("*").alias("_count"), *named).write
     # Trying to dictionary-encode vectors costs time and never pays.
     has_vectors = any(isinstance(field.dataType, ArrayType) for field in df.schema)
-    writer.option("parquet.enable.dictionary", not has_vectors).parquet(path)
+    writer.option("parquet.enable.dictionary", not has_vectors)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     observed = dict(observation.get)
     stored = spark.read.schema(df.schema).parquet(path)
     return Materialized(stored, observed.pop("_count"), observed, path)
