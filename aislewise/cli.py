@@ -61,6 +61,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "compare-versions": evaluate.compare_versions,
     "factorize": factorize.factorize,
     "learn-ranking": factorize.learn_ranking,
+    "score": recommend.score,
     "recommend": recommend.recommend,
     "deliver": deliveries.deliver,
     "erase": erase.erase,

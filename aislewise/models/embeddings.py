@@ -1,4 +1,4 @@
-"""User and item vectors as a table, `side, id, vec`. It grows with the ids and stays distributed."""
+"""User and item vectors as a table of `side, id, vec`, which is never collected."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -59,7 +59,8 @@ class Embeddings:
     def vectors(self, side: str) -> KeyedTable:
         """A lookup table that adds `user_vec` or `item_vec`."""
         size = fixed_width_bytes(self.counts[side], 4 + self.dim // 2)
-        return KeyedTable(self.of(side).withColumnRenamed("vec", f"{side}_vec"), (SIDES[side],), size)
+        named = self.of(side).withColumnRenamed("vec", f"{side}_vec")
+        return KeyedTable(named, (SIDES[side],), size)
 
     def known(self, side: str) -> KeyedTable:
         """A lookup table that adds `user_known` or `item_known`, without reading the vectors."""

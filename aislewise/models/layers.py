@@ -76,7 +76,9 @@ class DenseLayers(NamedTuple):
             scores[chunk] = np.maximum(of_users[chunk, None], negated) @ weights
         return scores + (self.output[0, -1] - negated @ weights)
 
-    def gradients(self, inputs: np.ndarray, ratings: np.ndarray) -> tuple["DenseLayers", np.ndarray]:
+    def gradients(
+        self, inputs: np.ndarray, ratings: np.ndarray
+    ) -> tuple["DenseLayers", np.ndarray]:
         """The gradients of the mean squared error by the layers and by the inputs."""
         active, predictions = self._forward(inputs)
         by_output = (2 / len(ratings) * (predictions - ratings))[:, None]

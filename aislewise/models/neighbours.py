@@ -7,6 +7,7 @@ as many clusters as those needed. So vectors with little structure cost more tim
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +44,14 @@ def nearest_items(
         schema = "item_id bigint, rank int, neighbour_id bigint, similarity double"
         return small_table(items.sparkSession, [], schema)
 
-    centres = _cluster(targets.df, min(_MAX_CLUSTERS, math.isqrt(targets.count)), seed)
+    sample = partial(sample_vectors, targets.df, "target_id", targets.count)
+    centres = _cluster(targets.df, sample(min(_MAX_CLUSTERS, math.isqrt(targets.count)), seed))
     members = materialize(_assign(targets.df, centres)).df
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
 
-    n_probed = _clusters_needed(members, centres, k, recall, seed)
+    n_probed = _clusters_needed(members, centres, sample(_PROBES, seed + 1), k, recall)
     routed = materialize(_route(items, centres, n_probed, sizes, k + 1)).df
     queries = routed.selectExpr(
         "explode(cells) AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip"
@@ -74,20 +76,21 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([chunk.argmax(axis=1) for chunk in _closeness(vectors, centres)])
 
 
-def _cluster(targets: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
+def _cluster(targets: DataFrame, sampled: np.ndarray) -> np.ndarray:
     """Unit-length centres: sampled vectors, moved by one step of spherical k-means."""
-    seeds = unit_rows(sample_vectors(targets, "target_id", n_clusters, seed)).astype(np.float32)
+    seeds = unit_rows(sampled).astype(np.float32)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(seeds.shape)
+        sums, is_used = np.zeros(seeds.shape), np.zeros(len(seeds), bool)
         for batch in batches:
             vectors = unit_rows(to_matrix(batch["vec"]))
             cells, of_batch = sum_by_key(_nearest(vectors, seeds), vectors)
             sums[cells] += of_batch
-        yield pa.record_batch({"cell": np.arange(len(sums)), "vec": from_matrix(sums)})
+            is_used[cells] = True
+        yield pa.record_batch({"cell": np.flatnonzero(is_used), "vec": from_matrix(sums[is_used])})
 
-    partial = targets.mapInArrow(partial_sums, "cell bigint, vec array<double>")
-    totals = sum_arrays(partial, ["cell"], "vec").toArrow().sort_by("cell")
+    of_tasks = targets.mapInArrow(partial_sums, "cell bigint, vec array<double>")
+    totals = sum_arrays(of_tasks, ["cell"], "vec").toArrow().sort_by("cell")
     return unit_rows(to_matrix(totals["vec"])).astype(np.float32)
 
 
@@ -100,10 +103,9 @@ def _assign(targets: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _clusters_needed(
-    members: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
+    members: DataFrame, centres: np.ndarray, probes: np.ndarray, k: int, recall: float
 ) -> int:
     """How many of its nearest clusters hold the share `recall` of a typical item's neighbours."""
-    probes = sample_vectors(members, "target_id", _PROBES, seed + 1)
     neighbours = search_everywhere(probes, members, _cosines, k + 1).where("rank > 1")
     found = members.join(F.broadcast(neighbours), "target_id").select("query_id", "cell").collect()
     closeness = np.concatenate(list(_closeness(probes, centres)))

@@ -31,7 +31,7 @@ class RatingNetwork:
         return RatingNetwork(self.embeddings.overlaid_with(newer.embeddings.table), newer.layers)
 
     def inputs(self, pairs: DataFrame) -> DataFrame:
-        """Add `user_known`, `item_known` and `features`: both vectors, or null if one is missing."""
+        """Add `user_known`, `item_known` and `features`: both vectors, null if one is missing."""
         return self.embeddings.attach(pairs).select(
             *pairs.columns,
             F.col("user_vec").isNotNull().alias("user_known"),
@@ -75,7 +75,8 @@ class RatingNetwork:
             complete = pc.and_(users.is_valid(), items.is_valid())
             rows = complete.to_numpy(zero_copy_only=False)
             scores = np.zeros(len(rows))
-            scores[rows] = layers.score(*(to_matrix(v.filter(complete), dim) for v in (users, items)))
+            vectors = [to_matrix(side.filter(complete), dim) for side in (users, items)]
+            scores[rows] = layers.score(*vectors)
             return pa.array(scores, mask=~rows)
 
         return score("user_vec", "item_vec")

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import floor_div, without_noise
@@ -11,11 +11,9 @@ from aislewise.functions.vectors import to_matrix
 from aislewise.models.embeddings import Embeddings
 from aislewise.models.network import RatingNetwork
 from aislewise.models.retrieval import sample_vectors, search_cells, search_everywhere
-from aislewise.operators.activity import matrix_shape
 from aislewise.operators.interactions import PAIR
 from aislewise.operators.joins import KeyedTable, fixed_width_bytes, lookup
 from aislewise.operators.ordering import number_rows, top_k
-from aislewise.session import shuffle_partitions
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table
 
@@ -61,7 +59,9 @@ def recommend_unseen(
     searches = _blocks_to_search(
         embeddings.of("user"), history, catalogue, embeddings.counts["item"], k, depth
     )
-    queries = searches.selectExpr("block AS cell", "user_id AS query_id", "vec", "seen.item_id AS skip")
+    queries = searches.selectExpr(
+        "block AS cell", "user_id AS query_id", "vec", "seen.item_id AS skip"
+    )
     targets = catalogue.selectExpr(f"place DIV {_BLOCK} AS cell", "item_id AS target_id", "vec")
     return search_cells(queries, targets, network.layers.score_grid, k).selectExpr(
         "query_id AS user_id", "rank", "target_id AS item_id", "score"
@@ -76,9 +76,11 @@ def _order_by_promise(
     An item's promise is the closest it comes to, or the furthest it gets into, the top `k` of any
     user in a sample. The depth is measured on other users.
     """
-    score, items = network.layers.score_grid, network.embeddings.of("item")
-    items = items.repartition(shuffle_partitions(items.sparkSession), "item_id")
-    probes = sample_vectors(network.embeddings.of("user"), "user_id", 2 * _PROBES, seed)
+    score, vectors = network.layers.score_grid, network.embeddings
+    spark = vectors.table.sparkSession
+    items = vectors.of("item").repartition(spark.sparkContext.defaultParallelism, "item_id")
+    n_users = vectors.counts["user"]
+    probes = sample_vectors(vectors.of("user"), "user_id", n_users, 2 * _PROBES, seed)
     best = search_everywhere(probes, items.toDF("target_id", "vec"), score, k).collect()
     entry_scores = np.full(len(probes), np.inf)
     np.minimum.at(entry_scores, [row["query_id"] for row in best], [row["score"] for row in best])
@@ -93,7 +95,7 @@ def _order_by_promise(
 
     is_everyone = len(probes) < 2 * _PROBES
     wanted = [[row["target_id"]] for row in best if is_everyone or row["query_id"] >= _PROBES]
-    found = catalogue.join(small_table(items.sparkSession, wanted, "item_id bigint"), "item_id")
+    found = catalogue.join(F.broadcast(small_table(spark, wanted, "item_id bigint")), "item_id")
     places = [place for (place,) in found.select("place").collect()]
     return catalogue, 1 + int(np.quantile(places, 1 if is_everyone else recall, method="higher"))
 
@@ -139,24 +141,22 @@ def recommend_popular(
     return lookup(chosen, by_place).select("user_id", "rank", "item_id", "n_users")
 
 
-def _share_of_all(column: str):
+def _share_of_all(column: str) -> Column:
     """A row's share of the column's total, in a report of a fixed few rows."""
     return F.try_divide(column, F.sum(column).over(Window.partitionBy()))
 
 
 def coverage(embeddings: Embeddings, rows: DataFrame) -> DataFrame:
     """Interactions, users and items for each of the four cases of user and item being known."""
-    cases = ["user_known", "item_known"]
     combinations = [(user, item) for user in (True, False) for item in (True, False)]
     grid = small_table(rows.sparkSession, combinations, "user_known boolean, item_known boolean")
-    counted = grid.join(matrix_shape(embeddings.flag_known(rows), cases), cases, "left").fillna(0)
-    return counted.select(
-        *cases,
-        F.col("n_rows").alias("n_interactions"),
-        "n_users",
-        "n_items",
-        _share_of_all("n_rows").alias("share"),
+    flagged = embeddings.flag_known(rows).unionByName(grid, allowMissingColumns=True)
+    counted = flagged.groupBy(grid.columns).agg(
+        F.count("user_id").alias("n_interactions"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("item_id").alias("n_items"),
     )
+    return counted.withColumn("share", _share_of_all("n_interactions"))
 
 
 def exposure_by_popularity(items: DataFrame, history: DataFrame, slots: DataFrame) -> DataFrame:
@@ -164,7 +164,10 @@ def exposure_by_popularity(items: DataFrame, history: DataFrame, slots: DataFram
     demand = history.groupBy("item_id").agg(F.count("*").alias("n_interactions"))
     shown = slots.groupBy("item_id").agg(F.count("*").alias("n_slots"))
     counted = materialize(
-        items.select("item_id").join(demand, "item_id", "left").join(shown, "item_id", "left").fillna(0)
+        items.select("item_id")
+        .join(demand, "item_id", "left")
+        .join(shown, "item_id", "left")
+        .fillna(0)
     )
     ordered = number_rows(counted.df, [F.desc("n_interactions"), "item_id"], "place")
     decile = floor_div(10 * F.col("place"), max(1, counted.count)) + 1
@@ -175,5 +178,8 @@ def exposure_by_popularity(items: DataFrame, history: DataFrame, slots: DataFram
         F.count_if(F.col("n_slots") > 0).alias("n_items_shown"),
     )
     return deciles.withColumns(
-        {"interaction_share": _share_of_all("n_interactions"), "slot_share": _share_of_all("n_slots")}
+        {
+            "interaction_share": _share_of_all("n_interactions"),
+            "slot_share": _share_of_all("n_slots"),
+        }
     )

@@ -84,7 +84,7 @@ class Registry:
         """The versions with the `value` last logged for a metric, or null if that is not finite."""
         newest = F.max(F.struct("logged_at", "metric_value"))["metric_value"]
         logged = self.run_metrics().where(F.col("metric") == metric)
-        values = logged.groupBy("run_id").agg(newest.alias("value")).where(is_finite(F.col("value")))
+        values = logged.groupBy("run_id").agg(F.when(is_finite(newest), newest).alias("value"))
         return self.versions().join(values, "run_id", "left")
 
     def set_production(self, version: int | None) -> None:
@@ -102,6 +102,8 @@ class Registry:
         return small_table(self.spark, [], SCHEMAS[name])
 
     def _replace_versions(self, versions: DataFrame) -> None:
+        if not self._metrics.commits():
+            self._metrics.commit(0, self.run_metrics())
         self._states.commit(self._states.next_commit(), versions.coalesce(1))
 
     def _log(self, run_id: str | None, metrics: Mapping[str, float | None]) -> str:

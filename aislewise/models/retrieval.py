@@ -12,7 +12,6 @@ from aislewise.functions.numeric import ceil_div
 from aislewise.functions.vectors import to_matrix
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.operators.ordering import top_k
-from aislewise.session import shuffle_partitions
 
 # Scores each row of a matrix of queries with each row of a matrix of targets.
 GridScorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -39,17 +38,20 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | (tied & (lowest > -np.inf)))
 
 
-def sample_vectors(vectors: DataFrame, key: str, size: int, seed: int) -> np.ndarray:
-    """The `vec` of at most `size` rows, chosen and ordered by a seeded hash of `key`."""
-    chosen = vectors.select(key, "vec").orderBy(F.xxhash64(F.lit(seed), key)).limit(size).toArrow()
-    return to_matrix(chosen["vec"])
+def sample_vectors(vectors: DataFrame, key: str, count: int, size: int, seed: int) -> np.ndarray:
+    """The `vec` of at most `size` of the `count` rows, chosen by a seeded hash of `key`."""
+    draw = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
+    likely = vectors.where(draw <= (2 * size + 100) / count)
+    return to_matrix(likely.orderBy(draw).limit(size).select("vec").toArrow()["vec"])
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, [F.desc("score"), "target_id"], k, by=["query_id"])
 
 
-def search_everywhere(probes: np.ndarray, targets: DataFrame, score: GridScorer, k: int) -> DataFrame:
+def search_everywhere(
+    probes: np.ndarray, targets: DataFrame, score: GridScorer, k: int
+) -> DataFrame:
     """The exact `k` best of all `target_id, vec` rows for a fixed few queries, in one scan.
 
     `query_id` is the query's row in `probes`.
@@ -73,7 +75,7 @@ def search_cells(queries: DataFrame, targets: DataFrame, score: GridScorer, k: i
     cell to be searched, with `skip` listing that cell's targets that the query must not get.
     A crowded cell is cut into tiles, so that no task grows with it and nothing is left out.
     """
-    tasks = shuffle_partitions(queries.sparkSession)
+    tasks = queries.sparkSession.sparkContext.defaultParallelism
     members = queries.select("cell", F.lit(True).alias("asks")).union(
         targets.select("cell", F.lit(False))
     )
@@ -89,14 +91,17 @@ def search_cells(queries: DataFrame, targets: DataFrame, score: GridScorer, k: i
         own_slice = F.pmod(F.xxhash64(f"{own}_id"), f"{own}_slices")
         every_slice = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
         placed = df.withColumn(f"{own}_slice", own_slice).withColumn(f"{other}_slice", every_slice)
-        return placed.drop(*cuts.df.columns[1:]).groupBy("cell", "query_slice", "target_slice")
+        # New aliases keep the two sides' columns apart even if they come from one table.
+        kept = [f"{name} AS {name}" for name in (*df.columns, "query_slice", "target_slice")]
+        return placed.selectExpr(kept).groupBy("cell", "query_slice", "target_slice")
 
     def search(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
         return _search_tile(tile_queries, tile_targets, score, k)
 
     # A popular cell's targets are copied many times, so they are spread before they are copied.
     spread = lookup(targets, cuts).repartition(tasks, "target_id")
-    tiles = tiled(lookup(queries, cuts), "query", "target").cogroup(tiled(spread, "target", "query"))
+    asking = tiled(lookup(queries, cuts), "query", "target")
+    tiles = asking.cogroup(tiled(spread, "target", "query"))
     return _ranked(tiles.applyInArrow(search, _MATCH_SCHEMA), k)
 
 

@@ -75,6 +75,11 @@ class ModelStore:
         units = small_table(self.spark, network.layers.units(), layer_schema)
         tables["dense_layers"] = units.coalesce(1)
 
+        for name in tables:
+            entry = next(files.list_names(self.spark, table_path(self.root, name)), None)
+            if entry and not entry.startswith("model_version="):
+                raise FileExistsError(f"Cannot add to {name} in {self.root}: it is not partitioned")
+
         def write(name: str) -> int:
             return write_table(tables[name], paths[name]).count()
 
@@ -95,6 +100,7 @@ class ModelStore:
 
     def production(self) -> RatingNetwork:
         """The production network; if there is none, an untrained one that knows no user or item."""
+        files.require_path(self.spark, self.root)
         entry = self.registry.production()
         dim = entry["embedding_dim"] if entry else PRODUCTION_SETTINGS.embedding_dim
         return (entry and self._read(entry["model_version"], dim)) or RatingNetwork(

@@ -144,13 +144,13 @@ def concentration(levels: DataFrame) -> DataFrame:
     )
 
 
-def matrix_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def matrix_shape(rows: DataFrame) -> DataFrame:
     """The size of the user-item matrix: rows, distinct ids and density.
 
     `user_slots` and `item_slots` are the embedding rows it would take without reindexing.
     Repeated pairs count, so the density can exceed 1.
     """
-    shape = rows.groupBy(*by).agg(
+    shape = rows.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),

@@ -30,7 +30,9 @@ def lowest_rmse(versions: DataFrame) -> DataFrame:
 
 def compare_on_common_rows(logged: DataFrame) -> DataFrame:
     """Each version's errors beside the mean baseline's, on the rows that every version scored."""
-    usable = logged.where(is_usable()).select("test_row_id", "model_version", "rating", "prediction")
+    usable = logged.where(is_usable()).select(
+        "test_row_id", "model_version", "rating", "prediction"
+    )
     candidates = materialize(usable.select("model_version").distinct())
     n_versions = F.count("*").over(Window.partitionBy("test_row_id"))
     common = usable.withColumn("n", n_versions).where(F.col("n") == candidates.count).drop("n")

@@ -33,7 +33,7 @@ def component_sizes(rows: DataFrame) -> DataFrame:
     of_users = users.df.selectExpr(
         "node", "user_id AS min_user_id", "1L AS n_users", "0L AS n_items", "n_rows"
     )
-    of_items = rows.select(F.col("item_id").alias("node")).distinct().withColumn("n_items", F.lit(1))
+    of_items = rows.select("item_id").distinct().selectExpr("item_id AS node", "1L AS n_items")
     totals = _add_up(of_users.unionByName(of_items, allowMissingColumns=True))
 
     for step in count():

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from aislewise.functions.events import EVENT_WEIGHTS, event_weight
 from aislewise.sources.tables import require_columns
 
+INTERACTION_SCHEMA = "row_id bigint, user_id bigint, item_id bigint, rating double"
+
 # The two sides of the interaction graph and their id columns.
 SIDES = {"user": "user_id", "item": "item_id"}
 PAIR = list(SIDES.values())

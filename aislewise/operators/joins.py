@@ -59,11 +59,6 @@ class KeyedTable:
         stored = materialize(df, size_bytes=_total_bytes(df))
         return cls(stored.df, keys, stored.metrics["size_bytes"])
 
-    @classmethod
-    def stored(cls, df: DataFrame, *keys: str) -> "KeyedTable":
-        """Measure a table that is cheap to read again."""
-        return cls(df, keys, df.agg(_total_bytes(df)).first()[0])
-
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "KeyedTable":
         """The table with rows or columns left out, for which the size bound still holds."""
         return replace(self, df=narrow(self.df))

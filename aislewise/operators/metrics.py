@@ -74,7 +74,7 @@ def prediction_metrics(
     totals = prediction_errors(scored, by, n_relevant.alias("n_relevant"))
     first = highest_scored(scored, by, order or best_first("row_id"), k)
     hits = first.groupBy(*by).agg(n_relevant.alias("hits"))
-    counted = totals.join(hits, list(by), "left") if by else totals.withColumn("hits", hits.scalar())
+    counted = totals.join(hits, [*by], "left") if by else totals.withColumn("hits", hits.scalar())
     return counted.withColumns(
         {
             "precision_at_k": F.zeroifnull(F.try_divide("hits", F.least("n_rows", F.lit(k)))),
@@ -99,7 +99,9 @@ def against_baseline(scored: DataFrame, mean_rating: float, k: int = DEFAULT_CUT
     return prediction_metrics(stacked, ["model"], order, k).agg(*columns)
 
 
-def user_ranking_metrics(scored: DataFrame, by: Sequence[str], k: int = DEFAULT_CUTOFF) -> DataFrame:
+def user_ranking_metrics(
+    scored: DataFrame, by: Sequence[str], k: int = DEFAULT_CUTOFF
+) -> DataFrame:
     """Precision, recall and NDCG of each user's own first `k` items, averaged per group.
 
     Only users with a relevant item count. A repeated pair takes its highest rating and prediction.

@@ -108,7 +108,7 @@ def log_summary(events: DataFrame) -> DataFrame:
     with the ids would copy every row twice more.
     """
     n_names = events.agg(F.count_distinct("event")).scalar()
-    span = F.struct(F.count("*").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"))
+    span = F.expr("struct(count(*) AS n, min(day) AS first, max(day) AS last)")
     days = daily_counts(events).agg(span).scalar()
     return (
         matrix_shape(with_common_names(events))

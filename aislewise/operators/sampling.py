@@ -62,7 +62,8 @@ def sample_users(
     identified = rows.where(F.col("user_id").isNotNull())
     users = materialize(identified.select("user_id").distinct())
     if users.count > size:
-        rows = rows.where(is_among_first(users.df, digest("sample", seed, "user_id"), lambda _: size))
+        order = digest("sample", seed, "user_id")
+        rows = rows.where(is_among_first(users.df, order, lambda _: size))
     users.discard()
     return rows
 

@@ -1,9 +1,9 @@
 """Estimates from mergeable sketches: one scan, and a shuffle that does not grow with the ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.operators.interactions import SIDES
+from aislewise.operators.interactions import SIDES, by_side
 from aislewise.operators.profiling import with_day
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -12,14 +12,27 @@ _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks m keys is off by at most 3.5 / m of all rows.
 _TRACKED_PER_HEAVY_ID = 40
 
+_MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    """Groups the scan's tasks, so that their sketches are merged in two steps, not in one task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
 
 def daily_reach(rows: DataFrame) -> DataFrame:
     """Estimated distinct users and items per day, per trailing week and to date.
 
     Longer periods are unions of the daily sketches, of which the calendar allows only so many.
     """
-    daily = with_day(rows).groupBy("day")
     sketches = [F.hll_sketch_agg(key, _LOG_REGISTERS).alias(side) for side, key in SIDES.items()]
+    daily = (
+        with_day(rows)
+        .groupBy("day", _merge_group())
+        .agg(F.count("*").alias("n"), *sketches)
+        .groupBy("day")
+        .agg(F.sum("n").alias("n_events"), *[F.hll_union_agg(side).alias(side) for side in SIDES])
+    )
     days = Window.orderBy(F.unix_date("day"))
     estimates = []
     for side in SIDES:
@@ -32,7 +45,7 @@ def daily_reach(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias(f"{side}s_{period}")
             for period, sketch in periods.items()
         ]
-    return daily.agg(F.count("*").alias("n_events"), *sketches).select("day", "n_events", *estimates)
+    return daily.select("day", "n_events", *estimates)
 
 
 def heavy_hitters(rows: DataFrame, share: float = 0.005) -> DataFrame:
@@ -41,20 +54,14 @@ def heavy_hitters(rows: DataFrame, share: float = 0.005) -> DataFrame:
     Estimates are off by under a tenth of `share`. The cut is lowered by as much, so no heavy id
     is missed and none below 0.8 of `share` appears.
     """
-    cut = 0.9 * share
-    sizes = F.lit(int(2 / share)), F.lit(int(_TRACKED_PER_HEAVY_ID / share))
-    sides = [
-        F.struct(
-            F.lit(side).alias("side"),
-            F.count(key).alias("total"),
-            F.call_function("approx_top_k", F.col(key), *sizes).alias("heaviest"),
-        )
-        for side, key in SIDES.items()
-    ]
+    tracked, listed = int(_TRACKED_PER_HEAVY_ID / share), int(2 / share)
     return (
-        rows.agg(F.array(*sides).alias("sides"))
-        .select(F.inline("sides"))
-        .select("side", "total", F.inline("heaviest").alias("original_id", "n_events"))
-        .where(F.col("original_id").isNotNull() & (F.col("n_events") >= cut * F.col("total")))
-        .drop("total")
+        by_side(rows)
+        .groupBy("side", _merge_group())
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(original_id, {tracked}) s"))
+        .groupBy("side")
+        .agg(F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(s, {tracked}) s"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(s, {listed})) AS (original_id, n_events)")
+        .where(F.col("n_events") >= 0.9 * share * F.col("total"))
+        .select("side", "original_id", "n_events")
     )

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislewise.session import shuffle_partitions
@@ -59,23 +59,25 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each set of key columns, the keys that would fill over a quarter of a shuffle partition.
 
-    One scan feeds a frequent-items sketch per key set; no row is shuffled.
+    One scan serves all key sets, and only the counts of a small sample are shuffled.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     quarters = 4 * shuffle_partitions(spark)
-    tracked = min(1_000_000, max(1024, 16 * quarters))
-    sizes = F.lit(min(quarters, tracked)), F.lit(tracked)
-    sketches = [F.call_function("approx_top_k", F.xxhash64(*keys), *sizes) for keys in key_sets]
-    n_sampled, *heaviest = rows.sample(rate, seed=0).agg(F.count("*"), *sketches).first()
-
-    tolerated = max(n_sampled / quarters, min_rows * rate)
-    found = []
-    for keys, counts in zip(key_sets, heaviest):
-        tiers = defaultdict(list)
-        for key, count in counts or []:
-            if count > tolerated:
-                tiers[4 ** (1 + math.ceil(math.log(count / tolerated, 4)))].append(key)
-        found.append(HotKeys(tuple(keys), dict(tiers)))
-    return found
+
+    sampled = Observation()
+    key_columns = dict.fromkeys(key for keys in key_sets for key in keys)
+    sample = rows.select(*key_columns).sample(rate, seed=0)
+    sample = sample.observe(sampled, F.count("*").alias("n"))
+    hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+    counts = sample.select(hashes.alias("key_set", "hash")).groupBy("key_set", "hash").count()
+    large = counts.where(F.col("count") > min_rows * rate).orderBy(F.desc("count"))
+
+    tiers = [defaultdict(list) for _ in key_sets]
+    heaviest = large.take(quarters * len(key_sets))
+    tolerated = heaviest and max(sampled.get["n"] / quarters, min_rows * rate)
+    for key_set, key, count in heaviest:
+        if count > tolerated:
+            tiers[key_set][4 ** (1 + math.ceil(math.log(count / tolerated, 4)))].append(key)
+    return [HotKeys(tuple(keys), dict(found)) for keys, found in zip(key_sets, tiers)]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from aislewise.operators.activity import rows_per_id
 from aislewise.operators.changes import before_and_after, changed_rows
 from aislewise.operators.indexing import new_entries
-from aislewise.operators.interactions import interactions
+from aislewise.operators.interactions import INTERACTION_SCHEMA, interactions
 from aislewise.operators.kcore import DEFAULT_K, k_core
 from aislewise.operators.profiling import daily_counts
 from aislewise.sources.commits import AppendTable, ReplacedTable, UpsertTable
 from aislewise.sources.event_log import read_event_log
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import materialize, scratch_scope
 from aislewise.sources.tables import EVENT_SCHEMA, require_columns
 
 
@@ -25,13 +25,13 @@ class EventStore:
     def __init__(self, spark: SparkSession, root: str, k: int = DEFAULT_K):
         self.k = k
         self.log = UpsertTable(spark, f"{root}/log", EVENT_SCHEMA, ["row_id"])
-        self.daily_counts = UpsertTable(spark, f"{root}/daily_counts", "day date, n bigint", ["day"])
+        self.daily_counts = UpsertTable(
+            spark, f"{root}/daily_counts", "day date, n bigint", ["day"]
+        )
         self.dictionaries = AppendTable(
             spark, f"{root}/dictionaries", "side string, idx bigint, original_id bigint"
         )
-        self.core = ReplacedTable(
-            spark, f"{root}/core_{k}", "row_id bigint, user_id bigint, item_id bigint, rating double"
-        )
+        self.core = ReplacedTable(spark, f"{root}/core_{k}", INTERACTION_SCHEMA)
 
     def start_from(self, events: DataFrame) -> None:
         """Store a copy of `events` as the log, unless there is a log already."""
@@ -46,7 +46,7 @@ class EventStore:
         return changes.df
 
     def refresh_daily_counts(self) -> None:
-        """Add each pending commit's rows to their days, and take off the rows that they replaced."""
+        """Add each pending commit's rows to their days, and take off the rows they replaced."""
         for number in range(self.daily_counts.next_commit(), self.log.next_commit()):
             arrived = self.log.changes(number)
             replaced = self.log.read(before=number).join(arrived, "row_id", "left_semi")
@@ -70,7 +70,8 @@ class EventStore:
         number = self.log.commits()[-1] if number is None else number
         if not self.core.has_commit(number):
             rows = interactions(self.log.read(before=number + 1))
-            self.core.commit(number, k_core(rows, self.k))
+            with scratch_scope(self.core.spark):
+                self.core.commit(number, k_core(rows, self.k))
         return self.core.changes(number)
 
 

@@ -26,14 +26,16 @@ def erase(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     The inputs stay untouched. `erasure_audit` is written last, once every copy has been read back
     and found clean.
     """
-    files.require_apart(spark, output_dir, *[table_path(data_dir, name) for name in PERSONAL_TABLES])
+    inputs = [table_path(data_dir, name) for name in PERSONAL_TABLES]
+    files.require_apart(spark, output_dir, *inputs)
     requests = load_table(spark, data_dir, "erasure_requests").where("visitorid IS NOT NULL")
     visitors = KeyedTable.computed(
         requests.groupBy("visitorid").agg(F.count("*").alias("n_requests")), "visitorid"
     )
 
     def matching(table: DataFrame, column: str, how: str) -> DataFrame:
-        ids = KeyedTable(visitors.df.select("visitorid").toDF(column), (column,), visitors.size_bytes)
+        named = visitors.df.select("visitorid").toDF(column)
+        ids = KeyedTable(named, (column,), visitors.size_bytes)
         # A row's place in its file tells copies apart, so that salting can spread them too.
         placed = table.withColumn("_place", F.col("_metadata.row_index"))
         return lookup(placed, ids, how=how).drop("_place")

@@ -1,4 +1,4 @@
-"""Publishing recommendations."""
+"""Publishing the production model's scores and recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,19 @@ from aislewise.sources.event_log import read_event_log
 from aislewise.sources.tables import write_table
 
 
+def score(
+    spark: SparkSession, events_path: str, model_dir: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """Store the production model's score for every interaction of a log.
+
+    A pair without a vector gets a null score, or ends the job with an error if `strict` is set.
+    """
+    rows = interactions(read_event_log(spark, events_path)).drop("rating")
+    network = ModelStore(spark, model_dir).production()
+    scored = network.transform(rows, on_missing="fail" if strict else "null")
+    return write_table(scored, output_path)
+
+
 def recommend(
     spark: SparkSession,
     events_path: str,
@@ -22,7 +35,8 @@ def recommend(
     and those of other versions stay.
     """
     store = ModelStore(spark, model_dir)
-    lists = recommend_unseen(store.production(), interactions(read_event_log(spark, events_path)), k)
+    history = interactions(read_event_log(spark, events_path))
+    lists = recommend_unseen(store.production(), history, k)
     entry = store.registry.production()
     if entry is None:
         return lists

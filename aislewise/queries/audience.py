@@ -103,7 +103,8 @@ ITEM_CONVERSION_FUNNEL_SQL = f"""
         SELECT user_id, item_id, min(timestamp_ms) AS bought_at
         FROM timed JOIN carted USING (user_id, item_id)
         WHERE event = 'transaction' AND timestamp_ms >= carted_at GROUP BY ALL)
-    SELECT item_id, count(*) AS n_viewed, count(carted_at) AS n_carted, count(bought_at) AS n_bought,
+    SELECT item_id, count(*) AS n_viewed,
+           count(carted_at) AS n_carted, count(bought_at) AS n_bought,
            n_carted / n_viewed AS cart_rate, n_bought / nullif(n_carted, 0) AS buy_rate
     FROM viewed LEFT JOIN carted USING (user_id, item_id) LEFT JOIN bought USING (user_id, item_id)
     GROUP BY item_id"""
@@ -154,7 +155,8 @@ APPROX_ACTIVITY_QUANTILES_SQL = f"""
     SELECT side, per_mille, len(counts) AS n_ids,
            counts[(n_ids * per_mille + 999) // 1000] AS n_events
     FROM (
-        SELECT side, list(n ORDER BY n) AS counts, unnest([250, 500, 750, 900, 990, 999]) AS per_mille
+        SELECT side, list(n ORDER BY n) AS counts,
+               unnest([250, 500, 750, 900, 990, 999]) AS per_mille
         FROM {_rows_per_id_sql(RAW_ROWS)} GROUP BY side)"""
 
 
@@ -187,4 +189,5 @@ REPORT_CHART_DATA_SQL = f"""
     UNION ALL
     SELECT 'long_tail', bin_no::VARCHAR, n_ids FROM ({LONG_TAIL_HISTOGRAM_SQL}) WHERE side = 'user'
     UNION ALL
-    SELECT 'long_tail', 'median', median FROM ({MEDIAN_USER_ACTIVITY_SQL}) WHERE median IS NOT NULL"""
+    SELECT 'long_tail', 'median', median
+    FROM ({MEDIAN_USER_ACTIVITY_SQL}) WHERE median IS NOT NULL"""

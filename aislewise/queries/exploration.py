@@ -131,7 +131,8 @@ def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_ACTIVITY_STATS_SQL = f"""
     SELECT {_SUMMARY_OF_X}
-    FROM (SELECT count(*) AS x FROM visitor_events WHERE visitorid IS NOT NULL GROUP BY visitorid)"""
+    FROM (
+        SELECT count(*) AS x FROM visitor_events WHERE visitorid IS NOT NULL GROUP BY visitorid)"""
 
 
 def item_popularity_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def production_network(spark: SparkSession, data_dir: str) -> RatingNetwork:
 
 
 UTC_DAY = "epoch_ms(timestamp_ms)::DATE"
-RATING = "(CASE event WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 END)::DOUBLE"
+RATING = """(
+    CASE event WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 END)::DOUBLE"""
 SCALED_RATING = f"({RATING} - 1) / 2"
 
 
@@ -88,7 +89,8 @@ def scores_sql(pairs: str) -> str:
     """`model_version, user_id, item_id, score` for the pairs that each stored version can score."""
     return f"""(
         SELECT u.model_version, p.user_id, p.item_id, any_value(o.bias) + sum(o.weights[h.unit + 1]
-            * greatest(0, h.bias + list_dot_product(h.weights, (u.vec || i.vec)::DOUBLE[]))) AS score
+            * greatest(0, h.bias + list_dot_product(h.weights, (u.vec || i.vec)::DOUBLE[]))
+        ) AS score
         FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) p
         JOIN user_vectors u ON u.user_id = p.user_id
         JOIN item_vectors i ON i.item_id = p.item_id AND i.model_version = u.model_version

@@ -36,7 +36,8 @@ _LIKED = f"(rating >= {PURCHASE_THRESHOLD})::DOUBLE"
 
 
 def _sample_sql(rows: str) -> str:
-    return f"(FROM {rows} QUALIFY dense_rank() OVER (ORDER BY md5('sample:42:' || user_id)) <= 20000)"
+    order = "md5('sample:42:' || user_id)"
+    return f"(FROM {rows} QUALIFY dense_rank() OVER (ORDER BY {order}) <= 20000)"
 
 
 def _reindexed_sql(rows: str, rating: str) -> str:

@@ -15,7 +15,8 @@ from aislewise.queries.inputs import (
     log_interactions,
 )
 
-_SIZES = "count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items"
+_SIZES = """
+    count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items"""
 
 
 def min_support_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def rank_request_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANK_REQUEST_CANDIDATES_SQL = f"""
     SELECT request_id, user_id, (row_number() OVER (
-               PARTITION BY request_id, user_id ORDER BY round(score, 9) DESC, item_id))::INT AS rank,
+               PARTITION BY request_id, user_id ORDER BY round(score, 9) DESC, item_id
+           ))::INT AS rank,
            item_id, score
     FROM (SELECT DISTINCT request_id, user_id, item_id FROM ranking_candidates)
     JOIN {of_production_sql(scores_sql("ranking_candidates"))} USING (user_id, item_id)
@@ -122,7 +123,8 @@ COLD_START_REPORT_SQL = f"""
     SELECT user_known, item_known, count(row_id) AS n_interactions,
            count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
            n_interactions / nullif(sum(n_interactions) OVER (), 0) AS share
-    FROM (VALUES (true, true), (true, false), (false, true), (false, false)) _(user_known, item_known)
+    FROM (VALUES (true, true), (true, false), (false, true), (false, false))
+        AS cases(user_known, item_known)
     LEFT JOIN (
         SELECT *, user_id IN (SELECT user_id FROM {_USERS}) AS user_known,
                item_id IN (SELECT item_id FROM {_ITEMS}) AS item_known
@@ -144,7 +146,8 @@ POPULARITY_BIAS_REPORT_SQL = f"""
                row_number() OVER (ORDER BY met DESC NULLS LAST, item_id) AS place
         FROM {_ITEMS}
         LEFT JOIN (SELECT item_id, count(*) AS met FROM {INTERACTIONS} GROUP BY ALL) USING (item_id)
-        LEFT JOIN (SELECT item_id, count(*) AS shown FROM ({RANK_REQUEST_CANDIDATES_SQL}) GROUP BY ALL)
+        LEFT JOIN (
+            SELECT item_id, count(*) AS shown FROM ({RANK_REQUEST_CANDIDATES_SQL}) GROUP BY ALL)
         USING (item_id))
     SELECT decile, count(*) AS n_items, sum(met)::BIGINT AS n_interactions,
            sum(shown)::BIGINT AS n_slots, count(*) FILTER (shown > 0) AS n_items_shown,

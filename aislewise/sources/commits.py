@@ -53,14 +53,9 @@ class AppendTable:
         return f"{self.path}/{kind}-{number:010d}"
 
     def _finished(self, kind: str, before: int | None) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        numbers = [int(name.split("-")[1]) for name in names if name.startswith(f"{kind}-")]
-        return [
-            number
-            for number in numbers
-            if (before is None or number < before)
-            and is_finished(self.spark, self._folder(kind, number))
-        ]
+        markers = files.matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
+        numbers = [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
+        return sorted(number for number in numbers if before is None or number < before)
 
     def _scan(self, kind: str, numbers: list[int], schema: str) -> DataFrame:
         if not numbers:

@@ -46,7 +46,8 @@ class EventFiles:
 
     def rejected_files(self) -> DataFrame:
         """`file_name, missing_columns` for the files whose header lacks a required column."""
-        return self._headers.df.where("missing_columns != ''").select("file_name", "missing_columns")
+        rejected = self._headers.df.where("missing_columns != ''")
+        return rejected.select("file_name", "missing_columns")
 
     def records(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every line after a header, with its `verdict`, which is null in a rejected file.

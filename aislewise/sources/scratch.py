@@ -6,6 +6,9 @@ optimizer its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,7 +20,8 @@ from aislewise.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"aislewise-{uuid.uuid4().hex}"
+# This process's own folder within the shared one, or that of the innermost `scratch_scope`.
+_own_folder = ContextVar("scratch_folder", default=f"aislewise-{uuid.uuid4().hex}")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -28,7 +32,7 @@ def _run_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared.rstrip('/')}/{_own_folder.get()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -42,6 +46,19 @@ def release_scratch(spark: SparkSession) -> None:
     file_system.delete(folder, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that the block makes when it ends; it must store its results."""
+    token = _own_folder.set(f"{_own_folder.get()}/scope-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        try:
+            release_scratch(spark)
+        finally:
+            _own_folder.reset(token)
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A table that `materialize` wrote, and what was measured on the way."""

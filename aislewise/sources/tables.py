@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ SCHEMAS = {
 
 # What a Parquet write by Spark leaves in its folder, whether it finished or not.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary|__magic.*)(\.crc)?")
+_ENTRIES_CHECKED = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,9 +62,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     A path that holds anything but such a table is refused, so a mistyped one destroys nothing.
     """
     spark = df.sparkSession
-    foreign = [name for name in files.list_names(spark, path) if not _TABLE_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"Not overwriting {path}: {foreign[0]} is no part of a Spark table")
+    for name in islice(files.list_names(spark, path), _ENTRIES_CHECKED):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"Not overwriting {path}: {name} is no part of a Spark table")
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     marked.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

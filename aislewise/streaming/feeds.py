@@ -5,14 +5,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aislewise.sources import files
 from aislewise.sources.commits import AppendTable
+from aislewise.sources.scratch import scratch_scope
 
 # The order in which a Parquet table's rows lie in its files.
 STORAGE_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
+# The streams accept rows of any lateness, so their state only grows and must not live on the heap.
+# These apply unless the session has settings of its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,13 +41,6 @@ class Feed:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
-    def run(self, writer: DataStreamWriter, output_dir: str) -> None:
-        """Run a stream over this feed, going on from its checkpoint in `output_dir`."""
-        interval = self.poll_interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-        writer.start().awaitTermination()
-
     def run_into(
         self,
         stream: DataFrame,
@@ -47,8 +50,8 @@ class Feed:
     ) -> DataFrame:
         """Commit each batch's new or changed rows, under the batch's number, and return the table.
 
-        `to_commit` turns a batch into those rows. A batch that is replayed after a stop finds its
-        commit finished and adds nothing.
+        `to_commit` turns a batch into those rows. The stream goes on from its checkpoint in
+        `output_dir`; a batch that is replayed after a stop finds its commit done and adds nothing.
         """
 
         def store(batch: DataFrame, number: int) -> None:
@@ -56,12 +59,33 @@ class Feed:
                 # The batch must still be computed, or the stream's own state would not advance.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.commit(number, to_commit(batch, number))
+                with scratch_scope(table.spark):
+                    table.commit(number, to_commit(batch, number))
 
-        self.run(stream.writeStream.outputMode("update").foreachBatch(store), output_dir)
+        interval = self.poll_interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
+        query = _start(stream.sparkSession, writer)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return table.read()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, which copies the session's settings, and leave those as they were."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def replay(
     table: DataFrame, folder: str, order: Sequence[str] = STORAGE_ORDER, batches: int = 3
 ) -> Feed:

@@ -142,5 +142,5 @@ def write_odd_shop(folder):
             for request, user in [(number // 2, rng.choice(USERS)) for number in range(60)]
             for _ in range(rng.randrange(1, 40))
         ],
-        erasure_requests=[(1, 7, NOON), (2, 7, None), (3, None, NOON), (4, -5, NOON), (5, 999, NOON)],
+        erasure_requests=[(n, visitor, None) for n, visitor in enumerate([7, 7, None, -5, 999])],
     )

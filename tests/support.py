@@ -13,10 +13,9 @@ import pyarrow as pa
 from aislewise.models.embeddings import VECTOR_SCHEMA, Embeddings
 from aislewise.models.layers import DenseLayers
 from aislewise.models.network import RatingNetwork
+from aislewise.operators.interactions import INTERACTION_SCHEMA
 from aislewise.sources.tables import EVENT_SCHEMA, SCHEMAS, small_table, table_path
 
-ROW_SCHEMA = "row_id bigint, user_id bigint, item_id bigint, rating double"
-
 
 class Stopped(Exception):
     """Stands for a crash in the middle of a job."""
@@ -37,7 +36,7 @@ def settings(spark, values):
 def rated(spark, triples):
     """Interactions from `(user, item)` or `(user, item, rating)`, numbered in order."""
     rows = [(row_id, *[*triple, 1.0][:3]) for row_id, triple in enumerate(triples)]
-    return small_table(spark, rows, ROW_SCHEMA)
+    return small_table(spark, rows, INTERACTION_SCHEMA)
 
 
 def events(spark, rows):

@@ -18,10 +18,12 @@ def exact_offset_predictions(training, pairs):
     ids = [("user", user) for user in set(users)] + [("item", item) for item in set(items)]
 
     def design(rows):
-        return np.array([[key in (("user", r[0]), ("item", r[1])) for key in ids] for r in rows], float)
+        ends = [(("user", row[0]), ("item", row[1])) for row in rows]
+        return np.array([[key in pair for key in ids] for pair in ends], float)
 
     matrix, mean = design(training), np.mean(ratings)
-    offsets = np.linalg.solve(matrix.T @ matrix + 10 * np.eye(len(ids)), matrix.T @ (ratings - mean))
+    penalty = 10 * np.eye(len(ids))
+    offsets = np.linalg.solve(matrix.T @ matrix + penalty, matrix.T @ (ratings - mean))
     return mean + design(pairs) @ offsets
 
 
@@ -35,7 +37,8 @@ def skewed_triples(n=400):
 
 def test_mean_baseline(spark):
     pair = rated(spark, [(0, 0)])
-    assert values(fit_mean(rated(spark, [(0, 0, 2), (1, 1, 4)])).transform(pair), "prediction") == [3]
+    baseline = fit_mean(rated(spark, [(0, 0, 2), (1, 1, 4)]))
+    assert values(baseline.transform(pair), "prediction") == [3]
     assert fit_mean(pair.limit(0)) == MeanBaseline(0.0)
 
 
@@ -55,7 +58,8 @@ def test_offset_query_learns_from_training_rows_only(spark, odd_shop):
     )
     result = bias_baseline(spark, odd_shop).toPandas().sort_values("row_id")
     assert list(result["row_id"]) == list(rows["row_id"][rows["is_test"]])
-    assert list(result["global_mean"].unique()) == pytest.approx([np.mean([r[2] for r in training])])
+    mean = np.mean([rating for _, _, rating in training])
+    assert list(result["global_mean"].unique()) == pytest.approx([mean])
     expected = exact_offset_predictions(training, test)
     assert list(result["prediction"]) == pytest.approx(expected, abs=0.001)
 
@@ -106,7 +110,8 @@ def test_factor_model_beats_the_mean_on_held_out_rows(spark, medium_shop, tmp_pa
 
 
 def test_implicit_ranker_beats_popularity_on_held_out_pairs(spark, medium_shop):
-    learned = train_implicit_ranker(spark, medium_shop).toPandas().set_index(["side", "original_id"])
+    learned = train_implicit_ranker(spark, medium_shop).toPandas()
+    learned = learned.set_index(["side", "original_id"])
     users, items = learned.loc["user"], learned.loc["item"]
     core = sql(medium_shop, f"FROM {split_sql(CORE)}").to_pandas()
     assert items["n_train"].to_dict() == (~core["is_test"]).groupby(core["item_id"]).sum().to_dict()

@@ -34,7 +34,7 @@ def test_errors_precision_and_recall(spark, scored, k, expected):
 
 
 def test_per_user_metrics_merge_repeated_pairs(spark):
-    rows = [(1, 1, 0.0, 0.9), (1, 2, 1.0, 0.1), (1, 2, 0.0, 0.8), (1, 3, 0.5, 0.5), (2, 1, 0.0, 0.5)]
+    rows = [(1, 1, 0, 0.9), (1, 2, 1, 0.1), (1, 2, 0, 0.8), (1, 3, 0.5, 0.5), (2, 1, 0, 0.5)]
     table = small_table(spark, rows, "user_id int, item_id int, rating double, prediction double")
     gain = 1 / math.log2(3)
     expected = (1, 0.5, 0.5, gain / (1 + gain))

@@ -94,7 +94,8 @@ def test_fine_tuning_covers_cold_rows_and_leaves_the_rest_alone(spark, medium_sh
     after = vectors_of(new.load(old.registry.latest_version() + 1))
     ends = [{("user", u), ("item", i)} for u, i in zip(tuned["user_id"], tuned["item_id"])]
     assert list(tuned["was_cold"]) == [not pair <= before.keys() for pair in ends]
-    assert {key for key in before | after if before.get(key) != after.get(key)} == set().union(*ends)
+    changed = {key for key in before | after if before.get(key) != after.get(key)}
+    assert changed == set().union(*ends)
     assert production_versions(new.registry) == production_versions(old.registry)
 
 

@@ -77,7 +77,8 @@ def test_preprocessing_takes_any_rating_transform(spark):
 @pytest.mark.parametrize("size", [None, 0, 1, 17, 50, 51])
 def test_sample_has_the_whole_histories_of_exactly_so_many_users(spark, size):
     users = range(-10, 40)
-    sample = sample_users(rated(spark, [(user, item) for user in users for item in (1, 2)]), size, 7)
+    rows = rated(spark, [(user, item) for user in users for item in (1, 2)])
+    sample = sample_users(rows, size, seed=7)
     assert values(sample, "user_id") == sorted(2 * by_digest("sample", users, 7)[:size])
 
 

@@ -59,7 +59,8 @@ def test_percentages_send_exact_halves_to_the_even_digit(spark):
 
 
 def test_days_are_utc_days(spark):
-    log = events(spark, [(n, time, 1, "x", 1) for n, time in enumerate([-1, 0, DAY - 1, DAY, None])])
+    times = [-1, 0, DAY - 1, DAY, None]
+    log = events(spark, [(n, time, 1, "x", 1) for n, time in enumerate(times)])
     days = [(date(1969, 12, 31), 1), (date(1970, 1, 1), 2), (date(1970, 1, 2), 1)]
     assert tuples(profiling.daily_counts(log)) == days
 
@@ -87,7 +88,8 @@ def test_funnel_needs_the_steps_in_time_order(spark):
     }
     rows = [(t, user, e, 9) for user, steps in journeys.items() for t, e in enumerate(steps)]
     at_once = [(5, 6, event, 9) for event in journeys[1]]
-    funnel = behaviour.conversion_funnel(timed(spark, [*rows[::-1], *at_once, (None, 5, "view", 9)]))
+    untimed = (None, 5, "view", 9)
+    funnel = behaviour.conversion_funnel(timed(spark, [*rows[::-1], *at_once, untimed]))
     assert tuples(funnel) == [(9, 5, 4, 3, 0.8, 0.75)]
 
 

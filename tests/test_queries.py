@@ -22,7 +22,7 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
-ONE_ROW_SUMMARIES = ("reproduce_all_stages", "retrain_on_drift")
+ROWS_WITHOUT_DATA = {"reproduce_all_stages": 1, "retrain_on_drift": 1, "init_embeddings": 65}
 
 
 @pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
@@ -38,7 +38,7 @@ def test_query_equals_its_sql(spark, request, name, shop):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_takes_empty_tables(spark, empty_shop, name):
-    assert len(QUERIES[name][0](spark, empty_shop).collect()) == (name in ONE_ROW_SUMMARIES)
+    assert len(QUERIES[name][0](spark, empty_shop).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_sample_of_a_log_with_more_users_than_the_sample(spark, medium_shop):

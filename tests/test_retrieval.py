@@ -58,12 +58,14 @@ def test_crowded_cell_is_searched_completely_in_tiles(spark, monkeypatch, as_if_
 
 
 def test_recommendations_are_nearly_the_true_best(spark, medium_shop, tmp_path):
-    older = small_table(spark, [(1, 1, 1, 0.5)], "user_id long, rank int, item_id long, score double")
+    schema = "user_id bigint, rank int, item_id bigint, score double"
+    older = small_table(spark, [(1, 1, 1, 0.5)], schema)
     older.write.parquet(f"{tmp_path}/model_version=0")
     lists = recommend(spark, log_path(medium_shop), medium_shop, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == lists.count() + 1
 
-    (user_ids, users), (item_ids, items) = (production_vectors(medium_shop, s) for s in ("user", "item"))
+    user_ids, users = production_vectors(medium_shop, "user")
+    item_ids, items = production_vectors(medium_shop, "item")
     scores = production_network(spark, medium_shop).layers.score_grid(users, items)
     seen = sql(medium_shop, f"FROM {INTERACTIONS}").to_pandas()
     seen = seen[seen["user_id"].isin(user_ids) & seen["item_id"].isin(item_ids)]

@@ -18,7 +18,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark):
-    return KeyedTable.computed(spark.range(0, 500, 2).selectExpr("id AS key", "-id AS value"), "key")
+    even_keys = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS value")
+    return KeyedTable.computed(even_keys, "key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -30,7 +31,7 @@ def test_salted_lookup_equals_a_plain_join(rows, table, as_if_large, how):
 
 def test_salting_evens_out_the_tasks(spark, rows, table, as_if_large):
     with settings(spark, UNMERGED):
-        joined = lookup(rows, table, how="left").select(F.spark_partition_id().alias("task"), "value")
+        joined = lookup(rows, table, how="left").withColumn("task", F.spark_partition_id())
         assert joined.toPandas()["task"].value_counts().max() < 6000 / 4
 
 

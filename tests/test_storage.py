@@ -56,7 +56,7 @@ def test_json_record_is_replaced_and_changes_the_fingerprint(spark, tmp_path):
     before = files.fingerprint(spark, path)
     files.write_json(spark, path, {"new": None})
     assert files.read_json(spark, path) == {"new": None}
-    assert files.list_names(spark, f"{tmp_path}/records") == ["a.json"]
+    assert list(files.list_names(spark, f"{tmp_path}/records")) == ["a.json"]
     assert before != files.fingerprint(spark, path) == files.fingerprint(spark, path)
 
 

@@ -14,7 +14,7 @@ from tests.odd_shop import arrow_table
 from tests.support import Stopped, assert_same_rows, sql, tuples, vectors_of
 
 JOBS = {
-    "interactions": (arrivals.load_interactions, "incoming_events", streams.STREAM_LOAD_INTERACTIONS_SQL),
+    "load": (arrivals.load_interactions, "incoming_events", streams.STREAM_LOAD_INTERACTIONS_SQL),
     "users": (arrivals.supported_users, "visitor_events", streams.STREAM_USER_SUPPORT_SQL),
     "funnel": (counters.daily_funnel, "visitor_events", streams.STREAM_DAILY_FUNNEL_SQL),
     "top items": (counters.daily_top_items, "visitor_events", streams.STREAM_DAILY_TOP_ITEMS_SQL),
@@ -46,7 +46,7 @@ def run_with_stops(monkeypatch, run):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, odd_shop, tmp_path, monkeypatch, name):
+def test_stream_resumes_with_no_row_lost_or_doubled(spark, odd_shop, tmp_path, monkeypatch, name):
     job, table, statement = JOBS[name]
     order = ["row_id"] if name == "users" else STORAGE_ORDER
     feed = replay(load_table(spark, odd_shop, table), f"{tmp_path}/feed", order)
@@ -85,7 +85,8 @@ def test_online_model_learns_each_batch_once_despite_stops(spark, odd_shop, tmp_
     assert tuples(run_with_stops(monkeypatch, lambda: update("stopped"))) == unbroken
 
     before = vectors_of(production_network(spark, odd_shop))
-    ids = sql(odd_shop, f"SELECT DISTINCT side, original_id FROM {sides_sql(DELIVERED_INTERACTIONS)}")
+    ends = sides_sql(DELIVERED_INTERACTIONS)
+    ids = sql(odd_shop, f"SELECT DISTINCT side, original_id FROM {ends}")
     touched = sorted(zip(*ids.to_pydict().values()))
     assert [row[:3] for row in unbroken] == [(*key, key not in before) for key in touched]
     assert all(is_new or moved > 0 for _, _, is_new, moved, _ in unbroken)

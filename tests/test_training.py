@@ -103,12 +103,14 @@ def test_one_shard_is_plain_minibatch_adam(spark):
         gradients = [np.zeros_like(tables[0]), np.zeros_like(tables[1]), *by_layers]
         for gradient, used, part in zip(gradients, ids, np.hsplit(by_inputs, 2)):
             np.add.at(gradient, used, part)
-        for table, (m, v), g, at in zip(tables, moments, gradients, [*map(np.unique, ids), ..., ...]):
+        touched = [*map(np.unique, ids), ..., ...]
+        for table, (m, v), g, at in zip(tables, moments, gradients, touched):
             m[at], v[at] = 0.9 * m[at] + 0.1 * g[at], 0.999 * v[at] + 0.001 * g[at] ** 2
-            table[at] -= 0.001 * m[at] / (1 - 0.9**step) / (np.sqrt(v[at] / (1 - 0.999**step)) + 1e-8)
+            spread = np.sqrt(v[at] / (1 - 0.999**step)) + 1e-8
+            table[at] -= 0.001 * m[at] / (1 - 0.9**step) / spread
 
     vectors = vectors_of(trained)
-    learned = [[vectors[side, n] for n in range(size)] for side, size in (("user", 41), ("item", 23))]
+    learned = [[vectors["user", n] for n in range(41)], [vectors["item", n] for n in range(23)]]
     for actual, expected in zip([*learned, *trained.layers], tables):
         np.testing.assert_allclose(actual, expected, atol=2e-5)
 
@@ -163,10 +165,22 @@ def test_averaging_in_a_tree_equals_averaging_at_once(spark, monkeypatch, as_if_
     assert_same_network(train_further(network, rows, settings), at_once, tolerance=1e-6)
 
     before, after = vectors_of(network), vectors_of(at_once)
-    assert {key for key in before if before[key] == after[key]} == {("user", n) for n in range(41, 50)}
+    unchanged = {key for key in before if before[key] == after[key]}
+    assert unchanged == {("user", n) for n in range(41, 50)}
     assert after.keys() - before.keys() == {("item", 20), ("item", 21), ("item", 22)}
 
 
+def test_thinly_spread_item_moves_about_as_far_as_in_one_shard(spark):
+    network, _, items = random_network(spark, 400, 1)
+    rows = rated(spark, [(user, 0, 5.0) for user in range(400)])
+    settings = replace(QUICK, epochs=1, learning_rate=0.0001, batch_size=4)
+    alone, spread = (
+        vectors_of(train_further(network, rows, replace(settings, shards=n)))["item", 0] - items[0]
+        for n in (1, 8)
+    )
+    assert spread == pytest.approx(alone, rel=0.25)
+
+
 def test_shards_stay_even_and_bounded_despite_a_heavy_user(spark):
     data = ShardedRows(planted(spark, 12_000).withColumn("held_out", F.lit(False)), shards=12)
     assert data.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 2000
