@@ -7,11 +7,8 @@ import numpy as np
 
 HIDDEN_UNITS = 64
 
-# Matrix libraries treat the last few rows of a product apart, which can change their last bit.
-_ROW_MULTIPLE = 16
-
-# How many user-item pairs `score_grid` handles at once, to stay within the processor's cache.
-_PAIRS_PER_CHUNK = 1024
+# How many user-item pairs are scored at once, to stay within the processor's cache.
+_PAIRS_PER_CHUNK = 512
 
 
 class DenseLayers(NamedTuple):
@@ -54,11 +51,18 @@ class DenseLayers(NamedTuple):
         return active, np.einsum("ij,j->i", active, self.output[0, :-1]) + self.output[0, -1]
 
     def score(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Score row by row in double precision. Equal rows get bit-equal scores."""
+        """Score row by row in double precision.
+
+        Every product has the same shape, even for a short last chunk. Matrix libraries pick their
+        method by the shape, and equal pairs must not differ in the last bit.
+        """
         n, dim = users.shape
-        inputs = np.zeros((n + -n % _ROW_MULTIPLE, 2 * dim))
-        inputs[:n, :dim], inputs[:n, dim:] = users, items
-        return self._forward(inputs)[1][:n]
+        inputs, scores = np.zeros((_PAIRS_PER_CHUNK, 2 * dim)), np.empty(n)
+        for start in range(0, n, _PAIRS_PER_CHUNK):
+            chunk, size = slice(start, start + _PAIRS_PER_CHUNK), min(_PAIRS_PER_CHUNK, n - start)
+            inputs[:size, :dim], inputs[:size, dim:] = users[chunk], items[chunk]
+            scores[chunk] = self._forward(inputs)[1][:size]
+        return scores
 
     def score_grid(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Score each of some users with each of some items.

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,10 @@ from aislewise.models.layers import DenseLayers
 from aislewise.sources.tables import small_table
 
 
+def _has_both() -> Column:
+    return F.expr("user_vec IS NOT NULL AND item_vec IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class RatingNetwork:
     """Predicts a pair's rating on the scale from 0 to 1, unclipped."""
@@ -51,9 +54,8 @@ class RatingNetwork:
             raise ValueError(f"on_missing must be null, drop or fail, not {on_missing}")
         attached = self.embeddings.attach(pairs, "inner" if on_missing == "drop" else "left")
         if on_missing == "fail":
-            complete = F.col("user_vec").isNotNull() & F.col("item_vec").isNotNull()
             message = F.format_string("No vector for user %s or item %s", "user_id", "item_id")
-            attached = attached.where(F.when(complete, True).otherwise(F.raise_error(message)))
+            attached = attached.where(F.when(_has_both(), True).otherwise(F.raise_error(message)))
         return attached.withColumn(output, self._score()).drop("user_vec", "item_vec")
 
     def parameters(self) -> DataFrame:
@@ -72,11 +74,11 @@ class RatingNetwork:
 
         @F.arrow_udf("double")
         def score(users: pa.Array, items: pa.Array) -> pa.Array:
-            complete = pc.and_(users.is_valid(), items.is_valid())
-            rows = complete.to_numpy(zero_copy_only=False)
+            rows = users.is_valid().to_numpy(zero_copy_only=False)
             scores = np.zeros(len(rows))
-            vectors = [to_matrix(side.filter(complete), dim) for side in (users, items)]
+            vectors = [to_matrix(side.drop_null(), dim) for side in (users, items)]
             scores[rows] = layers.score(*vectors)
             return pa.array(scores, mask=~rows)
 
-        return score("user_vec", "item_vec")
+        # A vector without its partner is not worth sending to Python.
+        return score(*[F.when(_has_both(), F.col(vec)) for vec in ("user_vec", "item_vec")])

@@ -23,9 +23,7 @@ _FIELD_BYTES = 8
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether a table of this size may be broadcast. Never if Spark's broadcasts are off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    """Whether a table of this size may be broadcast."""
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 

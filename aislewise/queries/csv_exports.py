@@ -18,7 +18,7 @@ def _is_bad_id_sql(text: str) -> str:
     return f"({text} <> '' AND NOT ({is_integer}))"
 
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
             if(field[1] = '"', replace(field[2:-2], '""', '"'), nullif(field, ''))
@@ -30,7 +30,7 @@ _JUDGED_LINES = f"""
                               if('itemid' IN names, NULL, 'itemid'),
                               if('visitorid' IN names, NULL, 'visitorid')) AS missing_columns
         FROM split QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)),
-    judged AS (
+    checked AS (
         SELECT file_name, line_no, fields[list_position(names, 'event')] AS event,
                fields[list_position(names, 'visitorid')] AS visitor,
                fields[list_position(names, 'itemid')] AS item,
@@ -51,11 +51,11 @@ def scan_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_event_log(csv, columns, skip_bad_input=True)
 
 
-SCAN_EVENTS_CSV_SQL = f"""{_JUDGED_LINES}
+SCAN_EVENTS_CSV_SQL = f"""{_CHECKED_LINES}
     SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_id,
            if({_is_bad_id_sql("time")}, NULL, try_cast(time AS BIGINT)) AS timestamp,
            try_cast(visitor AS BIGINT) AS visitorid, event, try_cast(item AS BIGINT) AS itemid
-    FROM judged WHERE verdict IN ('unknown_event', 'loadable')"""
+    FROM checked WHERE verdict IN ('unknown_event', 'loadable')"""
 
 
 def audit_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +63,14 @@ def audit_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return EventFiles(load_table(spark, data_dir, "event_csv_lines")).audit()
 
 
-AUDIT_EVENT_CSV_SQL = f"""{_JUDGED_LINES}
+AUDIT_EVENT_CSV_SQL = f"""{_CHECKED_LINES}
     SELECT file_name, missing_columns = '' AS accepted, missing_columns, count(line_no) AS n_lines,
            count(*) FILTER (verdict = 'empty') AS n_empty,
            count(*) FILTER (verdict = 'malformed') AS n_malformed,
            count(*) FILTER (verdict = 'bad_id') AS n_bad_id,
            count(*) FILTER (verdict = 'unknown_event') AS n_unknown_event,
            count(*) FILTER (verdict = 'loadable') AS n_loadable
-    FROM headers LEFT JOIN judged USING (file_name) GROUP BY file_name, missing_columns"""
+    FROM headers LEFT JOIN checked USING (file_name) GROUP BY file_name, missing_columns"""
 
 
 def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,8 @@ def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, f"{folder}/files", f"{folder}/output")
 
 
-INGEST_EVENT_CSV_SQL = f"""{_JUDGED_LINES}
+INGEST_EVENT_CSV_SQL = f"""{_CHECKED_LINES}
     SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_id, file_name,
            try_cast(visitor AS BIGINT) AS user_id, try_cast(item AS BIGINT) AS item_id,
            {RATING} AS rating
-    FROM judged WHERE verdict = 'loadable'"""
+    FROM checked WHERE verdict = 'loadable'"""

@@ -1,4 +1,4 @@
-"""CSV event files, read by column name: each file is judged by its own header."""
+"""CSV event files, read by column name: each file is checked against its own header."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,13 @@ from aislewise.functions.csv_fields import split_record, to_integer, unquote
 from aislewise.functions.events import EVENT_WEIGHTS, event_weight
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.operators.ordering import number_rows
+from aislewise.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ("event", "itemid", "visitorid")
 ID_COLUMNS = ("visitorid", "itemid")
 
 # What can be said of a line, in the order in which it is tested.
 VERDICTS = ("empty", "malformed", "bad_id", "unknown_event", "loadable")
-UNREADABLE = ("malformed", "bad_id")
 
 _MAX_COLUMNS = 1000
 
@@ -101,23 +101,26 @@ class EventFiles:
             *[F.zeroifnull(name).alias(name) for name in counts],
         )
 
-    def unreadable_lines(self) -> DataFrame:
-        """The malformed lines and those with a bad id, with the `reason`."""
-        unreadable = self.records().where(F.col("verdict").isin(*UNREADABLE))
-        return unreadable.select(*self.lines.columns, F.col("verdict").alias("reason"))
-
-    def interactions(self) -> DataFrame:
-        """The loadable lines as rated interactions, numbered by file name and then by line."""
-        rated = (
-            self.records()
-            .where(F.col("verdict") == "loadable")
-            .select(
-                "file_name",
-                "line_no",
-                F.col("visitorid").alias("user_id"),
-                F.col("itemid").alias("item_id"),
-                event_weight(F.col("event")).alias("rating"),
-            )
+    def sorted_out(self, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Parse once: the readable `records`, and the unreadable lines with their `reason`."""
+        is_bad = F.col("verdict").isin("malformed", "bad_id")
+        records = self.records(columns).withColumn("line_text", F.when(is_bad, F.col("line_text")))
+        records = materialize(records).df
+        unreadable = records.where(is_bad).withColumnRenamed("verdict", "reason")
+        return (
+            records.where(F.col("verdict").isin("unknown_event", "loadable")),
+            unreadable.select(*self.lines.columns, "reason"),
         )
-        numbered = number_rows(rated, ["file_name", "line_no"], "row_id")
-        return numbered.select("row_id", "file_name", "user_id", "item_id", "rating")
+
+
+def numbered_interactions(records: DataFrame) -> DataFrame:
+    """The loadable records as rated interactions, numbered by file name and then by line."""
+    rated = records.where(F.col("verdict") == "loadable").select(
+        "file_name",
+        "line_no",
+        F.col("visitorid").alias("user_id"),
+        F.col("itemid").alias("item_id"),
+        event_weight(F.col("event")).alias("rating"),
+    )
+    numbered = number_rows(rated, ["file_name", "line_no"], "row_id")
+    return numbered.select("row_id", "file_name", "user_id", "item_id", "rating")

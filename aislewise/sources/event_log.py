@@ -9,7 +9,7 @@ from aislewise.functions.csv_fields import to_integer
 from aislewise.operators.ordering import number_rows
 from aislewise.sources import files
 from aislewise.sources.csv_files import read_lines
-from aislewise.sources.event_csv import ID_COLUMNS, REQUIRED_COLUMNS, UNREADABLE, EventFiles
+from aislewise.sources.event_csv import ID_COLUMNS, REQUIRED_COLUMNS, EventFiles
 from aislewise.sources.tables import read_table, require_columns
 
 _PARQUET_MAGIC = b"PAR1"
@@ -39,14 +39,13 @@ def csv_event_log(
 
     A rejected file or an unreadable line is a `ValueError`, unless `skip_bad_input` is set.
     """
-    if not skip_bad_input:
-        for name, missing in csv.rejected_files().take(1):
-            raise ValueError(f"{name} lacks required columns: {missing}")
-        for name, line_no, _, reason in csv.unreadable_lines().take(1):
-            raise ValueError(f"Cannot read line {line_no} of {name}: {reason}")
-
+    if not skip_bad_input and (bad := csv.rejected_files().first()):
+        raise ValueError(f"{bad.file_name} lacks required columns: {bad.missing_columns}")
     names = names or csv.column_names()
-    readable = csv.records(names).where(F.col("verdict").isin("unknown_event", "loadable"))
+    readable, unreadable = csv.sorted_out(names)
+    if not skip_bad_input and (bad := unreadable.first()):
+        raise ValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
+
     texts = {name: F.col("values")[place] for place, name in enumerate(names)}
     columns = [
         (to_integer(text) if name in _INTEGER_COLUMNS else text).alias(name)

@@ -46,8 +46,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the shop's tables. Its schema is declared, which spares a job to infer it."""
-    return read_table(spark, table_path(data_dir, name), SCHEMAS[name])
+    """One of the shop's tables, with its declared columns; `ValueError` if it lacks one."""
+    path, declared = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    table = read_table(spark, path)
+    require_columns(table, declared.names, f"The table {path}")
+    return table if table.schema == declared else table.to(declared)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.operators.skew import MIN_HOT_ROWS
 from aislewise.session import build_session
 from tests.odd_shop import write_odd_shop, write_tables
@@ -44,5 +45,6 @@ def empty_shop(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Nothing may be broadcast and a few rows make a key hot, as on a large cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS: "20"}):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "-1"}
+    with settings(spark, {**no_broadcasts, MIN_HOT_ROWS: "20"}):
         yield

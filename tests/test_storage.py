@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.session import concurrently
 from aislewise.sources import files
 from aislewise.sources.commits import AppendTable, UpsertTable
-from aislewise.sources.scratch import materialize, scratch_path
-from aislewise.sources.tables import small_table, write_table
+from aislewise.sources.scratch import materialize, scratch_path, scratch_scope
+from aislewise.sources.tables import load_table, small_table, table_path, write_table
 from tests.support import tuples
 
 SCHEMA = "key int, value string"
@@ -68,6 +69,19 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert not Path(table.path).exists()
 
 
+def test_scope_frees_its_own_tables_and_no_others(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: materialize(outer.df))
+    assert Path(outer.path).exists() and not Path(inner.path).exists()
+
+
+def test_shop_table_must_have_its_columns(spark, tmp_path):
+    write_table(spark.range(1).toDF("erasure_id"), table_path(tmp_path, "erasure_requests"))
+    with pytest.raises(ValueError, match="requested_at, visitorid"):
+        load_table(spark, str(tmp_path), "erasure_requests")
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
