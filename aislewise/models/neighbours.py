@@ -35,10 +35,12 @@ def nearest_items(
 
     About the share `recall` of them are among the item's true `k` nearest.
     """
-    items = items.where(F.exists("vec", lambda value: value != 0))
+    items = items.where("array_min(vec) != 0 OR array_max(vec) != 0")
 
     # Ties go to the lower id, so of many identical vectors only the first k + 1 can be returned.
-    eligible = top_k(items, ["item_id"], k + 1, by=["vec"])
+    # The hash goes first because it sorts much faster than the vector does.
+    hashed = items.withColumn("hash", F.xxhash64("vec"))
+    eligible = top_k(hashed, ["item_id"], k + 1, by=["hash", "vec"])
     targets = materialize(eligible.select(F.col("item_id").alias("target_id"), "vec"))
     if targets.count < 2:
         schema = "item_id bigint, rank int, neighbour_id bigint, similarity double"

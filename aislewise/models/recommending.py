@@ -110,7 +110,7 @@ def _blocks_to_search(
     """
     places = catalogue.select("item_id", "place")
     places = KeyedTable(places, ("item_id",), fixed_width_bytes(n_items, 2))
-    seen = materialize(lookup(history.select(PAIR).distinct(), places)).df
+    seen = materialize(lookup(history, places).select(*PAIR, "place").distinct()).df
     in_blocks = seen.groupBy("user_id", floor_div(F.col("place"), _BLOCK).alias("block")).agg(
         F.collect_list(F.struct("item_id", "place")).alias("seen")
     )

@@ -13,6 +13,7 @@ from tests.support import settings
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
