@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,20 +26,37 @@ WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 ROWS_WITHOUT_DATA = {"reproduce_all_stages": 1, "retrain_on_drift": 1, "init_embeddings": 65}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Each selected case's rows and plan. They run side by side, as one leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name][0](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["shop"])
+        for test in request.session.items
+        if "outcomes" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, request, name, shop):
-    query, statement = QUERIES[name]
-    data_dir = request.getfixturevalue(shop)
-    result = query(spark, data_dir)
-    assert_same_rows(result.toArrow(), sql(data_dir, statement))
-    plan = plan_of(result)
+def test_query_equals_its_sql(outcomes, request, name, shop):
+    rows, plan = outcomes[name, shop].result()
+    assert_same_rows(rows, sql(request.getfixturevalue(shop), QUERIES[name][1]))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+@pytest.mark.parametrize("shop", ["empty_shop"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_query_without_sql_takes_empty_tables(spark, empty_shop, name):
-    assert len(QUERIES[name][0](spark, empty_shop).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_without_sql_takes_empty_tables(outcomes, name, shop):
+    rows, _ = outcomes[name, shop].result()
+    assert rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_sample_of_a_log_with_more_users_than_the_sample(spark, medium_shop):
