@@ -33,7 +33,8 @@ def nearest_items(
 ) -> DataFrame:
     """For each non-zero `item_id, vec`, `k` other items with their true cosine, best first.
 
-    About the share `recall` of them are among the item's true `k` nearest.
+    About the share `recall` of them are among the item's true `k` nearest. A `recall` of 1 probes
+    every cluster, which is exact.
     """
     items = items.where("array_min(vec) != 0 OR array_max(vec) != 0")
 
@@ -53,7 +54,9 @@ def nearest_items(
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
 
-    n_probed = _clusters_needed(members, centres, sample(_PROBES, seed + 1), k, recall)
+    n_probed = len(centres)
+    if recall < 1:
+        n_probed = _clusters_needed(members, centres, sample(_PROBES, seed + 1), k, recall)
     routed = materialize(_route(items, centres, n_probed, sizes, k + 1)).df
     queries = routed.selectExpr(
         "explode(cells) AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip"

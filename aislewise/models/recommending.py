@@ -49,16 +49,17 @@ def recommend_unseen(
     Scoring all users with all items would grow with their product. Instead the catalogue is put in
     order of promise, and each user searches its head. A sample of users shows how deep the head
     must be to hold the share `recall` of their true best items. A user searches deeper for each
-    item they have seen, up to the whole catalogue, so lists are always full.
+    item they have seen, up to the whole catalogue, so lists are always full. A `recall` of 1 makes
+    everyone search the whole catalogue, which is exact.
     """
     embeddings = network.embeddings
     if not all(embeddings.counts.values()):
         schema = "user_id bigint, rank int, item_id bigint, score double"
         return small_table(history.sparkSession, [], schema)
     catalogue, depth = _order_by_promise(network, k, recall, seed)
-    searches = _blocks_to_search(
-        embeddings.of("user"), history, catalogue, embeddings.counts["item"], k, depth
-    )
+    n_items = embeddings.counts["item"]
+    depth = depth if recall < 1 else n_items
+    searches = _blocks_to_search(embeddings.of("user"), history, catalogue, n_items, k, depth)
     queries = searches.selectExpr(
         "block AS cell", "user_id AS query_id", "vec", "seen.item_id AS skip"
     )
@@ -86,8 +87,8 @@ def _order_by_promise(
     np.minimum.at(entry_scores, [row["query_id"] for row in best], [row["score"] for row in best])
 
     @F.arrow_udf("double")
-    def promise(vectors: pa.Array) -> pa.Array:
-        margins = score(probes[:_PROBES], to_matrix(vectors)) - entry_scores[:_PROBES, None]
+    def promise(of_items: pa.Array) -> pa.Array:
+        margins = score(probes[:_PROBES], to_matrix(of_items)) - entry_scores[:_PROBES, None]
         return pa.array(margins.max(axis=0))
 
     promising = materialize(items.withColumn("promise", without_noise(promise("vec")))).df

@@ -13,6 +13,7 @@ from aislewise.operators.joins import KeyedTable, fits_broadcast, lookup
 from aislewise.session import concurrently
 from aislewise.sources.scratch import Materialized, materialize
 
+# How many times a step follows a leader to its own leader.
 _JUMPS = 3
 
 

@@ -90,11 +90,16 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
 
 def replay(
-    table: DataFrame, folder: str, order: Sequence[str] = STORAGE_ORDER, batches: int = 3
+    table: DataFrame,
+    folder: str,
+    order: Sequence[str] = STORAGE_ORDER,
+    batches: int = 3,
+    must_keep_order: bool = False,
 ) -> Feed:
     """Copy a stored table to a new folder, as a feed that delivers it in `order` in a few batches.
 
-    This backfills a stream from history. The order rests on the files' modification times.
+    This backfills a stream from history. The order rests on setting the files' modification times.
+    Object stores ignore that, which is an error only if the stream `must_keep_order`.
     """
     spark = table.sparkSession
     files_per_batch = spark.sparkContext.defaultParallelism
@@ -109,6 +114,7 @@ def replay(
     for second, name in enumerate(parts, start=written_at - len(parts)):
         part = location.suffix(f"/{name}")
         file_system.setTimes(part, 1000 * second, -1)
-        if file_system.getFileStatus(part).getModificationTime() != 1000 * second:
+        was_set = file_system.getFileStatus(part).getModificationTime() == 1000 * second
+        if must_keep_order and not was_set:
             raise OSError(f"Cannot replay in order: the file system of {folder} fixes file times")
     return Feed(folder, files_per_batch)

@@ -113,3 +113,12 @@ def test_few_items_get_exact_neighbours_and_zero_vectors_none(spark):
     vectors[11] = 0
     lists = nearest_items(item_table(spark, vectors))
     assert share_in_true_top(lists, range(11), range(11), cosines(vectors[:11])) == 1
+
+
+def test_full_recall_is_exact(spark):
+    network, users, items = random_network(spark, 300, 400, dim=16)
+    lists = recommend_unseen(network, rated(spark, []), recall=1)
+    scores = network.layers.score_grid(users, items)
+    assert share_in_true_top(lists, range(300), range(400), scores) == 1
+    neighbours = nearest_items(item_table(spark, items), recall=1)
+    assert share_in_true_top(neighbours, range(400), range(400), cosines(items)) == 1
