@@ -22,12 +22,11 @@ TAIL_PER_MILLES = (250, 500, 750, 900, 990, 999)
 
 def rows_per_id(rows: DataFrame, side: str | None = None) -> DataFrame:
     """`side, original_id, n` for the non-null ids of one side, or of both."""
+    n = F.count("*").alias("n")
     if side is None:
-        ids = by_side(rows)
-    else:
-        ids = rows.select(F.lit(side).alias("side"), F.col(SIDES[side]).alias("original_id"))
-    known = ids.where(F.col("original_id").isNotNull())
-    return known.groupBy("side", "original_id").agg(F.count("*").alias("n"))
+        return by_side(rows).groupBy("side", "original_id").agg(n)
+    ids = rows.select(F.col(SIDES[side]).alias("original_id")).where("original_id IS NOT NULL")
+    return ids.groupBy("original_id").agg(n).select(F.lit(side).alias("side"), "*")
 
 
 def most_active(rows: DataFrame, side: str, k: int = DEFAULT_TOP) -> DataFrame:

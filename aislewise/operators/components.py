@@ -4,18 +4,19 @@ See Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of steps.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import KeyedTable, fits_broadcast, lookup
+from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.session import concurrently
 from aislewise.sources.scratch import Materialized, materialize
 
-# How many times a step follows a leader to its own leader.
-_JUMPS = 3
-
 
 def component_sizes(rows: DataFrame) -> DataFrame:
     """One row per component: `min_user_id, n_users, n_items, n_rows`.
@@ -40,9 +41,9 @@ def component_sizes(rows: DataFrame) -> DataFrame:
     for step in count():
         if not links.count:
             return totals.drop("node")
-        leaders = _follow_leaders(KeyedTable.computed(_choose_leaders(links.df, step), "node"))
+        leaders = KeyedTable.computed(_choose_leaders(links.df, step), "node")
         contracted, merged = concurrently(
-            spark, lambda: _contract(links.df, leaders), lambda: _merge_totals(totals, leaders)
+            spark, partial(_relink, links.df, leaders), partial(_merge_totals, totals, leaders)
         )
         links.discard()
         links, totals = contracted, merged.df
@@ -54,29 +55,34 @@ def _distinct_links(df: DataFrame, one_end: str, other_end: str) -> Materialized
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, the first in a random order among its neighbours and itself."""
+    """For each node, the first in a random order among the nodes that it is seen to reach.
 
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
+    Those are at least its neighbours, and everything linked to it within one batch of links.
+    """
+    priorities = [F.xxhash64(F.lit(step), end).alias(f"{end}_priority") for end in links.columns]
+    offers = links.select("*", *priorities).mapInArrow(
+        _leaders_within_batches, "node bigint, leader bigint, priority bigint"
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
-    leader = F.when(priority("low") < priority("high"), F.col("low")).otherwise(F.col("high"))
-    offers = links.select(F.explode(F.array("low", "high")).alias("node"), leader.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
+def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends, priorities = np.array([column.to_numpy() for column in batch]).reshape(2, -1)
+        nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
+        order = np.argsort(priorities[first_seen])
+        nodes, priorities = nodes[order], priorities[first_seen][order]
+        links = np.argsort(order)[slots].reshape(2, -1)
 
-def _follow_leaders(leaders: KeyedTable) -> KeyedTable:
-    """Go on to the leader's leader a few times, so that one step contracts whole chains."""
-    above = KeyedTable(leaders.df.toDF("leader", "above"), ("leader",), leaders.size_bytes)
-    followed = leaders
-    for _ in range(_JUMPS):
-        df = lookup(followed.df, above).select("node", F.col("above").alias("leader"))
-        followed = KeyedTable(df, leaders.keys, leaders.size_bytes)
-        if not fits_broadcast(df.sparkSession, leaders.size_bytes):
-            followed = KeyedTable.computed(df, "node")
-    return followed
+        root = np.arange(len(nodes))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priorities[root]})
 
 
-def _contract(links: DataFrame, leaders: KeyedTable) -> Materialized:
+def _relink(links: DataFrame, leaders: KeyedTable) -> Materialized:
     ends = [
         KeyedTable(leaders.df.toDF(end, f"{end}_leader"), (end,), leaders.size_bytes)
         for end in ("low", "high")

@@ -1,9 +1,8 @@
 """Builders for small tables, and plain single-machine versions of what the library computes."""
 
 import hashlib
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -53,9 +52,10 @@ def values(df, column):
 
 
 def plan_of(df):
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What `explain("formatted")` prints, without going through the shared standard output."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "Physical Plan" in plan
+    return plan
 
 
 def sql(data_dir, query):

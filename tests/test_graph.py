@@ -88,7 +88,8 @@ def plain_components(pairs):
 def test_components_of_a_chain_a_hub_and_equal_numbers(spark, as_if_large):
     hub = [(user, -1) for user in range(-90, -10)] + [(-11, item) for item in range(-90, -10)]
     pairs = [*path(400), *hub, (1, 2), (1, 2), (2, 1)]
-    assert tuples(component_sizes(rated(spark, pairs))) == plain_components(pairs)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert tuples(component_sizes(rated(spark, pairs))) == plain_components(pairs)
 
 
 def test_components_of_the_shop(spark, small_shop):

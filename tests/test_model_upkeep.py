@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from aislewise.models.registry import Registry
 from aislewise.models.settings import TrainingSettings
 from aislewise.models.store import ModelStore
 from aislewise.plans.evaluate import evaluate_production, promote
+from aislewise.plans.recommend import score
 from aislewise.plans.refresh_model import DriftLimits, fine_tune, train_more, watch_drift
 from aislewise.queries import serving
 from aislewise.queries.inputs import DELIVERED_INTERACTIONS, delivery_path, log_path
@@ -43,6 +45,27 @@ def test_shapes_are_checked_against_the_registered_dimension(spark, tmp_path):
         evaluate_production(spark, log_path(shop), shop, f"{tmp_path}/output")
 
 
+def test_no_version_is_added_to_unpartitioned_tables(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="not partitioned"):
+        ModelStore(spark, write_tables(tmp_path)).save(1, random_network(spark, 1, 1)[0])
+
+
+def test_scores_are_stored_and_strict_scoring_fails_on_a_missing_vector(spark, odd_shop, tmp_path):
+    paths = log_path(odd_shop), odd_shop, f"{tmp_path}/scores"
+    assert_same_rows(score(spark, *paths).toArrow(), sql(odd_shop, serving.NEURAL_SCORE_SQL))
+    with pytest.raises(PySparkException, match="No vector"):
+        score(spark, *paths, strict=True)
+
+
+def test_production_version_without_weights_knows_no_one_but_can_be_fine_tuned(spark, tmp_path):
+    rows = [(n, 0, n % 3, "view", n % 2) for n in range(6)]
+    versions = [(1, None, 2, 1, True, NOON)]
+    shop = write_tables(tmp_path, visitor_events=rows, model_versions=versions)
+    assert values(serving.neural_score(spark, shop), "prediction") == [None] * 6
+    tuned = fine_tune(spark, log_path(shop), shop, f"{tmp_path}/out", TrainingSettings(epochs=1))
+    assert tuned.where("was_cold AND abs(prediction) < 10").count() == 6
+
+
 def test_promotion_changes_a_copy_and_a_second_run_writes_nothing(spark, odd_shop, tmp_path):
     promote(spark, str(tmp_path), registry_from=odd_shop)
     written = files.fingerprint(spark, str(tmp_path))
