@@ -14,8 +14,8 @@ Order = Sequence[Column | str]
 def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows, of each group if `by` is given, with `rank` from 1.
 
-    Spark applies the limit in each task before the shuffle, so even a huge group sends at most
-    `k` rows per task.
+    For a `k` of up to 1,000, Spark applies the limit in each task before the shuffle, so even a
+    huge group sends at most `k` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     if not by:

@@ -5,6 +5,7 @@ import pytest
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.operators.skew import MIN_HOT_ROWS
 from aislewise.session import build_session
+from aislewise.sources.scratch import CHECKPOINT_DIR, release_scratch
 from tests.odd_shop import write_odd_shop, write_tables
 from tests.support import settings
 
@@ -14,13 +15,15 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     with build_session("local[*]", conf) as session:
         session.sparkContext.setLogLevel("OFF")
+        if not session.conf.get(CHECKPOINT_DIR, None):
+            session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
         yield session
+        release_scratch(session)
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -64,16 +63,17 @@ def test_json_record_is_replaced_and_changes_the_fingerprint(spark, tmp_path):
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     table = materialize(spark.range(4), total=F.sum("id"))
     assert (table.count, table.metrics) == (4, {"total": 6})
-    assert Path(table.path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert table.path.startswith(shared) and files.exists(spark, table.path)
     table.discard()
-    assert not Path(table.path).exists()
+    assert not files.exists(spark, table.path)
 
 
 def test_scope_frees_its_own_tables_and_no_others(spark):
     outer = materialize(spark.range(1))
     with scratch_scope(spark):
         (inner,) = concurrently(spark, lambda: materialize(outer.df))
-    assert Path(outer.path).exists() and not Path(inner.path).exists()
+    assert files.exists(spark, outer.path) and not files.exists(spark, inner.path)
 
 
 def test_shop_table_must_have_its_columns(spark, tmp_path):
