@@ -5,7 +5,6 @@ shrinks the graph by a constant factor, so even a long chain takes a logarithmic
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import KeyedTable, lookup
-from aislewise.session import concurrently
 from aislewise.sources.scratch import Materialized, materialize
 
 
@@ -24,29 +22,52 @@ def component_sizes(rows: DataFrame) -> DataFrame:
     Each user is first merged into one of their items, which leaves a far smaller graph of items.
     Totals are added up as nodes merge, so no label has to be carried back to the rows.
     """
-    spark = rows.sparkSession
     users = KeyedTable.computed(
         rows.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n_rows")),
         "user_id",
     )
     linked = lookup(rows, users.narrowed(lambda df: df.drop("n_rows")))
-    links = _distinct_links(linked, "node", "item_id")
 
     of_users = users.df.selectExpr(
         "node", "user_id AS min_user_id", "1L AS n_users", "0L AS n_items", "n_rows"
     )
     of_items = rows.select("item_id").distinct().selectExpr("item_id AS node", "1L AS n_items")
-    totals = _add_up(of_users.unionByName(of_items, allowMissingColumns=True))
+    totals = materialize(_add_up(of_users.unionByName(of_items, allowMissingColumns=True)))
 
+    for leaders in contraction_steps(linked, "node", "item_id"):
+        merged = _merge_totals(totals.df, leaders)
+        totals.discard()
+        leaders.discard()
+        totals = merged
+    users.discard()
+    return totals.df.drop("node")
+
+
+def contraction_steps(df: DataFrame, one_end: str, other_end: str) -> Iterator[KeyedTable]:
+    """Contract a graph until no link is left, giving each step's `node, leader` table.
+
+    A step's nodes are leaders of the step before. The caller discards the tables.
+    """
+    links = _distinct_links(df, one_end, other_end)
     for step in count():
         if not links.count:
-            return totals.drop("node")
+            break
         leaders = KeyedTable.computed(_choose_leaders(links.df, step), "node")
-        contracted, merged = concurrently(
-            spark, partial(_relink, links.df, leaders), partial(_merge_totals, totals, leaders)
-        )
+        contracted = _relink(links.df, leaders)
         links.discard()
-        links, totals = contracted, merged.df
+        links = contracted
+        yield leaders
+    links.discard()
+
+
+def lowest_reachable(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each one reaches by a 2 x n array of links."""
+    root = np.arange(n_nodes)
+    while (root[links[0]] != root[links[1]]).any():
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _distinct_links(df: DataFrame, one_end: str, other_end: str) -> Materialized:
@@ -72,13 +93,7 @@ def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
         order = np.argsort(priorities[first_seen])
         nodes, priorities = nodes[order], priorities[first_seen][order]
-        links = np.argsort(order)[slots].reshape(2, -1)
-
-        root = np.arange(len(nodes))
-        while (root[links[0]] != root[links[1]]).any():
-            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_reachable(len(nodes), np.argsort(order)[slots].reshape(2, -1))
         yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priorities[root]})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType
 
 from aislewise.operators.skew import HotKeys, find_hot_keys
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Materialized, materialize
 
 # The session setting for the largest table that is broadcast, in uncompressed bytes.
 BROADCAST_BYTES = "spark.aislewise.broadcastBytes"
@@ -50,12 +50,18 @@ class KeyedTable:
     df: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
+    stored: Materialized | None = None
 
     @classmethod
     def computed(cls, df: DataFrame, *keys: str) -> "KeyedTable":
         """Compute a derived table once, measuring it as it is written."""
         stored = materialize(df, size_bytes=_total_bytes(df))
-        return cls(stored.df, keys, stored.metrics["size_bytes"])
+        return cls(stored.df, keys, stored.metrics["size_bytes"], stored)
+
+    def discard(self) -> None:
+        """Free the space of a table that `computed` made, once nothing will read it again."""
+        if self.stored:
+            self.stored.discard()
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "KeyedTable":
         """The table with rows or columns left out, for which the size bound still holds."""
