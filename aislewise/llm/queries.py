@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm import corpus
+from aislewise.llm.decontamination import as_completions, find_contamination
+from aislewise.llm.jaccard_join import similarity_classes
+from aislewise.llm.language import fit_languages, identify_languages
 from aislewise.llm.packing import pack_documents, piece_digests
+from aislewise.llm.quality import (
+    assess_quality,
+    examples_from_labels,
+    examples_from_pages,
+    fit_line_model,
+)
 from aislewise.llm.sharding import assign_shards
+from aislewise.llm.shingles import Similarity
 from aislewise.llm.token_files import read_token_files, write_token_files
 from aislewise.llm.tokenizing import token_count, tokenizer_file
+from aislewise.llm.toxicity import fit_toxicity, score_toxicity
 from aislewise.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,3 +47,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in packed sequences of 1,024 tokens."""
     docs = corpus.load(spark, data_dir, "documents")
     return piece_digests(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=END_ID))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.85 on four words."""
+    docs = corpus.load(spark, data_dir, "documents")
+    return similarity_classes(docs, Similarity(words=4, percent=85))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and mixture, learned from the documents that are not held out."""
+    docs = corpus.load(spark, data_dir, "documents")
+    return _with_fold(identify_languages(docs, fit_languages(docs.where(~corpus.held_out()))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labelled documents that are not held out."""
+    docs = corpus.load(spark, data_dir, "documents")
+    training = docs.where(~corpus.held_out())
+    labelled = corpus.labelled_texts(training, corpus.load(spark, data_dir, "labels"), "toxic")
+    return _with_fold(score_toxicity(docs, fit_toxicity(labelled, fit_languages(training))))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether benchmark items have leaked into it, and the clearest case."""
+    items = as_completions(corpus.load(spark, data_dir, "benchmark"))
+    return find_contamination(corpus.load(spark, data_dir, "documents"), items)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, by a line model learned from pages and quality labels."""
+    docs, labels = (corpus.load(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = corpus.labelled_texts(docs.where(~corpus.held_out()), labels, "quality")
+    marked_up = examples_from_pages(corpus.load(spark, data_dir, "pages"))
+    return assess_quality(docs, fit_line_model(marked_up, examples_from_labels(judged)))
+
+
+def _with_fold(results: DataFrame) -> DataFrame:
+    return results.select("doc_id", corpus.held_out().alias("held_out"), *results.columns[1:])
