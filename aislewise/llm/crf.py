@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from aislewise.llm.arrays import bounds_of
-from aislewise.llm.descent import Adam
+from aislewise.llm.descent import minimise
 
 
 @dataclass(frozen=True)
@@ -39,20 +39,22 @@ class ChainCrf:
             labels[places - 1] = came_from[places, labels[places]]
         return labels
 
-    def marginals(self, levels: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: each element's label probabilities, and the expected transitions."""
+    def marginals(self, levels: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each element's label probabilities, the expected transitions and the log-partition."""
         scores, steps = self.scores(levels, lengths), _later_places(lengths)
-        factors, moves = np.exp(scores - scores.max(axis=1)[:, None]), np.exp(self.transition)
+        peaks = scores.max(axis=1)
+        factors, moves = np.exp(scores - peaks[:, None]), np.exp(self.transition)
         forward, backward = factors.copy(), np.ones_like(factors)
         for places in steps:
-            forward[places] = _normalised(forward[places - 1] @ moves * factors[places])
+            forward[places] *= _normalised(forward[places - 1]) @ moves
         for places in reversed(steps):
             backward[places - 1] = _normalised((backward[places] * factors[places]) @ moves.T)
 
         later = np.concatenate([np.empty(0, int), *steps])
         before, after = forward[later - 1], backward[later] * factors[later]
         before = before / (before @ moves * after).sum(axis=1)[:, None]
-        return _normalised(forward * backward), moves * (before.T @ after)
+        log_partition = (peaks + np.log(forward.sum(axis=1))).sum()
+        return _normalised(forward * backward), moves * (before.T @ after), log_partition
 
 
 def train_crf(
@@ -60,27 +62,31 @@ def train_crf(
     lengths: np.ndarray,
     labels: np.ndarray,
     shape: tuple[int, int],
-    *,
-    steps: int = 80,
-    l2: float = 1.0,
+    l2: float = 0.1,
 ) -> ChainCrf:
     """Maximise the L2-penalised likelihood of the labels. `shape` counts levels and labels."""
     n_levels, n_labels = shape
-    weights = [np.zeros((len(levels), *shape)), np.zeros((n_labels, n_labels)), np.zeros(n_labels)]
-    model, adam = ChainCrf(*weights), Adam(weights)
-    observed = np.eye(n_labels)[labels]
     firsts = bounds_of(lengths)[:-1][lengths > 0]
-    later = np.setdiff1d(np.arange(len(labels)), firsts)
-    observed_moves = observed[later - 1].T @ observed[later]
-
-    for step in range(steps):
-        expected, expected_moves = model.marginals(levels, lengths)
-        excess = expected - observed
-        by_level = [[np.bincount(level, each, n_levels) for each in excess.T] for level in levels]
-        gradients = np.swapaxes(by_level, 1, 2), expected_moves - observed_moves, excess[firsts].sum(0)
-        penalised = [gradient + l2 * values for gradient, values in zip(gradients, weights)]
-        adam.step(penalised, 0.2 * (1 - step / steps))
-    return model
+
+    def model(weights: np.ndarray) -> ChainCrf:
+        start, transition, emission = np.split(weights, [n_labels, n_labels + n_labels**2])
+        return ChainCrf(emission.reshape(-1, *shape), transition.reshape(n_labels, -1), start)
+
+    def counts(shares: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """How often each weight is used, if each element has these shares of the labels."""
+        by_level = [[np.bincount(level, each, n_levels) for each in shares.T] for level in levels]
+        parts = shares[firsts].sum(axis=0), moves, np.swapaxes(by_level, 1, 2)
+        return np.concatenate([part.ravel() for part in parts])
+
+    given, later = np.eye(n_labels)[labels], np.setdiff1d(np.arange(len(labels)), firsts)
+    observed = counts(given, given[later - 1].T @ given[later])
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        *expected, log_partition = model(weights).marginals(levels, lengths)
+        value = log_partition + weights @ (l2 / 2 * weights - observed)
+        return value, counts(*expected) - observed + l2 * weights
+
+    return model(minimise(loss, len(observed)))
 
 
 def _later_places(lengths: np.ndarray) -> list[np.ndarray]:

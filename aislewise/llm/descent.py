@@ -1,6 +1,7 @@
 """Gradient descent for the small models that are fitted on bounded samples."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -25,3 +26,38 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             values -= size * mean / (np.sqrt(square) + 1e-8)
+
+
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float = 1e-5
+) -> np.ndarray:
+    """The minimum of a strictly convex function that also gives its gradient, by L-BFGS from zero.
+
+    It stops when a step lowers the value by less than the fraction `tolerance`.
+    """
+    point, history = np.zeros(size), deque(maxlen=20)
+    value, gradient = objective(point)
+    while gradient.any():
+        step = _newton_step(gradient, history)
+        while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
+            step = step / 2
+        if value - trial[0] <= tolerance * abs(value):
+            break
+        history.append((step, trial[1] - gradient))
+        point, (value, gradient) = point + step, trial
+    return point
+
+
+def _newton_step(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The two-loop recursion, over recent steps and the changes of the gradient that they made."""
+    if not history:
+        return -gradient / np.linalg.norm(gradient)
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    step, change = history[-1]
+    direction *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction

@@ -54,18 +54,21 @@ def fit_line_model(
 ) -> ChainCrf:
     """Train on at most `sample_rows` whole examples and `sample_bytes` bytes of each source.
 
-    With no examples at all, the model marks every line as content.
+    Sources are added from the most trusted on. A line that a later one calls content counts as such
+    only if the model so far agrees, since a page's article can hold junk too. With no examples at
+    all, the model marks every line as content.
     """
     draws = [lambda rows=rows: bounded_sample(rows, sample_rows, sample_bytes) for rows in sources]
-    samples = concurrently(sources[0].sparkSession, *draws)
-    examples = [example for sample in samples for example in sample.to_pylist()]
-    lines = Lines.of(pa.array([example["text"] for example in examples], pa.string()))
-    labels = [
-        _CONTENT if example["content"][number] else _BOILERPLATE
-        for example, numbers in zip(examples, np.split(lines.numbers, lines.bounds[1:-1]))
-        for number in numbers
-    ]
-    return train_crf(lines.levels(), np.diff(lines.bounds), np.array(labels, int), (N_LEVELS, 2))
+    model, gathered = None, []
+    for sample in concurrently(sources[0].sparkSession, *draws):
+        lines = Lines.of(sample["text"].combine_chunks())
+        levels, lengths = lines.levels(), np.diff(lines.bounds)
+        flags = sample["content"].combine_chunks()
+        is_content = np.array(flags.values)[np.repeat(flags.offsets[:-1], lengths) + lines.numbers]
+        labels = np.where(is_content, model.decode(levels, lengths) if model else _CONTENT, _BOILERPLATE)
+        gathered.append((levels, lengths, labels))
+        model = train_crf(*map(np.hstack, zip(*gathered)), (N_LEVELS, 2))
+    return model
 
 
 def assess_quality(

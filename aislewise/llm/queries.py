@@ -80,7 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (corpus.load(spark, data_dir, name) for name in ("documents", "labels"))
     judged = corpus.labelled_texts(docs.where(~corpus.held_out()), labels, "quality")
     marked_up = examples_from_pages(corpus.load(spark, data_dir, "pages"))
-    return assess_quality(docs, fit_line_model(marked_up, examples_from_labels(judged)))
+    return assess_quality(docs, fit_line_model(examples_from_labels(judged), marked_up))
 
 
 def _with_fold(results: DataFrame) -> DataFrame:
