@@ -18,6 +18,7 @@ from aislewise.llm.tasks import per_text, valid_text
 from aislewise.session import concurrently
 
 _CONTENT, _BOILERPLATE = 0, 1
+_SHAPE = N_LEVELS, 2
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _INVISIBLE = r"(?is)<(head|script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)"
@@ -33,7 +34,8 @@ def examples_from_pages(pages: DataFrame) -> DataFrame:
     Pages without such an element, and null pages, give no example.
     """
     parts = F.split(F.regexp_replace(valid_text("html"), _INVISIBLE, ""), _MAIN_TAG)
-    split = pages.where(F.col("html").rlike(_MAIN_TAG)).select(parts.alias("parts"))
+    # Splitting in a generator keeps the optimizer from repeating it for every line.
+    split = pages.select(F.explode(F.array(parts)).alias("parts")).where(F.size("parts") > 2)
 
     def flagged(html: Column, place: Column) -> Column:
         inside = ((place > 0) & (place < F.size("parts") - 1)).alias("content")
@@ -50,25 +52,30 @@ def examples_from_labels(labelled: DataFrame) -> DataFrame:
 
 
 def fit_line_model(
-    *sources: DataFrame, sample_rows: int = 2000, sample_bytes: int = 4 << 20
+    judged: DataFrame, pages: DataFrame, *, sample_rows: int = 2000, sample_bytes: int = 4 << 20
 ) -> ChainCrf:
-    """Train on at most `sample_rows` whole examples and `sample_bytes` bytes of each source.
+    """Train on `judged` texts (`text, label`) and on `pages` (`html`).
 
-    Sources are added from the most trusted on. A line that a later one calls content counts as such
-    only if the model so far agrees, since a page's article can hold junk too. With no examples at
-    all, the model marks every line as content.
+    Each gives a sample of at most `sample_rows` whole rows and `sample_bytes` bytes, and only those are
+    turned into examples. An article can hold junk too, so its lines count as content only if a model
+    of the judged texts agrees. With no rows at all, the model marks every line as content.
     """
-    draws = [lambda rows=rows: bounded_sample(rows, sample_rows, sample_bytes) for rows in sources]
-    model, gathered = None, []
-    for sample in concurrently(sources[0].sparkSession, *draws):
-        lines = Lines.of(sample["text"].combine_chunks())
-        levels, lengths = lines.levels(), np.diff(lines.bounds)
-        flags = sample["content"].combine_chunks()
-        is_content = np.array(flags.values)[np.repeat(flags.offsets[:-1], lengths) + lines.numbers]
-        labels = np.where(is_content, model.decode(levels, lengths) if model else _CONTENT, _BOILERPLATE)
-        gathered.append((levels, lengths, labels))
-        model = train_crf(*map(np.hstack, zip(*gathered)), (N_LEVELS, 2))
-    return model
+    spark = judged.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        return spark.createDataFrame(bounded_sample(rows, sample_rows, sample_bytes)).repartition(tasks)
+
+    samples = concurrently(
+        spark,
+        lambda: examples_from_labels(sampled(judged.select("text", "label").dropna())).toArrow(),
+        lambda: examples_from_pages(sampled(pages.select("html").toDF("text")).toDF("html")).toArrow(),
+    )
+    (levels, _, labels), (page_levels, page_lengths, by_markup) = map(_labelled_lines, samples)
+    # A verdict on a whole text says nothing about transitions, so its lines stand alone.
+    alone = levels, np.ones(len(labels), int), labels
+    vetted = np.maximum(by_markup, train_crf(*alone, _SHAPE).decode(page_levels, page_lengths))
+    return train_crf(*map(np.hstack, zip(alone, (page_levels, page_lengths, vetted))), _SHAPE)
 
 
 def assess_quality(
@@ -117,6 +124,14 @@ def assess_quality(
     )
 
 
+def _labelled_lines(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    examples = examples.sort_by("text")
+    lines, flags = Lines.of(examples["text"].combine_chunks()), examples["content"].combine_chunks()
+    lengths = np.diff(lines.bounds)
+    is_content = np.array(flags.values)[np.repeat(flags.offsets[:-1], lengths) + lines.numbers]
+    return lines.levels(), lengths, np.where(is_content, _CONTENT, _BOILERPLATE)
+
+
 def _visible_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(html, _BLOCK_TAG, "\n"), "<[^<>]*>", "")
     for name, character in _ENTITIES.items():

@@ -8,12 +8,7 @@ from aislewise.llm.decontamination import as_completions, find_contamination
 from aislewise.llm.jaccard_join import similarity_classes
 from aislewise.llm.language import fit_languages, identify_languages
 from aislewise.llm.packing import pack_documents, piece_digests
-from aislewise.llm.quality import (
-    assess_quality,
-    examples_from_labels,
-    examples_from_pages,
-    fit_line_model,
-)
+from aislewise.llm.quality import assess_quality, fit_line_model
 from aislewise.llm.sharding import assign_shards
 from aislewise.llm.shingles import Similarity
 from aislewise.llm.token_files import read_token_files, write_token_files
@@ -79,8 +74,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, by a line model learned from pages and quality labels."""
     docs, labels = (corpus.load(spark, data_dir, name) for name in ("documents", "labels"))
     judged = corpus.labelled_texts(docs.where(~corpus.held_out()), labels, "quality")
-    marked_up = examples_from_pages(corpus.load(spark, data_dir, "pages"))
-    return assess_quality(docs, fit_line_model(examples_from_labels(judged), marked_up))
+    return assess_quality(docs, fit_line_model(judged, corpus.load(spark, data_dir, "pages")))
 
 
 def _with_fold(results: DataFrame) -> DataFrame:

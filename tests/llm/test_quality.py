@@ -32,7 +32,8 @@ def pages(spark, htmls):
 
 @pytest.fixture(scope="module")
 def model(spark, medium_shop):
-    return fit_line_model(examples_from_pages(corpus.load(spark, medium_shop, "pages")))
+    docs, labels, html = (corpus.load(spark, medium_shop, n) for n in ("documents", "labels", "pages"))
+    return fit_line_model(corpus.labelled_texts(docs, labels, "quality"), html)
 
 
 def test_viterbi_and_marginals_equal_trying_every_labelling():
@@ -91,7 +92,7 @@ def test_markup_labels_the_lines_of_a_page(spark):
 
 
 def test_model_without_examples_takes_every_line_for_content(spark):
-    untrained = fit_line_model(examples_from_pages(pages(spark, [])))
+    untrained = fit_line_model(small_table(spark, [], "text string, label int"), pages(spark, []))
     assert tuples(assess_quality(documents(spark, ["a\n##"]), untrained), "content_share") == [(1,)]
 
 
