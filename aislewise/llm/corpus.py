@@ -58,4 +58,4 @@ def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     totals = accumulate(row["size"] for row in first)
     fitting = [row["_rank"] for row, total in zip(first, totals) if total <= max_bytes]
     chosen = ranked.where(F.col("_rank") <= fitting[-1]) if fitting else ranked.limit(0)
-    return chosen.distinct().toArrow().sort_by("_rank").drop_columns("_rank").combine_chunks()
+    return chosen.distinct().orderBy("_rank").drop("_rank").toArrow()

@@ -45,25 +45,17 @@ class Encoded:
 
     @classmethod
     def of(cls, strings: pa.Array, settings: CnnSettings) -> "Encoded":
-        """Hash the words of at least one text."""
-        padding, parts, counts = max(settings.widths), [], []
-        for part in chunks(strings):
-            words = terms(strings[part])
-            hashes = [words.hashes()]
-            for size in settings.stem_bytes:
-                ends = np.minimum(words.ends, words.starts + size)
-                hashes.append(mix(hash_ranges(words.data, words.starts, ends) + size))
-            counts.append(words.counts + padding)
-            places = ranges(bounds_of(counts[-1])[:-1], words.counts)
-            parts.append(np.zeros((len(hashes), counts[-1].sum()), np.int32))
-            for row, hashed in zip(parts[-1], hashes):
-                row[places] = (hashed >> 64 - settings.bucket_bits).astype(np.int32) + 1
-        return cls(np.hstack(parts), bounds_of(np.concatenate(counts)))
-
-    def take(self, texts: np.ndarray) -> "Encoded":
-        """Some of the texts."""
-        counts = np.diff(self.bounds)[texts]
-        return Encoded(self.rows.take(ranges(self.bounds[texts], counts), 1), bounds_of(counts))
+        """Hash the words of some texts."""
+        words = terms(strings)
+        hashes = [words.hashes()]
+        for size in settings.stem_bytes:
+            ends = np.minimum(words.ends, words.starts + size)
+            hashes.append(mix(hash_ranges(words.data, words.starts, ends) + size))
+        bounds = bounds_of(words.counts + max(settings.widths))
+        rows, places = np.zeros((len(hashes), bounds[-1]), np.int64), ranges(bounds[:-1], words.counts)
+        for row, hashed in zip(rows, hashes):
+            row[places] = (hashed >> 64 - settings.bucket_bits).view(np.int64) + 1
+        return cls(rows, bounds)
 
 
 @dataclass(frozen=True)
@@ -122,14 +114,15 @@ class TextCnn:
 
 def train_cnn(strings: pa.Array, labels: np.ndarray, settings: CnnSettings) -> TextCnn:
     """Fit a network to texts of both labels, on batches that have as many of each."""
-    texts, random = Encoded.of(strings, settings), np.random.default_rng(settings.seed)
-    network = _starting_network(texts, labels, settings, random)
+    random = np.random.default_rng(settings.seed)
+    network = _starting_network(strings, labels, settings, random)
     dense = [network.filters, network.filter_bias, network.output, network.output_bias]
     adam = Adam(dense)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(ids, settings.batch_size // 2) for ids in by_label])
-        gradients, rows, of_rows = network.gradients(texts.take(batch), labels[batch])
+        texts = Encoded.of(strings.take(batch), settings)
+        gradients, rows, of_rows = network.gradients(texts, labels[batch])
         fading = 1 - step / settings.steps
         adam.step(gradients, settings.learning_rate * fading)
         for of_kind in rows:
@@ -145,31 +138,34 @@ def _reach(settings: CnnSettings) -> np.ndarray:
 
 
 def _starting_network(
-    texts: Encoded, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
+    strings: pa.Array, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
 ) -> TextCnn:
     """Random filters, and vectors whose first number says how surely the word goes with label 1.
 
     Max pooling learns only from the word that responds most, so it needs this hint to find the few
     telling words of a long text.
     """
-    embeddings = random.normal(0, 0.01, ((1 << settings.bucket_bits) + 1, settings.dim))
-    embeddings[:, 0] = _association(texts, labels, len(embeddings))
+    hints = _association(strings, labels, settings)
+    embeddings = random.standard_normal((len(hints), settings.dim), np.float32)
+    embeddings *= 0.01
+    embeddings[:, 0] = hints
     embeddings[0] = 0
     reach = _reach(settings)
     filters = random.normal(0, 0.3, (*reach.shape[:2], settings.dim)) * reach
     filters[0, :, 0] = np.abs(filters[0, :, 0]) + 1
     bias, output = np.zeros(reach.shape[1]), np.abs(random.normal(0, 0.3, reach.shape[1]))
     parameters = embeddings, filters, bias, output, np.zeros(1)
-    return TextCnn(settings, *(values.astype(np.float32) for values in parameters))
+    return TextCnn(settings, *(values.astype(np.float32, copy=False) for values in parameters))
 
 
-def _association(texts: Encoded, labels: np.ndarray, n_rows: int) -> np.ndarray:
+def _association(strings: pa.Array, labels: np.ndarray, settings: CnnSettings) -> np.ndarray:
     """From 0 to 1: how far a cautious estimate of P(label 1 | row) lies above chance."""
+    n_rows = (1 << settings.bucket_bits) + 1
     counts = np.zeros((2, n_rows))
-    for some in np.array_split(np.arange(len(labels)), 1 + texts.bounds[-1] // (1 << 19)):
-        part = texts.take(some)
-        pairs = distinct((some[owners_of(np.diff(part.bounds))] * n_rows + part.rows).ravel())
-        np.add.at(counts, (labels[pairs // n_rows], pairs % n_rows), 1)
+    for part in chunks(strings):
+        texts = Encoded.of(strings[part], settings)
+        pairs = distinct((owners_of(np.diff(texts.bounds)) * n_rows + texts.rows).ravel())
+        np.add.at(counts, (labels[part][pairs // n_rows], pairs % n_rows), 1)
     chance, n_texts = counts[1].sum() / counts.sum(), np.maximum(counts.sum(axis=0), 1)
     # The lower end of Wilson's interval, four standard errors wide.
     spread = 4 * np.sqrt(counts[0] * counts[1] / n_texts + 4)

@@ -17,7 +17,6 @@ from aislewise.llm.descent import sigmoid
 from aislewise.llm.language import LanguageModel
 from aislewise.llm.tasks import Shared, per_text
 from aislewise.llm.text_cnn import CnnSettings, Encoded, TextCnn, train_cnn
-from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 
 # Logits are clipped to this size, and counted in bins of this width to choose thresholds.
@@ -68,19 +67,11 @@ def fit_toxicity(
     both labels occur, nothing can be learned, and every text scores as the label seen; clean if none.
     """
     stored = materialize(labelled.select("text", "label").where(F.col("label").isin(0, 1)))
-
-    def sample(label: int, share: float) -> pa.Table:
-        rows = stored.df.where(F.col("label") == label)
-        return bounded_sample(rows, int(sample_rows * share), int(sample_bytes * share))
-
-    spark = labelled.sparkSession
-    clean, toxic = concurrently(spark, lambda: sample(0, 3 / 4), lambda: sample(1, 1 / 4))
-    if clean.num_rows and toxic.num_rows:
-        both = pa.concat_tables([clean, toxic])
-        network = train_cnn(both["text"].combine_chunks(), both["label"].to_numpy(), settings)
-        model = _calibrated(ToxicityModel(network, languages), stored.df)
+    strings, labels = _sample(stored.df, sample_rows, sample_bytes)
+    if 0 < labels.sum() < len(labels):
+        model = _calibrated(ToxicityModel(train_cnn(strings, labels, settings), languages), stored.df)
     else:
-        model = ToxicityModel(None, languages, -_LOGIT_LIMIT if toxic.num_rows else _LOGIT_LIMIT)
+        model = ToxicityModel(None, languages, -_LOGIT_LIMIT if labels.any() else _LOGIT_LIMIT)
     stored.discard()
     return model
 
@@ -109,6 +100,14 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(tied[len(tied) // 2] * _BIN_WIDTH - _LOGIT_LIMIT)
 
 
+def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    both = pa.concat_tables(
+        bounded_sample(labelled.where(f"label = {label}"), int(max_rows * part), int(max_bytes * part))
+        for label, part in enumerate([3 / 4, 1 / 4])
+    )
+    return both["text"].combine_chunks(), np.array(both["label"])
+
+
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     scored = labelled.select("label", model.column(labelled.sparkSession).alias("raw"))
     logit_bin = F.floor((F.col("raw.logit") + _LOGIT_LIMIT) / _BIN_WIDTH)
