@@ -7,6 +7,11 @@ bad line from a good one in files whose headers differ.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import is_finite
+
+# The types that are inferred for a column, each of which can hold the values of those before it.
+TYPES = ("bigint", "double", "string")
+
 # A field is enclosed in quotes, with inner quotes doubled, or has neither comma nor quote.
 # The quantifiers are possessive, so matching stays linear and iterative on very long fields.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
@@ -25,6 +30,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def to_number(value: Column) -> Column:
+    """A decimal number, with optional sign, point and exponent, as a finite double; else null."""
+    is_decimal = value.rlike(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
+    number = F.when(is_decimal, value.try_cast("double"))
+    return F.when(is_finite(number), number)
+
+
+def type_rank(value: Column) -> Column:
+    """The place in `TYPES` of the first type that can hold a value; null for an empty one."""
+    is_integer = value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("long").isNotNull()
+    return F.when(is_integer, 0).when(to_number(value).isNotNull(), 1).when(value != "", 2)
+
+
 def to_integer(value: Column) -> Column:
     """An optional minus and ASCII digits as a 64-bit integer; null for anything else."""
     return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))

@@ -9,10 +9,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import is_finite
+from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -65,6 +67,47 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, summary, _SUMMARY_SCHEMA)
 
 
+def describe_groups(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The statistics of `describe` for any number of groups, from each `value` and its count `n`.
+
+    The values are cut into even ranges, so a large group spans many tasks. A value's place in its
+    group is its place in its range, plus the sizes of the group's earlier ranges.
+    """
+    ranges = counts.select(*by, "value", "n").dropna(subset="value").repartitionByRange(*by, "value")
+    stored = materialize(ranges.withColumn("part", F.spark_partition_id())).df
+    n, value, group = F.col("n"), F.col("value"), Window.partitionBy(*by)
+    parts = stored.groupBy(*by, "part").agg(F.sum(n).alias("n"), F.min(value).alias("least"))
+    parts = parts.select(
+        *by,
+        "part",
+        (F.sum(n).over(group.orderBy("part")) - n).alias("before"),
+        F.sum(n).over(group).alias("total"),
+        F.min("least").over(group).alias("minimum"),
+    )
+    within = F.sum(n).over(Window.partitionBy(*by, "part").orderBy(value))
+    placed = lookup(stored, KeyedTable.computed(parts, *by, "part"))
+    placed = placed.withColumn("through", F.col("before") + within)
+
+    def quantile(share: float) -> Column:
+        position = share * (F.col("total") - 1)
+        below, above = (
+            F.min(F.when(F.col("through") > place, value))
+            for place in (F.floor(position), F.ceil(position))
+        )
+        return below + (above - below) * F.max(position % 1)
+
+    # Moments are taken about the minimum, so large values that lie close together lose no digits.
+    weight, excess, total = n / F.col("total"), value - F.col("minimum"), F.max("total")
+    variance = F.greatest(F.sum(weight * excess**2) - F.sum(weight * excess) ** 2, F.lit(0))
+    return placed.groupBy(*by).agg(
+        (F.min(value) + F.sum(weight * excess)).alias("mean"),
+        F.sqrt(variance * F.try_divide(total, total - 1)).alias("std"),
+        F.min(value).alias("minimum"),
+        *[quantile(share).alias(name) for name, share in QUARTILES.items()],
+        F.max(value).alias("maximum"),
+    )
+
+
 def _histograms(df: DataFrame, searches: Iterable[_Search]) -> dict[tuple, list]:
     """For each open range, its filled buckets as `(least, greatest, count)`, from one scan."""
     ranges = sorted({search[:3] for search in searches if search.low < search.high})

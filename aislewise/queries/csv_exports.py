@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.plans.ingest import ingest
+from aislewise.plans.ingest import ingest, store_raw_log
 from aislewise.queries.inputs import RATING
 from aislewise.sources.csv_files import write_lines
+from aislewise.sources.csv_profile import describe_columns
 from aislewise.sources.event_csv import EventFiles
-from aislewise.sources.event_log import csv_event_log
 from aislewise.sources.scratch import scratch_path
 from aislewise.sources.tables import load_table
 
@@ -18,12 +18,14 @@ def _is_bad_id_sql(text: str) -> str:
     return f"({text} <> '' AND NOT ({is_integer}))"
 
 
-_CHECKED_LINES = f"""
+_SPLIT_LINES = f"""
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
             if(field[1] = '"', replace(field[2:-2], '""', '"'), nullif(field, ''))
             FOR field IN regexp_extract_all(',' || line_text, ',{_FIELD}', 1)] END AS fields
-        FROM event_csv_lines),
+        FROM event_csv_lines)"""
+
+_CHECKED_LINES = f"""{_SPLIT_LINES},
     headers AS (
         SELECT file_name, line_no AS header_no, coalesce(fields, []) AS names,
                concat_ws(',', if('event' IN names, NULL, 'event'),
@@ -45,17 +47,18 @@ _CHECKED_LINES = f"""
 
 
 def scan_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports' readable lines as a raw event log, their columns matched by name."""
+    """The exports' readable lines as a raw event log; all others are quarantined with a reason."""
     csv = EventFiles(load_table(spark, data_dir, "event_csv_lines"))
     columns = ["timestamp", "visitorid", "event", "itemid"]
-    return csv_event_log(csv, columns, skip_bad_input=True)
+    return store_raw_log(csv, columns, scratch_path(spark, "log"))
 
 
 SCAN_EVENTS_CSV_SQL = f"""{_CHECKED_LINES}
     SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_id,
-           if({_is_bad_id_sql("time")}, NULL, try_cast(time AS BIGINT)) AS timestamp,
+           try_cast(time AS BIGINT) AS timestamp,
            try_cast(visitor AS BIGINT) AS visitorid, event, try_cast(item AS BIGINT) AS itemid
-    FROM checked WHERE verdict IN ('unknown_event', 'loadable')"""
+    FROM checked
+    WHERE verdict IN ('unknown_event', 'loadable') AND {_is_bad_id_sql("time")} IS NOT TRUE"""
 
 
 def audit_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,38 @@ INGEST_EVENT_CSV_SQL = f"""{_CHECKED_LINES}
            try_cast(visitor AS BIGINT) AS user_id, try_cast(item AS BIGINT) AS item_id,
            {RATING} AS rating
     FROM checked WHERE verdict = 'loadable'"""
+
+
+def describe_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every export with its inferred type, and statistics if it is numeric."""
+    return describe_columns(load_table(spark, data_dir, "event_csv_lines"))
+
+
+DESCRIBE_EVENT_CSV_SQL = f"""{_SPLIT_LINES},
+    columns AS (
+        SELECT file_name, line_no AS header_no, line_text AS header, len(fields) AS width,
+               generate_subscripts(fields, 1)::INT AS column_no,
+               coalesce(unnest(fields), '') AS column_name
+        FROM (FROM split QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name))
+        WHERE line_text <> ''),
+    cells AS (
+        SELECT c.file_name, column_no, column_name, line_no,
+               line_text NOT IN ('', header) AND len(fields) IS NOT DISTINCT FROM width AS is_data,
+               if(is_data, nullif(fields[column_no], ''), NULL) AS text,
+               regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) NOT NULL AS whole,
+               if(regexp_full_match(text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  AND isfinite(try_cast(text AS DOUBLE)), try_cast(text AS DOUBLE), NULL) AS number
+        FROM columns c LEFT JOIN split s ON s.file_name = c.file_name AND line_no > header_no),
+    typed AS (
+        SELECT *, CASE WHEN count(text) OVER own NOT BETWEEN 1 AND count(number) OVER own
+                       THEN 'string'
+                       WHEN count(text) OVER own = count_if(whole) OVER own THEN 'bigint'
+                       ELSE 'double' END AS data_type,
+               if(data_type = 'string', NULL, number) AS x
+        FROM cells WINDOW own AS (PARTITION BY file_name, column_no))
+    SELECT file_name, column_no, column_name, data_type,
+           count(line_no) FILTER (NOT is_data) AS n_skipped, count(text) AS n_filled,
+           count(*) FILTER (is_data AND text IS NULL) AS n_null, avg(x) AS mean,
+           stddev_samp(x) AS std, min(x) AS minimum, quantile_cont(x, 0.25) AS q25,
+           quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS maximum
+    FROM typed GROUP BY ALL"""

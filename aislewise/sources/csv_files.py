@@ -10,17 +10,37 @@ from pyspark.sql import functions as F
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources import files
 from aislewise.sources.scratch import materialize
+from aislewise.sources.tables import read_table, small_table
 
-# `write_lines` stores a file as a folder of consecutive parts: csv=_<URL-encoded name>/part-<n>.
-_PART_OF_FILE = r"^csv=_([^/]*)/part-(\d+)[^/]*$"
+# `write_lines` stores a file as a folder of consecutive parts: csv=<digest of its name>/part-<n>.
+_PART_OF_FILE = r"^csv=([0-9a-f]{32})/part-(\d+)[^/]*$"
+_NAMES = "_archive/names"
+# Spark drops a byte order mark that starts a file. So an archived line that starts with one, or with
+# this guard, is written with the guard in front.
+_GUARD, _BYTE_ORDER_MARK = "\x1b", "\ufeff"
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Lay archived lines out as files in a new folder; a long file is written by many tasks."""
-    named = lines.withColumn("csv", F.concat(F.lit("_"), F.url_encode("file_name")))
+    """Lay archived lines out as files in a new folder; a long file is written by many tasks.
+
+    Names are kept in a table beside the files, so they may have any length and any characters.
+    """
+    text, digest = F.col("line_text"), F.md5("file_name").alias("csv")
+    at_risk = text.startswith(_GUARD) | text.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(_GUARD), text)).otherwise(text).alias("line_text")
+    named = lines.select(digest, "line_no", guarded)
     in_order = named.repartitionByRange("csv", "line_no").sortWithinPartitions("csv", "line_no")
     writer = in_order.select("csv", "line_text").write.option("maxRecordsPerFile", 0)
     writer.partitionBy("csv").text(folder)
+    names = lines.select("file_name").distinct().select(digest, "file_name")
+    names.write.parquet(f"{folder}/{_NAMES}")
+
+
+def _archived_names(spark: SparkSession, folder: str) -> DataFrame:
+    schema, path = "csv string, file_name string", f"{folder}/{_NAMES}"
+    if files.exists(spark, path):
+        return read_table(spark, path, schema)
+    return small_table(spark, [], schema)
 
 
 def _unescape(text: Column) -> Column:
@@ -48,16 +68,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     depth = files.hadoop_path(spark, files.qualified(spark, path))[1].depth()
     below_root = F.regexp_extract("uri", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.+)$", 1)
     name = _unescape(F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("uri", "/", -1)))
-    archived_name = F.url_decode(_unescape(F.regexp_extract(name, _PART_OF_FILE, 1)))
     splits = (
         lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .withColumn("file_name", F.when(name.rlike(_PART_OF_FILE), archived_name).otherwise(name))
+        .withColumn("csv", F.regexp_extract(name, _PART_OF_FILE, 1))
         .withColumn("part", F.regexp_extract(name, _PART_OF_FILE, 2).try_cast("long"))
+        .join(_archived_names(spark, path), "csv", "left")
+        .withColumn("archived", F.col("file_name").isNotNull())
+        .withColumn("file_name", F.coalesce("file_name", name))
     )
     in_file = Window.partitionBy("file_name").orderBy("part", "split_start")
     shift = F.sum("n_lines").over(in_file) - F.col("last_place")
-    shifts = splits.select("uri", "split_start", "file_name", shift.alias("shift"))
+    shifts = splits.select("uri", "split_start", "file_name", "archived", shift.alias("shift"))
+    is_guarded = F.col("archived") & F.col("line_text").startswith(_GUARD)
+    restored = F.when(is_guarded, F.substr("line_text", F.lit(2))).otherwise(F.col("line_text"))
     return lookup(lines, KeyedTable.computed(shifts, "uri", "split_start")).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), restored.alias("line_text")
     )

@@ -1,6 +1,8 @@
 """CSV event files, read by column name: each file is checked against its own header."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,32 +15,44 @@ from aislewise.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ("event", "itemid", "visitorid")
 ID_COLUMNS = ("visitorid", "itemid")
+ORDER_COLUMNS = ("row_id", "timestamp", "timestamp_ms")
 
 # What can be said of a line, in the order in which it is tested.
 VERDICTS = ("empty", "malformed", "bad_id", "unknown_event", "loadable")
+UNREADABLE = ("malformed", "bad_id", "bad_number")
 
 _MAX_COLUMNS = 1000
 
 
+def read_headers(lines: DataFrame) -> DataFrame:
+    """`file_name, header_no, header_text, names` per file. A broken header has no names."""
+    first_lines = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
+    )
+    names = F.transform(split_record(F.col("header_text")), unquote)
+    return first_lines.withColumn("names", F.coalesce(names, F.array()))
+
+
+def split_once(lines: DataFrame) -> DataFrame:
+    """Add `fields`. Splitting in a generator keeps the optimizer from copying it into filters."""
+    return lines.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
+
+
 class EventFiles:
     """CSV files, given as a table of `file_name, line_no, line_text`."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        first_lines = lines.groupBy("file_name").agg(
-            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("text")
-        )
-        names = F.coalesce(F.transform(split_record(F.col("text")), unquote), F.array())
-        missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")
-        headers = first_lines.select("file_name", "header_no", names.alias("names"))
-        headers = headers.withColumn("missing_columns", F.array_join(missing, ","))
+        missing = F.array_join(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names"), ",")
+        headers = read_headers(lines).drop("header_text").withColumn("missing_columns", missing)
         self._headers = KeyedTable.computed(headers, "file_name")
 
-    def column_names(self) -> list[str]:
-        """The names in the accepted files' headers, in the order of their places."""
+    def column_names(self, among: Sequence[str] | None = None) -> list[str]:
+        """The names in the accepted files' headers, all or `among` some, by their places."""
         accepted = self._headers.df.where("missing_columns = ''")
         places = accepted.select(F.posexplode("names").alias("place", "name"))
-        names = places.where("name != ''").groupBy("name").agg(F.min("place").alias("place"))
+        wanted = F.col("name") != "" if among is None else F.col("name").isin(list(among))
+        names = places.where(wanted).groupBy("name").agg(F.min("place").alias("place"))
         found = names.orderBy("place", "name").take(_MAX_COLUMNS + 1)
         if len(found) > _MAX_COLUMNS:
             raise ValueError(f"The CSV headers name over {_MAX_COLUMNS} different columns")
@@ -53,6 +67,8 @@ class EventFiles:
         """Every line after a header, with its `verdict`, which is null in a rejected file.
 
         `event`, `visitorid` and `itemid` are typed; `values` has the text of `columns`, in order.
+        If one of those is a time or a `row_id`, and is filled but no integer, the verdict is
+        `bad_number`.
         """
         place_of = {name: f"_place{i}" for i, name in enumerate([*REQUIRED_COLUMNS, *columns])}
         places = {
@@ -67,17 +83,17 @@ class EventFiles:
         def text(name: str) -> Column:
             return unquote(F.nullif(F.get("fields", place_of[name]), F.lit("")))
 
-        # Splitting in a generator keeps the optimizer from copying it into every later filter.
-        fields = F.explode(F.array(split_record(F.col("line_text"))))
-        parsed = lines.withColumn("fields", fields).withColumns(
-            {name: text(name) for name in REQUIRED_COLUMNS}
-        )
-        bad_user, bad_item = ((F.col(c) != "") & to_integer(F.col(c)).isNull() for c in ID_COLUMNS)
+        def any_bad(names: Iterable[str]) -> Column:
+            is_bad = [(text(name) != "") & to_integer(text(name)).isNull() for name in names]
+            return reduce(or_, is_bad, F.lit(False))
+
+        parsed = split_once(lines).withColumns({name: text(name) for name in REQUIRED_COLUMNS})
         verdict = (
             F.when(F.col("missing_columns") != "", None)
             .when(F.col("line_text") == "", "empty")
             .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "malformed")
-            .when(bad_user | bad_item, "bad_id")
+            .when(any_bad(ID_COLUMNS), "bad_id")
+            .when(any_bad(name for name in columns if name in ORDER_COLUMNS), "bad_number")
             .when(F.col("event").isin(list(EVENT_WEIGHTS)), "loadable")
             .otherwise("unknown_event")
         )
@@ -102,15 +118,16 @@ class EventFiles:
         )
 
     def sorted_out(self, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """Parse once: the readable `records`, and the unreadable lines with their `reason`."""
-        is_bad = F.col("verdict").isin("malformed", "bad_id")
-        records = self.records(columns).withColumn("line_text", F.when(is_bad, F.col("line_text")))
-        records = materialize(records).df
-        unreadable = records.where(is_bad).withColumnRenamed("verdict", "reason")
-        return (
-            records.where(F.col("verdict").isin("unknown_event", "loadable")),
-            unreadable.select(*self.lines.columns, "reason"),
-        )
+        """Parse once: the readable `records`, and every other line with its `reason`.
+
+        The reason is one of `UNREADABLE`, `empty` or `rejected_file`.
+        """
+        reason = F.coalesce("verdict", F.lit("rejected_file"))
+        is_readable = reason.isin("unknown_event", "loadable")
+        kept_text = F.when(~is_readable, F.col("line_text"))
+        records = materialize(self.records(columns).withColumn("line_text", kept_text)).df
+        others = records.where(~is_readable).select(*self.lines.columns, reason.alias("reason"))
+        return records.where(is_readable), others
 
 
 def numbered_interactions(records: DataFrame) -> DataFrame:

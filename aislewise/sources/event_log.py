@@ -5,54 +5,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.csv_fields import to_integer
+from aislewise.functions.csv_fields import TYPES, to_integer, type_rank
 from aislewise.operators.ordering import number_rows
 from aislewise.sources import files
 from aislewise.sources.csv_files import read_lines
-from aislewise.sources.event_csv import ID_COLUMNS, REQUIRED_COLUMNS, EventFiles
+from aislewise.sources.event_csv import (
+    ID_COLUMNS,
+    ORDER_COLUMNS,
+    REQUIRED_COLUMNS,
+    UNREADABLE,
+    EventFiles,
+)
 from aislewise.sources.tables import read_table, require_columns
 
 _PARQUET_MAGIC = b"PAR1"
-_INTEGER_COLUMNS = ("row_id", "timestamp", "timestamp_ms", *ID_COLUMNS)
+_KNOWN_COLUMNS = (*ORDER_COLUMNS, *REQUIRED_COLUMNS)
 
 
-def read_event_log(spark: SparkSession, path: str, skip_bad_input: bool = False) -> DataFrame:
-    """The log at `path` with all its columns; a `timestamp` column becomes `timestamp_ms`.
+def read_event_log(
+    spark: SparkSession,
+    path: str,
+    skip_bad_input: bool = False,
+    *,
+    extra_columns: bool = False,
+    own_row_ids: bool = False,
+) -> DataFrame:
+    """The log at `path`; a `timestamp` column becomes `timestamp_ms`.
 
-    Raises `FileNotFoundError` without an input and `ValueError` without a required column.
+    Of CSV, other columns than the log's five are read only if `extra_columns` is set. Line order
+    supplies a missing `row_id`, unless `own_row_ids` demands one. Raises `FileNotFoundError` without
+    an input, and `ValueError` without a required column or, unless `skip_bad_input` is set, for a
+    rejected file or an unreadable line.
     """
     files.require_path(spark, path)
     if files.first_data_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
         events = read_table(spark, path)
     else:
-        events = csv_event_log(EventFiles(read_lines(spark, path)), None, skip_bad_input)
+        csv = EventFiles(read_lines(spark, path))
+        if not skip_bad_input and (bad := csv.rejected_files().first()):
+            raise ValueError(f"{bad.file_name} lacks required columns: {bad.missing_columns}")
+        names = csv.column_names(None if extra_columns else _KNOWN_COLUMNS)
+        if own_row_ids and "row_id" not in names:
+            raise ValueError(f"{path} has no row_id, so new events cannot be told from resent ones")
+        readable, others = csv.sorted_out(names)
+        if not skip_bad_input and (bad := others.where(F.col("reason").isin(*UNREADABLE)).first()):
+            raise ValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
+        events = typed_events(readable, names)
     require_columns(events, ["row_id", *REQUIRED_COLUMNS], f"The event log {path}")
     if "timestamp_ms" in events.columns:
         return events
     return events.withColumnRenamed("timestamp", "timestamp_ms")
 
 
-def csv_event_log(
-    csv: EventFiles, names: Sequence[str] | None = None, skip_bad_input: bool = False
-) -> DataFrame:
-    """The named columns of CSV files, by default all. Without a `row_id`, line order supplies one.
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Events that are to be matched with a log by `row_id`; `ValueError` if any lacks its own."""
+    delivery = read_event_log(spark, path, own_row_ids=True)
+    if not delivery.where("row_id IS NULL").isEmpty():
+        raise ValueError(f"Some events of {path} have no row_id")
+    return delivery
+
 
-    A rejected file or an unreadable line is a `ValueError`, unless `skip_bad_input` is set.
+def typed_events(readable: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Readable CSV records as a log with the named columns, numbered by line if need be.
+
+    An extra column is `bigint` or `double` if all its filled fields are.
     """
-    if not skip_bad_input and (bad := csv.rejected_files().first()):
-        raise ValueError(f"{bad.file_name} lacks required columns: {bad.missing_columns}")
-    names = names or csv.column_names()
-    readable, unreadable = csv.sorted_out(names)
-    if not skip_bad_input and (bad := unreadable.first()):
-        raise ValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
-
-    texts = {name: F.col("values")[place] for place, name in enumerate(names)}
-    columns = [
-        (to_integer(text) if name in _INTEGER_COLUMNS else text).alias(name)
-        for name, text in texts.items()
-    ]
+    columns = {name: F.col("values")[place] for place, name in enumerate(names)}
+    extras = [name for name in names if name not in _KNOWN_COLUMNS]
+    ranks = extras and readable.agg(*[F.max(type_rank(columns[name])) for name in extras]).first()
+    for name, rank in zip(extras, ranks):
+        columns[name] = columns[name].try_cast("string" if rank is None else TYPES[rank])
+    for name in columns.keys() & {*ORDER_COLUMNS, *ID_COLUMNS}:
+        columns[name] = to_integer(columns[name])
+
+    typed = [column.alias(name) for name, column in columns.items()]
     if "row_id" in names:
-        return readable.select(columns)
-    placed = readable.select(F.struct("file_name", "line_no").alias("_line"), *columns)
+        return readable.select(typed)
+    placed = readable.select(F.struct("file_name", "line_no").alias("_line"), *typed)
     numbered = number_rows(placed, ["_line.file_name", "_line.line_no"], "row_id")
     return numbered.select("row_id", *[F.col(f"`{name}`") for name in names])

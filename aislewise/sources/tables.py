@@ -2,10 +2,12 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from itertools import islice
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,7 +39,6 @@ SCHEMAS = {
 
 # What a Parquet write by Spark leaves in its folder, whether it finished or not.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary|__magic.*)(\.crc)?")
-_ENTRIES_CHECKED = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,7 +66,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     A path that holds anything but such a table is refused, so a mistyped one destroys nothing.
     """
     spark = df.sparkSession
-    for name in islice(files.list_names(spark, path), _ENTRIES_CHECKED):
+    for name in files.list_names(spark, path):
         if not _TABLE_ENTRY.fullmatch(name):
             raise FileExistsError(f"Not overwriting {path}: {name} is no part of a Spark table")
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -78,6 +79,16 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def within_ranges_of(changes: DataFrame, key: str, n_ranges: int = 32) -> Column:
+    """A condition that all the keys of `changes` meet, as a few ranges that Parquet can skip by."""
+    extremes = F.min(key), F.max(key)
+    low, high = changes.agg(*extremes).first()
+    if low is None:
+        return F.lit(False)
+    buckets = changes.groupBy(F.width_bucket(key, F.lit(low), F.lit(high), n_ranges)).agg(*extremes)
+    return reduce(or_, [F.col(key).between(first, last) for _, first, last in buckets.collect()])
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise `ValueError`, naming the columns that `df` lacks."""
     missing = sorted(set(columns) - set(df.columns))
@@ -85,6 +96,11 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows and that needs no Python."""
     fields = StructType.fromDDL(schema)

@@ -27,13 +27,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_shop():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_shop():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_shop(test_data):
+    return f"{test_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_shop(test_data):
+    return f"{test_data}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_shop(test_data):
+    return f"{test_data}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -55,6 +55,8 @@ CSV_FILES = {
     ],
     "_only header": ["visitorid,event,itemid"],
     "wrong case.csv": ["VisitorID,event", "1,view", ""],
+    "marked.csv": ["\ufeffvisitorid,event,itemid", "1,view,2", "\x1b", "\ufeff"],
+    "я" * 125 + "1.csv": ["visitorid,event,itemid,price,,", "1,view,2,.5,+7,", '1,view,2,-1E2,"",'],
     "": ["", "visitorid,event,itemid", "1,view,2"],
 }
 
@@ -72,6 +74,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def additive_model(users, items, version=1, is_production=True):
+    """The tables of a model that is easy to follow: a pair scores its two numbers' sum, or 0."""
+    units = [(1, unit, [1.0, 1.0], 0.0) for unit in range(64)] + [(2, 0, [1.0] + [0.0] * 63, 0.0)]
+    return {
+        "model_versions": [(version, None, 1, 1, is_production, NOON)],
+        "dense_layers": [(version, *unit) for unit in units],
+        "user_vectors": [(user, version, [number]) for user, number in users.items()],
+        "item_vectors": [(item, version, [number]) for item, number in items.items()],
+    }
+
+
 def write_odd_shop(folder):
     rng = random.Random(1)
 

@@ -49,6 +49,13 @@ def test_only_a_table_is_ever_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_foreign_file_is_noticed_among_thousands_of_parts(spark, tmp_path, monkeypatch):
+    names = [*(f"part-{number}.parquet" for number in range(3000)), "notes.txt"]
+    monkeypatch.setattr(files, "list_names", lambda *_: iter(names))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+
+
 def test_json_record_is_replaced_and_changes_the_fingerprint(spark, tmp_path):
     path = f"{tmp_path}/records/a.json"
     assert files.read_json(spark, path) is None and files.fingerprint(spark, path) is None
