@@ -31,7 +31,12 @@ def rows_per_id(rows: DataFrame, side: str | None = None) -> DataFrame:
 
 def most_active(rows: DataFrame, side: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The `k` ids with the most rows, the lower id first among equals."""
-    ranked = top_k(rows_per_id(rows, side), [F.desc("n"), "original_id"], k)
+    return largest_counts(rows_per_id(rows, side), side, k)
+
+
+def largest_counts(counts: DataFrame, side: str, k: int = DEFAULT_TOP) -> DataFrame:
+    """`most_active`, from the result of `rows_per_id`."""
+    ranked = top_k(counts.where(F.col("side") == side), [F.desc("n"), "original_id"], k)
     return ranked.select("rank", F.col("original_id").alias(SIDES[side]), "n")
 
 
@@ -41,7 +46,12 @@ def activity_levels(rows: DataFrame, side: str | None = None) -> DataFrame:
     `ids_through` and `rows_through` cover this level and all lower ones; `n_ids` and `n_rows`
     cover the whole side.
     """
-    levels = rows_per_id(rows, side).groupBy("side", "n").agg(F.count("*").alias("ids"))
+    return levels_of(rows_per_id(rows, side))
+
+
+def levels_of(counts: DataFrame) -> DataFrame:
+    """`activity_levels`, from the result of `rows_per_id`."""
+    levels = counts.groupBy("side", "n").agg(F.count("*").alias("ids"))
     whole = Window.partitionBy("side")
     ids, held = F.sum("ids"), F.sum(F.col("ids") * F.col("n"))
     return levels.withColumns(
@@ -68,9 +78,14 @@ def activity_quantile(share: float) -> Column:
 
 def describe_activity(rows: DataFrame, side: str) -> DataFrame:
     """One row with the count, mean, sample deviation, extremes and quartiles of rows per id."""
+    return describe_counts(rows_per_id(rows, side), side)
+
+
+def describe_counts(counts: DataFrame, side: str) -> DataFrame:
+    """`describe_activity`, from the result of `rows_per_id`."""
     n_ids, mean = F.sum("ids"), F.col("n_rows") / F.col("n_ids")
     squares = F.sum(F.col("ids") * (F.col("n") - mean) ** 2)
-    return activity_levels(rows, side).agg(
+    return levels_of(counts.where(F.col("side") == side)).agg(
         F.zeroifnull(n_ids).alias("n"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, n_ids - 1)).alias("std"),

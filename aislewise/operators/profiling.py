@@ -9,8 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 from aislewise.functions.dates import utc_day, utc_time
 from aislewise.functions.events import EVENT_WEIGHTS
 from aislewise.functions.numeric import percent
-from aislewise.operators.activity import matrix_shape
-from aislewise.operators.interactions import with_common_names
+from aislewise.operators.interactions import SIDES
 from aislewise.operators.ordering import number_rows
 from aislewise.operators.statistics import describe
 from aislewise.sources.scratch import materialize
@@ -50,17 +49,28 @@ def numeric_summary(events: DataFrame) -> DataFrame:
     return describe(events, [name for name in numeric if name != "row_id"])
 
 
-def event_name_counts(events: DataFrame) -> DataFrame:
+def _events(counted_in: str | None) -> Column:
+    """The number of events, where a row may stand for as many as its column `counted_in` says."""
+    return (F.sum(counted_in) if counted_in else F.count("*")).alias("n")
+
+
+def tally_by_day_and_name(events: DataFrame) -> DataFrame:
+    """A small stand-in for the log: one row per UTC day and event name, which counts `n` events."""
+    groups = events.groupBy(utc_day("timestamp_ms").alias("day"), "event")
+    return groups.agg(F.min("timestamp_ms").alias("timestamp_ms"), _events(None))
+
+
+def event_name_counts(events: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Rows per raw event name, unknown names included."""
-    return events.where(F.col("event").isNotNull()).groupBy("event").agg(F.count("*").alias("n"))
+    return events.where(F.col("event").isNotNull()).groupBy("event").agg(_events(counted_in))
 
 
-def event_name_shares(events: DataFrame) -> DataFrame:
+def event_name_shares(events: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Each raw event name's count, percentage and rank.
 
     A broken tracker can send any number of different names, so the ranking is distributed.
     """
-    counts = materialize(event_name_counts(events), total=F.zeroifnull(F.sum("n")))
+    counts = materialize(event_name_counts(events, counted_in), total=F.zeroifnull(F.sum("n")))
     return number_rows(counts.df, [F.desc("n"), "event"], "place").select(
         "event",
         "n",
@@ -90,39 +100,42 @@ def with_day(events: DataFrame) -> DataFrame:
     return timed.withColumn("day", utc_day("timestamp_ms"))
 
 
-def daily_counts(events: DataFrame) -> DataFrame:
+def daily_counts(events: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Events per UTC day that has any."""
-    return with_day(events).groupBy("day").agg(F.count("*").alias("n"))
+    return with_day(events).groupBy("day").agg(_events(counted_in))
 
 
-def ranked_daily_counts(events: DataFrame) -> DataFrame:
+def ranked_daily_counts(events: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Daily counts with `busiest_rank`. The calendar bounds the rows that the window sees."""
     rank = F.row_number().over(Window.orderBy(F.desc("n"), "day"))
-    return daily_counts(events).withColumn("busiest_rank", rank.cast("long"))
+    return daily_counts(events, counted_in).withColumn("busiest_rank", rank.cast("long"))
 
 
-def log_summary(events: DataFrame) -> DataFrame:
-    """One row with the log's size, matrix density and time span.
+def log_summary(per_id: DataFrame, tally: DataFrame) -> DataFrame:
+    """One row with a log's size, matrix density and time span.
 
-    Days and event names are few, so they are counted in scans of their own. Counting them along
-    with the ids would copy every row twice more.
+    It takes the log's `rows_per_id` and `tally_by_day_and_name`, and does not read the log again.
     """
-    n_names = events.agg(F.count_distinct("event")).scalar()
-    span = F.expr("struct(count(*) AS n, min(day) AS first, max(day) AS last)")
-    days = daily_counts(events).agg(span).scalar()
-    return (
-        matrix_shape(with_common_names(events))
-        .withColumn("days", days)
-        .select(
-            F.col("n_rows").alias("n_events"),
-            "n_users",
-            "n_items",
-            n_names.alias("n_event_names"),
-            "density",
-            "user_slots",
-            "item_slots",
-            F.col("days.n").alias("n_days"),
-            F.col("days.first").alias("first_day"),
-            F.col("days.last").alias("last_day"),
-        )
+    ids = {side: F.when(F.col("side") == side, F.col("original_id")) for side in SIDES}
+    sizes = [F.count(ids[side]).alias(f"n_{side}s") for side in SIDES]
+    slots = [F.try_add(F.max(ids[side]), F.lit(1)).alias(f"{side}_slots") for side in SIDES]
+    totals = tally.agg(
+        F.zeroifnull(F.sum("n")).alias("n_events"),
+        F.count_distinct("event").alias("n_event_names"),
+        F.count_distinct("day").alias("n_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    cells = F.col("ids.n_users").cast("double") * F.col("ids.n_items")
+    return totals.withColumn("ids", per_id.agg(F.struct(*sizes, *slots)).scalar()).select(
+        "n_events",
+        "ids.n_users",
+        "ids.n_items",
+        "n_event_names",
+        F.try_divide("n_events", cells).alias("density"),
+        "ids.user_slots",
+        "ids.item_slots",
+        "n_days",
+        "first_day",
+        "last_day",
     )

@@ -12,6 +12,7 @@ from aislewise.operators.kcore import DEFAULT_K, k_core
 from aislewise.operators.metrics import is_usable, prediction_errors
 from aislewise.session import concurrently
 from aislewise.sources.event_log import read_event_log
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table, require_columns, write_table
 
 DEFAULT_THRESHOLDS = (1, 2, 3, 5, 10, 20)
@@ -31,23 +32,37 @@ def _write_all(
 def explore(
     spark: SparkSession, events_path: str, report_dir: str, skip_bad_input: bool = False
 ) -> DataFrame:
-    """Profile a raw log: write every exploration table, and return its size, density and span."""
-    events = read_event_log(spark, events_path, skip_bad_input)
+    """Profile a raw log: write every exploration table, and return its size, density and span.
+
+    Rows are counted once per id, and once per day and event name. Seven tables follow from those.
+    """
+    events = read_event_log(spark, events_path, skip_bad_input, extra_columns=True)
     require_columns(events, ["timestamp_ms"], f"The event log {events_path}")
-    rows = with_common_names(events)
-    tables = {
+    from_the_log = {
         "preview_rows": partial(profiling.first_rows, events),
         "table_profile": partial(profiling.column_profile, events),
         "describe_numeric": partial(profiling.numeric_summary, events),
-        "event_type_share": partial(profiling.event_name_shares, events),
-        "daily_interactions": partial(profiling.ranked_daily_counts, events),
-        "top_items": partial(activity.most_active, rows, "item"),
-        "top_users": partial(activity.most_active, rows, "user"),
-        "user_activity_stats": partial(activity.describe_activity, rows, "user"),
-        "item_popularity_stats": partial(activity.describe_activity, rows, "item"),
-        "summary": partial(profiling.log_summary, events),
     }
-    return _write_all(spark, report_dir, tables)["summary"]
+
+    def from_counts() -> DataFrame:
+        counts = activity.rows_per_id(with_common_names(events)), profiling.tally_by_day_and_name(events)
+        stored = concurrently(spark, *[partial(materialize, df) for df in counts])
+        per_id, tally = (table.df for table in stored)
+        tables = {
+            "event_type_share": partial(profiling.event_name_shares, tally, "n"),
+            "daily_interactions": partial(profiling.ranked_daily_counts, tally, "n"),
+            "top_items": partial(activity.largest_counts, per_id, "item"),
+            "top_users": partial(activity.largest_counts, per_id, "user"),
+            "user_activity_stats": partial(activity.describe_counts, per_id, "user"),
+            "item_popularity_stats": partial(activity.describe_counts, per_id, "item"),
+            "summary": partial(profiling.log_summary, per_id, tally),
+        }
+        summary = _write_all(spark, report_dir, tables)["summary"]
+        for table in stored:
+            table.discard()
+        return summary
+
+    return concurrently(spark, from_counts, partial(_write_all, spark, report_dir, from_the_log))[0]
 
 
 def pruning_impact(before: DataFrame, after: DataFrame) -> DataFrame:

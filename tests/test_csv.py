@@ -2,12 +2,13 @@ import gzip
 
 import pytest
 
-from aislewise.plans.ingest import audit, ingest
+from aislewise.plans.ingest import audit, convert, describe_csv, ingest
+from aislewise.plans.reports import explore
 from aislewise.sources.csv_files import read_lines, write_lines
 from aislewise.sources.event_log import read_event_log
 from aislewise.sources.tables import load_table
 from tests.odd_shop import CSV_FILES
-from tests.support import settings, tuples
+from tests.support import settings, tuples, values
 
 
 def csv_folder(tmp_path, **files):
@@ -68,7 +69,7 @@ def test_ingest_reads_by_name_and_quarantines_the_rest(spark, tmp_path):
 def test_log_from_compressed_csv_with_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     text = "﻿timestamp,visitorid,event,itemid,order.id\r\n5,1,view,2,\r\n\r\n,,other,3,x\r\n"
     (tmp_path / "log.csv.gz").write_bytes(gzip.compress(text.encode()))
-    log = read_event_log(spark, f"{tmp_path}/log.csv.gz")
+    log = read_event_log(spark, f"{tmp_path}/log.csv.gz", extra_columns=True)
     assert log.columns == ["row_id", "timestamp_ms", "visitorid", "event", "itemid", "order.id"]
     assert tuples(log) == [(0, 5, 1, "view", 2, None), (1, None, None, "other", 3, "x")]
 
@@ -95,3 +96,50 @@ def test_missing_input_and_missing_columns_fail_clearly(spark, tmp_path):
     spark.range(1).toDF("row_id").write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="lacks required columns: event, itemid, visitorid"):
         read_event_log(spark, f"{tmp_path}/table")
+
+
+@pytest.mark.parametrize("column", ["timestamp", "row_id"])
+@pytest.mark.parametrize("value", ["2025-03-03", "1433221332117.0"])
+def test_unreadable_time_or_row_id_is_a_bad_line(spark, tmp_path, column, value):
+    folder = csv_folder(tmp_path, log=[f"{column},visitorid,event,itemid", f"{value},1,view,2"])
+    with pytest.raises(ValueError, match="line 2 of log.csv: bad_number"):
+        read_event_log(spark, folder)
+
+
+def test_conversion_accounts_for_every_line(spark, tmp_path):
+    files = {"a": CSV_FILES["plain.csv"], "b": CSV_FILES["wrong case.csv"]}
+    stored = convert(spark, csv_folder(tmp_path, **files), f"{tmp_path}/output")
+    set_aside = spark.read.parquet(f"{tmp_path}/output/quarantine/lines")
+    reasons = {"bad_id": 5, "bad_number": 1, "empty": 1, "malformed": 5, "rejected_file": 2}
+    assert dict(tuples(set_aside.groupBy("reason").count())) == reasons
+    assert stored.count() + set_aside.count() == sum(len(lines) - 1 for lines in files.values())
+
+
+def test_very_wide_file_loads_when_its_extra_columns_are_not_needed(spark, tmp_path):
+    extras = "".join(f",c{number}" for number in range(1200))
+    folder = csv_folder(tmp_path, log=[f"visitorid,event,itemid{extras}", f"1,view,2{extras}"])
+    assert tuples(read_event_log(spark, folder)) == [(0, 1, "view", 2)]
+
+
+def test_exploration_describes_extra_numeric_columns(spark, tmp_path):
+    lines = ["timestamp,visitorid,event,itemid,price,n,note", "5,1,view,2,1.5,3,7", "6,1,view,2,2,,x"]
+    explore(spark, csv_folder(tmp_path, log=lines), f"{tmp_path}/report")
+    means = tuples(spark.read.parquet(f"{tmp_path}/report/describe_numeric"), "column_name", "mean")
+    assert dict(means) == {"timestamp_ms": 5.5, "visitorid": 1, "itemid": 2, "price": 1.75, "n": 3}
+
+
+def test_column_types_follow_from_all_filled_fields(spark, tmp_path):
+    header = 'whole,"real",spaced,huge,none'
+    rows = ["+1,.5,1,1e999,", '"2",2.,1 ,1,""', "3,9223372036854775808,1,1,", "10,,1,1,"]
+    folder = csv_folder(tmp_path, a=[header, *rows, "", header, "1,2"], broken=['a"b', "1"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        described = describe_csv(spark, folder)
+    assert [row[2:7] for row in tuples(described)] == [
+        ("whole", "bigint", 3, 4, 0),
+        ("real", "double", 3, 3, 1),
+        ("spaced", "string", 3, 4, 0),
+        ("huge", "string", 3, 4, 0),
+        ("none", "string", 3, 0, 4),
+    ]
+    assert tuples(described)[0][7:] == pytest.approx((4, (50 / 3) ** 0.5, 1, 1.75, 2.5, 4.75, 10))
+    assert values(described, "q50") == [None, None, None, 2, 2.5]
