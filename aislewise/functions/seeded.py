@@ -19,9 +19,9 @@ def digest(purpose: str, seed: int, key: str) -> Column:
     return F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), F.col(key).cast("string")))
 
 
-def epoch_order(seed: int, epoch: Column | int) -> Column:
+def epoch_order(seed: int, epoch: Column | int, row_id: Column | str = "row_id") -> Column:
     """The sort key that shuffles rows anew for each training epoch."""
-    return F.xxhash64(F.lit(f"epoch:{seed}"), F.lit(epoch).cast("int"), "row_id")
+    return F.xxhash64(F.lit(f"epoch:{seed}"), F.lit(epoch).cast("int"), row_id)
 
 
 def _uniforms(states: np.ndarray, size: int) -> np.ndarray:

@@ -80,6 +80,10 @@ class DenseLayers(NamedTuple):
             scores[chunk] = np.maximum(of_users[chunk, None], negated) @ weights
         return scores + (self.output[0, -1] - negated @ weights)
 
+    def loss(self, inputs: np.ndarray, ratings: np.ndarray) -> float:
+        """The mean squared error of a batch."""
+        return float(np.mean(np.square(self._forward(inputs)[1] - ratings)))
+
     def gradients(
         self, inputs: np.ndarray, ratings: np.ndarray
     ) -> tuple["DenseLayers", np.ndarray]:

@@ -1,13 +1,14 @@
 """Model versions, the metrics of their runs, and the production alias."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import is_finite
+from aislewise.models.settings import TrainingSettings
 from aislewise.sources import files
 from aislewise.sources.commits import AppendTable, ReplacedTable
 from aislewise.sources.tables import SCHEMAS, load_table, small_table, table_path
@@ -15,6 +16,19 @@ from aislewise.sources.tables import SCHEMAS, load_table, small_table, table_pat
 # The metric by which versions are promoted; lower is better.
 PROMOTION_METRIC = "neural_rmse"
 
+_MEASURES = ("rmse", "mae", "precision_at_k", "recall_at_k")
+RUN_METRICS = ["best_epoch", *(f"{of}_{name}" for of in ("neural", "baseline") for name in _MEASURES)]
+
+# The settings that are recorded for a run, besides the dimension and the epochs of its version.
+_RUN_SETTINGS = "run_id string, learning_rate double, batch_size int, patience int, seed bigint"
+
+
+def _latest_value(metric: str) -> Column:
+    """Aggregates a run's rows to the value last logged for a metric, or null if that is not finite."""
+    logged = F.when(F.col("metric") == metric, F.struct("logged_at", "metric_value"))
+    newest = F.max(logged)["metric_value"]
+    return F.when(is_finite(newest), newest)
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -34,6 +48,7 @@ class Registry:
         self._base = Registry(spark, base) if base else None
         self._states = ReplacedTable(spark, f"{root}/registry/versions", SCHEMAS["model_versions"])
         self._metrics = AppendTable(spark, f"{root}/registry/metrics", SCHEMAS["run_metrics"])
+        self._settings = AppendTable(spark, f"{root}/registry/settings", _RUN_SETTINGS)
 
     def versions(self) -> DataFrame:
         """One row per registered version."""
@@ -47,6 +62,23 @@ class Registry:
             return self._metrics.read()
         return self._base.run_metrics() if self._base else self._plain("run_metrics")
 
+    def run_settings(self) -> DataFrame:
+        """The learning rate, batch size, patience and seed of every run that recorded them."""
+        if self._base and not self._settings.commits():
+            return self._base.run_settings()
+        return self._settings.read()
+
+    def runs(self) -> DataFrame:
+        """One row per run that is registered or measured: its newest version and latest metrics."""
+        sizes = [F.max_by(name, "model_version").alias(name) for name in ("embedding_dim", "epochs")]
+        newest = [F.max(name).alias(name) for name in ("model_version", "is_production")]
+        registered = self.versions().groupBy("run_id").agg(*newest, *sizes)
+        latest = [_latest_value(metric).alias(metric) for metric in RUN_METRICS]
+        measured = self.run_metrics().groupBy("run_id").agg(*latest)
+        runs = registered.join(measured, "run_id", "full").where("run_id IS NOT NULL")
+        gain = F.col("baseline_rmse") - F.col("neural_rmse")
+        return runs.fillna(False, ["is_production"]).withColumn("rmse_gain", gain)
+
     def entry(self, version: int) -> Row | None:
         """A version's row, if it is registered."""
         return self.versions().where(F.col("model_version") == version).first()
@@ -60,13 +92,15 @@ class Registry:
         return self.versions().agg(F.max("model_version")).first()[0] or 0
 
     def register(
-        self, version: int, embedding_dim: int, epochs: int, metrics: Mapping[str, float | None]
+        self, version: int, settings: TrainingSettings, metrics: Mapping[str, float | None]
     ) -> None:
-        """Add a version, under a new run that has logged `metrics`. It is not promoted."""
+        """Add a version, under a new run with these settings and metrics. It is not promoted."""
         if self.entry(version):
             raise ValueError(f"Version {version} is registered already")
         run_id = self._log(None, metrics)
-        entry = (version, run_id, embedding_dim, epochs, False, _now())
+        chosen = [run_id, *(getattr(settings, name) for name in self._settings.columns[1:])]
+        _append(self._settings, [chosen], self.run_settings)
+        entry = (version, run_id, settings.embedding_dim, settings.epochs, False, _now())
         added = small_table(self.spark, [entry], SCHEMAS["model_versions"])
         self._replace_versions(self.versions().union(added))
 
@@ -82,9 +116,7 @@ class Registry:
 
     def latest_values(self, metric: str = PROMOTION_METRIC) -> DataFrame:
         """The versions with the `value` last logged for a metric, or null if that is not finite."""
-        newest = F.max(F.struct("logged_at", "metric_value"))["metric_value"]
-        logged = self.run_metrics().where(F.col("metric") == metric)
-        values = logged.groupBy("run_id").agg(F.when(is_finite(newest), newest).alias("value"))
+        values = self.run_metrics().groupBy("run_id").agg(_latest_value(metric).alias("value"))
         return self.versions().join(values, "run_id", "left")
 
     def set_production(self, version: int | None) -> None:
@@ -104,12 +136,18 @@ class Registry:
     def _replace_versions(self, versions: DataFrame) -> None:
         if not self._metrics.commits():
             self._metrics.commit(0, self.run_metrics())
+        if self._base and self._base._settings.commits():
+            self._settings.commit(0, self.run_settings())
         self._states.commit(self._states.next_commit(), versions.coalesce(1))
 
     def _log(self, run_id: str | None, metrics: Mapping[str, float | None]) -> str:
         run_id, now = f"run-{uuid.uuid4().hex[:12]}" if run_id is None else run_id, _now()
         values = [(run_id, name, value, now) for name, value in metrics.items()]
-        rows = small_table(self.spark, values, SCHEMAS["run_metrics"]).coalesce(1)
-        number = self._metrics.next_commit()
-        self._metrics.commit(number, rows if number else self.run_metrics().union(rows))
+        _append(self._metrics, values, self.run_metrics)
         return run_id
+
+
+def _append(table: AppendTable, values: list, inherited: Callable[[], DataFrame]) -> None:
+    """Commit rows; the first commit also takes over those of the registry that is continued."""
+    rows, number = small_table(table.spark, values, table.schema).coalesce(1), table.next_commit()
+    table.commit(number, rows if number else inherited().union(rows))

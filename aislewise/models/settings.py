@@ -12,7 +12,7 @@ class TrainingSettings:
 
     `epochs` is an upper limit: training stops after `patience` epochs in a row without a new lowest
     validation error. `vector_scale` is the deviation of new random vectors. `shards` is the number
-    of tasks that train side by side, by default derived from the number of rows.
+    of tasks that train side by side; there are more if a shard would not fit in a task.
     """
 
     embedding_dim: int = 32
@@ -23,11 +23,11 @@ class TrainingSettings:
     validation_fraction: float = DEFAULT_VALIDATION_FRACTION
     seed: int = DEFAULT_SEED
     vector_scale: float = 1.0
-    shards: int | None = None
+    shards: int = 4
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if name != "seed" and value is not None and not value > 0:
+            if name != "seed" and not value > 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
 

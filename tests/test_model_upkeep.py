@@ -1,3 +1,6 @@
+import math
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +14,7 @@ from aislewise.plans.refresh_model import DriftLimits, fine_tune, train_more, wa
 from aislewise.queries import serving
 from aislewise.queries.inputs import DELIVERED_INTERACTIONS, delivery_path, log_path
 from aislewise.sources import files
+from aislewise.sources.tables import load_table
 from tests.odd_shop import NOON, write_tables
 from tests.support import assert_same_rows, random_network, rmse, sql, tuples, values, vectors_of
 
@@ -122,14 +126,25 @@ def test_fine_tuning_covers_cold_rows_and_leaves_the_rest_alone(spark, medium_sh
     assert production_versions(new.registry) == production_versions(old.registry)
 
 
-def drifting_shop(folder, delivered_event):
+def test_a_thousand_rows_are_enough_to_learn_from(spark, medium_shop, tmp_path):
+    rows = load_table(spark, medium_shop, "incoming_events").distinct().orderBy("row_id").limit(1100)
+    rows.write.parquet(f"{tmp_path}/few")
+    tuned = fine_tune(spark, f"{tmp_path}/few", medium_shop, f"{tmp_path}/tuned").toPandas()
+    assert len(tuned) > 1000 and rmse(tuned) < tuned["rating"].std(ddof=0)
+    store = ModelStore(spark, f"{tmp_path}/tuned")
+    assert store.metadata(store.registry.latest_version())["shards"] == 4
+
+
+def drifting_shop(folder, delivered_event, delivered_users=5):
     """A log of views, a model that predicts 0 for everything, and a delivery of one event."""
     folder.mkdir()
     silent = [(1, 1, unit, [0.1] * 4, 0.1) for unit in range(64)] + [(1, 2, 0, [0.0] * 64, 0.0)]
     return write_tables(
         folder,
         visitor_events=[(n, n, n % 5, "view", n % 4) for n in range(100)],
-        incoming_events=[(n, n, n % 5, delivered_event, n % 4) for n in range(100, 200)],
+        incoming_events=[
+            (n, n, n % delivered_users, delivered_event, n % 4) for n in range(100, 200)
+        ],
         model_versions=[(1, "a", 2, 1, True, NOON)],
         dense_layers=silent,
         user_vectors=[(n, 1, [1.0, n]) for n in range(5)],
@@ -152,3 +167,19 @@ def test_drift_starts_a_challenge_that_only_a_better_model_wins(
     assert (decision.drifted, decision.promoted) == (drifted, promoted)
     assert decision.challenger_version == (2 if drifted else None)
     assert production_versions(Registry(spark, output, shop)) == [2 if promoted else 1]
+
+
+@pytest.mark.parametrize(
+    "signal, event, users, value",
+    [("cold_rise", "view", 10, 0.5), ("error_rise", "addtocart", 5, math.inf)],
+)
+def test_each_signal_fires_alone_and_a_small_gain_promotes_nothing(
+    spark, tmp_path, signal, event, users, value
+):
+    shop = drifting_shop(tmp_path / "shop", event, users)
+    inputs = log_path(shop), delivery_path(shop), shop, f"{tmp_path}/models"
+    deaf = DriftLimits(math.inf, math.inf, math.inf)
+    assert not watch_drift(spark, *inputs, deaf).first().drifted
+    limits = replace(deaf, **{signal: 0.05})
+    decision = watch_drift(spark, *inputs, limits, TrainingSettings(epochs=1), min_gain=0.9).first()
+    assert (decision[signal], decision.drifted, decision.promoted) == (value, True, False)

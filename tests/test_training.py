@@ -6,20 +6,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from aislewise.functions.events import SCALED_WEIGHTS
 from aislewise.models import sharding
 from aislewise.models.embeddings import ids_of
 from aislewise.models.layers import DenseLayers
-from aislewise.models.settings import TrainingSettings
-from aislewise.models.sharding import MAX_SHARD_ROWS, ShardedRows, shard_count
+from aislewise.models.settings import PRODUCTION_SETTINGS, TrainingSettings
+from aislewise.models.sharding import MAX_SHARD_ROWS, ShardedRows, parameter_rows, shard_count
 from aislewise.models.training import (
     best_epoch,
     fit_network,
     should_stop,
     train_further,
+    train_parameters,
     untrained_network,
 )
-from aislewise.operators.sampling import assign_minibatches, is_validation_row
-from aislewise.queries.inputs import CORE, sides_sql
+from aislewise.operators.kcore import k_core
+from aislewise.operators.sampling import assign_minibatches, is_validation_row, split_off_test
+from aislewise.queries.inputs import CORE, log_interactions, sides_sql
 from aislewise.queries.learning import init_embeddings, neural_fit_early_stopping
 from tests.support import Stopped, plain_score, random_network, rated, rmse, sql, tuples, vectors_of
 
@@ -90,7 +93,8 @@ def test_stopping_rule(losses, epochs_run, best):
 def test_one_shard_is_plain_minibatch_adam(spark):
     network, users, items = random_network(spark, 41, 23)
     rows = planted(spark, 100)
-    trained = train_further(network, rows, replace(QUICK, epochs=2, shards=1, learning_rate=0.001))
+    settings = replace(QUICK, epochs=2, shards=1, learning_rate=0.001)
+    trained, _ = train_further(network, rows, settings)
 
     layers = DenseLayers(*[matrix.copy() for matrix in network.layers])
     tables = [users.astype(float), items.astype(float), *layers]
@@ -160,9 +164,9 @@ def test_early_stopping_restores_the_best_epoch(spark):
 def test_averaging_in_a_tree_equals_averaging_at_once(spark, monkeypatch, as_if_large):
     network, _, _ = random_network(spark, 50, 20)
     rows, settings = planted(spark, 600), replace(QUICK, epochs=1, shards=5)
-    at_once = train_further(network, rows, settings)
+    at_once, _ = train_further(network, rows, settings)
     monkeypatch.setattr(sharding, "FAN_IN", 2)
-    assert_same_network(train_further(network, rows, settings), at_once, tolerance=1e-6)
+    assert_same_network(train_further(network, rows, settings)[0], at_once, tolerance=1e-6)
 
     before, after = vectors_of(network), vectors_of(at_once)
     unchanged = {key for key in before if before[key] == after[key]}
@@ -174,13 +178,40 @@ def test_thinly_spread_item_moves_about_as_far_as_in_one_shard(spark):
     network, _, items = random_network(spark, 400, 1)
     rows = rated(spark, [(user, 0, 5.0) for user in range(400)])
     settings = replace(QUICK, epochs=1, learning_rate=0.0001, batch_size=4)
-    alone, spread = (
-        vectors_of(train_further(network, rows, replace(settings, shards=n)))["item", 0] - items[0]
-        for n in (1, 8)
-    )
+    trained = [train_further(network, rows, replace(settings, shards=n))[0] for n in (1, 8)]
+    alone, spread = (vectors_of(each)["item", 0] - items[0] for each in trained)
     assert spread == pytest.approx(alone, rel=0.25)
 
 
+@pytest.fixture(scope="module")
+def small_core(spark, medium_shop):
+    """Training and test rows of a 5-core with just over 20,000 rows."""
+    rows = log_interactions(spark, medium_shop, SCALED_WEIGHTS)
+    for share in np.arange(0.75, 1, 0.03):
+        (last,) = rows.approxQuantile("row_id", [float(share)], 0)
+        core = k_core(rows.where(F.col("row_id") <= last))
+        if core.count() >= 20_000:
+            return split_off_test(core)
+
+
+def test_held_out_error_agrees_within_three_percent_at_2_8_and_32_shards(small_core):
+    training, test = small_core
+    ratios = []
+    for shards in (2, 8, 32):
+        result = fit_network(training, replace(PRODUCTION_SETTINGS, shards=shards))
+        scored = result.transform(test).toPandas()
+        assert result.settings.shards == shards and scored["prediction"].corr(scored["rating"]) > 0.1
+        ratios.append(rmse(scored) / scored["rating"].std(ddof=0))
+    assert max(ratios) < min(1.02, 1.03 * min(ratios))
+
+
+def test_step_count_is_carried_from_one_uneven_batch_of_rows_to_the_next(spark):
+    parameters, settings = parameter_rows(random_network(spark, 41, 23)[0]), replace(QUICK, shards=1)
+    for n_rows, steps in ((320, 30), (32, 33)):
+        parameters, _ = train_parameters(parameters, planted(spark, n_rows), settings)
+        assert tuples(parameters.select("steps").distinct()) == [(steps,)]
+
+
 def test_shards_stay_even_and_bounded_despite_a_heavy_user(spark):
     data = ShardedRows(planted(spark, 12_000).withColumn("held_out", F.lit(False)), shards=12)
     assert data.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 2000
@@ -220,6 +251,13 @@ def test_history_of_a_default_fit(spark, odd_shop):
     assert len(history) == 10 or not history["improved"][-2:].any()
 
 
+def test_default_fit_comes_close_to_the_variance_of_its_validation_ratings(spark, medium_shop):
+    core = k_core(log_interactions(spark, medium_shop, SCALED_WEIGHTS))
+    (variance,) = core.where(is_validation_row(core)).agg(F.var_pop("rating")).first()
+    best = neural_fit_early_stopping(spark, medium_shop).where("is_best").first()
+    assert best.n_train + best.n_validation >= 20_000 and best.validation_mse < 1.05 * variance
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="batch_size"):
         TrainingSettings(batch_size=0)
