@@ -4,7 +4,7 @@ A table is broadcast only when its measured size allows. Otherwise the join shuf
 rows of hot keys salted over several tasks and the table's row for such a key copied to each.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,15 +68,19 @@ class KeyedTable:
         return replace(self, df=narrow(self.df))
 
 
-def lookup(rows: DataFrame, *tables: KeyedTable, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, *tables: KeyedTable, how: str = "inner", known: Iterable[HotKeys] = ()
+) -> DataFrame:
     """Join `rows` to each table on its keys: `inner`, `left`, `left_semi` or `left_anti`.
 
     The salt is a hash of the whole row, so identical rows stay together: give rows an id or
-    aggregate copies first.
+    aggregate copies first. Hot keys that are `known` already save a scan of `rows`.
     """
     spark = rows.sparkSession
     shuffled = [table.keys for table in tables if not fits_broadcast(spark, table.size_bytes)]
-    hot = dict(zip(shuffled, find_hot_keys(rows, *shuffled))) if shuffled else {}
+    hot = {found.keys: found for found in known if found.keys in shuffled}
+    if unknown := [keys for keys in shuffled if keys not in hot]:
+        hot |= zip(unknown, find_hot_keys(rows, *unknown))
     joined = rows
     for table in tables:
         if table.keys not in hot:
