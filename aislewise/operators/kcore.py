@@ -2,25 +2,24 @@
 
 from collections import defaultdict
 from functools import reduce
-from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.interactions import PAIR, with_both_ids
-from aislewise.operators.joins import KeyedTable, fits_broadcast, fixed_width_bytes, lookup
-from aislewise.operators.ordering import top_k
+from aislewise.operators.joins import KeyedTable, fixed_width_bytes, lookup
 from aislewise.operators.skew import HotKeys, find_hot_keys
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Materialized, materialize
 from aislewise.sources.tables import require_columns
 
 DEFAULT_K = 5
 
-# Below this many rows, shuffling the table costs less than the extra jobs that would avoid it.
-LARGE_TABLE_ROWS = 2_000_000
+# How often users and then items are pruned before the result is written: in the first sweep of the
+# table, in later ones, and while following a cascade.
+_FIRST_PASSES, _LATER_PASSES, _CASCADE_PASSES = 2, 1, 3
 
-# How often one sweep prunes users and then items before its result is written.
-_PASSES_IF_LARGE, _PASSES_IF_SMALL = 2, 4
+# An id with fewer than this many times `k` rows is on the brink: a cascade may reach it.
+_BRINK = 3
 
 
 def keep_supported(rows: DataFrame, key: str, k: int = DEFAULT_K) -> DataFrame:
@@ -37,45 +36,42 @@ def prune_once(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The largest subset of the rows in which every user and every item has at least `k` rows.
 
-    Nearly all pruning happens in the first few passes, which sweep the whole table. After them
-    comes a long, thin cascade. In a large table that is followed by recounting only the ids that
-    just lost a row, without shuffling or rewriting the table, for as many steps as it takes.
+    Nearly all pruning happens in the first sweep of the table. The long, thin cascade after it is
+    followed in a small table of the rows between ids on the brink, for as many steps as it takes.
+    Another sweep then confirms the result, or starts the same round again.
     """
     require_columns(rows, ["row_id", *PAIR], "The interaction table")
     rows = with_both_ids(rows)
     if k <= 1:
         return rows
     hot = dict(zip(PAIR, find_hot_keys(rows, *[[key] for key in PAIR])))
-    swept, is_large = None, True
+    columns, passes, in_use = rows.columns, _FIRST_PASSES, []
     while True:
-        passes = _PASSES_IF_LARGE if is_large else _PASSES_IF_SMALL
-        previous, swept = swept, materialize(_sweep(rows, k, hot, passes), lost=F.count_if("_lost"))
-        if previous:
-            previous.discard()
-        rows = swept.df.where("NOT _lost").drop("_lost")
-        n_lost, is_large = swept.metrics["lost"], swept.count >= LARGE_TABLE_ROWS
-        if n_lost and not (is_large and _are_few(rows, n_lost)):
-            continue
-        if dwindled := _dwindled(rows, k, hot):
+        swept = materialize(_sweep(rows, k, hot, passes), lost=F.count_if("_lost"))
+        for table in in_use:
+            table.discard()
+        rows, passes, in_use = swept.df.where("NOT _lost").select(columns), _LATER_PASSES, [swept]
+        if swept.metrics["lost"]:
+            brink = _follow_cascade(swept.df, k)
+            rows = lookup(rows, *[_fallen(brink, key) for key in PAIR], how="left_anti", known=hot.values())
+            in_use.append(brink)
+        elif dwindled := _dwindled(rows, k, hot):
             hot = {key: hot[key].without(dwindled.get(key, ())) for key in PAIR}
-            continue
-        rows, is_core = _follow_cascade(rows, swept.df.where("_lost"), n_lost, k)
-        if is_core:
+        else:
             return rows
 
 
 def _sweep(rows: DataFrame, k: int, hot: dict[str, HotKeys], passes: int) -> DataFrame:
     """Prune users and items in turn. The rows of the last rare items stay, flagged `_lost`.
 
-    Hot ids are spread over many windows, where they cannot be counted, so they pass unchecked.
+    `_n_user_id` and `_n_item_id` count each id's rows in the result. Hot ids are spread over many
+    windows, where they cannot be counted, so theirs are null and they pass unchecked.
     """
-    is_rare = {}
-    for key in PAIR:
-        support = F.count("*").over(Window.partitionBy(key, hot[key].salt("row_id")))
-        is_rare[key] = (support < k) & ~hot[key].is_hot()
     rows = rows.withColumn("_lost", F.lit(False))
     for key in PAIR * passes:
-        rows = rows.where("NOT _lost").withColumn("_lost", is_rare[key])
+        support = F.count("*").over(Window.partitionBy(key, hot[key].salt("row_id")))
+        rows = rows.where("NOT _lost").withColumn(f"_n_{key}", F.when(~hot[key].is_hot(), support))
+        rows = rows.withColumn("_lost", (F.col(f"_n_{key}") < k).eqNullSafe(True))
     return rows
 
 
@@ -94,39 +90,30 @@ def _dwindled(rows: DataFrame, k: int, hot: dict[str, HotKeys]) -> dict[str, lis
     return dwindled
 
 
-def _are_few(rows: DataFrame, n_pairs: int) -> bool:
-    return fits_broadcast(rows.sparkSession, fixed_width_bytes(n_pairs, len(PAIR)))
+def _follow_cascade(swept: DataFrame, k: int) -> Materialized:
+    """The rows between ids on the brink, with `_fell_user_id` and `_fell_item_id`.
 
-
-def _follow_cascade(
-    rows: DataFrame, lost: DataFrame, n_lost: int, k: int
-) -> tuple[DataFrame, bool]:
-    """Recount the users of the `lost` rows, then the items of whatever that drops, and so on.
-
-    Returns the remaining rows and whether they are the core. They are not if the cascade grew too
-    large to broadcast.
+    An id falls when fewer than `k` of its rows have a partner that has not. Ids off the brink are
+    taken to stand, so all who fall here are surely outside the core.
     """
-    remaining, dropped, keys = rows, None, cycle(PAIR)
-    while n_lost:
-        pairs = _pairs_of_rare_ids(remaining, next(keys), lost, k).withColumn("_new", F.lit(True))
-        if dropped:
-            pairs = pairs.union(dropped.df.withColumn("_new", F.lit(False)))
-        previous, dropped = dropped, materialize(pairs, lost=F.count_if("_new"))
+    counts = [f"_n_{key}" for key in PAIR]
+    on_brink = [F.col(name) < _BRINK * k for name in counts]
+    flags = F.lit(False).alias("_fell_user_id"), F.col("_lost").alias("_fell_item_id")
+    rows, brink = swept.where(on_brink[0] & on_brink[1]).select(*PAIR, *counts, *flags), None
+    is_lost = F.col("_fell_user_id") | F.col("_fell_item_id")
+    while not brink or brink.metrics["lost"] > brink.metrics["lost_before"]:
+        for key in PAIR * _CASCADE_PASSES:
+            left = F.col(f"_n_{key}") - F.count_if(is_lost).over(Window.partitionBy(key))
+            rows = rows.withColumns({"_was_lost": is_lost, f"_fell_{key}": left < k})
+        previous = brink
+        brink = materialize(rows, lost=F.count_if(is_lost), lost_before=F.count_if("_was_lost"))
         if previous:
             previous.discard()
-        lost, n_lost = dropped.df.where("_new"), dropped.metrics["lost"]
-
-        size = fixed_width_bytes(dropped.count, len(PAIR))
-        gone = KeyedTable(dropped.df.select(PAIR), tuple(PAIR), size)
-        remaining = lookup(rows, gone, how="left_anti")
-        if not _are_few(rows, dropped.count):
-            break
-    return remaining, not n_lost
-
-
-def _pairs_of_rare_ids(rows: DataFrame, key: str, suspects: DataFrame, k: int) -> DataFrame:
-    """The pairs of the suspected ids that have under `k` rows. Seeing `k` rows clears an id."""
-    suspected = rows.select(PAIR).join(F.broadcast(suspects.select(key)), key, "left_semi")
-    evidence = top_k(suspected, PAIR, k, by=[key])
-    support = F.count("*").over(Window.partitionBy(key))
-    return evidence.withColumn("n", support).where(F.col("n") < k).select(PAIR).distinct()
+        rows = brink.df
+    return brink
+
+
+def _fallen(brink: Materialized, key: str) -> KeyedTable:
+    """The ids of one side that fell, for an anti-join, to which repeats do no harm."""
+    size = fixed_width_bytes(brink.metrics["lost"], 1)
+    return KeyedTable(brink.df.where(f"_fell_{key}").select(key), (key,), size)

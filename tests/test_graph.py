@@ -1,9 +1,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from aislewise.operators import kcore
 from aislewise.operators.components import component_sizes
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.operators.kcore import k_core, prune_once
@@ -24,12 +21,6 @@ def core_rows(spark, pairs, k):
     return values(k_core(rated(spark, pairs), k), "row_id")
 
 
-@pytest.fixture(params=["sweeping", "following the cascade"])
-def either_method(request, monkeypatch):
-    if request.param != "sweeping":
-        monkeypatch.setattr(kcore, "LARGE_TABLE_ROWS", 0)
-
-
 def test_core_drops_the_lone_pair_and_keeps_rows_unchanged(spark):
     dense = [(user, 10 * n, float(n)) for user in (1, 2, 3) for n in (1, 2, 3)]
     assert tuples(k_core(rated(spark, [*dense, (4, 99)]), 3)) == tuples(rated(spark, dense))
@@ -40,11 +31,20 @@ def test_core_counts_rows_and_ignores_null_ids(spark):
     assert core_rows(spark, pairs, 5) == [0, 1, 2, 3, 4]
 
 
-def test_core_follows_a_long_cascade_to_its_end(spark, either_method):
+def test_core_follows_a_long_cascade_to_its_end(spark):
     assert core_rows(spark, [*SQUARE, (100, 20), *path(22)], 2) == [0, 1, 2, 3]
 
 
-def test_core_of_a_random_skewed_graph(spark, either_method):
+def test_chain_of_400_links_is_peeled_completely(spark):
+    assert core_rows(spark, [*SQUARE, *path(400)], 2) == [0, 1, 2, 3]
+
+
+def test_cascade_can_topple_an_id_that_was_far_from_the_brink(spark):
+    tails = [pair for start in range(100, 900, 100) for pair in [(start, 30), *path(9, start)]]
+    assert core_rows(spark, [*SQUARE, (3, 10), (3, 30), *tails], 2) == [0, 1, 2, 3]
+
+
+def test_core_of_a_random_skewed_graph(spark):
     rng = random.Random(3)
     pairs = [(rng.choice([0, *rng.sample(range(150), 2)]), rng.randrange(200)) for _ in range(900)]
     with settings(spark, {MIN_HOT_ROWS: "20"}):
@@ -56,8 +56,7 @@ def test_hot_user_who_is_left_with_too_few_rows_is_dropped(spark, as_if_large):
     assert core_rows(spark, [*SQUARE, (3, 30), (3, 10), *crawler], 2) == [0, 1, 2, 3]
 
 
-def test_cascade_that_outgrows_the_broadcast_limit_goes_back_to_sweeping(spark, monkeypatch):
-    monkeypatch.setattr(kcore, "LARGE_TABLE_ROWS", 0)
+def test_cascade_too_large_to_broadcast_is_still_followed(spark):
     with settings(spark, {BROADCAST_BYTES: "70"}):
         assert core_rows(spark, [*SQUARE, (100, 20), *path(12)], 2) == [0, 1, 2, 3]
 
