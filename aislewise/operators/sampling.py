@@ -54,13 +54,16 @@ def is_among_first(rows: DataFrame, order: Column, how_many: Callable[[int], int
 def sample_users(
     rows: DataFrame, size: int | None = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """All rows of exactly `size` uniformly chosen users; `rows` itself if there are no more."""
+    """All rows of exactly `size` uniformly chosen users, or of all if there are no more.
+
+    Rows without a user are in no sample. A `size` of `None` gives `rows` itself.
+    """
     if size is None:
         return rows
     if size < 0:
         raise ValueError("The sample size must not be negative")
-    identified = rows.where(F.col("user_id").isNotNull())
-    users = materialize(identified.select("user_id").distinct())
+    rows = rows.where(F.col("user_id").isNotNull())
+    users = materialize(rows.select("user_id").distinct())
     if users.count > size:
         order = digest("sample", seed, "user_id")
         rows = rows.where(is_among_first(users.df, order, lambda _: size))

@@ -82,6 +82,11 @@ def test_sample_has_the_whole_histories_of_exactly_so_many_users(spark, size):
     assert values(sample, "user_id") == sorted(2 * by_digest("sample", users, 7)[:size])
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_rows_without_a_user_are_in_no_sample(spark, size):
+    assert None not in values(sample_users(rated(spark, [(1, 1), (2, 1), (None, 1)]), size), "user_id")
+
+
 @pytest.mark.parametrize(
     "n, n_test, n_validation", [(1, 1, 0), (2, 1, 1), (11, 3, 1), (15, 3, 1), (20_001, 4001, 1600)]
 )
