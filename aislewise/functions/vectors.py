@@ -40,3 +40,15 @@ def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(rows[order], starts)
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre that is closest to each point."""
+    return (points @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
+
+
+def moved_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One step of k-means. A centre without points is dropped."""
+    nearest = nearest_centres(points, centres)
+    used, sums = sum_by_key(nearest, points)
+    return sums / np.bincount(nearest)[used, None]

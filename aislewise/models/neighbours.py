@@ -1,31 +1,46 @@
-"""Nearest items by cosine, through an inverted-file index that tunes itself.
+"""Nearest items by cosine, through sorted locality-sensitive codes.
 
-Items are clustered, and each is compared only with the members of its nearest clusters. How many
-clusters that takes is measured, not assumed: a few items get an exact search, and all items probe
-as many clusters as those needed. So vectors with little structure cost more time, not accuracy.
+See Carey et al., "Stars: tera-scale graph building for clustering and learning" (2022). An item's code
+names its nearest centre in each of several sets. Sorting by code brings similar items together, and
+the order is cut into equal runs, within which all pairs are scored. An order thus costs the same per
+item in any catalogue, however crowded. Independent orders are added until a few items, which also get
+an exact search, have found enough of their true neighbours.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import floor_div
 from aislewise.functions.seeded import DEFAULT_SEED
-from aislewise.functions.vectors import from_matrix, sum_by_key, to_matrix, unit_rows
-from aislewise.models.least_squares import sum_arrays
-from aislewise.models.retrieval import best_columns, sample_vectors, search_cells, search_everywhere
-from aislewise.operators.ordering import top_k
-from aislewise.sources.scratch import materialize
+from aislewise.functions.vectors import (
+    from_matrix,
+    moved_centres,
+    nearest_centres,
+    run_starts,
+    to_matrix,
+    unit_rows,
+)
+from aislewise.models.retrieval import best_columns, sample_rows, search_cells, search_everywhere
+from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.operators.ordering import numbered_table, top_k
+from aislewise.session import concurrently
+from aislewise.sources.scratch import Materialized, materialize
 from aislewise.sources.tables import small_table
 
-# Bounds the cluster centres, which every task receives: 16 MB at 64 dimensions.
-_MAX_CLUSTERS = 65_536
-_PROBES = 256
-_ROWS_AT_ONCE = 256
+_RUN_ITEMS = 128
+_RUNS_PER_GROUP = 32
+# The centres come from a sample of this size, and recall is measured on this many of its items.
+_SAMPLE, _PROBES = 4096, 256
+_FIRST_ORDERS, _ORDERS_AT_ONCE = 6, 48
+# A code has up to this many bits for its first centre, and this many for each further one.
+_FIRST_BITS, _FURTHER_BITS = 10, 6
+
+_LISTS = "target_id bigint, best array<struct<negated double, neighbour_id bigint>>"
 
 
 def nearest_items(
@@ -33,106 +48,132 @@ def nearest_items(
 ) -> DataFrame:
     """For each non-zero `item_id, vec`, `k` other items with their true cosine, best first.
 
-    About the share `recall` of them are among the item's true `k` nearest. A `recall` of 1 probes
-    every cluster, which is exact.
+    About the share `recall` of them are among the item's true `k` nearest. A `recall` of 1 scores
+    all pairs, which is exact.
     """
     items = items.where("array_min(vec) != 0 OR array_max(vec) != 0")
 
     # Ties go to the lower id, so of many identical vectors only the first k + 1 can be returned.
     # The hash goes first because it sorts much faster than the vector does.
-    hashed = items.withColumn("hash", F.xxhash64("vec"))
-    eligible = top_k(hashed, ["item_id"], k + 1, by=["hash", "vec"])
-    targets = materialize(eligible.select(F.col("item_id").alias("target_id"), "vec"))
-    if targets.count < 2:
+    hashed = items.select(F.col("item_id").alias("target_id"), "vec", F.xxhash64("vec").alias("hash"))
+    targets = KeyedTable.computed(top_k(hashed, ["target_id"], k + 1, ["hash", "vec"]), "target_id")
+    if targets.stored.count < 2:
         schema = "item_id bigint, rank int, neighbour_id bigint, similarity double"
         return small_table(items.sparkSession, [], schema)
-
-    sample = partial(sample_vectors, targets.df, "target_id", targets.count)
-    centres = _cluster(targets.df, sample(min(_MAX_CLUSTERS, math.isqrt(targets.count)), seed))
-    members = materialize(_assign(targets.df, centres)).df
-    sizes = np.zeros(len(centres), np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-
-    n_probed = len(centres)
-    if recall < 1:
-        n_probed = _clusters_needed(members, centres, sample(_PROBES, seed + 1), k, recall)
-    routed = materialize(_route(items, centres, n_probed, sizes, k + 1)).df
-    queries = routed.selectExpr(
-        "explode(cells) AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip"
-    )
-    return search_cells(queries, members, _cosines, k).selectExpr(
-        "query_id AS item_id", "rank", "target_id AS neighbour_id", "score AS similarity"
+    if recall >= 1:
+        queries = items.selectExpr("0 AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip")
+        everything = targets.df.selectExpr("0 AS cell", "target_id", "vec")
+        return search_cells(queries, everything, _cosines, k).selectExpr(
+            "query_id AS item_id", "rank", "target_id AS neighbour_id", "score AS similarity"
+        )
+
+    # Further copies of a vector have the same list as its copy number k + 1.
+    lists, _ = search_neighbours(targets, k, recall, seed)
+    last_copies = targets.df.where(F.col("rank") == k + 1).join(lists, "target_id")
+    shared = last_copies.select("hash", F.col("target_id").alias("last_id"), "best")
+    copies = lookup(hashed.drop("vec"), KeyedTable(shared, ("hash",), 2 * targets.size_bytes))
+    lists = lists.union(copies.where("target_id > last_id").select(lists.columns))
+    return lists.select("target_id", F.posexplode("best")).selectExpr(
+        "target_id AS item_id", "pos + 1 AS rank", "col.neighbour_id", "-col.negated AS similarity"
     )
 
 
-def _cosines(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return unit_rows(queries) @ unit_rows(targets).T
-
-
-def _closeness(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """The vectors' cosines with the centres, a few rows at a time."""
-    units = unit_rows(vectors).astype(np.float32)
-    for start in range(0, len(units), _ROWS_AT_ONCE):
-        yield units[start : start + _ROWS_AT_ONCE] @ centres.T
-
+def search_neighbours(targets: KeyedTable, k: int, recall: float, seed: int) -> tuple[DataFrame, int]:
+    """The `best` list of each `target_id, vec` of a computed table, and the pairs scored per item."""
+    n_items, vectors = targets.stored.count, targets.narrowed(lambda df: df.select("target_id", "vec"))
+    sample = sample_rows(vectors.df, "target_id", n_items, _SAMPLE, seed)
+    probes, points = sample[:_PROBES], unit_rows(to_matrix(sample["vec"])).astype(np.float32)
+    n_runs, random = max(1, n_items // max(_RUN_ITEMS, 2 * k)), np.random.default_rng(seed)
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([chunk.argmax(axis=1) for chunk in _closeness(vectors, centres)])
+    def search(n_orders: int, earlier: Materialized | None = None) -> Materialized:
+        codebooks = [_codebook(points, n_runs, random) for _ in range(n_orders)]
+        return _search_orders(vectors, n_items, n_runs, codebooks, k, earlier)
 
+    n_orders = _FIRST_ORDERS if n_runs > 1 else 1
+    lists, bars = concurrently(
+        vectors.df.sparkSession, lambda: search(n_orders), lambda: _bars(probes, vectors.df, k)
+    )
+    while n_runs > 1 and (reached := _recall(lists.df, bars)) < recall:
+        # Orders are independent, so the share that is missed falls about geometrically.
+        needed = n_orders * math.log(1 - recall) / math.log(1 - max(reached, 0.01))
+        more = min(math.ceil(1.1 * needed) - n_orders, _ORDERS_AT_ONCE)
+        lists, n_orders = search(more, lists), n_orders + more
+    return lists.df, n_orders * n_items // n_runs
 
-def _cluster(targets: DataFrame, sampled: np.ndarray) -> np.ndarray:
-    """Unit-length centres: sampled vectors, moved by one step of spherical k-means."""
-    seeds = unit_rows(sampled).astype(np.float32)
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, is_used = np.zeros(seeds.shape), np.zeros(len(seeds), bool)
-        for batch in batches:
-            vectors = unit_rows(to_matrix(batch["vec"]))
-            cells, of_batch = sum_by_key(_nearest(vectors, seeds), vectors)
-            sums[cells] += of_batch
-            is_used[cells] = True
-        yield pa.record_batch({"cell": np.flatnonzero(is_used), "vec": from_matrix(sums[is_used])})
+def _cosines(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return unit_rows(queries) @ unit_rows(targets).T
 
-    of_tasks = targets.mapInArrow(partial_sums, "cell bigint, vec array<double>")
-    totals = sum_arrays(of_tasks, ["cell"], "vec").toArrow().sort_by("cell")
-    return unit_rows(to_matrix(totals["vec"])).astype(np.float32)
 
+def _bars(probes: pa.Table, vectors: DataFrame, k: int) -> dict[int, float]:
+    """For each probe, the cosine of its true `k`-th nearest neighbour."""
+    nearest = search_everywhere(to_matrix(probes["vec"]), vectors, _cosines, k + 1)
+    lowest = nearest.groupBy("query_id").min("score").collect()
+    return {probes["target_id"][probe].as_py(): score - 1e-9 for probe, score in lowest}
 
-def _assign(targets: DataFrame, centres: np.ndarray) -> DataFrame:
-    @F.arrow_udf("bigint")
-    def nearest_centre(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest(to_matrix(vectors), centres))
 
-    return targets.withColumn("cell", nearest_centre("vec"))
+def _recall(lists: DataFrame, bars: dict[int, float]) -> float:
+    found = lists.where(F.col("target_id").isin(list(bars))).select("target_id", "best.negated")
+    return np.mean([-score >= bars[probe] for probe, scores in found.collect() for score in scores])
 
 
-def _clusters_needed(
-    members: DataFrame, centres: np.ndarray, probes: np.ndarray, k: int, recall: float
-) -> int:
-    """How many of its nearest clusters hold the share `recall` of a typical item's neighbours."""
-    neighbours = search_everywhere(probes, members, _cosines, k + 1).where("rank > 1")
-    found = members.join(F.broadcast(neighbours), "target_id").select("query_id", "cell").collect()
-    closeness = np.concatenate(list(_closeness(probes, centres)))
-    places = [np.sum(closeness[probe] >= closeness[probe, cell]) for probe, cell in found]
-    return int(np.quantile(places, recall, method="higher"))
+def _codebook(points: np.ndarray, n_runs: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The sets of centres of one order: first of k-means, then of sampled vectors."""
+    first = points[random.choice(len(points), min(n_runs, 1 << _FIRST_BITS), replace=False)]
+    for _ in range(3):
+        first = unit_rows(moved_centres(points, first)).astype(np.float32)
+    # Nearby items prefer the same few centres, so a further set splits them only some eight ways.
+    n_further = min(2 + math.ceil(math.log(n_runs / len(first), 8)), 8)
+    return [first, *random.choice(points, (n_further, 1 << _FURTHER_BITS))]
 
 
-def _route(
-    items: DataFrame, centres: np.ndarray, n_probed: int, sizes: np.ndarray, min_members: int
-) -> DataFrame:
-    """Add `cells`: the nearest `n_probed` clusters, and more until they have `min_members`."""
+def _search_orders(
+    vectors: KeyedTable,
+    n_items: int,
+    n_runs: int,
+    codebooks: list[list[np.ndarray]],
+    k: int,
+    earlier: Materialized | None,
+) -> Materialized:
+    """The `earlier` lists, improved by what each item meets in its run of each order."""
 
     @F.arrow_udf("array<bigint>")
-    def cells_to_probe(vectors: pa.Array) -> pa.Array:
-        routes = []
-        for closeness in _closeness(to_matrix(vectors), centres):
-            nearest = best_columns(closeness, n_probed)[1].reshape(len(closeness), -1)
-            for row, cells in zip(closeness, nearest):
-                if sizes[cells].sum() < min_members:
-                    order = np.argsort(-row, kind="stable")
-                    cells = order[: np.searchsorted(sizes[order].cumsum(), min_members) + 1]
-                routes.append(cells)
-        return pa.array(routes, pa.list_(pa.int64()))
-
-    return items.withColumn("cells", cells_to_probe("vec"))
+    def codes_of(column: pa.Array) -> pa.Array:
+        points = to_matrix(column)
+        codes = np.zeros((len(points), len(codebooks)), np.int64)
+        for code, codebook in zip(codes.T, codebooks):
+            for centres in codebook:
+                code[:] = code << _FURTHER_BITS | nearest_centres(points, centres)
+        return from_matrix(codes)
+
+    codes = F.posexplode(codes_of("vec")).alias("order", "code")
+    coded = materialize(vectors.df.select("target_id", codes))
+    tie_break = F.xxhash64("order", "target_id")
+    placed = numbered_table(coded.df, ["order", "code", tie_break], "place")
+    within = F.floor(F.col("place") % n_items / n_items * n_runs)
+    runs = placed.df.select("target_id", (F.col("order").cast("long") * n_runs + within).alias("run"))
+    grouped = lookup(runs, vectors).withColumn("group", floor_div(F.col("run"), _RUNS_PER_GROUP))
+    found = grouped.groupBy("group").applyInArrow(lambda group: _search_runs(group, k), _LISTS)
+
+    candidates = F.array_distinct(F.sort_array(F.flatten(F.collect_list("best"))))
+    both = found.union(earlier.df) if earlier else found
+    lists = materialize(both.groupBy("target_id").agg(F.slice(candidates, 1, k).alias("best")))
+    for table in filter(None, (coded, placed, earlier)):
+        table.discard()
+    return lists
+
+
+def _search_runs(group: pa.Table, k: int) -> pa.Table:
+    group = group.sort_by([("run", "ascending"), ("target_id", "ascending")])
+    ids, units = group["target_id"].to_numpy(), unit_rows(to_matrix(group["vec"]))
+    pairs = []
+    for start, end in pairwise([*run_starts(group["run"].to_numpy()), len(ids)]):
+        scores = units[start:end] @ units[start:end].T
+        np.fill_diagonal(scores, -np.inf)
+        pairs.append(start + np.array(best_columns(scores, k)))
+    rows, columns = np.hstack(pairs)
+    # Scored again one by one, a pair gets the same last bit in every run that finds it.
+    negated = -np.einsum("ij,ij->i", units[rows], units[columns])
+    entries = pa.StructArray.from_arrays([negated, ids[columns]], ["negated", "neighbour_id"])
+    bounds = np.searchsorted(rows, np.arange(len(ids) + 1)).astype(np.int32)
+    return pa.table({"target_id": ids, "best": pa.ListArray.from_arrays(bounds, entries)})

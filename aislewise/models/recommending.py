@@ -1,16 +1,14 @@
 """Lists of items for users, and reports on whom and what those lists reach."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.numeric import floor_div, without_noise
+from aislewise.functions.numeric import ceil_div, floor_div, without_noise
 from aislewise.functions.seeded import DEFAULT_SEED
-from aislewise.functions.vectors import to_matrix
 from aislewise.models.embeddings import Embeddings
 from aislewise.models.network import RatingNetwork
-from aislewise.models.retrieval import sample_vectors, search_cells, search_everywhere
+from aislewise.models.retrieval import search_cells
+from aislewise.models.shortlists import DEFAULT_CLUSTERS, plan_search
 from aislewise.operators.interactions import PAIR
 from aislewise.operators.joins import KeyedTable, fixed_width_bytes, lookup
 from aislewise.operators.ordering import number_rows, top_k
@@ -18,13 +16,11 @@ from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table
 
 DEFAULT_LIST_LENGTH = 10
+DEFAULT_RECALL = 0.98
 
 # An ordered catalogue is searched in blocks of this many consecutive places.
 _BLOCK = 128
 
-# This many users get an exact search to order the catalogue, and as many again to check the order.
-_PROBES = 128
-
 
 def rank_candidates(
     network: RatingNetwork, candidates: DataFrame, k: int = DEFAULT_LIST_LENGTH
@@ -41,85 +37,73 @@ def recommend_unseen(
     network: RatingNetwork,
     history: DataFrame,
     k: int = DEFAULT_LIST_LENGTH,
-    recall: float = 0.98,
+    recall: float = DEFAULT_RECALL,
     seed: int = DEFAULT_SEED,
+    clusters: int = DEFAULT_CLUSTERS,
+    only_for: DataFrame | None = None,
 ) -> DataFrame:
     """For every user with a vector, `k` items outside their `history`, with their true scores.
 
-    Scoring all users with all items would grow with their product. Instead the catalogue is put in
-    order of promise, and each user searches its head. A sample of users shows how deep the head
-    must be to hold the share `recall` of their true best items. A user searches deeper for each
-    item they have seen, up to the whole catalogue, so lists are always full. A `recall` of 1 makes
-    everyone search the whole catalogue, which is exact.
+    Each user searches their cluster's shortlist and the head of the catalogue, as deep as it takes to
+    find about the share `recall` of the true best items (see `shortlists`). A user searches deeper for
+    each item they have seen, up to the whole catalogue, so lists are always full. A `recall` of 1
+    makes everyone search the whole catalogue, which is exact. `only_for`, a table of `user_id`, leaves
+    the other users out without changing anyone's list.
     """
-    embeddings = network.embeddings
-    if not all(embeddings.counts.values()):
+    n_items = network.embeddings.counts["item"]
+    if not all(network.embeddings.counts.values()):
         schema = "user_id bigint, rank int, item_id bigint, score double"
         return small_table(history.sparkSession, [], schema)
-    catalogue, depth = _order_by_promise(network, k, recall, seed)
-    n_items = embeddings.counts["item"]
-    depth = depth if recall < 1 else n_items
-    searches = _blocks_to_search(embeddings.of("user"), history, catalogue, n_items, k, depth)
-    queries = searches.selectExpr(
-        "block AS cell", "user_id AS query_id", "vec", "seen.item_id AS skip"
-    )
-    targets = catalogue.selectExpr(f"place DIV {_BLOCK} AS cell", "item_id AS target_id", "vec")
-    return search_cells(queries, targets, network.layers.score_grid, k).selectExpr(
-        "query_id AS user_id", "rank", "target_id AS item_id", "score"
-    )
-
+    plan = plan_search(network, k, recall, clusters, seed)
+    users = plan.users if only_for is None else plan.users.join(only_for, "user_id", "left_semi")
+    seen = _seen_places(history, plan.catalogue, n_items)
+    depth = F.col("depth") if recall < 1 else F.lit(n_items)
+
+    # A shortlist needs only the items that lie beyond the blocks which its whole cluster searches.
+    beyond = F.filter("shortlist", lambda item: item["place"] >= ceil_div(depth, _BLOCK) * _BLOCK)
+    of_clusters = plan.clusters.withColumn("shortlist", beyond)
+    own_cell = (-1 - F.col("cluster")).cast("long").alias("cell")
+    listed = of_clusters.select(own_cell, F.explode("shortlist.item_id").alias("item_id"))
+    users = users.join(F.broadcast(of_clusters), "cluster")
+    users = materialize(_with_reach(users, seen, n_items, depth, plan.stride)).df
+
+    asking = "user_id AS query_id", "vec"
+    in_blocks = _blocks_to_search(users, seen).selectExpr("block AS cell", *asking, "seen.item_id AS skip")
+    seen_listed = seen.join(F.broadcast(listed), "item_id", "left_semi").groupBy("user_id")
+    seen_listed = seen_listed.agg(F.collect_list("item_id").alias("seen"))
+    reached = F.filter("shortlist", lambda item: item["place"] < F.col("n_blocks") * _BLOCK)
+    skip = F.concat(reached["item_id"], F.coalesce("seen", F.array()))
+    in_shortlists = users.join(seen_listed, "user_id", "left").select(own_cell, "user_id", "vec", skip)
+    queries = materialize(in_blocks.union(in_shortlists)).df
+
+    targets = plan.catalogue.selectExpr(f"place DIV {_BLOCK} AS cell", "item_id AS target_id", "vec")
+    shortlisted = plan.catalogue.join(F.broadcast(listed), "item_id").select("cell", "item_id", "vec")
+    found = search_cells(queries, targets.union(shortlisted), network.layers.score_grid, k)
+    return found.selectExpr("query_id AS user_id", "rank", "target_id AS item_id", "score")
+
+
+def _seen_places(history: DataFrame, catalogue: DataFrame, n_items: int) -> DataFrame:
+    places = catalogue.select("item_id", "place")
+    places = KeyedTable(places, ("item_id",), fixed_width_bytes(n_items, 2))
+    return materialize(lookup(history, places).select(*PAIR, "place").distinct()).df
 
-def _order_by_promise(
-    network: RatingNetwork, k: int, recall: float, seed: int
-) -> tuple[DataFrame, int]:
-    """The items with their `place`, and the depth that holds the share `recall` of the best ones.
 
-    An item's promise is the closest it comes to, or the furthest it gets into, the top `k` of any
-    user in a sample. The depth is measured on other users.
-    """
-    score, vectors = network.layers.score_grid, network.embeddings
-    spark = vectors.table.sparkSession
-    items = vectors.of("item").repartition(spark.sparkContext.defaultParallelism, "item_id")
-    n_users = vectors.counts["user"]
-    probes = sample_vectors(vectors.of("user"), "user_id", n_users, 2 * _PROBES, seed)
-    best = search_everywhere(probes, items.toDF("target_id", "vec"), score, k).collect()
-    entry_scores = np.full(len(probes), np.inf)
-    np.minimum.at(entry_scores, [row["query_id"] for row in best], [row["score"] for row in best])
-
-    @F.arrow_udf("double")
-    def promise(of_items: pa.Array) -> pa.Array:
-        margins = score(probes[:_PROBES], to_matrix(of_items)) - entry_scores[:_PROBES, None]
-        return pa.array(margins.max(axis=0))
-
-    promising = materialize(items.withColumn("promise", without_noise(promise("vec")))).df
-    catalogue = number_rows(promising, [F.desc("promise"), "item_id"], "place").drop("promise")
-
-    is_everyone = len(probes) < 2 * _PROBES
-    wanted = [[row["target_id"]] for row in best if is_everyone or row["query_id"] >= _PROBES]
-    found = catalogue.join(F.broadcast(small_table(spark, wanted, "item_id bigint")), "item_id")
-    places = [place for (place,) in found.select("place").collect()]
-    return catalogue, 1 + int(np.quantile(places, 1 if is_everyone else recall, method="higher"))
-
-
-def _blocks_to_search(
-    users: DataFrame, history: DataFrame, catalogue: DataFrame, n_items: int, k: int, depth: int
+def _with_reach(
+    users: DataFrame, seen: DataFrame, n_items: int, depth: Column | int, stride: float
 ) -> DataFrame:
-    """Each user once per `block` of the catalogue's head, with its items that they have `seen`.
+    """Add `n_blocks`, which cover `depth` places and `stride` more for each item seen."""
+    reach = F.least(depth + F.ceil(stride * F.zeroifnull("count")), F.lit(n_items))
+    counted = users.join(seen.groupBy("user_id").count(), "user_id", "left")
+    return counted.select(*users.columns, F.greatest(ceil_div(reach, _BLOCK), F.lit(1)).alias("n_blocks"))
 
-    If `depth` places hold `k` wanted items, then someone who has seen n items finds `k` others
-    within `depth * (k + n) / k` places.
-    """
-    places = catalogue.select("item_id", "place")
-    places = KeyedTable(places, ("item_id",), fixed_width_bytes(n_items, 2))
-    seen = materialize(lookup(history, places).select(*PAIR, "place").distinct()).df
+
+def _blocks_to_search(users: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each user once per `block` within their reach, with its items that they have `seen`."""
     in_blocks = seen.groupBy("user_id", floor_div(F.col("place"), _BLOCK).alias("block")).agg(
         F.collect_list(F.struct("item_id", "place")).alias("seen")
     )
-    reach = F.least(floor_div(depth * (k + F.zeroifnull("count")), k), F.lit(n_items))
-    blocks = F.explode(F.sequence(F.lit(0), floor_div(reach - 1, _BLOCK)))
-    searches = users.join(seen.groupBy("user_id").count(), "user_id", "left")
-    searches = searches.select(*users.columns, blocks.alias("block"))
-    return materialize(searches.join(in_blocks, ["user_id", "block"], "left")).df
+    searches = users.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return searches.join(in_blocks, ["user_id", "block"], "left")
 
 
 def recommend_popular(
@@ -131,13 +115,13 @@ def recommend_popular(
     audiences = materialize(pairs.groupBy("item_id").agg(F.count("*").alias("n_users")))
     catalogue = number_rows(audiences.df, [F.desc("n_users"), "item_id"], "place")
 
-    own_history = lookup(pairs, users, how="left_semi")
-    searches = _blocks_to_search(users.df, own_history, catalogue, audiences.count, k, depth=k)
+    seen = _seen_places(lookup(pairs, users, how="left_semi"), catalogue, audiences.count)
+    searches = _blocks_to_search(_with_reach(users.df, seen, audiences.count, k, 1), seen)
     taken = F.coalesce("seen.place", F.array())
     first = F.col("block") * _BLOCK
     last = first + F.least(F.size(taken) + k, F.lit(_BLOCK)) - 1
     free = searches.select("user_id", F.explode(F.array_except(F.sequence(first, last), taken)))
-    chosen = top_k(free.toDF("user_id", "place"), ["place"], k, by=["user_id"])
+    chosen = materialize(top_k(free.toDF("user_id", "place"), ["place"], k, by=["user_id"])).df
     by_place = KeyedTable(catalogue, ("place",), fixed_width_bytes(audiences.count, 3))
     return lookup(chosen, by_place).select("user_id", "rank", "item_id", "n_users")
 

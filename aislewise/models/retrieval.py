@@ -38,11 +38,10 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | (tied & (lowest > -np.inf)))
 
 
-def sample_vectors(vectors: DataFrame, key: str, count: int, size: int, seed: int) -> np.ndarray:
-    """The `vec` of at most `size` of the `count` rows, chosen by a seeded hash of `key`."""
+def sample_rows(vectors: DataFrame, key: str, count: int, size: int, seed: int) -> pa.Table:
+    """At most `size` of the `count` rows, in the order of a seeded hash of `key`."""
     draw = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
-    likely = vectors.where(draw <= (2 * size + 100) / count)
-    return to_matrix(likely.orderBy(draw).limit(size).select("vec").toArrow()["vec"])
+    return vectors.where(draw <= (2 * size + 100) / count).orderBy(draw).limit(size).toArrow()
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Materialized, materialize
 
 Order = Sequence[Column | str]
 
@@ -24,7 +25,12 @@ def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFr
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: str | None = None) -> DataFrame:
-    """Number all rows from 0, without gaps, in an order that has no ties.
+    """Number all rows from 0, without gaps, in an order that has no ties."""
+    return numbered_table(df, order, name, by).df
+
+
+def numbered_table(df: DataFrame, order: Order, name: str, by: str | None = None) -> Materialized:
+    """The result of `number_rows`, as a table that can be discarded.
 
     The rows are range-partitioned, numbered within each partition and written, which fixes the
     ranges for good. One offset per partition then makes the numbers global. Numbering starts anew
@@ -33,7 +39,8 @@ def number_rows(df: DataFrame, order: Order, name: str, by: str | None = None) -
     order = [by, *order] if by else order
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
     place = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(ranges.withColumns(place)).df
+    stored = materialize(ranges.withColumns(place))
+    placed = stored.df
     group = F.col(by) if by else F.lit("all")
     extents = placed.groupBy("_part", group).agg(F.min("_place"), F.count("*")).collect()
 
@@ -47,4 +54,4 @@ def number_rows(df: DataFrame, order: Order, name: str, by: str | None = None) -
         listed = ", ".join(f"{by_part.get(part, 0)}L" for part in range(max(by_part) + 1))
         shifted = F.expr(f"_place + array({listed})[_part]")
         number = F.when(group.eqNullSafe(value), shifted).otherwise(number)
-    return placed.withColumn(name, number).drop(*place)
+    return replace(stored, df=placed.withColumn(name, number).drop(*place))

@@ -1,11 +1,21 @@
 """Publishing the production model's scores and recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aislewise.models.recommending import DEFAULT_LIST_LENGTH, recommend_unseen
+from aislewise.functions.events import CART, PURCHASE
+from aislewise.models.recommending import (
+    DEFAULT_LIST_LENGTH,
+    DEFAULT_RECALL,
+    recommend_popular,
+    recommend_unseen,
+)
+from aislewise.models.shortlists import DEFAULT_CLUSTERS
 from aislewise.models.store import ModelStore
-from aislewise.operators.interactions import interactions
-from aislewise.sources.event_log import read_event_log
+from aislewise.operators.interactions import PAIR, interactions
+from aislewise.session import concurrently
+from aislewise.sources.event_log import read_delivery, read_event_log
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import write_table
 
 
@@ -28,16 +38,71 @@ def recommend(
     model_dir: str,
     output_path: str,
     k: int = DEFAULT_LIST_LENGTH,
+    recall: float = DEFAULT_RECALL,
+    clusters: int = DEFAULT_CLUSTERS,
 ) -> DataFrame:
     """Give every user whom the production model knows its best `k` items that they have not met.
 
     The table at `output_path` is partitioned by `model_version`. This version's lists are replaced
-    and those of other versions stay.
+    and those of other versions stay. About the share `recall` of the rows are among the true best,
+    in each of the `clusters` of users; a `recall` of 1 is exact.
     """
     store = ModelStore(spark, model_dir)
     history = interactions(read_event_log(spark, events_path))
-    lists = recommend_unseen(store.production(), history, k)
+    lists = recommend_unseen(store.production(), history, k, recall, clusters=clusters)
     entry = store.registry.production()
     if entry is None:
         return lists
     return write_table(lists, f"{output_path}/model_version={entry['model_version']}")
+
+
+def hit_rate(
+    spark: SparkSession,
+    events_path: str,
+    delivery_path: str,
+    model_dir: str,
+    summary_path: str,
+    k: int = DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """Count how many of a delivery's new carts and purchases the lists made from the log held.
+
+    Returns one row per user with such targets, with the hits of their recommended list, if the model
+    knows them, and of their popular list. `summary_path` gets the totals for known and unknown users.
+    """
+    log, network = read_event_log(spark, events_path), ModelStore(spark, model_dir).production()
+    wanted = read_delivery(spark, delivery_path).where(F.col("event").isin(CART, PURCHASE))
+    fresh = interactions(wanted).join(log, "row_id", "left_anti")
+    targets = materialize(fresh.select(PAIR).distinct()).df
+    users = targets.groupBy("user_id").agg(F.count("*").alias("n_targets"))
+    users = materialize(users.join(network.embeddings.known("user").df, "user_id", "left")).df
+
+    def with_hits(lists: DataFrame, name: str) -> DataFrame:
+        marked = lists.join(targets.withColumn("hit", F.lit(True)), PAIR, "left")
+        items = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
+        columns = items.alias(f"{name}_items"), F.count("hit").alias(f"{name}_hits")
+        return marked.groupBy("user_id").agg(*columns)
+
+    history, ids = interactions(log), users.select("user_id")
+    of_model, of_popular = concurrently(
+        spark,
+        lambda: with_hits(recommend_unseen(network, history, k, only_for=ids), "model"),
+        lambda: with_hits(recommend_popular(ids, history, k), "popular"),
+    )
+    known = F.col("user_known").isNotNull()
+    listed = users.join(of_model, "user_id", "left").join(of_popular, "user_id", "left")
+    per_user = listed.select(
+        "user_id",
+        known.alias("user_known"),
+        "n_targets",
+        F.when(known, F.coalesce("model_items", F.array())).alias("model_items"),
+        F.when(known, F.zeroifnull("model_hits")).alias("model_hits"),
+        F.zeroifnull("popular_hits").alias("popular_hits"),
+    )
+    per_user = materialize(per_user).df
+
+    totals = [F.sum(name).alias(name) for name in ("n_targets", "model_hits", "popular_hits")]
+    rates = {f"{of}_hit_rate": F.col(f"{of}_hits") / F.col("n_targets") for of in ("model", "popular")}
+    summary = per_user.groupBy("user_known").agg(F.count("*").alias("n_users"), *totals)
+    summary = write_table(summary.withColumns(rates), summary_path)
+    two_rows = F.broadcast(summary.select("user_known", *rates))
+    return per_user.join(two_rows, "user_known").select(*per_user.columns, *rates)

@@ -7,11 +7,12 @@ from aislewise.models.neighbours import nearest_items
 from aislewise.models.store import ModelStore
 from aislewise.operators.changes import each_once
 from aislewise.operators.interactions import PAIR, interactions, with_both_ids, with_common_names
-from aislewise.plans.recommend import recommend
+from aislewise.plans.recommend import hit_rate, recommend
 from aislewise.queries.inputs import (
     DELIVERED_INTERACTIONS,
     INTERACTIONS,
     delivery,
+    delivery_path,
     log_interactions,
     log_path,
     of_production_sql,
@@ -83,6 +84,12 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(spark, log_path(data_dir), data_dir, scratch_path(spark, "recommendations"))
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the next delivery's carts and purchases the model's and the popular lists held."""
+    summary_path = scratch_path(spark, "hit_rates")
+    return hit_rate(spark, log_path(data_dir), delivery_path(data_dir), data_dir, summary_path)
+
+
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten nearest items in the model's embedding space."""
     return nearest_items(production_network(spark, data_dir).embeddings.of("item"))

@@ -2,13 +2,23 @@ import numpy as np
 import pytest
 
 from aislewise.models import retrieval
-from aislewise.models.neighbours import nearest_items
+from aislewise.models.embeddings import Embeddings
+from aislewise.models.neighbours import nearest_items, search_neighbours
+from aislewise.models.network import RatingNetwork
 from aislewise.models.recommending import recommend_popular, recommend_unseen
 from aislewise.models.retrieval import best_columns, search_cells
-from aislewise.plans.recommend import recommend
-from aislewise.queries.inputs import INTERACTIONS, log_path, of_production_sql, production_network
+from aislewise.operators.joins import KeyedTable
+from aislewise.plans.recommend import hit_rate, recommend
+from aislewise.queries.inputs import (
+    INTERACTIONS,
+    delivery_path,
+    log_path,
+    of_production_sql,
+    production_network,
+)
 from aislewise.queries.serving import similar_items
 from aislewise.sources.tables import small_table
+from tests.odd_shop import additive_model, write_tables
 from tests.support import random_network, rated, sql, tuples, values
 
 
@@ -73,6 +83,38 @@ def test_recommendations_are_nearly_the_true_best(spark, medium_shop, tmp_path):
     assert share_in_true_top(lists, user_ids, item_ids, scores) > 0.95
 
 
+def test_small_group_with_its_own_taste_gets_its_own_best_items(spark):
+    network, users, items = random_network(spark, 4000, 2000, dim=16)
+    users = 0.1 * users + 3 * np.where(np.arange(4000) < 20, -1, 1)[:, None] * users[-1]
+    users = users.astype(np.float32)
+    sides = item_table(spark, users).toDF("user_id", "vec"), item_table(spark, items)
+    lists = recommend_unseen(RatingNetwork(Embeddings.from_sides(*sides, 16), network.layers), rated(spark, []))
+    scores = network.layers.score_grid(users[:40], items)
+    assert len(set(np.argsort(-scores[0])[:10]) - set(np.argsort(-scores[39])[:128])) >= 5
+    assert share_in_true_top(lists.where("user_id < 20"), range(20), range(2000), scores[:20]) > 0.98
+
+
+def test_hits_of_model_and_popular_lists(spark, tmp_path):
+    log = [(1, 10), (2, 10), (2, 20), (9, 10)]
+    bought = [(1, 30), (1, 30), (1, 20), (1, 77), (2, 10), (8, 10), (9, 20), (9, None)]
+    delivered = [(100 + n, 0, user, "transaction", item) for n, (user, item) in enumerate(bought)]
+    shop = write_tables(
+        tmp_path,
+        visitor_events=[(n, 0, user, "view", item) for n, (user, item) in enumerate(log)],
+        incoming_events=[*delivered, (0, 0, 1, "addtocart", 10), (200, 0, 3, "view", 30)],
+        **additive_model(users={1: 0, 2: 0, 3: 0}, items={10: 3, 20: 1, 30: 2}),
+    )
+    rates = hit_rate(spark, log_path(shop), delivery_path(shop), shop, f"{tmp_path}/summary", k=1)
+    assert tuples(rates) == [
+        (1, True, 3, [30], 1, 1, 0.25, 0.25),
+        (2, True, 1, [30], 0, 0, 0.25, 0.25),
+        (8, False, 1, None, None, 1, None, 1.0),
+        (9, False, 1, None, None, 1, None, 1.0),
+    ]
+    summary = [(False, 2, 2, None, 2, None, 1.0), (True, 2, 4, 1, 1, 0.25, 0.25)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary")) == summary
+
+
 def test_users_who_have_seen_nearly_everything_get_exactly_what_is_left(spark, as_if_large):
     network, users, items = random_network(spark, 5, 600)
     scores = network.layers.score_grid(users, items)
@@ -100,6 +142,14 @@ def test_similar_items_are_nearly_the_true_nearest(spark, medium_shop):
     assert share_in_true_top(similar_items(spark, medium_shop), ids, ids, cosines(vectors)) > 0.9
 
 
+def test_ten_times_the_items_cost_at_most_three_times_the_pairs_each(spark, medium_shop, large_shop):
+    def pairs_per_item(shop):
+        items = production_network(spark, shop).embeddings.of("item").toDF("target_id", "vec")
+        return search_neighbours(KeyedTable.computed(items, "target_id"), 10, 0.95, seed=0)[1]
+
+    assert pairs_per_item(large_shop) <= 3 * pairs_per_item(medium_shop)
+
+
 def test_neighbours_among_shapeless_vectors_and_many_copies(spark, as_if_large):
     vectors = np.random.default_rng(0).normal(size=(900, 32)).astype(np.float32)
     vectors[::3] = vectors[0]
