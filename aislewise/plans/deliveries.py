@@ -14,9 +14,9 @@ from aislewise.operators.interactions import INTERACTION_SCHEMA, interactions
 from aislewise.operators.kcore import DEFAULT_K, k_core
 from aislewise.operators.profiling import daily_counts
 from aislewise.sources.commits import AppendTable, ReplacedTable, UpsertTable
-from aislewise.sources.event_log import read_event_log
+from aislewise.sources.event_log import read_delivery
 from aislewise.sources.scratch import materialize, scratch_scope
-from aislewise.sources.tables import EVENT_SCHEMA, require_columns
+from aislewise.sources.tables import EVENT_SCHEMA, require_columns, within_ranges_of
 
 
 class EventStore:
@@ -24,7 +24,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, root: str, k: int = DEFAULT_K):
         self.k = k
-        self.log = UpsertTable(spark, f"{root}/log", EVENT_SCHEMA, ["row_id"])
+        self.log = UpsertTable(spark, f"{root}/log", EVENT_SCHEMA, ["row_id"], clustered=True)
         self.daily_counts = UpsertTable(
             spark, f"{root}/daily_counts", "day date, n bigint", ["day"]
         )
@@ -49,7 +49,8 @@ class EventStore:
         """Add each pending commit's rows to their days, and take off the rows they replaced."""
         for number in range(self.daily_counts.next_commit(), self.log.next_commit()):
             arrived = self.log.changes(number)
-            replaced = self.log.read(before=number).join(arrived, "row_id", "left_semi")
+            nearby = self.log.read(before=number).where(within_ranges_of(arrived, "row_id"))
+            replaced = nearby.join(arrived, "row_id", "left_semi")
             moves = daily_counts(arrived).union(daily_counts(replaced).select("day", -F.col("n")))
             deltas = moves.groupBy("day").agg(F.sum("n").alias("delta")).where("delta != 0")
             days = deltas.join(self.daily_counts.read(), "day", "left")
@@ -87,10 +88,11 @@ def deliver(
 ) -> DataFrame:
     """Merge a delivery into the stored log and update its daily counts, dictionaries and k-core.
 
-    The first delivery starts the log. Returns the number of rows inserted and updated.
+    The first delivery starts the log. Every event needs a `row_id` of its own, in CSV too, since one
+    that the log has already is a correction. Returns the number of rows inserted and updated.
     """
     store = EventStore(spark, store_dir, k)
-    delivery = read_event_log(spark, delivery_path)
+    delivery = read_delivery(spark, delivery_path)
     changes = store.merge(delivery)
     if store.log.commits():
         store.refresh_daily_counts()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.sources import files
-from aislewise.sources.tables import is_finished, small_table, write_table
+from aislewise.sources.tables import is_finished, small_table, within_ranges_of, write_table
 
 
 class AppendTable:
@@ -75,7 +75,8 @@ class UpsertTable(AppendTable):
     """A table in which each commit's rows replace the earlier rows with their non-null keys.
 
     Every `snapshot_every` commits the whole table is written out, which bounds the number of
-    commits that a reader has to merge.
+    commits that a reader has to merge. A `clustered` table is written out in the order of its first
+    key, a number, so that readers skip the ranges that they do not want or that have not changed.
     """
 
     def __init__(
@@ -85,18 +86,21 @@ class UpsertTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        clustered: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.clustered = clustered
 
     def commit(self, number: int, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Upsert `rows`, one per key, and delete the keys of those for which `deleted` holds."""
-        super().commit(number, self._stamped(rows, number, deleted))
+        stamped = self._stamped(rows, number, deleted)
+        super().commit(number, stamped if number else self._laid_out(stamped))
         due = number > 0 and number % self.snapshot_every == 0
         if due and not is_finished(self.spark, self._folder("snapshot", number)):
             whole = self._stamped(self.read(before=number + 1), number, False)
-            write_table(whole, self._folder("snapshot", number))
+            write_table(self._laid_out(whole), self._folder("snapshot", number))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given commit.
@@ -113,9 +117,20 @@ class UpsertTable(AppendTable):
             changes = self._scan("commit", later, schema)
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_commit")))
             newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(newest)
+            rows = self._without(rows, changes.select(self.keys)).unionByName(newest)
         return rows.where(~F.col("_deleted")).select(self.columns)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.clustered:
+            return rows
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if not self.clustered:
+            return rows.join(keys, self.keys, "left_anti")
+        nearby = within_ranges_of(keys, self.keys[0])
+        return rows.where(nearby).join(keys, self.keys, "left_anti").unionByName(rows.where(~nearby))
+
     def _stamped(self, rows: DataFrame, number: int, deleted: Column | bool) -> DataFrame:
         stamp = F.lit(number).cast("long")
         return rows.select(*self.columns, stamp.alias("_commit"), F.lit(deleted).alias("_deleted"))

@@ -1,7 +1,10 @@
 """Feeds of Parquet files, and running a stream over one."""
 
+import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,10 @@ _STATE_SETTINGS = {
 }
 _changing_settings = Lock()
 
+# A replayed table has at least this many batches, and more if its files would have more rows than this.
+_FEWEST_BATCHES = 3
+_ROWS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -89,32 +96,62 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.unset(name)
 
 
-def replay(
-    table: DataFrame,
-    folder: str,
-    order: Sequence[str] = STORAGE_ORDER,
-    batches: int = 3,
-    must_keep_order: bool = False,
-) -> Feed:
-    """Copy a stored table to a new folder, as a feed that delivers it in `order` in a few batches.
+def replay(table: DataFrame, folder: str, order: Sequence[str] = STORAGE_ORDER) -> Feed:
+    """Copy a stored table to a new folder, as a feed that backfills a stream from history.
 
-    This backfills a stream from history. The order rests on setting the files' modification times.
-    Object stores ignore that, which is an error only if the stream `must_keep_order`.
+    Files are given modification times that follow `order`. Object stores ignore those, so a stream
+    whose result depends on the order needs `replay_in_order`.
     """
     spark = table.sparkSession
     files_per_batch = spark.sparkContext.defaultParallelism
+    n_files = _batch_count(table.count(), files_per_batch) * files_per_batch
     keys = {f"_order{place}": F.col(name) for place, name in enumerate(order)}
-    ranges = table.withColumns(keys).repartitionByRange(batches * files_per_batch, *keys)
-    ranges.drop(*keys).write.parquet(folder)
+    table.withColumns(keys).repartitionByRange(n_files, *keys).drop(*keys).write.parquet(folder)
 
     parts = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
     parts.sort(key=lambda name: int(name.split("-")[1]))
     file_system, location = files.hadoop_path(spark, folder)
     written_at = file_system.getFileStatus(location).getModificationTime() // 1000
     for second, name in enumerate(parts, start=written_at - len(parts)):
-        part = location.suffix(f"/{name}")
-        file_system.setTimes(part, 1000 * second, -1)
-        was_set = file_system.getFileStatus(part).getModificationTime() == 1000 * second
-        if must_keep_order and not was_set:
-            raise OSError(f"Cannot replay in order: the file system of {folder} fixes file times")
+        file_system.setTimes(location.suffix(f"/{name}"), 1000 * second, -1)
     return Feed(folder, files_per_batch)
+
+
+def replay_in_order(table: DataFrame, folder: str, key: str = "row_id") -> Feed:
+    """A feed in a new folder whose batches are successive ranges of a unique number, on any store.
+
+    Every range is written as the same number of files, and only after the store's clock has moved on
+    from the range before.
+    """
+    spark, n_rows = table.sparkSession, table.count()
+    n_batches = _batch_count(n_rows, spark.sparkContext.defaultParallelism)
+    # With this many rows for each file, none stays empty and unwritten.
+    n_files = max(1, min(spark.sparkContext.defaultParallelism, n_rows // n_batches // 1000))
+    shares = [number / n_batches for number in range(1, n_batches + 1)]
+    (cuts,) = table.agg(F.percentile_approx(key, shares, 100 * n_batches)).first()
+
+    if files.exists(spark, folder):
+        raise FileExistsError(f"A feed needs a new folder, but {folder} exists")
+    _await_tick(spark, f"{folder}/_clock")
+    for low, high in pairwise([None, *sorted(set(cuts or []))]):
+        in_range = (F.col(key) <= high) & (F.lit(True) if low is None else F.col(key) > low)
+        table.where(in_range).repartition(n_files, key).write.mode("append").parquet(folder)
+        _await_tick(spark, f"{folder}/_clock")
+    return Feed(folder, n_files)
+
+
+def _batch_count(n_rows: int, files_per_batch: int) -> int:
+    return max(_FEWEST_BATCHES, math.ceil(n_rows / _ROWS_PER_FILE / files_per_batch))
+
+
+def _await_tick(spark: SparkSession, marker: str) -> None:
+    """Wait until a new file gets a later time than every existing one."""
+    file_system, location = files.hadoop_path(spark, marker)
+
+    def now() -> int:
+        file_system.create(location, True).close()
+        return file_system.getFileStatus(location).getModificationTime()
+
+    began = now()
+    while now() <= began:
+        time.sleep(0.01)

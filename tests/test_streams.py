@@ -9,7 +9,7 @@ from aislewise.queries.inputs import DELIVERED_INTERACTIONS, log_path, productio
 from aislewise.sources.commits import AppendTable
 from aislewise.sources.tables import load_table
 from aislewise.streaming import arrivals, counters, online_model
-from aislewise.streaming.feeds import STORAGE_ORDER, Feed, replay
+from aislewise.streaming.feeds import Feed, replay, replay_in_order
 from tests.odd_shop import arrow_table
 from tests.support import Stopped, assert_same_rows, sql, tuples, vectors_of
 
@@ -48,8 +48,8 @@ def run_with_stops(monkeypatch, run):
 @pytest.mark.parametrize("name", JOBS)
 def test_stream_resumes_with_no_row_lost_or_doubled(spark, odd_shop, tmp_path, monkeypatch, name):
     job, table, statement = JOBS[name]
-    order = ["row_id"] if name == "users" else STORAGE_ORDER
-    feed = replay(load_table(spark, odd_shop, table), f"{tmp_path}/feed", order)
+    to_feed = replay_in_order if name == "users" else replay
+    feed = to_feed(load_table(spark, odd_shop, table), f"{tmp_path}/feed")
     model = (log_path(odd_shop), odd_shop) if name == "scores" else ()
     result = run_with_stops(monkeypatch, lambda: job(spark, feed, *model, f"{tmp_path}/output"))
     expected = sql(odd_shop, statement)
@@ -75,6 +75,14 @@ def test_replay_orders_its_files_by_the_given_column(spark, odd_shop, tmp_path):
     assert len(parts) >= 3 and row_ids == sorted(row_ids)
 
 
+def test_ordered_replay_writes_whole_batches_one_after_another(spark, tmp_path):
+    feed = replay_in_order(spark.range(9000).toDF("row_id"), f"{tmp_path}/feed")
+    parts = sorted((tmp_path / "feed").glob("part-*"), key=os.path.getmtime)
+    batches = [parts[n : n + feed.files_per_batch] for n in range(0, len(parts), feed.files_per_batch)]
+    row_ids = [n for batch in batches for n in sorted(pq.read_table(batch)["row_id"].to_pylist())]
+    assert len(batches) == 3 and row_ids == list(range(9000))
+
+
 def test_online_model_learns_each_batch_once_despite_stops(spark, odd_shop, tmp_path, monkeypatch):
     feed = replay(load_table(spark, odd_shop, "incoming_events"), f"{tmp_path}/feed")
 
