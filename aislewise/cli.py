@@ -12,6 +12,7 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.plans import (
+    backtest,
     deliveries,
     erase,
     evaluate,
@@ -44,6 +45,8 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "audit": ingest.audit,
     "ingest": ingest.ingest,
+    "convert": ingest.convert,
+    "describe-csv": ingest.describe_csv,
     "explore": reports.explore,
     "report": reports.report,
     "prepare": prepare.prepare,
@@ -59,10 +62,13 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "watch-drift": refresh_model.watch_drift,
     "evaluate-production": evaluate.evaluate_production,
     "compare-versions": evaluate.compare_versions,
+    "compare-runs": evaluate.compare_runs,
+    "backtest": backtest.backtest,
     "factorize": factorize.factorize,
     "learn-ranking": factorize.learn_ranking,
     "score": recommend.score,
     "recommend": recommend.recommend,
+    "hit-rate": recommend.hit_rate,
     "deliver": deliveries.deliver,
     "erase": erase.erase,
     "stream-interactions": arrivals.load_interactions,

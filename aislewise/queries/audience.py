@@ -191,3 +191,23 @@ REPORT_CHART_DATA_SQL = f"""
     UNION ALL
     SELECT 'long_tail', 'median', median
     FROM ({MEDIAN_USER_ACTIVITY_SQL}) WHERE median IS NOT NULL"""
+
+
+def next_item_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten items that most visitors go to next within half an hour."""
+    return behaviour.next_items(interactions(event_log(spark, data_dir), keep=["timestamp_ms"]))
+
+
+NEXT_ITEM_PATHS_SQL = f"""
+    WITH steps AS (
+        SELECT *, lead(item_id) OVER own AS next_item_id,
+               lead(timestamp_ms) OVER own - timestamp_ms AS gap
+        FROM {interactions_sql(keep="timestamp_ms")} WHERE timestamp_ms IS NOT NULL
+        WINDOW own AS (PARTITION BY user_id ORDER BY timestamp_ms, row_id)),
+    pairs AS (
+        SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_moves
+        FROM steps WHERE next_item_id <> item_id AND gap <= 1800000 GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (
+               PARTITION BY item_id ORDER BY n_users DESC, n_moves DESC, next_item_id))::INT AS rank,
+           next_item_id, n_users, n_moves, n_moves / sum(n_moves) OVER (PARTITION BY item_id) AS share
+    FROM pairs QUALIFY rank <= 10"""
