@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.llm.tasks import valid_text
+from aislewise.llm.tasks import use_small_batches, valid_text
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources.tables import read_table, require_columns, table_path
 
@@ -24,7 +24,11 @@ _LARGEST_SHARE = 1 / 16
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a corpus folder, with any extra columns; `ValueError` if it lacks a column."""
+    """A table of a corpus folder, with any extra columns; `ValueError` if it lacks a column.
+
+    This also prepares the session for long texts, by `use_small_batches`.
+    """
+    use_small_batches(spark)
     path = table_path(data_dir, name)
     table = read_table(spark, path)
     require_columns(table, StructType.fromDDL(SCHEMAS[name]).names, f"The table {path}")

@@ -56,8 +56,9 @@ def pack_documents(
     pieces = texts.mapInArrow(cut, f"{_PIECE}, copy bigint, ids binary")
 
     def pack_group(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(batches)
-        return _sequences(key[0].as_py() << 32, group, length, steps_per_piece, id_type)
+        yield from _sequences(key[0].as_py() << 32, batches, length, steps_per_piece, id_type)
+        # The worker lives on, and would keep the group's memory from later tasks.
+        pa.default_memory_pool().release_unused()
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "copy"), n_groups))
     return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCE)
@@ -109,9 +110,14 @@ def _earlier_copies(doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _sequences(
-    first_id: int, group: pa.Table, length: int, steps_per_piece: int, id_type: np.dtype
+    first_id: int,
+    batches: Iterator[pa.RecordBatch],
+    length: int,
+    steps_per_piece: int,
+    id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
-    group = group.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids")])
+    order = [(name, "ascending") for name in ("length", "doc_id", "piece", "ids")]
+    group = pa.Table.from_batches(batches).combine_chunks().sort_by(order)
     sizes = group["length"].to_numpy()
     short = sizes[sizes < length]
     bins = bin_completion.pack(short, length, steps_per_piece * len(short))

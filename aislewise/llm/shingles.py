@@ -21,7 +21,7 @@ from aislewise.llm.text import Texts, window_hashes
 from aislewise.session import shuffle_partitions
 
 # Entries that a task gathers before it sends them, and that one receiving group holds.
-_ENTRIES_SENT_AT_ONCE = 1 << 20
+_ENTRIES_SENT_AT_ONCE = 1 << 19
 _ENTRIES_PER_BUCKET = 1 << 19
 _PACKETS = "bucket bigint, keys binary, values binary"
 # Stands for the owner of a shingle that several sets have.
@@ -92,7 +92,7 @@ def count_own_shingles(docs: DataFrame, similarity: Similarity, n_shingles: int)
 
     The census covers every document, and of the hash range twice the share that a linked set can
     have to itself. That is enough to clear an ordinary text, at a fraction of the shuffle. Entries
-    travel packed in bytes, and a task sends each shingle once per million, however common it is.
+    travel packed in bytes, and each shingle once per batch that a task sends, however common it is.
     """
     share = min(1, (100 - similarity.percent + 1) / 50)
     needed = math.ceil(n_shingles * share / _ENTRIES_PER_BUCKET)
@@ -122,7 +122,9 @@ def _send_shingles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, share: float, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     def packets() -> pa.RecordBatch:
-        return _packed(*_sole_owners(*map(np.concatenate, zip(*gathered))), n_buckets)
+        shingles, owners = map(np.concatenate, zip(*gathered))
+        gathered.clear()
+        return _packed(*_sole_owners(shingles, owners), n_buckets)
 
     gathered, n_gathered = [], 0
     for strings in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
@@ -134,7 +136,7 @@ def _send_shingles(
         n_gathered += len(counted)
         if n_gathered >= _ENTRIES_SENT_AT_ONCE:
             yield packets()
-            gathered, n_gathered = [], 0
+            n_gathered = 0
     if n_gathered:
         yield packets()
 

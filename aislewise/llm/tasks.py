@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from aislewise.llm.arrays import bounds_of, run_bounds
+from aislewise.sources.tables import arrow_schema
 
 # Texts are worked on about this many bytes at a time, which keeps temporary arrays in the cache.
 _CHUNK_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared:
@@ -34,9 +34,14 @@ class Shared:
         return kept["value"]
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 2 MiB at a time, unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts grow to tens of megabytes, and holds it several times over
+    outside the executor's heap, where nothing accounts for it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 << 20))
 
 
 def binary_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm.tasks import arrow_schema
+from aislewise.sources.tables import arrow_schema
 
 DAMAGED = "damaged"
 
