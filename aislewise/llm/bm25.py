@@ -1,9 +1,9 @@
 """A BM25 inverted index that is searched by block-max WAND, for many queries side by side.
 
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes" (SIGIR 2011), and for
-blocks by item number, Dimopoulos, Nepomnyachiy and Suel (WSDM 2013). Weights are divided by the score
-that their item gives itself, so one threshold suits long and short items: a score of 1 means that
-the query has all of the item's terms. A query is a set of terms. Every item that reaches the
+blocks by item number, Dimopoulos, Nepomnyachiy and Suel (WSDM 2013). Weights are divided by the
+score that their item gives itself, so one threshold suits long and short items: a score of 1 means
+that the query has all of the item's terms. A query is a set of terms. Every item that reaches the
 threshold is returned, and the bounds only skip those that cannot.
 """
 
@@ -47,7 +47,8 @@ class Bm25Index:
         """Index items from the hashes of their terms, end to end. There must be at least one."""
         vocabulary, term_of_word = np.unique(hashes, return_inverse=True)
         n_items = len(lengths)
-        postings, counts = np.unique(term_of_word * n_items + owners_of(lengths), return_counts=True)
+        occurrences = term_of_word * n_items + owners_of(lengths)
+        postings, counts = np.unique(occurrences, return_counts=True)
         term, item = np.divmod(postings, n_items)
         n_holders = np.bincount(term)[term]
         idf = np.log(1 + (n_items - n_holders + 0.5) / (n_holders + 0.5))

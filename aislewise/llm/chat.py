@@ -5,8 +5,8 @@ Adjacent turns of one role are merged into one message:
     <|im_start|>role\n first text <|im_sep|> second text <|im_end|>\n
 
 Every control string starts with `<|`. Inside a text or a role, one backslash is added between `<`
-and `|`, also where there already are some. No text can then forge a control string, ordinary text is
-left as it is, and taking one backslash away restores the original.
+and `|`, also where there already are some. No text can then forge a control string, ordinary text
+is left as it is, and taking one backslash away restores the original.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,9 @@ def parsed_turns(formatted: Column | str = "formatted") -> Column:
     return F.flatten(F.transform(headed, turns_of))
 
 
-def masked_text(formatted: Column | str = "formatted", spans: Column | str = "loss_spans") -> Column:
+def masked_text(
+    formatted: Column | str = "formatted", spans: Column | str = "loss_spans"
+) -> Column:
     """All the text under the loss mask, unescaped."""
 
     def under(span: Column) -> Column:

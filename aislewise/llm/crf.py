@@ -1,7 +1,7 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, ICML 2001).
 
-Sequences are kept end to end, with their `lengths`, and are stepped through side by side. An element
-is described by one level per feature, and every level has a weight for each label.
+Sequences are kept end to end, with their `lengths`, and are stepped through side by side. An
+element is described by one level per feature, and every level has a weight for each label.
 """
 
 from dataclasses import dataclass
@@ -27,7 +27,7 @@ class ChainCrf:
         return scores
 
     def decode(self, levels: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest labels of every sequence, by Viterbi's method. Ties go to the lower label."""
+        """Each sequence's likeliest labels, by Viterbi's method. Ties go to the lower label."""
         best, steps = self.scores(levels, lengths), _later_places(lengths)
         came_from = np.zeros(best.shape, np.int8)
         for places in steps:
@@ -39,7 +39,9 @@ class ChainCrf:
             labels[places - 1] = came_from[places, labels[places]]
         return labels
 
-    def marginals(self, levels: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def marginals(
+        self, levels: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """Each element's label probabilities, the expected transitions and the log-partition."""
         scores, steps = self.scores(levels, lengths), _later_places(lengths)
         peaks = scores.max(axis=1)

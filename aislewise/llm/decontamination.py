@@ -1,8 +1,9 @@
 """Finding benchmark items in training texts: BM25 retrieval, then a check of the wording.
 
-Every text is cut into overlapping passages, twice as long as the longest item, so that any copy of an
-item lies wholly in one. Each passage queries the index of the items. A retrieved item has leaked if
-enough of the words of its question or of its answer lie in three-word runs that the passage has too.
+Every text is cut into overlapping passages, twice as long as the longest item, so that any copy of
+an item lies wholly in one. Each passage queries the index of the items. A retrieved item has leaked
+if enough of the words of its question or of its answer lie in three-word runs that the passage has
+too.
 """
 
 import math
@@ -75,7 +76,7 @@ class LeakFinder:
 
 
 def as_completions(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
-    """`item_id, question, answer` from `item_id, text`: the last third of the words is the answer."""
+    """`item_id, question, answer` from `item_id, text`; the last words are the answer."""
     words = F.regexp_extract_all(valid_text(), F.lit(r"\S+"), 0)
     split = benchmark.select("item_id", words.alias("words"))
     n_asked = F.size("words") - F.floor(F.size("words") * answer_share).cast("int")
@@ -98,13 +99,14 @@ def leaked_items(
     """For each text, a list of `item_id, bm25, question_overlap, answer_overlap`, best first.
 
     `items` has `item_id, question, answer`. `bm25` is the share of the item's own score that the
-    passage reaches. The index goes to every executor, so `ValueError` is raised if the distinct items
-    have over `max_item_bytes`; check a larger suite in parts. A null question or answer is empty, an
-    item without words is never found, and a repeated item counts once.
+    passage reaches. The index goes to every executor, so `ValueError` is raised if the distinct
+    items have over `max_item_bytes`; check a larger suite in parts. A null question or answer is
+    empty, an item without words is never found, and a repeated item counts once.
     """
     parts = [valid_text(name).alias(name) for name in ("question", "answer")]
     distinct = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    (size,) = distinct.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 32)).first()
+    item_bytes = F.octet_length("question") + F.octet_length("answer") + 32
+    (size,) = distinct.agg(F.sum(item_bytes)).first()
     if (size or 0) > max_item_bytes:
         needed = math.ceil(size / max_item_bytes)
         raise ValueError(f"The items have {size} bytes; check them in {needed} parts or more")

@@ -105,7 +105,7 @@ def _join(docs: DataFrame, similarity: Similarity, tile: int) -> tuple[Materiali
 
 
 def _links(docs: DataFrame, chosen: KeyedTable, similarity: Similarity, tile: int) -> Materialized:
-    """For each chosen set and each pair of families in which it links: to how many, and a leader."""
+    """Per chosen set and pair of families in which it links: with how many, and a leader."""
     texts = lookup(docs.select(_row_key(), "text"), chosen).dropDuplicates(["row"])
     content = texts.withColumn("set", set_content(similarity, SKETCH_SIZE))
     sets = materialize(content.select("set_id", "copies", "n_shingles", "set.*"))

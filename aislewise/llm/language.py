@@ -130,7 +130,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _ngram_buckets(strings: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per order, the bucket of the n-gram at each place in or just before a word; and the bounds."""
+    """Per order, the n-gram's bucket at each place in or just before a word; and the bounds."""
     texts = Texts.of(pc.utf8_lower(strings), terminator=" " * max(_ORDERS))
     letters = np.append(False, letter_bytes(texts.data))
     data = np.append(np.uint8(0), texts.data) * letters

@@ -1,4 +1,4 @@
-"""What is measured of every line that has a word. Words are runs of anything but ASCII white space."""
+"""What is measured of every line with a word: a run of anything but ASCII white space."""
 
 from dataclasses import dataclass
 

@@ -15,8 +15,9 @@ _TOLERANCE = 1e-3
 def infer_mixtures(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Each text's language proportions, as a column that is zero outside its language set.
 
-    Languages are ranked by their proportion in a mixture of all. They join the set in that order for
-    as long as each raises the log-likelihood by more than `penalty` plus half the log of the spans.
+    Languages are ranked by their proportion in a mixture of all. They join the set in that order
+    for as long as each raises the log-likelihood by more than `penalty` plus half the log of the
+    spans.
     """
     n_languages, n_texts = len(likelihoods), len(counts)
     of_all, _ = maximise(likelihoods, counts, np.ones((n_languages, n_texts), bool))

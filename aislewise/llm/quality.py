@@ -46,7 +46,7 @@ def examples_from_pages(pages: DataFrame) -> DataFrame:
 
 
 def examples_from_labels(labelled: DataFrame) -> DataFrame:
-    """From rows of `text, label`: all lines of a good text (1) are content, and none of a bad one."""
+    """From `text, label`: all lines of a good text (1) are content, and none of a bad one."""
     n_lines = F.size(F.split("text", "\n"))
     return labelled.select("text", F.array_repeat(F.col("label") == 1, n_lines).alias("content"))
 
@@ -56,20 +56,22 @@ def fit_line_model(
 ) -> ChainCrf:
     """Train on `judged` texts (`text, label`) and on `pages` (`html`).
 
-    Each gives a sample of at most `sample_rows` whole rows and `sample_bytes` bytes, and only those are
-    turned into examples. An article can hold junk too, so its lines count as content only if a model
-    of the judged texts agrees. With no rows at all, the model marks every line as content.
+    Each gives a sample of at most `sample_rows` whole rows and `sample_bytes` bytes, and only those
+    are turned into examples. An article can hold junk too, so its lines count as content only if a
+    model of the judged texts agrees. With no rows at all, the model marks every line as content.
     """
     spark = judged.sparkSession
     tasks = spark.sparkContext.defaultParallelism
 
     def sampled(rows: DataFrame) -> DataFrame:
-        return spark.createDataFrame(bounded_sample(rows, sample_rows, sample_bytes)).repartition(tasks)
+        sample = bounded_sample(rows, sample_rows, sample_bytes)
+        return spark.createDataFrame(sample).repartition(tasks)
 
+    markup = pages.select(valid_text("html").alias("text"))
     samples = concurrently(
         spark,
         lambda: examples_from_labels(sampled(judged.select("text", "label").dropna())).toArrow(),
-        lambda: examples_from_pages(sampled(pages.select("html").toDF("text")).toDF("html")).toArrow(),
+        lambda: examples_from_pages(sampled(markup).toDF("html")).toArrow(),
     )
     (levels, _, labels), (page_levels, page_lengths, by_markup) = map(_labelled_lines, samples)
     # A verdict on a whole text says nothing about transitions, so its lines stand alone.
@@ -89,14 +91,14 @@ def assess_quality(
     """One row of counts and verdicts for every row of `doc_id, text`. No shuffle.
 
     `word_chars` counts the code points in words, `n_symbols` the characters among `#*$%&|<>`,
-    `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words in
-    three-word windows that the text has more than once. `base_failed` says that the text is too short
-    or too repetitive. `content_share` is the part of `word_chars` in lines marked as content, and
-    `boilerplate_lines` numbers the other lines from 0. A text is `kept` if it passes the base rules
-    and its share reaches `min_content_share`. A value exactly at a limit passes.
-
-    A null or empty text has counts and a share of 0 and is not kept. Repeated rows and null ids pass
-    through, other columns are ignored, and no rows give none.
+    `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words
+    in three-word windows that the text has more than once. `base_failed` says that the text is too
+    short or too repetitive. `content_share` is the part of `word_chars` in lines marked as content,
+    and `boilerplate_lines` numbers the other lines from 0. A text is `kept` if it passes the base
+    rules and its share reaches `min_content_share`. A value exactly at a limit passes.
+
+    A null or empty text has counts and a share of 0 and is not kept. Repeated rows and null ids
+    pass through, other columns are ignored, and no rows give none.
     """
 
     def measure(strings: pa.Array) -> dict:

@@ -43,10 +43,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `unverified`: there are validators, but none that both sides have.
     - `no_original`: no full response is strictly earlier, or the URL or date is null.
 
-    `original_id`, `original_date`, `payload_digest` and `payload_bytes` describe the response found.
-    Of responses with the same date, the greatest `record_id` wins. A repeated record counts once,
-    null headers are none, other columns are ignored, and no rows give none. Payloads, however long,
-    are never shuffled.
+    `original_id`, `original_date`, `payload_digest` and `payload_bytes` describe the response
+    found. Of responses with the same date, the greatest `record_id` wins. A repeated record counts
+    once, null headers are none, other columns are ignored, and no rows give none. Payloads, however
+    long, are never shuffled.
     """
     is_revisit = (F.col("warc_type") == "revisit") | _is_response(304)
     no_headers = F.array().cast(records.schema["headers"].dataType)

@@ -1,9 +1,9 @@
 """Answer-level skipping: highly similar sets are kept as their differences from one pivot set.
 
 A family's pivot has the shingles that most of its members have. Its overlaps with other sets are
-computed once, and each member's follow from them by the few shingles that it adds or lacks. Families
-have a bounded size, so a huge group of near copies becomes many. How sets are grouped decides only
-how much work is saved, never which of them link.
+computed once, and each member's follow from them by the few shingles that it adds or lacks.
+Families have a bounded size, so a huge group of near copies becomes many. How sets are grouped
+decides only how much work is saved, never which of them link.
 """
 
 from dataclasses import dataclass, fields
@@ -43,7 +43,8 @@ class Family:
     @classmethod
     def of(cls, members: pa.Table) -> "Family":
         """From rows of `set_id, copies, n_shingles, shingles`."""
-        sizes, listed = members["n_shingles"].to_numpy(), joined_lists(members["shingles"], np.int64)
+        sizes = members["n_shingles"].to_numpy()
+        listed = joined_lists(members["shingles"], np.int64)
         shingles, places, holders = np.unique(listed, return_inverse=True, return_counts=True)
         in_pivot = 2 * holders > len(sizes)
         pivot, own_places = np.flatnonzero(in_pivot), np.split(places, bounds_of(sizes)[1:-1])

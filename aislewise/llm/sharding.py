@@ -1,7 +1,8 @@
 """Sharding as vector bin packing: bytes, tokens and rows are balanced together.
 
 Each group of equal texts goes to the shard whose residual capacity has the highest dot product with
-the group's demand (Panigrahy et al., "Heuristics for vector bin packing", 2011), largest group first.
+the group's demand (Panigrahy et al., "Heuristics for vector bin packing", 2011), largest group
+first.
 """
 
 import math
@@ -28,13 +29,14 @@ def assign_shards(
     """`doc_id, size, n_tokens, text_crc32, shard, slot` for every row of `doc_id, text`.
 
     `size` is the text's UTF-8 bytes plus one, `tokens` counts its tokens, and `slot` numbers a
-    shard's rows from 0 in `doc_id` order. Heavy groups, of which there are fewer than 768 per shard,
-    are placed first. The others are dealt into lanes of about `lane_groups`, which are packed side
-    by side, each into its share of the capacity that is left.
+    shard's rows from 0 in `doc_id` order. Heavy groups, of which there are fewer than 768 per
+    shard, are placed first. The others are dealt into lanes of about `lane_groups`, which are
+    packed side by side, each into its share of the capacity that is left.
 
     Equal texts always share a shard, even if they overfill it; the other shards are then balanced
     among themselves. A null text counts as empty. Repeated rows and rows without a `doc_id` get
-    slots of their own, ties go to the lowest shard, other columns are ignored, and no rows give none.
+    slots of their own, ties go to the lowest shard, other columns are ignored, and no rows give
+    none.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

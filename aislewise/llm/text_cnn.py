@@ -1,4 +1,4 @@
-"""A convolutional text classifier (Kim, "Convolutional neural networks for sentence classification").
+"""A convolutional text classifier after Kim (EMNLP 2014).
 
 A word's vector is the sum of rows of a hashed table, one for the word and one per stem length, so
 unseen inflections of a known word count too. Filters of several widths slide over the whole text,
@@ -38,7 +38,7 @@ class CnnSettings:
 
 @dataclass(frozen=True)
 class Encoded:
-    """The table rows of each word and its stems. Row 0, which is all zero, pads every text's end."""
+    """The table rows of each word and its stems. Row 0, all zeros, pads every text's end."""
 
     rows: np.ndarray
     bounds: np.ndarray
@@ -52,7 +52,8 @@ class Encoded:
             ends = np.minimum(words.ends, words.starts + size)
             hashes.append(mix(hash_ranges(words.data, words.starts, ends) + size))
         bounds = bounds_of(words.counts + max(settings.widths))
-        rows, places = np.zeros((len(hashes), bounds[-1]), np.int64), ranges(bounds[:-1], words.counts)
+        rows = np.zeros((len(hashes), bounds[-1]), np.int64)
+        places = ranges(bounds[:-1], words.counts)
         for row, hashed in zip(rows, hashes):
             row[places] = (hashed >> 64 - settings.bucket_bits).view(np.int64) + 1
         return cls(rows, bounds)
@@ -60,7 +61,7 @@ class Encoded:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The parameters. `filters` is by offset, filter and dimension, and zero past a filter's width."""
+    """The parameters. `filters` is by offset, filter and dimension, and 0 past each width."""
 
     settings: CnnSettings
     embeddings: np.ndarray
@@ -101,7 +102,7 @@ class TextCnn:
         return np.vstack([vectors, np.zeros((len(self.filters), self.settings.dim), vectors.dtype)])
 
     def _responses(self, texts: Encoded, vectors: np.ndarray) -> np.ndarray:
-        """By filter and place. Windows that start in padding respond 0, so no text sees the next."""
+        """By filter and place. Windows that start in padding give 0, so no text sees another."""
         n_places = len(vectors) - len(self.filters)
         responses = np.empty((len(self.filter_bias), n_places), vectors.dtype)
         for start in range(0, n_places, _PLACES_AT_ONCE):

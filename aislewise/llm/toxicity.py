@@ -62,14 +62,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to rows of `text, label`, where 1 means toxic and 0 clean.
 
-    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes` bytes,
-    of which up to a quarter are toxic. Thresholds are then calibrated on all labelled rows. Unless
-    both labels occur, nothing can be learned, and every text scores as the label seen; clean if none.
+    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes`
+    bytes, of which up to a quarter are toxic. Thresholds are then calibrated on all labelled rows.
+    Unless both labels occur, nothing can be learned, and every text scores as the label seen; clean
+    if none.
     """
     stored = materialize(labelled.select("text", "label").where(F.col("label").isin(0, 1)))
     strings, labels = _sample(stored.df, sample_rows, sample_bytes)
     if 0 < labels.sum() < len(labels):
-        model = _calibrated(ToxicityModel(train_cnn(strings, labels, settings), languages), stored.df)
+        network = train_cnn(strings, labels, settings)
+        model = _calibrated(ToxicityModel(network, languages), stored.df)
     else:
         model = ToxicityModel(None, languages, -_LOGIT_LIMIT if labels.any() else _LOGIT_LIMIT)
     stored.discard()
@@ -101,10 +103,11 @@ def best_threshold(counts: np.ndarray) -> float:
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    both = pa.concat_tables(
-        bounded_sample(labelled.where(f"label = {label}"), int(max_rows * part), int(max_bytes * part))
-        for label, part in enumerate([3 / 4, 1 / 4])
-    )
+    samples = []
+    for label, share in enumerate([3 / 4, 1 / 4]):
+        rows = labelled.where(F.col("label") == label)
+        samples.append(bounded_sample(rows, int(max_rows * share), int(max_bytes * share)))
+    both = pa.concat_tables(samples)
     return both["text"].combine_chunks(), np.array(both["label"])
 
 

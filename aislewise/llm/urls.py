@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOST = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::(?:80|443)?)?(?:[/?#]|$)"
-_PATH = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?[^/?#]*([^?#]*)"
+_SCHEME = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?"
+_HOST = _SCHEME + r"(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::(?:80|443)?)?(?:[/?#]|$)"
+_PATH = _SCHEME + r"[^/?#]*([^?#]*)"
 _QUERY = r"^[^?#]*\?([^#]*)"
 # Empty query parameters, and those that only track where a visitor came from.
 _NOISE = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)?(=.*)?$"
@@ -13,8 +14,8 @@ _NOISE = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)?(=.*)?$"
 def canonical_url(url: Column | str) -> Column:
     """Host, path and query, as web archives compare them; null for a null or blank URL.
 
-    The host is lower-cased and the parameters are sorted. Scheme, credentials, `www.`, default port,
-    trailing slashes, tracking parameters and fragment are dropped.
+    The host is lower-cased and the parameters are sorted. Scheme, credentials, `www.`, default
+    port, trailing slashes, tracking parameters and fragment are dropped.
     """
     trimmed = F.trim(url)
     parameters = F.split(F.regexp_extract(trimmed, _QUERY, 1), "&")

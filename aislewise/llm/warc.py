@@ -28,7 +28,7 @@ _HEAD_END = re.compile(rb"\n\r?\n")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped archives at `path`. A task holds one file, of under 2 GB."""
+    """The records of the plain or gzipped archives at `path`, each of under 2 GB."""
     return parse_warc(spark.read.format("binaryFile").load(path))
 
 
@@ -37,7 +37,8 @@ def parse_warc(archives: DataFrame) -> DataFrame:
 
     `status`, `headers` and `payload` are those of the HTTP response that a record holds; any other
     record's block is its payload. An unreadable date is null. Where an archive is damaged or cut
-    short, one row with the `warc_type` "damaged" stands for its rest. A null or empty one has no rows.
+    short, one row with the `warc_type` "damaged" stands for its rest. A null or empty one has no
+    rows.
     """
     schema = arrow_schema(_RECORD)
 

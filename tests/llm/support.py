@@ -36,7 +36,9 @@ CLASHING = "row set set_id doc root group score shard slot piece ids label leaks
 
 def prose(seed, n_words, lang="aa"):
     rng = random.Random(f"{lang}{seed}")
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words)
+    )
 
 
 def documents(spark, texts, ids=None):

@@ -65,7 +65,9 @@ def test_any_turns_read_back_exactly(spark, segment_turns):
 
 
 def test_huge_conversation_is_formatted_in_bounded_segments(spark):
-    rows = spark.range(3000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+    rows = spark.range(3000).selectExpr(
+        "1L AS conv_id", "id AS turn", "'user' AS role", "'x' AS text"
+    )
     assert format_chats(rows, segment_turns=100).count() == 30
     assert tuples(chat_digests(format_chats(turns(spark, [])))) == []
 

@@ -18,7 +18,9 @@ ITEMS = [(n, prose(f"q{n}", 25 + 3 * n), prose(f"a{n}", 8)) for n in range(30)]
 
 
 def items(spark, rows=ITEMS):
-    return with_clashing_columns(small_table(spark, rows, "item_id long, question string, answer string"))
+    return with_clashing_columns(
+        small_table(spark, rows, "item_id long, question string, answer string")
+    )
 
 
 def plain_scores(queries, bags):
@@ -81,14 +83,17 @@ def test_leaks_are_found_anywhere_in_any_dress_and_shuffled_words_are_not(spark)
 
 
 def test_odd_rows_and_odd_items(spark):
-    odd = [(None, "no id", None), (1, None, None), (2, "", "?"), *[(4, "Twice", "")] * 2, (3, "twice", "")]
+    odd = [(None, "no id", None), (1, None, None), (2, "", "?"), (3, "twice", "")]
+    odd += [(4, "Twice", "")] * 2
     found = find_contamination(odd_documents(spark), items(spark, odd))
     assert found.count() == 12
     leaks = tuples(found.where("contaminated"), "doc_id", "n_leaks", "item_id")
     assert leaks == [(None, 1, None), (20, 2, 3), (20, 2, 3)]
     assert drop_contaminated(odd_documents(spark), items(spark, [])).count() == 12
     assert tuples(find_contamination(documents(spark, []), items(spark))) == []
-    assert values(find_contamination(documents(spark, [None, "?"]), items(spark)), "n_leaks") == [0, 0]
+    assert values(
+        find_contamination(documents(spark, [None, "?"]), items(spark)), "n_leaks"
+    ) == [0, 0]
     with pytest.raises(ValueError, match="parts"):
         find_contamination(odd_documents(spark), items(spark), max_item_bytes=100)
 
@@ -102,4 +107,6 @@ def test_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_shop
     quoted = values(corpus.load(spark, medium_shop, "benchmark"), "text")
     docs = tuples(corpus.load(spark, medium_shop, "documents"), "doc_id", "text")
     expected = [doc_id for doc_id, text in docs if any(item in text for item in quoted)]
-    assert values(benchmark_leaks(spark, medium_shop).where("contaminated"), "doc_id") == expected != []
+    assert values(
+        benchmark_leaks(spark, medium_shop).where("contaminated"), "doc_id"
+    ) == expected != []

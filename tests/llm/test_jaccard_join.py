@@ -81,7 +81,9 @@ def test_join_of_odd_texts_and_a_hot_group_without_broadcasts(spark, as_if_large
 
 
 def test_query_equals_comparing_all_pairs(spark, small_shop):
-    texts = [text for _, text in tuples(corpus.load(spark, small_shop, "documents"), "doc_id", "text")]
+    texts = [
+        text for _, text in tuples(corpus.load(spark, small_shop, "documents"), "doc_id", "text")
+    ]
     assert tuples(near_duplicate_classes(spark, small_shop)) == plain_classes(texts, 4, 85)
 
 

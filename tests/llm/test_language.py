@@ -34,11 +34,15 @@ def test_em_finds_the_likeliest_proportions_of_a_grid():
 def test_a_language_must_earn_its_penalty_and_the_first_wins_a_tie():
     one_stray_span = np.exp([[0] * 9 + [-9], [-9] * 9 + [0]])
     assert infer_mixtures(one_stray_span, np.array([10]), 10).T.tolist() == [[1, 0]]
-    assert infer_mixtures(one_stray_span, np.array([10]), 1)[:, 0] == pytest.approx([0.9, 0.1], 0.01)
+    assert infer_mixtures(
+        one_stray_span, np.array([10]), 1
+    )[:, 0] == pytest.approx([0.9, 0.1], 0.01)
     assert infer_mixtures(np.ones((2, 3)), np.array([3]), 1).T.tolist() == [[1, 0]]
 
 
-@pytest.mark.parametrize("sizes", [{"bb": 90}, {"aa": 300, "cc": 40}, {"cc": 200, "bb": 150, "aa": 90}])
+@pytest.mark.parametrize(
+    "sizes", [{"bb": 90}, {"aa": 300, "cc": 40}, {"cc": 200, "bb": 150, "aa": 90}]
+)
 def test_planted_mixture_is_recovered(model, sizes):
     parts = {lang: prose("unseen", size, lang) for lang, size in sizes.items()}
     text = " ".join(parts.values())
@@ -73,6 +77,7 @@ def test_model_of_no_rows_knows_no_language(spark):
 
 def test_query_is_accurate_on_held_out_documents(spark, medium_shop):
     docs = corpus.load(spark, medium_shop, "documents")
-    held_out = predicted_languages(spark, medium_shop).join(docs, "doc_id").where("held_out").toPandas()
+    predicted = predicted_languages(spark, medium_shop)
+    held_out = predicted.join(docs, "doc_id").where("held_out").toPandas()
     assert 150 < len(held_out) < 250
     assert (held_out["lang_pred"] == held_out["lang"]).mean() > 0.97

@@ -51,7 +51,9 @@ def test_search_finds_the_optimum(sizes, capacity):
     assert sorted(size for filling in bins for size in filling) == sorted(sizes)
     assert all(sum(filling) <= capacity for filling in bins)
     assert len(bins) == fewest_bins(sizes, capacity)
-    assert waste_bound(np.bincount(items, minlength=capacity + 1)) <= len(bins) * capacity - sum(sizes)
+    assert waste_bound(
+        np.bincount(items, minlength=capacity + 1)
+    ) <= len(bins) * capacity - sum(sizes)
 
 
 def test_search_beats_best_fit_and_keeps_it_when_out_of_steps():

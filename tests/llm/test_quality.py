@@ -20,7 +20,9 @@ def plain_base(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)
+    }
     counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     return *counts, len(lines) - len(set(lines)), len(repeated), failed
@@ -32,13 +34,17 @@ def pages(spark, htmls):
 
 @pytest.fixture(scope="module")
 def model(spark, medium_shop):
-    docs, labels, html = (corpus.load(spark, medium_shop, n) for n in ("documents", "labels", "pages"))
+    docs, labels, html = (
+        corpus.load(spark, medium_shop, n) for n in ("documents", "labels", "pages")
+    )
     return fit_line_model(corpus.labelled_texts(docs, labels, "quality"), html)
 
 
 def test_viterbi_and_marginals_equal_trying_every_labelling():
     random = np.random.default_rng(0)
-    crf = ChainCrf(random.normal(size=(2, 4, 3)), 2 * random.normal(size=(3, 3)), random.normal(size=3))
+    crf = ChainCrf(
+        random.normal(size=(2, 4, 3)), 2 * random.normal(size=(3, 3)), random.normal(size=3)
+    )
     lengths = np.array([3, 0, 1, 6, 2, 0])
     levels = random.integers(4, size=(2, lengths.sum()))
 

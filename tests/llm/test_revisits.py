@@ -45,7 +45,9 @@ def test_plain_gzipped_and_damaged_archives_are_read(spark, tmp_path):
         ("2", "revisit", 304, [], b""),
         ("3", "response", 404, [], b""),
     ]
-    assert values(records(spark, None, b"", b"junk", b"\x1f\x8bjunk"), "warc_type") == ["damaged"] * 2
+    assert values(
+        records(spark, None, b"", b"junk", b"\x1f\x8bjunk"), "warc_type"
+    ) == ["damaged"] * 2
 
 
 def test_canonical_urls(spark):
@@ -96,13 +98,17 @@ def test_as_of_join_equals_searching_all_responses_though_a_url_spans_tasks(spar
     rng = random.Random(0)
     urls, seconds = ["", *["hot"] * 12, *"abcdefgz"], [None, *range(60)]
     statuses = [200, 200, 206, 500, *[304] * 12]
-    made = [(f"{n:03}", rng.choice(statuses), rng.choice(seconds), rng.choice(urls)) for n in range(500)]
+    made = [
+        (f"{n:03}", rng.choice(statuses), rng.choice(seconds), rng.choice(urls)) for n in range(500)
+    ]
     made = [row for row in made if row[1::2] != (200, "hot") or (row[2] or 0) < 15]
     archives = [record(*row[:3], url=row[3] and f"http://{row[3]}#{row[0]}") for row in made]
     archives += [*archives[:50], record("cut", 200, 30, url="hot", fields=["WARC-Truncated: time"])]
 
     def original(second, url):
-        full = [(t, name) for name, status, t, u in made if (status, u) == (200, url) and t is not None]
+        full = [
+            (t, name) for name, status, t, u in made if (status, u) == (200, url) and t is not None
+        ]
         earlier = [pair for pair in full if url and second is not None and pair[0] < second]
         return max(earlier, default=(0, None))[1]
 

@@ -30,12 +30,16 @@ def test_group_goes_where_its_demand_meets_the_most_room():
 
 def test_unrelated_dimensions_are_all_balanced_over_many_lanes(spark):
     random = np.random.default_rng(0)
-    texts = [f"{n}" + "x" * random.integers(300) + " y" * random.integers(9) ** 2 for n in range(6000)]
+    texts = [
+        f"{n}" + "x" * random.integers(300) + " y" * random.integers(9) ** 2 for n in range(6000)
+    ]
     docs = documents(spark, texts)
     sharded = assign_shards(docs, 5, word_count(), lane_groups=700)
     by_shard = loads(sharded.toPandas())
     assert (by_shard.max() < 1.02 * by_shard.min()).all()
-    assert tuples(assign_shards(docs.repartition(7), 5, word_count(), lane_groups=700)) == tuples(sharded)
+    assert tuples(
+        assign_shards(docs.repartition(7), 5, word_count(), lane_groups=700)
+    ) == tuples(sharded)
 
 
 def test_a_third_of_all_rows_stay_together_and_the_rest_even_out(spark, as_if_large):

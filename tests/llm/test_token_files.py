@@ -9,7 +9,15 @@ from aislewise.llm import corpus, simple8b, tokenizing
 from aislewise.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_digests
 from aislewise.llm.token_files import TokenFile, read_token_files, write_token_files
 from aislewise.llm.tokenizing import PieceEncoder, tokenizer_file
-from tests.llm.support import ODD_TEXTS, crc_of, documents, odd_documents, odd_rows, plain_ids, prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    crc_of,
+    documents,
+    odd_documents,
+    odd_rows,
+    plain_ids,
+    prose,
+)
 from tests.support import settings as session_settings
 from tests.support import tuples
 
@@ -55,7 +63,9 @@ def test_coding_is_an_exact_round_trip(runs, inline_bits):
     ids = np.array([*ids, 2**32 - 1], np.uint32)
     blocks = simple8b.encode(ids, inline_bits)
     assert simple8b.decode(blocks.words, blocks.escapes).tolist() == ids.tolist()
-    assert (blocks.n_words.sum(), blocks.n_escapes.sum()) == (len(blocks.words), len(blocks.escapes))
+    assert (
+        blocks.n_words.sum(), blocks.n_escapes.sum()
+    ) == (len(blocks.words), len(blocks.escapes))
 
 
 def test_selectors_pack_as_many_ids_as_fit():
@@ -68,13 +78,17 @@ def test_selectors_pack_as_many_ids_as_fit():
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     folder, path = f"{tmp_path}/token files", tokenizer_file(WORD_TOKENIZER)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert write_token_files(odd_documents(spark), folder, path, end_id=2, file_ids=1).count() > 3
+        assert write_token_files(
+            odd_documents(spark), folder, path, end_id=2, file_ids=1
+        ).count() > 3
     # Stands for what a lost executor leaves behind.
     (tmp_path / "token files/ids-0000000-00000-lost.s8b").write_bytes(b"half a file")
     rows = tuples(read_token_files(spark, folder), "start", "doc_id", "n_tokens", "ids")
 
     doc_ids, texts = odd_rows()
-    expected = [(doc_id, (*ids, 2)) for doc_id, ids in zip(doc_ids, plain_ids(WORD_TOKENIZER, texts))]
+    expected = [
+        (doc_id, (*ids, 2)) for doc_id, ids in zip(doc_ids, plain_ids(WORD_TOKENIZER, texts))
+    ]
     found = [(doc_id, tuple(np.frombuffer(ids, "<u4").tolist())) for _, doc_id, _, ids in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert [row[1] for row in rows] == [None, *sorted(doc_ids[:-1])]

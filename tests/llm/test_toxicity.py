@@ -26,9 +26,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [
-        (f"{prose(n, 20, lang)} {insult * (n % 4 == 0)} {prose(-n, 9, lang)}", int(n % 4 == 0), lang)
+        (f"{prose(n, 20, lang)} {insult * toxic} {prose(-n, 9, lang)}", toxic, lang)
         for lang, insult in INSULTS.items()
-        for n in range(160)
+        for n, toxic in enumerate([1, 0, 0, 0] * 40)
     ]
     table = labelled(spark, [*rows, rows[0], (None, 0, "aa"), ("unlabelled", None, None)])
     return fit_toxicity(table, fit_languages(table), settings=SMALL)
@@ -61,7 +61,9 @@ def test_wide_filters_tell_word_orders_apart():
     rng = random.Random(0)
     labels = np.arange(400) % 2
     fillers = [" ".join(rng.choices("a b c d e".split(), k=2)) for _ in labels]
-    texts = [f"{filler} {('dog bites', 'bites dog')[y]} {filler}" for filler, y in zip(fillers, labels)]
+    texts = [
+        f"{filler} {('dog bites', 'bites dog')[y]} {filler}" for filler, y in zip(fillers, labels)
+    ]
     network = train_cnn(pa.array(texts[:300]), labels[:300], replace(SMALL, steps=400))
     assert ((network.logits(Encoded.of(pa.array(texts[300:]), SMALL)) > 0) == labels[300:]).all()
 
@@ -100,7 +102,9 @@ def test_odd_rows_are_scored_each_by_itself(spark, model):
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([0], 0), ([1], 1)])
 def test_with_one_label_or_none_nothing_is_learned(spark, model, labels, predicted):
     unlearned = fit_toxicity(labelled(spark, [("text", y, "aa") for y in labels]), model.languages)
-    assert values(score_toxicity(documents(spark, ["other"]), unlearned), "predicted") == [predicted]
+    assert values(
+        score_toxicity(documents(spark, ["other"]), unlearned), "predicted"
+    ) == [predicted]
 
 
 def test_sample_keeps_within_its_bounds_whatever_the_partitioning(spark):
@@ -112,6 +116,7 @@ def test_sample_keeps_within_its_bounds_whatever_the_partitioning(spark):
 
 def test_query_is_accurate_on_held_out_documents(spark, large_shop):
     labels = corpus.load(spark, large_shop, "labels")
-    held_out = toxicity_scores(spark, large_shop).where("held_out").join(labels, "doc_id").toPandas()
+    scores = toxicity_scores(spark, large_shop)
+    held_out = scores.where("held_out").join(labels, "doc_id").toPandas()
     found = (held_out["predicted"] & held_out["toxic"]).sum()
     assert found > 0.8 * held_out["toxic"].sum() and found > 0.9 * held_out["predicted"].sum()
