@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that
-the stage before it kept. The first four return rows of `docs` unchanged, extra columns included, and
-no rows give no rows. Models are fitted on the stage's own input.
+the stage before it kept. The first four return rows of `docs` unchanged, extra columns included,
+and no rows give no rows. Models are fitted on the stage's own input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
