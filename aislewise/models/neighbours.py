@@ -1,10 +1,10 @@
 """Nearest items by cosine, through sorted locality-sensitive codes.
 
-See Carey et al., "Stars: tera-scale graph building for clustering and learning" (2022). An item's code
-names its nearest centre in each of several sets. Sorting by code brings similar items together, and
-the order is cut into equal runs, within which all pairs are scored. An order thus costs the same per
-item in any catalogue, however crowded. Independent orders are added until a few items, which also get
-an exact search, have found enough of their true neighbours.
+See Carey et al., "Stars: tera-scale graph building for clustering and learning" (2022). An item's
+code names its nearest centre in each of several sets. Sorting by code brings similar items
+together, and the order is cut into equal runs, within which all pairs are scored. An order thus
+costs the same per item in any catalogue, however crowded. Independent orders are added until a few
+items, which also get an exact search, have found enough of their true neighbours.
 """
 
 import math
@@ -55,13 +55,15 @@ def nearest_items(
 
     # Ties go to the lower id, so of many identical vectors only the first k + 1 can be returned.
     # The hash goes first because it sorts much faster than the vector does.
-    hashed = items.select(F.col("item_id").alias("target_id"), "vec", F.xxhash64("vec").alias("hash"))
+    hashed = items.selectExpr("item_id AS target_id", "vec", "xxhash64(vec) AS hash")
     targets = KeyedTable.computed(top_k(hashed, ["target_id"], k + 1, ["hash", "vec"]), "target_id")
     if targets.stored.count < 2:
         schema = "item_id bigint, rank int, neighbour_id bigint, similarity double"
         return small_table(items.sparkSession, [], schema)
     if recall >= 1:
-        queries = items.selectExpr("0 AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip")
+        queries = items.selectExpr(
+            "0 AS cell", "item_id AS query_id", "vec", "array(item_id) AS skip"
+        )
         everything = targets.df.selectExpr("0 AS cell", "target_id", "vec")
         return search_cells(queries, everything, _cosines, k).selectExpr(
             "query_id AS item_id", "rank", "target_id AS neighbour_id", "score AS similarity"
@@ -78,9 +80,12 @@ def nearest_items(
     )
 
 
-def search_neighbours(targets: KeyedTable, k: int, recall: float, seed: int) -> tuple[DataFrame, int]:
-    """The `best` list of each `target_id, vec` of a computed table, and the pairs scored per item."""
-    n_items, vectors = targets.stored.count, targets.narrowed(lambda df: df.select("target_id", "vec"))
+def search_neighbours(
+    targets: KeyedTable, k: int, recall: float, seed: int
+) -> tuple[DataFrame, int]:
+    """The `best` list of each `target_id, vec` of a computed table, and the pairs scored each."""
+    n_items = targets.stored.count
+    vectors = targets.narrowed(lambda df: df.select("target_id", "vec"))
     sample = sample_rows(vectors.df, "target_id", n_items, _SAMPLE, seed)
     probes, points = sample[:_PROBES], unit_rows(to_matrix(sample["vec"])).astype(np.float32)
     n_runs, random = max(1, n_items // max(_RUN_ITEMS, 2 * k)), np.random.default_rng(seed)
@@ -151,7 +156,8 @@ def _search_orders(
     tie_break = F.xxhash64("order", "target_id")
     placed = numbered_table(coded.df, ["order", "code", tie_break], "place")
     within = F.floor(F.col("place") % n_items / n_items * n_runs)
-    runs = placed.df.select("target_id", (F.col("order").cast("long") * n_runs + within).alias("run"))
+    run = F.col("order").cast("long") * n_runs + within
+    runs = placed.df.select("target_id", run.alias("run"))
     grouped = lookup(runs, vectors).withColumn("group", floor_div(F.col("run"), _RUNS_PER_GROUP))
     found = grouped.groupBy("group").applyInArrow(lambda group: _search_runs(group, k), _LISTS)
 

@@ -44,11 +44,11 @@ def recommend_unseen(
 ) -> DataFrame:
     """For every user with a vector, `k` items outside their `history`, with their true scores.
 
-    Each user searches their cluster's shortlist and the head of the catalogue, as deep as it takes to
-    find about the share `recall` of the true best items (see `shortlists`). A user searches deeper for
-    each item they have seen, up to the whole catalogue, so lists are always full. A `recall` of 1
-    makes everyone search the whole catalogue, which is exact. `only_for`, a table of `user_id`, leaves
-    the other users out without changing anyone's list.
+    Each user searches their cluster's shortlist and the head of the catalogue, as deep as it takes
+    to find about the share `recall` of the true best items (see `shortlists`). A user searches
+    deeper for each item they have seen, up to the whole catalogue, so lists are always full. A
+    `recall` of 1 makes everyone search the whole catalogue, which is exact. `only_for`, a table of
+    `user_id`, leaves the other users out without changing anyone's list.
     """
     n_items = network.embeddings.counts["item"]
     if not all(network.embeddings.counts.values()):
@@ -67,18 +67,19 @@ def recommend_unseen(
     users = users.join(F.broadcast(of_clusters), "cluster")
     users = materialize(_with_reach(users, seen, n_items, depth, plan.stride)).df
 
-    asking = "user_id AS query_id", "vec"
-    in_blocks = _blocks_to_search(users, seen).selectExpr("block AS cell", *asking, "seen.item_id AS skip")
+    in_blocks = _blocks_to_search(users, seen).select("block", "user_id", "vec", "seen.item_id")
     seen_listed = seen.join(F.broadcast(listed), "item_id", "left_semi").groupBy("user_id")
     seen_listed = seen_listed.agg(F.collect_list("item_id").alias("seen"))
     reached = F.filter("shortlist", lambda item: item["place"] < F.col("n_blocks") * _BLOCK)
     skip = F.concat(reached["item_id"], F.coalesce("seen", F.array()))
-    in_shortlists = users.join(seen_listed, "user_id", "left").select(own_cell, "user_id", "vec", skip)
-    queries = materialize(in_blocks.union(in_shortlists)).df
-
-    targets = plan.catalogue.selectExpr(f"place DIV {_BLOCK} AS cell", "item_id AS target_id", "vec")
-    shortlisted = plan.catalogue.join(F.broadcast(listed), "item_id").select("cell", "item_id", "vec")
-    found = search_cells(queries, targets.union(shortlisted), network.layers.score_grid, k)
+    in_shortlists = users.join(seen_listed, "user_id", "left")
+    searches = in_blocks.union(in_shortlists.select(own_cell, "user_id", "vec", skip))
+    queries = materialize(searches.toDF("cell", "query_id", "vec", "skip")).df
+
+    by_block = plan.catalogue.withColumn("cell", floor_div(F.col("place"), _BLOCK))
+    in_cells = by_block.unionByName(plan.catalogue.join(F.broadcast(listed), "item_id"))
+    targets = in_cells.selectExpr("cell", "item_id AS target_id", "vec")
+    found = search_cells(queries, targets, network.layers.score_grid, k)
     return found.selectExpr("query_id AS user_id", "rank", "target_id AS item_id", "score")
 
 
@@ -94,7 +95,8 @@ def _with_reach(
     """Add `n_blocks`, which cover `depth` places and `stride` more for each item seen."""
     reach = F.least(depth + F.ceil(stride * F.zeroifnull("count")), F.lit(n_items))
     counted = users.join(seen.groupBy("user_id").count(), "user_id", "left")
-    return counted.select(*users.columns, F.greatest(ceil_div(reach, _BLOCK), F.lit(1)).alias("n_blocks"))
+    n_blocks = F.greatest(ceil_div(reach, _BLOCK), F.lit(1))
+    return counted.select(*users.columns, n_blocks.alias("n_blocks"))
 
 
 def _blocks_to_search(users: DataFrame, seen: DataFrame) -> DataFrame:

@@ -17,14 +17,15 @@ from aislewise.sources.tables import SCHEMAS, load_table, small_table, table_pat
 PROMOTION_METRIC = "neural_rmse"
 
 _MEASURES = ("rmse", "mae", "precision_at_k", "recall_at_k")
-RUN_METRICS = ["best_epoch", *(f"{of}_{name}" for of in ("neural", "baseline") for name in _MEASURES)]
+_MODELS = ("neural", "baseline")
+RUN_METRICS = ["best_epoch", *(f"{model}_{name}" for model in _MODELS for name in _MEASURES)]
 
 # The settings that are recorded for a run, besides the dimension and the epochs of its version.
 _RUN_SETTINGS = "run_id string, learning_rate double, batch_size int, patience int, seed bigint"
 
 
 def _latest_value(metric: str) -> Column:
-    """Aggregates a run's rows to the value last logged for a metric, or null if that is not finite."""
+    """Aggregates a run's rows to a metric's last value, or null if that is not finite."""
     logged = F.when(F.col("metric") == metric, F.struct("logged_at", "metric_value"))
     newest = F.max(logged)["metric_value"]
     return F.when(is_finite(newest), newest)
@@ -70,7 +71,9 @@ class Registry:
 
     def runs(self) -> DataFrame:
         """One row per run that is registered or measured: its newest version and latest metrics."""
-        sizes = [F.max_by(name, "model_version").alias(name) for name in ("embedding_dim", "epochs")]
+        sizes = [
+            F.max_by(name, "model_version").alias(name) for name in ("embedding_dim", "epochs")
+        ]
         newest = [F.max(name).alias(name) for name in ("model_version", "is_production")]
         registered = self.versions().groupBy("run_id").agg(*newest, *sizes)
         latest = [_latest_value(metric).alias(metric) for metric in RUN_METRICS]

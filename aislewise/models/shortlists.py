@@ -1,9 +1,9 @@
 """Deciding which items to score for whom, since all users times all items would be too many.
 
-All users are clustered by how they act on the hidden layer. A few of each cluster, its outliers among
-them, get an exact search. Their best items become the cluster's own shortlist, and together they put
-the catalogue in order of promise. Other users of the cluster then show how much of that order must be
-searched as well.
+All users are clustered by how they act on the hidden layer. A few of each cluster, its outliers
+among them, get an exact search. Their best items become the cluster's own shortlist, and together
+they put the catalogue in order of promise. Other users of the cluster then show how much of that
+order must be searched as well.
 """
 
 from typing import NamedTuple
@@ -34,8 +34,8 @@ class SearchPlan(NamedTuple):
 
     `catalogue` has every `item_id, vec` with its `place`. `clusters` has, for each `cluster`, the
     `depth` to which that order is searched and the `shortlist` of its best items with their places.
-    `users` has every `user_id, vec` with its `cluster`. Each item that a user has seen takes up about
-    `stride` more places.
+    `users` has every `user_id, vec` with its `cluster`. Each item that a user has seen takes up
+    about `stride` more places.
     """
 
     users: DataFrame
@@ -55,19 +55,22 @@ def plan_search(
     probes = probes.union(outliers.withColumn("guides", F.lit(True))).toArrow()
 
     spark, vectors = users.sparkSession, to_matrix(probes["vec"])
-    items = network.embeddings.of("item").repartition(spark.sparkContext.defaultParallelism, "item_id")
-    exact = search_everywhere(vectors, items.toDF("target_id", "vec"), network.layers.score_grid, 2 * k)
+    tasks, score = spark.sparkContext.defaultParallelism, network.layers.score_grid
+    items = network.embeddings.of("item").repartition(tasks, "item_id")
+    exact = search_everywhere(vectors, items.toDF("target_id", "vec"), score, 2 * k)
     roles = probes.select(["cluster", "guides"]).to_pandas()
     best = exact.toArrow().to_pandas().join(roles, on="query_id")
     entry_scores = best[best["guides"] & (best["rank"] <= k)].groupby("query_id")["score"].min()
-    catalogue = _order_by_promise(network, items, vectors[entry_scores.index], entry_scores.to_numpy())
+    guides = vectors[entry_scores.index]
+    catalogue = _order_by_promise(network, items, guides, entry_scores.to_numpy())
 
     wanted = small_table(spark, best[["target_id"]].drop_duplicates().to_numpy(), "item_id bigint")
     places = catalogue.join(F.broadcast(wanted), "item_id").select("item_id", "place").collect()
     best["place"] = best["target_id"].map(dict(places))
+    by_cluster = best.groupby("cluster")
     clusters = small_table(
         spark,
-        [(cluster, *_depth_and_shortlist(own, k, recall)) for cluster, own in best.groupby("cluster")],
+        [(cluster, *_depth_and_shortlist(own, k, recall)) for cluster, own in by_cluster],
         "cluster int, depth bigint, shortlist array<struct<item_id bigint, place bigint>>",
     )
     spread = 1 + best["place"][best["rank"] <= k].quantile(recall, interpolation="higher")
@@ -84,7 +87,8 @@ def _cluster_users(network: RatingNetwork, n_clusters: int, seed: int) -> DataFr
     # A hidden unit matters as much as its output weight.
     effect = layers.hidden[:, : vectors.dim].T * np.abs(layers.output[0, :-1])
     size = _SAMPLED_PER_CLUSTER * n_clusters
-    points = to_matrix(sample_rows(users, "user_id", vectors.counts["user"], size, seed)["vec"]) @ effect
+    sample = sample_rows(users, "user_id", vectors.counts["user"], size, seed)
+    points = to_matrix(sample["vec"]) @ effect
 
     chosen, distances = [], np.full(len(points), np.inf)
     for _ in range(n_clusters):
@@ -108,7 +112,7 @@ def _cluster_users(network: RatingNetwork, n_clusters: int, seed: int) -> DataFr
 def _order_by_promise(
     network: RatingNetwork, items: DataFrame, guides: np.ndarray, entry_scores: np.ndarray
 ) -> DataFrame:
-    """The items with their `place`, by how close they come to, or how far into, any guide's list."""
+    """The items with their `place`, by how near they come to, or far into, a guide's list."""
     score = network.layers.score_grid
 
     @F.arrow_udf("double")

@@ -53,7 +53,8 @@ def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         rows, passes, in_use = swept.df.where("NOT _lost").select(columns), _LATER_PASSES, [swept]
         if swept.metrics["lost"]:
             brink = _follow_cascade(swept.df, k)
-            rows = lookup(rows, *[_fallen(brink, key) for key in PAIR], how="left_anti", known=hot.values())
+            fallen = [_fallen(brink, key) for key in PAIR]
+            rows = lookup(rows, *fallen, how="left_anti", known=hot.values())
             in_use.append(brink)
         elif dwindled := _dwindled(rows, k, hot):
             hot = {key: hot[key].without(dwindled.get(key, ())) for key in PAIR}

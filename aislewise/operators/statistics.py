@@ -73,7 +73,8 @@ def describe_groups(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     The values are cut into even ranges, so a large group spans many tasks. A value's place in its
     group is its place in its range, plus the sizes of the group's earlier ranges.
     """
-    ranges = counts.select(*by, "value", "n").dropna(subset="value").repartitionByRange(*by, "value")
+    filled = counts.select(*by, "value", "n").dropna(subset="value")
+    ranges = filled.repartitionByRange(*by, "value")
     stored = materialize(ranges.withColumn("part", F.spark_partition_id())).df
     n, value, group = F.col("n"), F.col("value"), Window.partitionBy(*by)
     parts = stored.groupBy(*by, "part").agg(F.sum(n).alias("n"), F.min(value).alias("least"))

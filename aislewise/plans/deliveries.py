@@ -88,8 +88,8 @@ def deliver(
 ) -> DataFrame:
     """Merge a delivery into the stored log and update its daily counts, dictionaries and k-core.
 
-    The first delivery starts the log. Every event needs a `row_id` of its own, in CSV too, since one
-    that the log has already is a correction. Returns the number of rows inserted and updated.
+    The first delivery starts the log. Every event needs a `row_id` of its own, in CSV too, since
+    one that the log has already is a correction. Returns the number of rows inserted and updated.
     """
     store = EventStore(spark, store_dir, k)
     delivery = read_delivery(spark, delivery_path)

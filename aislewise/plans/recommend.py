@@ -66,8 +66,9 @@ def hit_rate(
 ) -> DataFrame:
     """Count how many of a delivery's new carts and purchases the lists made from the log held.
 
-    Returns one row per user with such targets, with the hits of their recommended list, if the model
-    knows them, and of their popular list. `summary_path` gets the totals for known and unknown users.
+    Returns one row per user with such targets, with the hits of their recommended list, if the
+    model knows them, and of their popular list. `summary_path` gets the totals for known and
+    unknown users.
     """
     log, network = read_event_log(spark, events_path), ModelStore(spark, model_dir).production()
     wanted = read_delivery(spark, delivery_path).where(F.col("event").isin(CART, PURCHASE))
@@ -101,7 +102,9 @@ def hit_rate(
     per_user = materialize(per_user).df
 
     totals = [F.sum(name).alias(name) for name in ("n_targets", "model_hits", "popular_hits")]
-    rates = {f"{of}_hit_rate": F.col(f"{of}_hits") / F.col("n_targets") for of in ("model", "popular")}
+    rates = {
+        f"{of}_hit_rate": F.col(f"{of}_hits") / F.col("n_targets") for of in ("model", "popular")
+    }
     summary = per_user.groupBy("user_known").agg(F.count("*").alias("n_users"), *totals)
     summary = write_table(summary.withColumns(rates), summary_path)
     two_rows = F.broadcast(summary.select("user_known", *rates))

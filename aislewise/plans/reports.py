@@ -45,7 +45,8 @@ def explore(
     }
 
     def from_counts() -> DataFrame:
-        counts = activity.rows_per_id(with_common_names(events)), profiling.tally_by_day_and_name(events)
+        rows = with_common_names(events)
+        counts = activity.rows_per_id(rows), profiling.tally_by_day_and_name(events)
         stored = concurrently(spark, *[partial(materialize, df) for df in counts])
         per_id, tally = (table.df for table in stored)
         tables = {

@@ -208,6 +208,7 @@ NEXT_ITEM_PATHS_SQL = f"""
         SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_moves
         FROM steps WHERE next_item_id <> item_id AND gap <= 1800000 GROUP BY ALL)
     SELECT item_id, (row_number() OVER (
-               PARTITION BY item_id ORDER BY n_users DESC, n_moves DESC, next_item_id))::INT AS rank,
-           next_item_id, n_users, n_moves, n_moves / sum(n_moves) OVER (PARTITION BY item_id) AS share
+               PARTITION BY item_id ORDER BY n_users DESC, n_moves DESC, next_item_id
+           ))::INT AS rank, next_item_id, n_users, n_moves,
+           n_moves / sum(n_moves) OVER (PARTITION BY item_id) AS share
     FROM pairs QUALIFY rank <= 10"""

@@ -106,7 +106,8 @@ DESCRIBE_EVENT_CSV_SQL = f"""{_SPLIT_LINES},
         SELECT c.file_name, column_no, column_name, line_no,
                line_text NOT IN ('', header) AND len(fields) IS NOT DISTINCT FROM width AS is_data,
                if(is_data, nullif(fields[column_no], ''), NULL) AS text,
-               regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) NOT NULL AS whole,
+               regexp_full_match(text, '[+-]?[0-9]+')
+                   AND try_cast(text AS BIGINT) NOT NULL AS whole,
                if(regexp_full_match(text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                   AND isfinite(try_cast(text AS DOUBLE)), try_cast(text AS DOUBLE), NULL) AS number
         FROM columns c LEFT JOIN split s ON s.file_name = c.file_name AND line_no > header_no),

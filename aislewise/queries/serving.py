@@ -85,7 +85,7 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the next delivery's carts and purchases the model's and the popular lists held."""
+    """How many of the next delivery's carts and purchases the model's and popular lists held."""
     summary_path = scratch_path(spark, "hit_rates")
     return hit_rate(spark, log_path(data_dir), delivery_path(data_dir), data_dir, summary_path)
 

@@ -129,7 +129,8 @@ class UpsertTable(AppendTable):
         if not self.clustered:
             return rows.join(keys, self.keys, "left_anti")
         nearby = within_ranges_of(keys, self.keys[0])
-        return rows.where(nearby).join(keys, self.keys, "left_anti").unionByName(rows.where(~nearby))
+        checked = rows.where(nearby).join(keys, self.keys, "left_anti")
+        return checked.unionByName(rows.where(~nearby))
 
     def _stamped(self, rows: DataFrame, number: int, deleted: Column | bool) -> DataFrame:
         stamp = F.lit(number).cast("long")

@@ -15,8 +15,8 @@ from aislewise.sources.tables import read_table, small_table
 # `write_lines` stores a file as a folder of consecutive parts: csv=<digest of its name>/part-<n>.
 _PART_OF_FILE = r"^csv=([0-9a-f]{32})/part-(\d+)[^/]*$"
 _NAMES = "_archive/names"
-# Spark drops a byte order mark that starts a file. So an archived line that starts with one, or with
-# this guard, is written with the guard in front.
+# Spark drops a byte order mark that starts a file. So an archived line that starts with one, or
+# with this guard, is written with the guard in front.
 _GUARD, _BYTE_ORDER_MARK = "\x1b", "\ufeff"
 
 

@@ -33,9 +33,9 @@ def read_event_log(
     """The log at `path`; a `timestamp` column becomes `timestamp_ms`.
 
     Of CSV, other columns than the log's five are read only if `extra_columns` is set. Line order
-    supplies a missing `row_id`, unless `own_row_ids` demands one. Raises `FileNotFoundError` without
-    an input, and `ValueError` without a required column or, unless `skip_bad_input` is set, for a
-    rejected file or an unreadable line.
+    supplies a missing `row_id`, unless `own_row_ids` demands one. Raises `FileNotFoundError`
+    without an input, and `ValueError` without a required column or, unless `skip_bad_input` is set,
+    for a rejected file or an unreadable line.
     """
     files.require_path(spark, path)
     if files.first_data_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:

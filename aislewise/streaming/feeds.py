@@ -28,7 +28,8 @@ _STATE_SETTINGS = {
 }
 _changing_settings = Lock()
 
-# A replayed table has at least this many batches, and more if its files would have more rows than this.
+# A replayed table has at least this many batches, and more if its files would have more rows than
+# this.
 _FEWEST_BATCHES = 3
 _ROWS_PER_FILE = 2_000_000
 
@@ -120,8 +121,8 @@ def replay(table: DataFrame, folder: str, order: Sequence[str] = STORAGE_ORDER)
 def replay_in_order(table: DataFrame, folder: str, key: str = "row_id") -> Feed:
     """A feed in a new folder whose batches are successive ranges of a unique number, on any store.
 
-    Every range is written as the same number of files, and only after the store's clock has moved on
-    from the range before.
+    Every range is written as the same number of files, and only after the store's clock has moved
+    on from the range before.
     """
     spark, n_rows = table.sparkSession, table.count()
     n_batches = _batch_count(n_rows, spark.sparkContext.defaultParallelism)

@@ -122,7 +122,9 @@ def test_very_wide_file_loads_when_its_extra_columns_are_not_needed(spark, tmp_p
 
 
 def test_exploration_describes_extra_numeric_columns(spark, tmp_path):
-    lines = ["timestamp,visitorid,event,itemid,price,n,note", "5,1,view,2,1.5,3,7", "6,1,view,2,2,,x"]
+    lines = [
+        "timestamp,visitorid,event,itemid,price,n,note", "5,1,view,2,1.5,3,7", "6,1,view,2,2,,x"
+    ]
     explore(spark, csv_folder(tmp_path, log=lines), f"{tmp_path}/report")
     means = tuples(spark.read.parquet(f"{tmp_path}/report/describe_numeric"), "column_name", "mean")
     assert dict(means) == {"timestamp_ms": 5.5, "visitorid": 1, "itemid": 2, "price": 1.75, "n": 3}

@@ -127,7 +127,9 @@ def test_fine_tuning_covers_cold_rows_and_leaves_the_rest_alone(spark, medium_sh
 
 
 def test_a_thousand_rows_are_enough_to_learn_from(spark, medium_shop, tmp_path):
-    rows = load_table(spark, medium_shop, "incoming_events").distinct().orderBy("row_id").limit(1100)
+    rows = load_table(
+        spark, medium_shop, "incoming_events"
+    ).distinct().orderBy("row_id").limit(1100)
     rows.write.parquet(f"{tmp_path}/few")
     tuned = fine_tune(spark, f"{tmp_path}/few", medium_shop, f"{tmp_path}/tuned").toPandas()
     assert len(tuned) > 1000 and rmse(tuned) < tuned["rating"].std(ddof=0)

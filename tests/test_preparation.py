@@ -84,7 +84,9 @@ def test_sample_has_the_whole_histories_of_exactly_so_many_users(spark, size):
 
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_rows_without_a_user_are_in_no_sample(spark, size):
-    assert None not in values(sample_users(rated(spark, [(1, 1), (2, 1), (None, 1)]), size), "user_id")
+    assert None not in values(
+        sample_users(rated(spark, [(1, 1), (2, 1), (None, 1)]), size), "user_id"
+    )
 
 
 @pytest.mark.parametrize(

@@ -88,10 +88,14 @@ def test_small_group_with_its_own_taste_gets_its_own_best_items(spark):
     users = 0.1 * users + 3 * np.where(np.arange(4000) < 20, -1, 1)[:, None] * users[-1]
     users = users.astype(np.float32)
     sides = item_table(spark, users).toDF("user_id", "vec"), item_table(spark, items)
-    lists = recommend_unseen(RatingNetwork(Embeddings.from_sides(*sides, 16), network.layers), rated(spark, []))
+    lists = recommend_unseen(
+        RatingNetwork(Embeddings.from_sides(*sides, 16), network.layers), rated(spark, [])
+    )
     scores = network.layers.score_grid(users[:40], items)
     assert len(set(np.argsort(-scores[0])[:10]) - set(np.argsort(-scores[39])[:128])) >= 5
-    assert share_in_true_top(lists.where("user_id < 20"), range(20), range(2000), scores[:20]) > 0.98
+    assert share_in_true_top(
+        lists.where("user_id < 20"), range(20), range(2000), scores[:20]
+    ) > 0.98
 
 
 def test_hits_of_model_and_popular_lists(spark, tmp_path):
@@ -142,7 +146,9 @@ def test_similar_items_are_nearly_the_true_nearest(spark, medium_shop):
     assert share_in_true_top(similar_items(spark, medium_shop), ids, ids, cosines(vectors)) > 0.9
 
 
-def test_ten_times_the_items_cost_at_most_three_times_the_pairs_each(spark, medium_shop, large_shop):
+def test_ten_times_the_items_cost_at_most_three_times_the_pairs_each(
+    spark, medium_shop, large_shop
+):
     def pairs_per_item(shop):
         items = production_network(spark, shop).embeddings.of("item").toDF("target_id", "vec")
         return search_neighbours(KeyedTable.computed(items, "target_id"), 10, 0.95, seed=0)[1]

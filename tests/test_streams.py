@@ -78,7 +78,9 @@ def test_replay_orders_its_files_by_the_given_column(spark, odd_shop, tmp_path):
 def test_ordered_replay_writes_whole_batches_one_after_another(spark, tmp_path):
     feed = replay_in_order(spark.range(9000).toDF("row_id"), f"{tmp_path}/feed")
     parts = sorted((tmp_path / "feed").glob("part-*"), key=os.path.getmtime)
-    batches = [parts[n : n + feed.files_per_batch] for n in range(0, len(parts), feed.files_per_batch)]
+    batches = [
+        parts[n : n + feed.files_per_batch] for n in range(0, len(parts), feed.files_per_batch)
+    ]
     row_ids = [n for batch in batches for n in sorted(pq.read_table(batch)["row_id"].to_pylist())]
     assert len(batches) == 3 and row_ids == list(range(9000))
 

@@ -200,13 +200,16 @@ def test_held_out_error_agrees_within_three_percent_at_2_8_and_32_shards(small_c
     for shards in (2, 8, 32):
         result = fit_network(training, replace(PRODUCTION_SETTINGS, shards=shards))
         scored = result.transform(test).toPandas()
-        assert result.settings.shards == shards and scored["prediction"].corr(scored["rating"]) > 0.1
+        assert result.settings.shards == shards
+        assert scored["prediction"].corr(scored["rating"]) > 0.1
         ratios.append(rmse(scored) / scored["rating"].std(ddof=0))
     assert max(ratios) < min(1.02, 1.03 * min(ratios))
 
 
 def test_step_count_is_carried_from_one_uneven_batch_of_rows_to_the_next(spark):
-    parameters, settings = parameter_rows(random_network(spark, 41, 23)[0]), replace(QUICK, shards=1)
+    parameters, settings = parameter_rows(
+        random_network(spark, 41, 23)[0]
+    ), replace(QUICK, shards=1)
     for n_rows, steps in ((320, 30), (32, 33)):
         parameters, _ = train_parameters(parameters, planted(spark, n_rows), settings)
         assert tuples(parameters.select("steps").distinct()) == [(steps,)]

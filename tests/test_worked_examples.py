@@ -43,7 +43,9 @@ def test_candidates_are_ranked_once_each_and_ties_go_to_the_lower_item(result_of
 
 def test_versions_are_compared_on_common_rows_and_the_newer_wins_a_tie(result_of):
     common = [(1, 1, 0, 0.0, 0.5), (2, 1, 0, 1.0, 1.0), (1, 2, 0, 0.0, 0.0), (2, 2, 0, 1.0, 0.5)]
-    logged = predictions(*common, (3, 1, 0, 1.0, 0.0), (3, 2, 0, 1.0, math.nan), (1, 3, 0, 0.0, None))
+    logged = predictions(
+        *common, (3, 1, 0, 1.0, 0.0), (3, 2, 0, 1.0, math.nan), (1, 3, 0, 0.0, None)
+    )
     errors = 2, math.sqrt(1 / 8), 0.25, 0.5, 0.5
     compared = result_of(evaluation.model_comparison, logged_predictions=logged)
     assert compared == [(1, *errors, False), (2, *errors, True)]
@@ -131,7 +133,9 @@ def test_threshold_sweep_ends_in_an_empty_core(result_of):
 def test_chart_data(spark, tmp_path):
     logged = predictions((1, 7, 0, 0.0, 0.25), (2, 7, 0, 1.0, 0.75), (1, 8, 0, 0.0, None))
     shop = write_tables(tmp_path, visitor_events=views(CORE_AND_FRINGE), logged_predictions=logged)
-    amounts = {(chart, label): n for chart, label, n in tuples(audience.report_chart_data(spark, shop))}
+    amounts = {
+        (chart, label): n for chart, label, n in tuples(audience.report_chart_data(spark, shop))
+    }
     sizes = {"rows": (18, 15), "users": (3, 2), "items": (3, 1)}
     assert len(amounts) == 3 + 6 + 2 + 51
     assert {key: amount for key, amount in amounts.items() if amount} == {
@@ -162,7 +166,8 @@ def test_moves_cross_blocks_and_end_after_half_an_hour(result_of, monkeypatch):
     steps = [(1, 0, 10), (1, 0, 20), (1, 1, 10), (1, 1, 10), (1, 31, 20), (1, 62, 30)]
     steps += [(2, 0, 10), (2, None, 99), (2, 5, 30), (3, 6, 10), (3, 7, 30)]
     log = [(n, t and t * MINUTE, user, "view", item) for n, (user, t, item) in enumerate(steps)]
-    assert result_of(audience.next_item_paths, visitor_events=[*log, (50, MINUTE, 2, "other", 77)]) == [
+    log.append((50, MINUTE, 2, "other", 77))
+    assert result_of(audience.next_item_paths, visitor_events=log) == [
         (10, 1, 30, 2, 2, 0.5),
         (10, 2, 20, 1, 2, 0.5),
         (20, 1, 10, 1, 1, 1),
