@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import floor_div
 from aislewise.llm.arrays import bounds_of, owners_of, ranges
 from aislewise.llm.mixture import infer_mixtures, mean_posteriors
 from aislewise.llm.tasks import Shared, binary_lists, chunks, joined_lists, per_text, valid_text
@@ -23,6 +24,9 @@ from aislewise.llm.text import Texts, letter_bytes
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_LETTER = r"\pL"
+# The counts of this many tasks are added up in one, before those sums are.
+_FAN_IN = 1024
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -64,7 +68,7 @@ class LanguageModel:
 
     def _infer(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         proportions, score = np.zeros((len(self.languages), len(strings))), np.zeros(len(strings))
-        has_letter = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = np.array(pc.match_substring_regex(strings, _LETTER))
         if self.languages and has_letter.any():
             likelihoods, n_spans = self._span_likelihoods(strings.filter(has_letter))
             found = infer_mixtures(likelihoods, n_spans, self.penalty)
@@ -98,15 +102,18 @@ def fit_languages(docs: DataFrame, *, penalty: float = 10.0) -> LanguageModel:
     which bounds the model at 0.75 MiB per language.
     """
     known = docs.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
-    by_task = known.mapInArrow(_count_ngrams, _COUNTS)
-    totals = by_task.groupBy("lang", "row").applyInArrow(_relative_frequencies, _COUNTS)
+    of_tasks = known.mapInArrow(_count_ngrams, _COUNTS)
+    teams = of_tasks.withColumn("team", floor_div(F.spark_partition_id(), _FAN_IN))
+    of_teams = teams.groupBy("lang", "row", "team").applyInArrow(_add_up, _COUNTS)
+    totals = of_teams.groupBy("lang", "row").applyInArrow(_add_up, _COUNTS)
     most = MAX_LANGUAGES * len(_ORDERS)
     rows = totals.orderBy("lang", "row").limit(most + 1).toArrow()
     if rows.num_rows > most:
         raise ValueError(f"The column lang holds over {MAX_LANGUAGES} languages")
 
     languages = tuple(rows["lang"].to_pylist()[:: len(_ORDERS)])
-    own = joined_lists(rows["counts"], np.float32).reshape(-1, len(_ORDERS), _BUCKETS)
+    counts = joined_lists(rows["counts"], np.int64).reshape(-1, len(_ORDERS), _BUCKETS)
+    own = (counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
     background = (own.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
     smoothed = (1 - _BACKGROUND_SHARE) * own + _BACKGROUND_SHARE * background
     return LanguageModel(languages, np.log(smoothed), penalty)
@@ -125,7 +132,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, that score above `min_score`. The default keeps bilingual texts."""
+    """The rows, unchanged, that score above `min_score`. The default keeps bilingual texts.
+
+    A model that knows no language can judge none, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     return docs.where(model.column(docs.sparkSession)["score"] > min_score)
 
 
@@ -134,7 +146,10 @@ def _ngram_buckets(strings: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     texts = Texts.of(pc.utf8_lower(strings), terminator=" " * max(_ORDERS))
     letters = np.append(False, letter_bytes(texts.data))
     data = np.append(np.uint8(0), texts.data) * letters
-    places = np.flatnonzero(letters[:-1] | letters[1:])
+    counted = letters[:-1] | letters[1:]
+    # A few letters, such as the micro sign, pass for punctuation. Their texts need a place too.
+    counted[texts.bounds[:-1]] = True
+    places = np.flatnonzero(counted)
     four = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))[places]
     buckets = []
     for order in _ORDERS:
@@ -145,7 +160,8 @@ def _ngram_buckets(strings: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros((len(_ORDERS), _BUCKETS), np.int64))
-    for batch in batches:
+    for rows in batches:
+        batch = rows.filter(pc.match_substring_regex(rows["text"], _LETTER))
         for language in batch["lang"].unique().to_pylist():
             strings = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in chunks(strings):
@@ -153,17 +169,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     row += np.bincount(buckets, minlength=_BUCKETS)
             if len(counts) > MAX_LANGUAGES:
                 raise ValueError(f"The column lang holds over {MAX_LANGUAGES} languages")
-    rows = np.arange(len(_ORDERS) + 1, dtype=np.int32)
+    numbers = np.arange(len(_ORDERS) + 1, dtype=np.int32)
     for language, tables in counts.items():
-        if tables.any():
-            packed = binary_lists(tables.ravel(), rows * _BUCKETS)
-            names = [language] * len(tables)
-            yield pa.record_batch({"lang": names, "row": rows[:-1], "counts": packed})
+        names, packed = [language] * len(tables), binary_lists(tables.ravel(), numbers * _BUCKETS)
+        yield pa.record_batch({"lang": names, "row": numbers[:-1], "counts": packed})
 
 
-def _relative_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(_BUCKETS)
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(_BUCKETS, np.int64)
     for batch in batches:
         totals += joined_lists(batch["counts"], np.int64).reshape(-1, _BUCKETS).sum(axis=0)
-    frequencies = (totals / totals.sum()).astype(np.float32)
-    yield batch[:1].set_column(2, "counts", [frequencies.tobytes()])
+    yield batch[:1].select(["lang", "row"]).append_column("counts", [totals.tobytes()])

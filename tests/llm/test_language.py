@@ -60,19 +60,20 @@ def test_prediction_does_not_depend_on_neighbouring_texts(model):
 
 def test_odd_rows_get_a_defined_language(spark, model):
     assert model.languages == ("aa", "bb", "cc")
-    docs = odd_documents(spark).union(documents(spark, ["× ÷ € 😀"], [9]))
+    docs = odd_documents(spark).union(documents(spark, ["× ÷ € 😀", "µ"], [9, 10]))
     predicted = identify_languages(docs, model)
     assert values(predicted.where("lang_pred = 'und' AND score = 0"), "doc_id") == [0, 1, 2, 3, 9]
-    assert predicted.where("lang_pred != 'und' AND score BETWEEN 0.01 AND 1").count() == 8
+    assert predicted.where("lang_pred != 'und' AND score BETWEEN 0.01 AND 1").count() == 9
     assert "Exchange" not in plan_of(predicted)
     kept = keep_identified(docs, model, min_score=0)
-    assert (kept.columns, kept.count()) == (docs.columns, 8)
+    assert (kept.columns, kept.count()) == (docs.columns, 9)
     assert tuples(identify_languages(documents(spark, []), model)) == []
 
 
 def test_model_of_no_rows_knows_no_language(spark):
     ignorant = fit_languages(training_rows(spark, []))
     assert tuples(identify_languages(documents(spark, ["text"]), ignorant)) == [(0, "und", 0, [])]
+    assert values(keep_identified(documents(spark, ["1", "text", None]), ignorant), "doc_id") == [1]
 
 
 def test_query_is_accurate_on_held_out_documents(spark, medium_shop):
