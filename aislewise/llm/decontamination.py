@@ -7,7 +7,9 @@ too.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +21,41 @@ from aislewise.llm.arrays import owners_of, ranges
 from aislewise.llm.bm25 import Bm25Index
 from aislewise.llm.tasks import Shared, per_text, valid_text
 from aislewise.llm.text import terms, window_hashes
+from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.sources.scratch import materialize
 
 _RUN_WORDS = 3
 _SHORTEST_STRIDE = 32
 _LEAK = "item_id bigint, bm25 double, question_overlap double, answer_overlap double"
 
 
+@dataclass(frozen=True)
+class LeakRules:
+    """What counts as a leak, and how large an index may be.
+
+    `min_bm25` is the share of an item's own score that retrieves it, and `min_overlap` the share of
+    its question or answer that confirms it. An index goes to every executor, so a suite of over
+    `index_bytes` of text is indexed in parts, each with its own pass over the corpus.
+    """
+
+    min_bm25: float = 0.5
+    min_overlap: float = 0.7
+    index_bytes: int = 16 << 20
+
+
 @dataclass(frozen=True)
 class LeakFinder:
-    """The indexed items with their words, and the limits for retrieving and confirming one."""
+    """Indexed items with their words."""
 
     index: Bm25Index
     item_ids: list[int | None]
     words: np.ndarray
     bounds: np.ndarray
     question_words: np.ndarray
-    min_bm25: float
-    min_overlap: float
+    rules: LeakRules
 
     def leaks(self, strings: pa.Array) -> list[list[dict]]:
-        """For each text, its leaked items with their best passage's figures, best first."""
+        """For each text, its leaked items with the figures of their best passage."""
         words = terms(strings)
         hashes = words.hashes()
         stride = max(_SHORTEST_STRIDE, np.diff(self.bounds).max())
@@ -54,9 +71,9 @@ class LeakFinder:
         queries = owners_of(n_known), numbers[known][ranges(firsts, n_known)]
 
         best = [{} for _ in strings]
-        for passage, item, score in self.index.search(*queries, self.min_bm25):
+        for passage, item, score in self.index.search(*queries, self.rules.min_bm25):
             question, answer = self._overlaps(item, hashes[starts[passage] : ends[passage]])
-            if max(question, answer) >= self.min_overlap:
+            if max(question, answer) >= self.rules.min_overlap:
                 of_text, figures = best[text[passage]], (question + answer, score, question, answer)
                 of_text[item] = max(figures, of_text.get(item, figures))
         return [self._listed(of_text) for of_text in best]
@@ -71,8 +88,7 @@ class LeakFinder:
 
     def _listed(self, figures: dict[int, tuple]) -> list[dict]:
         names = "item_id", "bm25", "question_overlap", "answer_overlap"
-        ranked = sorted(figures, key=lambda item: (-figures[item][0], item))
-        return [dict(zip(names, (self.item_ids[item], *figures[item][1:]))) for item in ranked]
+        return [dict(zip(names, (self.item_ids[item], *own[1:]))) for item, own in figures.items()]
 
 
 def as_completions(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
@@ -88,52 +104,29 @@ def as_completions(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFra
     )
 
 
-def leaked_items(
-    items: DataFrame,
-    text: Column | str = "text",
-    *,
-    min_bm25: float = 0.5,
-    min_overlap: float = 0.7,
-    max_item_bytes: int = 64 << 20,
-) -> Column:
-    """For each text, a list of `item_id, bm25, question_overlap, answer_overlap`, best first.
-
-    `items` has `item_id, question, answer`. `bm25` is the share of the item's own score that the
-    passage reaches. The index goes to every executor, so `ValueError` is raised if the distinct
-    items have over `max_item_bytes`; check a larger suite in parts. A null question or answer is
-    empty, an item without words is never found, and a repeated item counts once.
-    """
-    parts = [valid_text(name).alias(name) for name in ("question", "answer")]
-    distinct = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    item_bytes = F.octet_length("question") + F.octet_length("answer") + 32
-    (size,) = distinct.agg(F.sum(item_bytes)).first()
-    if (size or 0) > max_item_bytes:
-        needed = math.ceil(size / max_item_bytes)
-        raise ValueError(f"The items have {size} bytes; check them in {needed} parts or more")
-
-    table = distinct.toArrow().sort_by([(name, "ascending") for name in distinct.columns])
-    question, answer = table["question"].combine_chunks(), table["answer"].combine_chunks()
-    words = terms(pc.binary_join_element_wise(question, answer, " "))
-    if not words.starts.size:
-        return F.array().cast(f"array<struct<{_LEAK}>>")
-    hashes, ids = words.hashes(), table["item_id"].to_pylist()
-    index, n_asked = Bm25Index.of(hashes, words.counts), terms(question).counts
-    finder = LeakFinder(index, ids, hashes, words.bounds, n_asked, min_bm25, min_overlap)
-    shared, fields = Shared(items.sparkSession, finder), f"leaks array<struct<{_LEAK}>>"
-    return per_text(lambda strings: {"leaks": shared.value.leaks(strings)}, fields, text)["leaks"]
-
+def find_contamination(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """`doc_id, contaminated, n_leaks` for every row, and the figures of its best leak.
 
-def find_contamination(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
-    """`doc_id, contaminated, n_leaks` for every row, and the fields of its best leak. No shuffle.
+    `items` has `item_id, question, answer`. The figures are
+    `bm25, question_overlap, answer_overlap` and `item_id`; of equally good leaks, the best has the
+    lowest id. With one index, nothing is shuffled.
 
-    `limits` are those of `leaked_items`. Of equally good leaks, the best is the lowest `item_id`.
     Without a leak, as for a null or empty text, the figures are 0 and `item_id` is null. Repeated
-    rows and null ids pass through, other columns are ignored, and no items make every row clean.
+    rows and null ids pass through, and other columns are ignored. A null question or answer is
+    empty, an item without words is never found, a repeated item counts once, and no items leave all
+    clean.
     """
-    found = docs.select("doc_id", leaked_items(items, **limits).alias("leaks"))
-    best, figures = F.get("leaks", 0), ("bm25", "question_overlap", "answer_overlap")
-    return found.select(
-        "doc_id",
+    found = _with_leaks(docs.select("doc_id", "text"), items, rules)
+
+    def best_first(leak: Column) -> Column:
+        negated = -(leak["question_overlap"] + leak["answer_overlap"])
+        return F.struct(negated.alias("negated"), leak.alias("leak"))
+
+    best, figures = F.col("best.leak"), ("bm25", "question_overlap", "answer_overlap")
+    return found.withColumn("best", F.array_min(F.transform("leaks", best_first))).select(
+        "doc.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_leaks"),
         *(F.coalesce(best[name], F.lit(0.0)).alias(name) for name in figures),
@@ -141,6 +134,48 @@ def find_contamination(docs: DataFrame, items: DataFrame, **limits: float) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows, unchanged, into which no item has leaked."""
-    return docs.where(F.size(leaked_items(items, **limits)) == 0)
+    return _with_leaks(docs, items, rules).where(F.size("leaks") == 0).select("doc.*")
+
+
+def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Every row as the struct `doc`, with the `leaks` of all parts of the suite."""
+    by_part, digest = _leaks_by_part(items, rules), F.xxhash64("text").alias("digest")
+    found = docs.select(F.struct("*").alias("doc"), digest, next(by_part).alias("leaks"))
+    hits = (docs.select(digest, leaks.alias("more")).where("size(more) > 0") for leaks in by_part)
+    stored = [materialize(of_part.dropDuplicates(["digest"])).df for of_part in hits]
+    if not stored:
+        return found
+    by_text = reduce(DataFrame.union, stored).groupBy("digest")
+    more = KeyedTable.computed(
+        by_text.agg(F.flatten(F.collect_list("more")).alias("more")), "digest"
+    )
+    everything = F.concat("leaks", F.coalesce("more", F.array()))
+    return lookup(found, more, how="left").withColumn("leaks", everything)
+
+
+def _leaks_by_part(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
+    texts = [valid_text(name).alias(name) for name in ("question", "answer")]
+    distinct = items.select(F.col("item_id").cast("long"), *texts).distinct()
+    item_bytes = F.octet_length("question") + F.octet_length("answer") + 32
+    n_parts = math.ceil((distinct.agg(F.sum(item_bytes)).first()[0] or 1) / rules.index_bytes)
+    for part in range(n_parts):
+        yield _leaks(distinct.where(F.pmod(F.xxhash64(*distinct.columns), n_parts) == part), rules)
+
+
+def _leaks(items: DataFrame, rules: LeakRules) -> Column:
+    table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
+    question, answer = table["question"].combine_chunks(), table["answer"].combine_chunks()
+    words = terms(pc.binary_join_element_wise(question, answer, " "))
+    if not words.starts.size:
+        return F.array().cast(f"array<struct<{_LEAK}>>")
+    hashes, ids = words.hashes(), table["item_id"].to_pylist()
+    index, n_asked = Bm25Index.of(hashes, words.counts), terms(question).counts
+    finder = Shared(
+        items.sparkSession, LeakFinder(index, ids, hashes, words.bounds, n_asked, rules)
+    )
+    fields = f"leaks array<struct<{_LEAK}>>"
+    return per_text(lambda strings: {"leaks": finder.value.leaks(strings)}, fields)["leaks"]

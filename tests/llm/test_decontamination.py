@@ -7,7 +7,12 @@ import pytest
 from aislewise.llm import bm25, corpus
 from aislewise.llm.arrays import mix, owners_of
 from aislewise.llm.bm25 import Bm25Index
-from aislewise.llm.decontamination import as_completions, drop_contaminated, find_contamination
+from aislewise.llm.decontamination import (
+    LeakRules,
+    as_completions,
+    drop_contaminated,
+    find_contamination,
+)
 from aislewise.llm.queries import benchmark_leaks
 from aislewise.sources.tables import small_table
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
@@ -94,8 +99,14 @@ def test_odd_rows_and_odd_items(spark):
     assert values(
         find_contamination(documents(spark, [None, "?"]), items(spark)), "n_leaks"
     ) == [0, 0]
-    with pytest.raises(ValueError, match="parts"):
-        find_contamination(odd_documents(spark), items(spark), max_item_bytes=100)
+
+
+def test_suite_too_large_for_one_index_is_checked_in_parts(spark, as_if_large):
+    quotes = [f"{question} {answer}" for _, question, answer in ITEMS]
+    docs = documents(spark, [*quotes, " ".join(quotes), prose("clean", 500), None])
+    found = find_contamination(docs, items(spark), LeakRules(index_bytes=5000))
+    expected = [*((n, 1, n) for n in range(30)), (30, 30, 0), (31, 0, None), (32, 0, None)]
+    assert tuples(found, "doc_id", "n_leaks", "item_id") == expected
 
 
 def test_last_third_of_a_plain_item_is_its_answer(spark):
