@@ -6,13 +6,14 @@ first.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.operators.joins import KeyedTable, fixed_width_bytes, lookup
 from aislewise.operators.ordering import number_rows
 from aislewise.sources.scratch import materialize
 
@@ -57,13 +58,14 @@ def assign_shards(
     shares = [(n / int(total)).alias(name) for name, n, total in zip(DIMENSIONS, amounts, totals)]
     groups = materialize(measured.df.groupBy("group").agg(*shares))
 
-    placed = _place_groups(groups.df, n_shards, math.ceil(max(groups.count, 1) / lane_groups))
-    shards = KeyedTable.computed(placed, "group")
+    shards = _place_groups(groups.df, n_shards, math.ceil(max(groups.count, 1) / lane_groups))
     sharded = lookup(measured.df, shards).drop("group")
-    numbered = number_rows(sharded, ["doc_id", "text_crc32"], "slot", by="shard")
+    numbered = number_rows(sharded, ["shard", "doc_id", "text_crc32"], "place")
     for table in (measured, groups, shards):
         table.discard()
-    return numbered
+    firsts = numbered.groupBy("shard").agg(F.min("place").alias("first"))
+    slotted = lookup(numbered, KeyedTable(firsts, ("shard",), fixed_width_bytes(n_shards, 2)))
+    return slotted.withColumn("slot", F.col("place") - F.col("first")).drop("place", "first")
 
 
 def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
@@ -76,22 +78,34 @@ def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     return shards
 
 
-def _place_groups(groups: DataFrame, n_shards: int, n_lanes: int) -> DataFrame:
+def _place_groups(groups: DataFrame, n_shards: int, n_lanes: int) -> KeyedTable:
     is_heavy = F.greatest(*DIMENSIONS) > 1 / (n_shards * _HEAVY_PARTS)
-    residual = np.full((n_shards, len(DIMENSIONS)), 1 / n_shards)
-    heavy = groups.where(is_heavy).toArrow().sort_by("group")
-    heavy_shards = pa.table({"group": heavy["group"], "shard": place(_demands(heavy), residual)})
+    empty = np.full((n_shards, len(DIMENSIONS)), 1 / n_shards)
+    heavy = materialize(_pack_lanes(groups.where(is_heavy), 1, lambda _: empty.copy()))
+    residual = empty.copy()
+    for shard, *load in heavy.df.groupBy("shard").sum(*DIMENSIONS).collect():
+        residual[shard] -= np.round(load, 12)
     portions = np.apply_along_axis(_levelling_portions, 0, residual)
 
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("group")
-        demands = _demands(lane)
-        shards = place(demands, portions * demands.sum(axis=0))
-        return pa.table({"group": lane["group"], "shard": shards})
+    light = _pack_lanes(groups.where(~is_heavy), n_lanes, lambda demand: portions * demand)
+    shards = KeyedTable.computed(light.union(heavy.df).select("group", "shard"), "group")
+    heavy.discard()
+    return shards
+
+
+def _pack_lanes(
+    groups: DataFrame, n_lanes: int, capacity_for: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add `shard`. Each lane is packed into the capacity that its total demand is given."""
 
-    lanes = groups.where(~is_heavy).withColumn("lane", F.pmod("group", n_lanes)).groupBy("lane")
-    light_shards = lanes.applyInArrow(pack_lane, "group bigint, shard int")
-    return light_shards.unionByName(groups.sparkSession.createDataFrame(heavy_shards))
+    def pack(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by("group").drop_columns("lane")
+        demands = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS])
+        return lane.append_column("shard", [place(demands, capacity_for(demands.sum(axis=0)))])
+
+    schema = groups.withColumn("shard", F.lit(None).cast("int")).schema
+    lanes = groups.withColumn("lane", F.pmod("group", n_lanes)).groupBy("lane")
+    return lanes.applyInArrow(pack, schema)
 
 
 def _levelling_portions(residual: np.ndarray) -> np.ndarray:
@@ -100,7 +114,3 @@ def _levelling_portions(residual: np.ndarray) -> np.ndarray:
     level = ((np.cumsum(descending) - residual.sum()) / np.arange(1, len(residual) + 1)).max()
     room = np.maximum(residual - level, np.finfo(float).tiny)
     return room / room.sum()
-
-
-def _demands(groups: pa.Table) -> np.ndarray:
-    return np.column_stack([groups[name].to_numpy() for name in DIMENSIONS])
