@@ -54,11 +54,14 @@ def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """A uniform sample of the distinct texts, whole and with their other columns, within bounds.
 
     Rows are taken in the order of their hashes, so the sample does not depend on partitioning. The
-    cut-off is found from hashes and sizes alone, and only the chosen texts are moved.
+    cut-off is found from the lowest hashes and their sizes, and only the chosen texts are moved.
     """
     size = F.octet_length("text")
     ranked = rows.where(size <= max_bytes * _LARGEST_SHARE).withColumn("_rank", F.xxhash64("*"))
-    first = ranked.select("_rank", size.alias("size")).distinct().orderBy("_rank").take(max_rows)
+    likely = ranked.where(
+        F.col("_rank") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / (rows.count() + 1)
+    )
+    first = likely.select("_rank", size.alias("size")).distinct().orderBy("_rank").take(max_rows)
     totals = accumulate(row["size"] for row in first)
     fitting = [row["_rank"] for row, total in zip(first, totals) if total <= max_bytes]
     chosen = ranked.where(F.col("_rank") <= fitting[-1]) if fitting else ranked.limit(0)
