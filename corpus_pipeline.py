@@ -22,7 +22,7 @@ from aislewise.sources.scratch import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not mainly in one known language, as those without letters.
 
-    A null `lang` only keeps a document out of training; if every `lang` is null, none stays.
+    A null `lang` only keeps a document out of training; if all are null, all with letters stay.
     """
     return keep_identified(docs, fit_languages(docs))
 
