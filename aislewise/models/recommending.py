@@ -64,15 +64,20 @@ def recommend_unseen(
     of_clusters = plan.clusters.withColumn("shortlist", beyond)
     own_cell = (-1 - F.col("cluster")).cast("long").alias("cell")
     listed = of_clusters.select(own_cell, F.explode("shortlist.item_id").alias("item_id"))
-    users = users.join(F.broadcast(of_clusters), "cluster")
-    users = materialize(_with_reach(users, seen, n_items, depth, plan.stride)).df
+
+    # A seen item among the best displaces a k-th of their spread; one further down, less.
+    displaced = plan.spread / k * F.least(plan.spread / (F.col("place") + 1), F.lit(1))
+    users = users.join(F.broadcast(of_clusters.drop("shortlist")), "cluster")
+    users = materialize(_with_reach(users, seen, n_items, depth, displaced)).df
 
     in_blocks = _blocks_to_search(users, seen).select("block", "user_id", "vec", "seen.item_id")
     seen_listed = seen.join(F.broadcast(listed), "item_id", "left_semi").groupBy("user_id")
     seen_listed = seen_listed.agg(F.collect_list("item_id").alias("seen"))
     reached = F.filter("shortlist", lambda item: item["place"] < F.col("n_blocks") * _BLOCK)
     skip = F.concat(reached["item_id"], F.coalesce("seen", F.array()))
-    in_shortlists = users.join(seen_listed, "user_id", "left")
+    in_shortlists = users.join(seen_listed, "user_id", "left").join(
+        F.broadcast(of_clusters.where(F.size("shortlist") > 0)), "cluster"
+    )
     searches = in_blocks.union(in_shortlists.select(own_cell, "user_id", "vec", skip))
     queries = materialize(searches.toDF("cell", "query_id", "vec", "skip")).df
 
@@ -90,18 +95,21 @@ def _seen_places(history: DataFrame, catalogue: DataFrame, n_items: int) -> Data
 
 
 def _with_reach(
-    users: DataFrame, seen: DataFrame, n_items: int, depth: Column | int, stride: float
+    users: DataFrame, seen: DataFrame, n_items: int, depth: Column | int, displaced: Column | int
 ) -> DataFrame:
-    """Add `n_blocks`, which cover `depth` places and `stride` more for each item seen."""
-    reach = F.least(depth + F.ceil(stride * F.zeroifnull("count")), F.lit(n_items))
-    counted = users.join(seen.groupBy("user_id").count(), "user_id", "left")
+    """Add `n_blocks`, which cover `depth` places and at least one more for each item seen."""
+    further = seen.groupBy("user_id").agg(F.sum(F.greatest(F.lit(displaced), F.lit(1))).alias("n"))
+    reach = F.least(depth + F.ceil(F.zeroifnull("n")), F.lit(n_items))
+    counted = users.join(further, "user_id", "left")
     n_blocks = F.greatest(ceil_div(reach, _BLOCK), F.lit(1))
     return counted.select(*users.columns, n_blocks.alias("n_blocks"))
 
 
 def _blocks_to_search(users: DataFrame, seen: DataFrame) -> DataFrame:
     """Each user once per `block` within their reach, with its items that they have `seen`."""
-    in_blocks = seen.groupBy("user_id", floor_div(F.col("place"), _BLOCK).alias("block")).agg(
+    placed = seen.withColumn("block", floor_div(F.col("place"), _BLOCK))
+    within = placed.join(users.select("user_id", "n_blocks"), "user_id").where("block < n_blocks")
+    in_blocks = within.groupBy("user_id", "block").agg(
         F.collect_list(F.struct("item_id", "place")).alias("seen")
     )
     searches = users.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

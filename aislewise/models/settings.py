@@ -32,4 +32,4 @@ class TrainingSettings:
 
 
 # The settings of the model that the training stage makes for production.
-PRODUCTION_SETTINGS = TrainingSettings(embedding_dim=64, epochs=20, patience=3)
+PRODUCTION_SETTINGS = TrainingSettings(embedding_dim=64, epochs=20, patience=3, shards=8)

@@ -34,14 +34,14 @@ class SearchPlan(NamedTuple):
 
     `catalogue` has every `item_id, vec` with its `place`. `clusters` has, for each `cluster`, the
     `depth` to which that order is searched and the `shortlist` of its best items with their places.
-    `users` has every `user_id, vec` with its `cluster`. Each item that a user has seen takes up
-    about `stride` more places.
+    `users` has every `user_id, vec` with its `cluster`. Nearly everyone's best items lie within the
+    first `spread` places.
     """
 
     users: DataFrame
     clusters: DataFrame
     catalogue: DataFrame
-    stride: float
+    spread: int
 
 
 def plan_search(
@@ -74,7 +74,7 @@ def plan_search(
         "cluster int, depth bigint, shortlist array<struct<item_id bigint, place bigint>>",
     )
     spread = 1 + best["place"][best["rank"] <= k].quantile(recall, interpolation="higher")
-    return SearchPlan(users.drop("distance"), clusters, catalogue, max(1.0, float(spread / k)))
+    return SearchPlan(users.drop("distance"), clusters, catalogue, int(spread))
 
 
 def _cluster_users(network: RatingNetwork, n_clusters: int, seed: int) -> DataFrame:
