@@ -60,7 +60,8 @@ def pack_documents(
         # The worker lives on, and would keep the group's memory from later tasks.
         pa.default_memory_pool().release_unused()
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "copy"), n_groups))
+    group = F.pmod(F.xxhash64("doc_id", "piece", "copy"), n_groups).cast("int")
+    dealt = pieces.withColumn("group", group).repartitionById(n_groups, "group")
     return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCE)
 
 
