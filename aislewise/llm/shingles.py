@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import distinct, mix, run_bounds
@@ -23,6 +23,8 @@ from aislewise.session import shuffle_partitions
 # Entries that a task gathers before it sends them, and that one receiving group holds.
 _ENTRIES_SENT_AT_ONCE = 1 << 19
 _ENTRIES_PER_BUCKET = 1 << 19
+# A task sends packets to at most this many buckets, so that they stay large. More take two hops.
+_FAN_OUT = 2048
 _PACKETS = "bucket bigint, keys binary, values binary"
 # Stands for the owner of a shingle that several sets have.
 _SEVERAL = 0
@@ -96,7 +98,17 @@ def count_own_shingles(docs: DataFrame, similarity: Similarity, n_shingles: int)
     """
     share = min(1, (100 - similarity.percent + 1) / 50)
     needed = math.ceil(n_shingles * share / _ENTRIES_PER_BUCKET)
-    n_buckets = max(needed, shuffle_partitions(docs.sparkSession))
+    n_buckets = min(max(needed, shuffle_partitions(docs.sparkSession)), _FAN_OUT)
+    n_splits = math.ceil(needed / n_buckets)
+
+    def split_up(packets: pa.Table) -> pa.Table:
+        return pa.table(_packed(*_unpacked(packets), n_buckets * n_splits))
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        if n_splits > 1:
+            shares = packets.withColumn("share", F.pmod(F.xxhash64("keys", "values"), n_splits))
+            packets = shares.groupBy("bucket", "share").applyInArrow(split_up, _PACKETS)
+        return packets.groupBy("bucket")
 
     def count_by_owner(packets: pa.Table) -> pa.Table:
         _, owners = _sole_owners(*_unpacked(packets))
@@ -109,8 +121,8 @@ def count_own_shingles(docs: DataFrame, similarity: Similarity, n_shingles: int)
 
     send = partial(_send_shingles, similarity=similarity, share=share, n_buckets=n_buckets)
     by_shingle = docs.select(valid_text().alias("text")).mapInArrow(send, _PACKETS)
-    by_owner = by_shingle.groupBy("bucket").applyInArrow(count_by_owner, _PACKETS)
-    totals = by_owner.groupBy("bucket").applyInArrow(add_up, "set_id bigint, n_sum bigint")
+    by_owner = by_bucket(by_shingle).applyInArrow(count_by_owner, _PACKETS)
+    totals = by_bucket(by_owner).applyInArrow(add_up, "set_id bigint, n_sum bigint")
     return totals.select("set_id", F.col("n_sum").alias("n_own"))
 
 

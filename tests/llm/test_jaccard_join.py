@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from aislewise.llm import corpus
+from aislewise.llm import corpus, shingles
 from aislewise.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from aislewise.llm.queries import near_duplicate_classes
 from aislewise.llm.set_families import Family
 from aislewise.llm.set_index import probe
-from aislewise.llm.shingles import Similarity
+from aislewise.llm.shingles import Similarity, count_own_shingles
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, plain_classes, prose
 from tests.support import tuples
 
@@ -71,6 +71,14 @@ def test_join_equals_comparing_all_pairs(spark, words, percent, tile):
     assert tuples(classes) == plain_classes(texts, words, percent)
 
 
+def test_census_in_two_hops_equals_one_in_a_single_hop(spark, monkeypatch):
+    docs = documents(spark, tangled_texts())
+    direct = tuples(count_own_shingles(docs, Similarity(), 30_000))
+    monkeypatch.setattr(shingles, "_FAN_OUT", 3)
+    monkeypatch.setattr(shingles, "_ENTRIES_PER_BUCKET", 1000)
+    assert tuples(count_own_shingles(docs, Similarity(), 30_000)) == direct != []
+
+
 def test_join_of_odd_texts_and_a_hot_group_without_broadcasts(spark, as_if_large):
     at_threshold = [" ".join(map(str, range(n))) for n in (20, 23, 19)]
     cases = ["Two Words", "two\twords ", "two words more", "É a b c", "é a b c"]
