@@ -89,6 +89,7 @@ class PieceEncoder:
         self._may_cut = self.encode(pa.array([probe]))[0].tolist() == self._tokenize([probe])[0]
 
     def _forget(self) -> None:
+        self._slots = self._places = self._ids = None
         self._slots = HashSlots(_REMEMBERED_PIECES)
         # Per slot, where the piece's ids start (high half) and how many there are; -1 if unknown.
         self._places = np.full(len(self._slots), -1, np.int64)
