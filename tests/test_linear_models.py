@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from aislewise.models.baselines import MeanBaseline, fit_mean, fit_offsets
+from aislewise.models.choices import fit_model
 from aislewise.models.factors import fit_implicit_ranker, fit_rating_factors
 from aislewise.plans.factorize import factorize
 from aislewise.queries.inputs import CORE, SCALED_INTERACTIONS, log_path, split_sql
@@ -100,6 +101,20 @@ def test_implicit_ranker_equals_a_solution_that_lists_every_unmet_pair(spark, as
     assert [row[-1] for row in tuples(scored)] == pytest.approx([score, 0])
 
 
+def test_fitting_goes_on_until_the_factors_settle(spark):
+    ratings = [
+        (user, item, (user % 3 - 1) * (item % 4) / 3) for user in range(12) for item in range(9)
+    ]
+    rows = rated(spark, [triple for n, triple in enumerate(ratings) if n % 5])
+    model = fit_model("factors", rows, factors=2, factor_penalty=0.01)
+    assert rmse(model.transform(rated(spark, ratings)).toPandas()) < 0.1
+
+
+def test_unknown_model_name_is_refused(spark):
+    with pytest.raises(ValueError, match="no model forest"):
+        fit_model("forest", rated(spark, []))
+
+
 def test_factor_model_beats_the_mean_on_held_out_rows(spark, medium_shop, tmp_path):
     test = factorize(spark, log_path(medium_shop), str(tmp_path)).toPandas()
     expected = sql(medium_shop, f"SELECT row_id FROM {split_sql(CORE)} WHERE is_test")
