@@ -146,12 +146,16 @@ def test_similar_items_are_nearly_the_true_nearest(spark, medium_shop):
     assert share_in_true_top(similar_items(spark, medium_shop), ids, ids, cosines(vectors)) > 0.9
 
 
+@pytest.mark.parametrize("kind", ["saved", "as training starts them"])
 def test_ten_times_the_items_cost_at_most_three_times_the_pairs_each(
-    spark, medium_shop, large_shop
+    spark, medium_shop, large_shop, kind
 ):
     def pairs_per_item(shop):
-        items = production_network(spark, shop).embeddings.of("item").toDF("target_id", "vec")
-        return search_neighbours(KeyedTable.computed(items, "target_id"), 10, 0.95, seed=0)[1]
+        vectors = production_network(spark, shop).embeddings
+        if kind != "saved":
+            vectors = Embeddings.seeded(vectors.table, 32, seed=42)
+        items = KeyedTable.computed(vectors.of("item").toDF("target_id", "vec"), "target_id")
+        return search_neighbours(items, 10, 0.95, seed=0)[1]
 
     assert pairs_per_item(large_shop) <= 3 * pairs_per_item(medium_shop)
 

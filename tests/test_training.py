@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from aislewise.operators.kcore import k_core
 from aislewise.operators.sampling import assign_minibatches, is_validation_row, split_off_test
 from aislewise.queries.inputs import CORE, log_interactions, sides_sql
 from aislewise.queries.learning import init_embeddings, neural_fit_early_stopping
+from aislewise.session import concurrently
 from tests.support import Stopped, plain_score, random_network, rated, rmse, sql, tuples, vectors_of
 
 QUICK = TrainingSettings(embedding_dim=4, learning_rate=0.02, epochs=3, batch_size=32, shards=3)
@@ -194,15 +196,17 @@ def small_core(spark, medium_shop):
             return split_off_test(core)
 
 
-def test_held_out_error_agrees_within_three_percent_at_2_8_and_32_shards(small_core):
+def test_held_out_error_agrees_within_three_percent_at_2_8_and_32_shards(spark, small_core):
     training, test = small_core
-    ratios = []
-    for shards in (2, 8, 32):
+
+    def error_ratio(shards):
         result = fit_network(training, replace(PRODUCTION_SETTINGS, shards=shards))
         scored = result.transform(test).toPandas()
         assert result.settings.shards == shards
         assert scored["prediction"].corr(scored["rating"]) > 0.1
-        ratios.append(rmse(scored) / scored["rating"].std(ddof=0))
+        return rmse(scored) / scored["rating"].std(ddof=0)
+
+    ratios = concurrently(spark, *[partial(error_ratio, shards) for shards in (2, 8, 32)])
     assert max(ratios) < min(1.02, 1.03 * min(ratios))
 
 
