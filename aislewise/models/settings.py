@@ -12,7 +12,8 @@ class TrainingSettings:
 
     `epochs` is an upper limit: training stops after `patience` epochs in a row without a new lowest
     validation error. `vector_scale` is the deviation of new random vectors. `shards` is the number
-    of tasks that train side by side; there are more if a shard would not fit in a task.
+    of tasks that train side by side; there are more if a shard would not fit in a task. Their
+    copies are averaged `merges` times per epoch; more come closer to one machine, at one job each.
     """
 
     embedding_dim: int = 32
@@ -24,6 +25,7 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     vector_scale: float = 1.0
     shards: int = 4
+    merges: int = 1
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

@@ -92,10 +92,11 @@ def test_stopping_rule(losses, epochs_run, best):
     assert (stop, best_epoch(losses[:stop])) == (epochs_run, best)
 
 
-def test_one_shard_is_plain_minibatch_adam(spark):
+@pytest.mark.parametrize("merges", [1, 3])
+def test_one_shard_is_plain_minibatch_adam(spark, merges):
     network, users, items = random_network(spark, 41, 23)
     rows = planted(spark, 100)
-    settings = replace(QUICK, epochs=2, shards=1, learning_rate=0.001)
+    settings = replace(QUICK, epochs=2, shards=1, learning_rate=0.001, merges=merges)
     trained, _ = train_further(network, rows, settings)
 
     layers = DenseLayers(*[matrix.copy() for matrix in network.layers])
