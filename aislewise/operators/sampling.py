@@ -21,34 +21,43 @@ DEFAULT_TEST_FRACTION = 0.2
 DEFAULT_VALIDATION_FRACTION = 0.1
 DEFAULT_BATCH_SIZE = 256
 
-# Each counting pass settles this many hex digits of the cut-off, and returns 16 ** 3 counts.
+# Each counting pass settles this many hex digits of the cut-off, with 16 ** 3 counts.
 _DIGITS_PER_PASS = 3
+# The first pass also settles up to this many that were guessed right, with as many counts for each.
+_GUESSED_DIGITS = 6
 
 
-def is_among_first(rows: DataFrame, order: Column, how_many: Callable[[int], int]) -> Column:
-    """A condition that holds for the first `how_many(n)` of n rows by a unique hex digest."""
+def is_among_first(
+    rows: DataFrame, order: Column, how_many: Callable[[int], int], likely_share: float = 0.0
+) -> Column:
+    """A condition that holds for the first `how_many(n)` of n rows by a unique hex digest.
+
+    Digests are uniform, so `likely_share`, the part of the rows that will be chosen, foretells
+    about half of the digits that the cut-off needs. A wrong guess costs passes, never exactness.
+    """
     digests = rows.select(order.alias("digest"))
-    prefix, wanted = "", None
+    guess = f"{int(likely_share * 16**_GUESSED_DIGITS):0{_GUESSED_DIGITS}x}"
+    matches = [F.col("digest").startswith(guess[: n + 1]) for n in range(_GUESSED_DIGITS)]
+    buckets = _count_prefixes(digests, sum(match.cast("int") for match in matches))
+    total = sum(size for _, size in buckets)
+    wanted = min(how_many(total), total)
+    if wanted in (0, total):
+        return F.lit(wanted > 0)
     while True:
-        buckets = (
-            digests.groupBy(F.substring("digest", 1, len(prefix) + _DIGITS_PER_PASS))
-            .count()
-            .collect()
-        )
-        if wanted is None:
-            total = sum(size for _, size in buckets)
-            wanted = min(how_many(total), total)
-            if wanted in (0, total):
-                return F.lit(wanted > 0)
-        for prefix, size in sorted(buckets):
+        for prefix, size in buckets:
             if wanted <= size:
                 break
             wanted -= size
         if wanted == size:
             return F.substring(order, 1, len(prefix)) <= prefix
-        if len(prefix) % _DIGITS_PER_PASS:
+        buckets = _count_prefixes(digests.where(F.col("digest").startswith(prefix)), len(prefix))
+        if buckets == [(prefix, size)]:
             raise ValueError("Cannot choose an exact number of rows: their keys are not unique")
-        digests = rows.select(order.alias("digest")).where(F.col("digest").startswith(prefix))
+
+
+def _count_prefixes(digests: DataFrame, known_digits: Column | int) -> list[tuple[str, int]]:
+    prefix = F.substring("digest", 1, known_digits + _DIGITS_PER_PASS)
+    return sorted(digests.groupBy(prefix).count().collect())
 
 
 def sample_users(
@@ -66,7 +75,7 @@ def sample_users(
     users = materialize(rows.select("user_id").distinct())
     if users.count > size:
         order = digest("sample", seed, "user_id")
-        rows = rows.where(is_among_first(users.df, order, lambda _: size))
+        rows = rows.where(is_among_first(users.df, order, lambda _: size, size / users.count))
     users.discard()
     return rows
 
@@ -82,7 +91,8 @@ def is_test_row(
 ) -> Column:
     """A condition that holds for exactly `ceil(fraction * n)` of the rows."""
     share = _exact(fraction)
-    return is_among_first(rows, digest("split", seed, "row_id"), lambda n: math.ceil(share * n))
+    order = digest("split", seed, "row_id")
+    return is_among_first(rows, order, lambda n: math.ceil(share * n), fraction)
 
 
 def is_validation_row(
@@ -91,7 +101,7 @@ def is_validation_row(
     """A condition that holds for exactly `floor(fraction * n)` of the rows, at least for one."""
     share = _exact(fraction)
     order = digest("val", seed, "row_id")
-    return is_among_first(rows, order, lambda n: max(1, math.floor(share * n)))
+    return is_among_first(rows, order, lambda n: max(1, math.floor(share * n)), fraction)
 
 
 def split_off_test(

@@ -1,14 +1,18 @@
 import math
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.functions.seeded import digest
+from aislewise.operators import sampling
 from aislewise.operators.indexing import decode_ids, preprocess, reindex
 from aislewise.operators.interactions import EventColumns, weigh_events
 from aislewise.operators.ratings import binarize, scale_min_max
 from aislewise.operators.sampling import (
     assign_minibatches,
     assign_subsets,
+    is_among_first,
     is_test_row,
     sample_users,
 )
@@ -101,6 +105,17 @@ def test_subsets_have_exact_sizes(spark, n, n_test, n_validation):
     assert members.get("train", set()) == set(range(n)) - test - validation
 
 
+def test_a_right_guess_saves_a_pass_and_a_wrong_one_changes_no_row(spark):
+    rows, order = spark.range(50_000).toDF("row_id"), digest("split", 42, "row_id")
+    expected, passes = sorted(by_digest("split", range(50_000))[:10_000]), {}
+    for share in (0.0, 0.2, 0.9):
+        with patch.object(sampling, "_count_prefixes", wraps=sampling._count_prefixes) as counting:
+            chosen = is_among_first(rows, order, lambda n: n // 5, share)
+        assert values(rows.where(chosen), "row_id") == expected
+        passes[share] = counting.call_count
+    assert passes == {0.0: 2, 0.2: 1, 0.9: 2}
+
+
 def test_splitting_refuses_repeated_row_ids(spark):
     with pytest.raises(ValueError, match="not unique"):
         is_test_row(spark.range(10).select(F.lit(1).alias("row_id")))
