@@ -12,6 +12,8 @@ is left as it is, and taking one backslash away restores the original.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import KeyedTable, lookup
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line feed inside a role, where a real one would end the message's head.
 _ROLE_BREAK = "<|newline|>"
@@ -101,6 +103,24 @@ def chat_digests(segments: DataFrame) -> DataFrame:
     )
 
 
+def audit_chats(turns: DataFrame, *, segment_turns: int = 256) -> DataFrame:
+    """Format `turns` and give the `chat_digests` of the result. Odd rows: as in `format_chats`.
+
+    A conversation that lies within segment 0, as nearly all do, is digested in the task that
+    formats it, so its texts cross one shuffle. Only the others are gathered a second time.
+    """
+    # Unlike `conv_id`, its hash is never null, so every conversation can be joined on it.
+    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    in_first = F.col("turn").between(0, segment_turns - 1).eqNullSafe(True)
+    spread = KeyedTable.computed(keyed.where(~in_first).select("key").distinct(), "key")
+
+    def digested(some: DataFrame) -> DataFrame:
+        return chat_digests(format_chats(some, segment_turns=segment_turns))
+
+    compact = lookup(keyed, spread, how="left_anti").repartition("conv_id")
+    return digested(compact).union(digested(lookup(keyed, spread, how="left_semi")))
+
+
 def escape(text: Column) -> Column:
     """The text without any `<|`."""
     return F.regexp_replace(text, r"<(?=\\*\|)", r"<\\")

@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 
 from aislewise.llm import corpus
-from aislewise.llm.chat import chat_digests, format_chats
+from aislewise.llm.chat import audit_chats, chat_digests, format_chats
 from aislewise.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import plan_of, tuples
@@ -62,6 +62,16 @@ def test_any_turns_read_back_exactly(spark, segment_turns):
     rows += rows[:20] + [(99, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     digests = chat_digests(format_chats(turns(spark, rows), segment_turns=segment_turns))
     assert tuples(digests.drop("formatted_chars")) == plain_digests(rows)
+    assert tuples(audit_chats(turns(spark, rows), segment_turns=segment_turns)) == tuples(digests)
+
+
+def test_audit_needs_no_broadcast_and_no_python(spark, as_if_large):
+    # Made-up turns, half of them in one conversation.
+    rows = [(n % 2 * n, 0 if n % 2 else n, "assistant", f"text {n}") for n in range(400)]
+    audit = audit_chats(turns(spark, rows), segment_turns=8)
+    assert tuples(audit.drop("formatted_chars")) == plain_digests(rows)
+    assert not any(step in plan_of(audit) for step in ("Python", "Arrow", "Pandas"))
+    assert tuples(audit_chats(turns(spark, []))) == []
 
 
 def test_huge_conversation_is_formatted_in_bounded_segments(spark):
