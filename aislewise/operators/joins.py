@@ -9,7 +9,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    FloatType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from aislewise.operators.skew import HotKeys, find_hot_keys
 from aislewise.sources.scratch import Materialized, materialize
@@ -20,6 +28,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_VARIABLE_WIDTH = StringType, BinaryType, ArrayType, MapType, StructType
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -33,16 +42,32 @@ def fixed_width_bytes(n_rows: int, n_columns: int) -> int:
 
 
 def _total_bytes(df: DataFrame) -> Column:
-    row = F.lit(fixed_width_bytes(1, len(df.columns))).cast("long")
-    for field in df.schema:
-        if isinstance(field.dataType, ArrayType):
-            element = 4 if isinstance(field.dataType.elementType, FloatType) else _FIELD_BYTES
-            row += _ROW_OVERHEAD_BYTES + element * F.zeroifnull(F.array_size(field.name))
-        elif isinstance(field.dataType, StringType):
-            row += F.zeroifnull(F.octet_length(field.name))
+    extra = [_extra_bytes(F.col(field.name), field.dataType) for field in df.schema]
+    row = sum(extra, F.lit(fixed_width_bytes(1, len(df.columns))).cast("long"))
     return F.zeroifnull(F.sum(row))
 
 
+def _extra_bytes(value: Column, kind: DataType) -> Column | int:
+    """What a value takes beyond its own field, however deeply it is nested."""
+    if not isinstance(kind, _VARIABLE_WIDTH):
+        return 0
+    if isinstance(kind, StructType):
+        extra = [_extra_bytes(value[field.name], field.dataType) for field in kind]
+        return sum(extra, F.lit(fixed_width_bytes(1, len(kind))))
+    if isinstance(kind, MapType):
+        of_keys = _extra_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return of_keys + _extra_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        element = kind.elementType
+        width = 4 if isinstance(element, FloatType) else _FIELD_BYTES
+        fields = _ROW_OVERHEAD_BYTES + width * F.zeroifnull(F.array_size(value)).cast("long")
+        if not isinstance(element, _VARIABLE_WIDTH):
+            return fields
+        whole = F.aggregate(value, fields, lambda total, each: total + _extra_bytes(each, element))
+        return F.zeroifnull(whole)
+    return F.zeroifnull(F.octet_length(value)).cast("long")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with at most one row per key, and a proven upper bound on its size."""

@@ -46,6 +46,22 @@ def test_measured_size_covers_strings_and_arrays(spark):
     assert KeyedTable.computed(wide, "id").size_bytes >= 10 * (1000 + 8 * 500)
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "binary(text)",
+        "array(text, NULL)",
+        "struct(id, text)",
+        "map(id, text)",
+        "struct(array(struct(binary(text))))",
+    ],
+)
+def test_measured_size_covers_bytes_and_nested_values(spark, value):
+    texts = spark.range(20).selectExpr("id", "repeat('é', 5000) AS text")
+    half_null = texts.selectExpr("id", f"IF(id < 10, {value}, NULL) AS value")
+    assert 100_000 < KeyedTable.computed(half_null, "id").size_bytes < 105_000
+
+
 def test_evenly_spread_keys_are_not_hot(rows, as_if_large):
     by_key, by_id = find_hot_keys(rows, ["key"], ["id"])
     assert len(by_key.hashes) == 2 and not by_id.hashes
