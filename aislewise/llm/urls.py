@@ -9,17 +9,42 @@ _PATH = _SCHEME + r"[^/?#]*([^?#]*)"
 _QUERY = r"^[^?#]*\?([^#]*)"
 # Empty query parameters, and those that only track where a visitor came from.
 _NOISE = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)?(=.*)?$"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that mean the same whether they are escaped or not (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def canonical_url(url: Column | str) -> Column:
     """Host, path and query, as web archives compare them; null for a null or blank URL.
 
     The host is lower-cased and the parameters are sorted. Scheme, credentials, `www.`, default
-    port, trailing slashes, tracking parameters and fragment are dropped.
+    port, trailing slashes, tracking parameters and fragment are dropped. Needless escapes are
+    decoded, the others upper-cased, and the path's `.` and `..` are resolved.
     """
     trimmed = F.trim(url)
-    parameters = F.split(F.regexp_extract(trimmed, _QUERY, 1), "&")
+    parameters = F.split(_plain_escapes(F.regexp_extract(trimmed, _QUERY, 1)), "&")
     query = F.array_join(F.sort_array(F.filter(parameters, lambda p: ~p.rlike(_NOISE))), "&")
     host = F.lower(F.regexp_extract(trimmed, _HOST, 1))
-    path = F.rtrim(F.regexp_extract(trimmed, _PATH, 1), F.lit("/"))
+    written = F.regexp_extract(trimmed, _PATH, 1)
+    resolved = F.when(trimmed.rlike(r"%|/\."), _without_dots(_plain_escapes(written)))
+    path = F.rtrim(resolved.otherwise(written), F.lit("/"))
     return F.when(trimmed != "", F.rtrim(F.concat(host, path, F.lit("?"), query), F.lit("?")))
+
+
+def _plain_escapes(text: Column) -> Column:
+    def normalised(part: Column) -> Column:
+        escape, rest = F.substring(part, 1, 3), F.substr(part, F.lit(4))
+        character = F.decode(F.unhex(F.substring(part, 2, 2)), "ISO-8859-1")
+        plain = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(escape))
+        return F.when(part.rlike(f"^{_ESCAPE}"), F.concat(plain, rest)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), normalised), "")
+
+
+def _without_dots(path: Column) -> Column:
+    def follow(before: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(before, r"/[^/]*\z", "")
+        child = F.concat(before, F.lit("/"), segment)
+        return F.when(segment == ".", before).when(segment == "..", parent).otherwise(child)
+
+    return F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), F.lit(""), follow)

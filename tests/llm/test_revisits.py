@@ -5,9 +5,11 @@ from datetime import UTC, datetime, timedelta
 from aislewise.llm.revisits import resolve_revisits, with_payloads
 from aislewise.llm.urls import canonical_url
 from aislewise.llm.warc import parse_warc, read_warc
+from aislewise.operators.joins import BROADCAST_BYTES
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
-from tests.support import settings, tuples, values
+from tests.support import plan_of, settings, tuples, values
 
 # All archives here are made up, some of them broken on purpose.
 URL = "http://example.org/a"
@@ -55,6 +57,10 @@ def test_canonical_urls(spark):
         "HTTPS://me@WWW.Example.ORG:443/A/?utm_source=x&b=2&a=1#top": "example.org/A?a=1&b=2",
         " http://example.org.?gclid=1& ": "example.org",
         "example.org:8080/a#b?c": "example.org:8080/a",
+        "http://example.org/a/./b/../%7ec%2fd%c3%A9?%62=%3d": "example.org/a/~c%2Fd%C3%A9?b=%3D",
+        "http://example.org/../a/%2E%2e/.b//c": "example.org/.b//c",
+        "http://example.org/100%/%zz%2541%4": "example.org/100%/%zz%2541%4",
+        "http://example.org?%61": "example.org?a",
         " ": None,
         None: None,
     }
@@ -94,6 +100,16 @@ def test_only_permitted_headers_are_merged_and_the_payload_can_be_added(spark):
     assert tuples(resolved, "headers", "payload") == [(merged, b"page")]
 
 
+def test_payloads_beyond_the_limit_are_not_broadcast(spark):
+    body = "x" * 100_000
+    table = records(spark, record("1", 200, 0, body=body), record("2", 304, 1))
+    resolved = materialize(resolve_revisits(table)).df
+    with settings(spark, {BROADCAST_BYTES: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = with_payloads(resolved, table)
+        assert "Broadcast" not in plan_of(joined)
+        assert values(joined, "payload") == [body.encode()]
+
+
 def test_as_of_join_equals_searching_all_responses_though_a_url_spans_tasks(spark):
     rng = random.Random(0)
     urls, seconds = ["", *["hot"] * 12, *"abcdefgz"], [None, *range(60)]
