@@ -5,7 +5,8 @@ finished. So a change is seen wholly or not at all, repeating it is harmless, an
 the size of the change, not that of the table. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ class AppendTable:
 
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the finished commits, ascending."""
-        return self._finished("commit", before)
+        return sorted(self._newest_first("commit", before))
 
     def next_commit(self) -> int:
         """The number after the last finished commit, 0 for a new table."""
-        return max(self.commits(), default=-1) + 1
+        return next(self._newest_first("commit", None), -1) + 1
 
     def has_commit(self, number: int) -> bool:
         """Whether the commit has finished."""
@@ -52,10 +53,15 @@ class AppendTable:
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:010d}"
 
-    def _finished(self, kind: str, before: int | None) -> list[int]:
-        markers = files.matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        numbers = [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
-        return sorted(number for number in numbers if before is None or number < before)
+    def _newest_first(self, kind: str, before: int | None) -> Iterator[int]:
+        """The finished numbers. After one listing, only the folders asked for are looked into."""
+        folders = files.matching_paths(self.spark, f"{self.path}/{kind}-*[0-9]")
+        numbers = sorted((int(folder.rsplit("-", 1)[1]) for folder in folders), reverse=True)
+        earlier = (number for number in numbers if before is None or number < before)
+        return (number for number in earlier if is_finished(self.spark, self._folder(kind, number)))
+
+    def _latest(self, kind: str, before: int | None) -> list[int]:
+        return list(islice(self._newest_first(kind, before), 1))
 
     def _scan(self, kind: str, numbers: list[int], schema: str) -> DataFrame:
         if not numbers:
@@ -68,7 +74,7 @@ class ReplacedTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given commit."""
-        return self._scan("commit", self.commits(before)[-1:], self.schema)
+        return self._scan("commit", self._latest("commit", before), self.schema)
 
 
 class UpsertTable(AppendTable):
@@ -108,8 +114,9 @@ class UpsertTable(AppendTable):
         Only the changes are grouped by key; the large base is just filtered against them.
         """
         schema = f"{self.schema}, _commit bigint, _deleted boolean"
-        commits = self.commits(before)
-        snapshot = self._finished("snapshot", before)[-1:]
+        snapshot = self._latest("snapshot", before)
+        covered = max(snapshot, default=-1)
+        commits = sorted(takewhile(lambda n: n > covered, self._newest_first("commit", before)))
         first = snapshot or commits[:1]
         rows = self._scan("snapshot" if snapshot else "commit", first, schema)
         later = [number for number in commits if number > first[0]]

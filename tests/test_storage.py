@@ -1,10 +1,11 @@
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.session import concurrently
-from aislewise.sources import files
+from aislewise.sources import commits, files
 from aislewise.sources.commits import AppendTable, UpsertTable
 from aislewise.sources.scratch import materialize, scratch_path, scratch_scope
 from aislewise.sources.tables import load_table, small_table, table_path, write_table
@@ -93,3 +94,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_reading_looks_into_no_commit_before_the_last_snapshot(spark, tmp_path):
+    schema = "key int, value int"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=4)
+    for number in range(6):
+        table.commit(number, small_table(spark, [(number % 3, number)], schema))
+    with patch.object(commits, "is_finished", wraps=commits.is_finished) as looking:
+        assert tuples(table.read()) == [(0, 3), (1, 4), (2, 5)]
+    assert {int(call.args[1][-10:]) for call in looking.call_args_list} == {4, 5}
