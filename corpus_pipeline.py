@@ -3,8 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that
 the stage before it kept. The first four return rows of `docs` unchanged, extra columns included,
 and no rows give no rows. Models are fitted on the stage's own input.
+
+    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm import corpus
@@ -16,7 +20,10 @@ from aislewise.llm.queries import BYTE_TOKENIZER, END_ID
 from aislewise.llm.shingles import Similarity
 from aislewise.llm.tokenizing import tokenizer_file
 from aislewise.llm.toxicity import drop_toxic, fit_toxicity
-from aislewise.sources.scratch import materialize
+from aislewise.session import build_session
+from aislewise.sources import files
+from aislewise.sources.scratch import materialize, release_scratch, scratch_scope
+from aislewise.sources.tables import is_finished, read_table, table_path, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +73,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = stored.df, stored
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's table below `output_dir`. Returns their row counts.
+
+    A run that was stopped goes on at its first unfinished stage. `ValueError` if `output_dir`
+    overlaps the corpus, or was begun with other input files, whose stages would be stale.
+    """
+    files.require_apart(spark, output_dir, data_dir)
+    docs = corpus.load(spark, data_dir, "documents")
+    inputs = [table_path(data_dir, name) for name in ("documents", "labels", "benchmark")]
+    for path in inputs:
+        files.require_path(spark, path)
+    receipt, receipt_path = {"inputs": files.fingerprint(spark, *inputs)}, f"{output_dir}/run.json"
+    begun = files.read_json(spark, receipt_path)
+    if begun != receipt and any(files.list_names(spark, output_dir)):
+        raise ValueError(f"{output_dir} holds something other than a run on these input files")
+    files.write_json(spark, receipt_path, receipt)
+
+    counts = {}
+    for name, stage in STAGES:
+        path = f"{output_dir}/{name}"
+        if not is_finished(spark, path):
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, data_dir), path)
+        docs = read_table(spark, path)
+        counts[name] = docs.count()
+    return counts
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets one table per stage; give it again to resume")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        for name, count in run_into(spark, arguments.data_dir, arguments.output_dir).items():
+            print(f"{name}: {count} rows")
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
