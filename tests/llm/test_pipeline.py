@@ -6,7 +6,7 @@ from aislewise.llm import corpus
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table, table_path
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import tuples, values
+from tests.support import Stopped, tuples, values
 
 
 def write_corpus(spark, folder, **tables):
@@ -56,3 +56,27 @@ def test_most_of_a_corpus_ends_up_in_nearly_full_sequences(spark, small_shop):
     n_docs, n_sequences, n_ids = corpus_pipeline.run(spark, small_shop).agg(*counts).first()
     assert 0.6 < n_docs / corpus.load(spark, small_shop, "documents").count() < 0.9
     assert n_ids / n_sequences == pytest.approx(1024, rel=0.03)
+
+
+def test_stopped_run_goes_on_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    docs = [(n, prose(n, 9), "aa", None, None) for n in range(5)]
+    folder = write_corpus(spark, tmp_path / "corpus", documents=docs)
+    output, seen = str(tmp_path / "output"), []
+
+    def drop_first(spark, docs, _):
+        seen.append(docs.count())
+        if seen == [5, 4]:
+            raise Stopped
+        return docs.where(F.col("doc_id") > min(values(docs, "doc_id")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run_into(spark, folder, output)
+    assert corpus_pipeline.run_into(spark, folder, output) == {"one": 4, "two": 3}
+    assert seen == [5, 4, 4]
+
+    other = write_corpus(spark, tmp_path / "other", documents=docs[:2])
+    with pytest.raises(ValueError, match="these input files"):
+        corpus_pipeline.run_into(spark, other, output)
+    with pytest.raises(ValueError, match="overlaps"):
+        corpus_pipeline.run_into(spark, folder, f"{folder}/output")
