@@ -7,21 +7,35 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.session import shuffle_partitions
 from aislewise.sources.scratch import Materialized, materialize
 
 Order = Sequence[Column | str]
 
+# Up to this rank, Spark itself cuts each group short in every task before the shuffle.
+_LIMITED_IN_TASKS = 1000
+# Longer lists are merged this many at a time.
+_FAN_IN = 256
+
 
 def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows, of each group if `by` is given, with `rank` from 1.
 
-    For a `k` of up to 1,000, Spark applies the limit in each task before the shuffle, so even a
-    huge group sends at most `k` rows per task.
+    Even a huge group reaches its last task as no more than `k` rows from each of the others.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+
+    def ranked(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("rank", rank)
+
     if not by:
-        return df.orderBy(*order).limit(k).withColumn("rank", rank)
-    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+        return ranked(df.orderBy(*order).limit(k))
+    n_lists = shuffle_partitions(df.sparkSession) if k > _LIMITED_IN_TASKS else 1
+    while n_lists > 1:
+        salt = F.pmod(F.xxhash64(*df.columns), n_lists)
+        df = ranked(df, *by, salt).where(F.col("rank") <= k).drop("rank")
+        n_lists = -(-n_lists // _FAN_IN)
+    return ranked(df, *by).where(F.col("rank") <= k)
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: str | None = None) -> DataFrame:

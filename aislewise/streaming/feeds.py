@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aislewise.session import default_settings
 from aislewise.sources import files
 from aislewise.sources.commits import AppendTable
 from aislewise.sources.scratch import scratch_scope
@@ -86,15 +87,8 @@ class Feed:
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query, which copies the session's settings, and leave those as they were."""
-    with _changing_settings:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _changing_settings, default_settings(spark, _STATE_SETTINGS):
+        return writer.start()
 
 
 def replay(table: DataFrame, folder: str, order: Sequence[str] = STORAGE_ORDER) -> Feed:
