@@ -1,5 +1,8 @@
 """NumPy helpers for ragged data: many lists kept end to end, with an array of their bounds."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -47,6 +50,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small natural numbers, ascending, with the places where it occurs."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    for start, end in pairwise(run_bounds(narrow[order]).tolist()):
+        yield int(narrow[order[start]]), order[start:end]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     mixed = values ^ (values >> 30)

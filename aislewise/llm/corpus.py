@@ -35,9 +35,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def held_out() -> Column:
-    """Whether a document is in the fifth that is kept for evaluation. One without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def held_out(folds: int = 5) -> Column:
+    """Whether a document is in the fold that is kept for evaluation. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:

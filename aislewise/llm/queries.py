@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm import corpus
+from aislewise.llm.collocations import frequent_phrases, top_collocations
 from aislewise.llm.decontamination import as_completions, find_contamination
 from aislewise.llm.jaccard_join import similarity_classes
+from aislewise.llm.kneser_ney import fit_ngram_model, score_texts
 from aislewise.llm.language import fit_languages, identify_languages
 from aislewise.llm.packing import pack_documents, piece_digests
 from aislewise.llm.quality import assess_quality, fit_line_model
@@ -77,5 +79,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs, fit_line_model(judged, corpus.load(spark, data_dir, "pages")))
 
 
-def _with_fold(results: DataFrame) -> DataFrame:
-    return results.select("doc_id", corpus.held_out().alias("held_out"), *results.columns[1:])
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability and perplexity under a trigram model of nine in ten."""
+    docs, folds = corpus.load(spark, data_dir, "documents"), 10
+    model = fit_ngram_model(docs.where(~corpus.held_out(folds)), scratch_path(spark, "ngrams"))
+    trained_on = F.lit(model.scorer.n_tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    return _with_fold(score_texts(docs, model).select(*columns), folds)
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    return top_collocations(frequent_phrases(corpus.load(spark, data_dir, "documents")))
+
+
+def _with_fold(results: DataFrame, folds: int = 5) -> DataFrame:
+    return results.select("doc_id", corpus.held_out(folds).alias("held_out"), *results.columns[1:])

@@ -7,6 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(2 << 20))
 
 
+def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path within it."""
+    scheme, rest = uri.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def binary_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Lists of numbers as one binary value each, which Spark moves far faster than an array."""
     offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))

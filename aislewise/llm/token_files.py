@@ -20,7 +20,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from aislewise.llm import simple8b
 from aislewise.llm.arrays import bounds_of, run_bounds
 from aislewise.llm.simple8b import BLOCK_IDS
-from aislewise.llm.tasks import Shared, binary_lists, chunks, valid_text
+from aislewise.llm.tasks import Shared, arrow_path, binary_lists, chunks, valid_text
 from aislewise.llm.tokenizing import shared_encoder
 from aislewise.session import shuffle_partitions
 from aislewise.sources import files
@@ -155,14 +154,6 @@ class _FileDraft:
         self._uncoded = self._uncoded[n_ids:]
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the path within it."""
-    scheme, rest = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _drafts(
     batches: Iterator[pa.RecordBatch], encoder: Shared, end_id: int, file_ids: int
 ) -> Iterator[_FileDraft]:
@@ -181,7 +172,7 @@ def _drafts(
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Shared, end_id: int, file_ids: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+    file_system, path = arrow_path(folder)
     part, written = TaskContext.get().partitionId(), 0
     for number, draft in enumerate(_drafts(batches, encoder, end_id, file_ids)):
         name = f"ids-{part:07d}-{number:05d}-{uuid.uuid4().hex}.s8b"
@@ -194,7 +185,7 @@ def _write_partition(
 
 
 def _read_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+    file_system, path = arrow_path(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with file_system.open_input_file(f"{path}/{entry['name']}") as source:
             file = TokenFile(source)

@@ -1,14 +1,18 @@
 """Made-up texts, and plain single-machine versions of what the corpus operators compute."""
 
+import hashlib
 import random
 import re
 import zlib
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aislewise.llm.corpus import SCHEMAS
 from aislewise.llm.tokenizing import tokenizer_file
 from aislewise.sources.tables import small_table
 
@@ -89,3 +93,36 @@ def plain_classes(texts, width, percent):
             low, high = sorted(component[[one, other]])
             component[component == high] = low
     return list(zip(range(len(sets)), map(len, sets), component.tolist(), n_links))
+
+
+def conversations(spark, rows):
+    return with_clashing_columns(small_table(spark, rows, SCHEMAS["conversations"]))
+
+
+def plain_dialogues(rows):
+    """Each conversation's roles and texts, in order."""
+    filled = [(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows]
+    filled.sort(key=lambda row: [(value is not None, value) for value in row])
+    return {conv_id: [row[2:] for row in own] for conv_id, own in groupby(filled, itemgetter(0))}
+
+
+def plain_trie(dialogues):
+    """The rows of the prefix trie, from a list of members for every prefix."""
+    members = defaultdict(list)
+    for conv_id, said in sorted(dialogues.items()):
+        for depth in range(len(said) + 1):
+            members[tuple(said[:depth])].append(conv_id)
+    n_children = Counter(prefix[:-1] for prefix in members if prefix)
+    n_leaves, saved = Counter(), Counter()
+    for prefix, ids in members.items():
+        for depth in range(len(prefix) + 1):
+            n_leaves[prefix[:depth]] += not n_children[prefix]
+            saved[prefix[:depth]] += (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+
+    def row(prefix, ids):
+        ends = ",".join(str(conv_id) for conv_id in ids if len(dialogues[conv_id]) == len(prefix))
+        counts = len(ids), n_children[prefix], n_leaves[prefix], saved[prefix]
+        parent = members[prefix[:-1]][0] if prefix else None
+        return ids[0], len(prefix), parent, *counts, hashlib.sha256(ends.encode()).hexdigest()
+
+    return sorted(row(prefix, ids) for prefix, ids in members.items())
