@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: functions of `(spark, data_dir)` with production settings."""
+"""Ready-made corpus queries with production settings, most of them of `(spark, data_dir)`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from aislewise.llm.kneser_ney import fit_ngram_model, score_texts
 from aislewise.llm.language import fit_languages, identify_languages
 from aislewise.llm.packing import pack_documents, piece_digests
 from aislewise.llm.quality import assess_quality, fit_line_model
+from aislewise.llm.revisits import resolve_revisits
 from aislewise.llm.sharding import assign_shards
 from aislewise.llm.shingles import Similarity
 from aislewise.llm.token_files import read_token_files, write_token_files
 from aislewise.llm.tokenizing import token_count, tokenizer_file
 from aislewise.llm.toxicity import fit_toxicity, score_toxicity
+from aislewise.llm.warc import parse_warc
 from aislewise.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -23,6 +25,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 
+def archived_revisits(archives: DataFrame) -> DataFrame:
+    """Every not-modified capture in a table of web archives, resolved, and any damage in them."""
+    return resolve_revisits(parse_warc(archives))
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Simple-8b token files and describe each as it reads back."""
     docs, folder = corpus.load(spark, data_dir, "documents"), scratch_path(spark, "tokens")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.urls import canonical_url
+from aislewise.llm.warc import DAMAGED
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources.scratch import materialize
 
@@ -42,6 +43,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `mismatch`: a validator differs, so the server meant a version that the archive lacks.
     - `unverified`: there are validators, but none that both sides have.
     - `no_original`: no full response is strictly earlier, or the URL or date is null.
+    - `damaged`: this row reports a stretch of an archive that could not be read.
 
     `original_id`, `original_date`, `payload_digest` and `payload_bytes` describe the response
     found. Of responses with the same date, the greatest `record_id` wins. A repeated record counts
@@ -50,11 +52,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     is_revisit = (F.col("warc_type") == "revisit") | _is_response(304)
     no_headers = F.array().cast(records.schema["headers"].dataType)
-    captures = records.where(is_revisit | _is_full()).select(
+    is_damaged = F.col("warc_type").eqNullSafe(DAMAGED)
+    captures = records.where(is_revisit | _is_full() | is_damaged).select(
         "record_id",
         "target_uri",
         "warc_date",
-        "payload_digest",
+        # A revisit record has the digest of the original, but a 304 response that of its own body.
+        F.when(~_is_response(304), F.col("payload_digest")).alias("payload_digest"),
+        is_damaged.alias("is_damaged"),
         F.coalesce("headers", no_headers).alias("headers"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         _is_full().alias("is_full"),
@@ -135,7 +140,8 @@ def _outcome() -> Column:
     verdict = F.least(agree, F.col("payload_digest") == F.col("original.payload_digest"))
     without_any = F.coalesce(etag, stored_etag, modified, stored_modified).isNull()
     return (
-        F.when(F.col("original").isNull(), "no_original")
+        F.when(F.col("is_damaged"), DAMAGED)
+        .when(F.col("original").isNull(), "no_original")
         .when(F.coalesce(verdict, without_any), "resolved")
         .when(verdict.isNull(), "unverified")
         .otherwise("mismatch")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?"
-_HOST = _SCHEME + r"(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::(?:80|443)?)?(?:[/?#]|$)"
+_HOST = _SCHEME + r"(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::(?:{port})?)?(?:[/?#]|$)"
 _PATH = _SCHEME + r"[^/?#]*([^?#]*)"
 _QUERY = r"^[^?#]*\?([^#]*)"
 # Empty query parameters, and those that only track where a visitor came from.
@@ -17,14 +17,15 @@ _UNRESERVED = "[A-Za-z0-9._~-]"
 def canonical_url(url: Column | str) -> Column:
     """Host, path and query, as web archives compare them; null for a null or blank URL.
 
-    The host is lower-cased and the parameters are sorted. Scheme, credentials, `www.`, default
-    port, trailing slashes, tracking parameters and fragment are dropped. Needless escapes are
-    decoded, the others upper-cased, and the path's `.` and `..` are resolved.
+    The host is lower-cased and the parameters are sorted. The scheme and its default port,
+    credentials, `www.`, trailing slashes, tracking parameters and fragment are dropped. Needless
+    escapes are decoded, the others upper-cased, and the path's `.` and `..` are resolved.
     """
     trimmed = F.trim(url)
     parameters = F.split(_plain_escapes(F.regexp_extract(trimmed, _QUERY, 1)), "&")
     query = F.array_join(F.sort_array(F.filter(parameters, lambda p: ~p.rlike(_NOISE))), "&")
-    host = F.lower(F.regexp_extract(trimmed, _HOST, 1))
+    secure, plain = (F.regexp_extract(trimmed, _HOST.format(port=port), 1) for port in (443, 80))
+    host = F.lower(F.when(trimmed.rlike("(?i)^https:"), secure).otherwise(plain))
     written = F.regexp_extract(trimmed, _PATH, 1)
     resolved = F.when(trimmed.rlike(r"%|/\."), _without_dots(_plain_escapes(written)))
     path = F.rtrim(resolved.otherwise(written), F.lit("/"))

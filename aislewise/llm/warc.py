@@ -1,19 +1,23 @@
-"""Reading web archives (WARC, ISO 28500) into a table with one row per record."""
+"""Reading web archives (WARC, ISO 28500) into a table with one row per record.
+
+An archive is streamed, so a task holds one record at a time. Reading goes on after damage: at the
+next gzip member if the compression is broken, and else at the next line that starts a record.
+"""
 
-import gzip
-import io
 import re
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.llm.tasks import arrow_path
 from aislewise.sources.tables import arrow_schema
 
 DAMAGED = "damaged"
+DEFAULT_RECORD_BYTES = 128 << 20
 
 _RECORD = (
     "record_id string, warc_type string, target_uri string, warc_date string, "
@@ -21,66 +25,171 @@ _RECORD = (
     "headers array<struct<name string, value string>>, payload binary"
 )
 _BATCH_BYTES = 8 << 20
+_READ_BYTES = 1 << 16
+_HEAD_BYTES = 1 << 20
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+
 _FIELD = re.compile(r"^([^:\s]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
 _HEAD_END = re.compile(rb"\n\r?\n")
+_VERSION = re.compile(rb"WARC/\d\.\d\d?\r?\n")
+_AFTER_BLOCK = re.compile(rb"(\r?\n){2}|\s*(WARC/|\Z)")
+_VISIBLE = re.compile(rb"\S")
+# No match of these patterns, nor the gzip magic, needs more bytes than this.
+_LOOKAHEAD = 16
+
 
+def read_warc(spark: SparkSession, path: str, record_bytes: int = DEFAULT_RECORD_BYTES) -> DataFrame:
+    """The records of the plain or gzipped archives at `path`, as `parse_warc` describes them.
+
+    Only the paths pass through Spark. Tasks open the files, of any size, through PyArrow.
+    """
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped archives at `path`, each of under 2 GB."""
-    return parse_warc(spark.read.format("binaryFile").load(path))
+    def opened(row: dict) -> pa.NativeFile:
+        file_system, within = arrow_path(row["name"])
+        return file_system.open_input_file(within)
 
+    listing = spark.read.format("binaryFile").load(path).select(F.col("path").alias("name"))
+    return _parse(listing, opened, record_bytes)
 
-def parse_warc(archives: DataFrame) -> DataFrame:
-    """The records of each archive in the binary column `content`.
+
+def parse_warc(archives: DataFrame, record_bytes: int = DEFAULT_RECORD_BYTES) -> DataFrame:
+    """The records of each archive in the binary column `content`; none for a null or empty one.
 
     `status`, `headers` and `payload` are those of the HTTP response that a record holds; any other
-    record's block is its payload. An unreadable date is null. Where an archive is damaged or cut
-    short, one row with the `warc_type` "damaged" stands for its rest. A null or empty one has no
-    rows.
+    record's block is its payload. An unreadable date is null. A stretch that is damaged or cut short,
+    or a record that claims over `record_bytes`, gives one row with the `warc_type` "damaged", whose
+    `record_id` says in which archive, after how many rows, and why.
     """
+    content = F.coalesce("content", F.lit(b""))
+    named = archives.select(F.hex(F.xxhash64(content)).alias("name"), content.alias("content"))
+    return _parse(named, lambda row: pa.BufferReader(row["content"]), record_bytes)
+
+
+def _parse(archives: DataFrame, opened: Callable, record_bytes: int) -> DataFrame:
     schema = arrow_schema(_RECORD)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for row in _records(content.as_py() or b""):
-                rows.append(row)
-                size += 1024 + len(row.get("payload", b""))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+        for archive in (archive for batch in batches for archive in batch.to_pylist()):
+            with opened(archive) as source:
+                for row in archive_records(source, archive["name"], record_bytes):
+                    rows.append(row)
+                    size += 1024 + len(row.get("payload", b""))
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    records = archives.select("content").mapInArrow(parse, _RECORD)
+    records = archives.mapInArrow(parse, _RECORD)
     return records.withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for line in iter(stream.readline, b""):
-            if line.startswith(b"WARC/"):
-                yield _record(stream)
-            elif line.strip():
-                raise ValueError("Not the start of a record")
-    except (ValueError, KeyError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"warc_type": DAMAGED}
-
-
-def _record(stream: BinaryIO) -> dict:
-    lines = []
-    while (line := stream.readline()).strip():
-        lines.append(line)
-    named = {name.lower(): value for name, value in _fields(b"".join(lines), "utf-8")}
-    length = int(named["content-length"])
-    block = stream.read(max(length, 0))
-    if len(block) != length:
-        raise EOFError("The record is cut short")
-
+def archive_records(source: pa.NativeFile, name: str, record_bytes: int) -> Iterator[dict]:
+    """Within a task: the rows of one archive."""
+    is_gzipped = source.read_at(2, 0) == _GZIP_MAGIC[:2]
+    source.seek(0)
+    chunks = _inflated(source) if is_gzipped else iter(lambda: source.read(_READ_BYTES), b"")
+    n_rows, in_damage = 0, False
+    for first in chunks:
+        for found in _Stretch(chain([first], chunks)).records(record_bytes):
+            was_in_damage, in_damage = in_damage, isinstance(found, str)
+            if in_damage:
+                found = {"warc_type": DAMAGED, "record_id": f"{name}, after {n_rows} rows: {found}"}
+            if not (in_damage and was_in_damage):
+                n_rows += 1
+                yield found
+
+
+def _inflated(source: pa.NativeFile) -> Iterator[bytes | None]:
+    """The content of successive gzip members, and `None` wherever one is broken."""
+    data = b""
+    while data := data or source.read(_READ_BYTES):
+        start, member = source.tell() - len(data), zlib.decompressobj(zlib.MAX_WBITS | 16)
+        try:
+            while not member.eof:
+                data = data or source.read(_READ_BYTES)
+                content = member.decompress(data, _HEAD_BYTES)
+                if not (data or content):
+                    raise EOFError
+                yield content
+                data = member.unused_data or member.unconsumed_tail
+        except (zlib.error, EOFError):
+            yield None
+            source.seek(_next_member(source, start + 1))
+            data = b""
+
+
+def _next_member(source: pa.NativeFile, start: int) -> int:
+    for offset in range(start, source.size(), _READ_BYTES):
+        if (found := source.read_at(_READ_BYTES + _LOOKAHEAD, offset).find(_GZIP_MAGIC)) >= 0:
+            return offset + found
+    return source.size()
+
+
+class _Stretch:
+    """An archive's content up to its end or the next break, buffered only as far as needed."""
+
+    def __init__(self, chunks: Iterator[bytes | None]):
+        self._chunks, self._data, self._is_broken = chunks, bytearray(), False
+
+    def records(self, record_bytes: int) -> Iterator[dict | str]:
+        """Each record, or what is wrong in its place."""
+        while self._skip_to(_VISIBLE):
+            try:
+                yield self._take_record(record_bytes)
+            except ValueError as problem:
+                yield str(problem)
+                del self._data[:1]
+                self._skip_to(_VERSION)
+        if self._is_broken:
+            yield "broken compression"
+
+    def _take_record(self, record_bytes: int) -> dict:
+        data = self._data
+        self._fill(_LOOKAHEAD)
+        if not _VERSION.match(data):
+            raise ValueError("not the start of a record")
+        while not (head := _HEAD_END.search(data)):
+            if len(data) > _HEAD_BYTES or not self._fill(len(data) + 1):
+                raise ValueError("a header without an end")
+        start = head.end()
+        if _VERSION.search(data, 1, start):
+            raise ValueError("a header that is cut short")
+        named = {name.lower(): value for name, value in _fields(data[:start], "utf-8")}
+        length = named.get("content-length", "")
+        if not (length.isdecimal() and int(length) <= record_bytes):
+            raise ValueError(f"no length of up to {record_bytes} bytes")
+        end = start + int(length)
+        self._fill(end + _LOOKAHEAD)
+        if len(data) < end or not _AFTER_BLOCK.match(data, end):
+            raise ValueError("a block that does not have its length")
+        block = bytes(data[start:end])
+        del data[:end]
+        return _record(named, block)
+
+    def _fill(self, size: int) -> bool:
+        """Buffer so many bytes, if there are as many."""
+        if len(self._data) < size and not self._is_broken:
+            for chunk in self._chunks:
+                self._is_broken = chunk is None
+                self._data += chunk or b""
+                if self._is_broken or len(self._data) >= size:
+                    break
+        return len(self._data) >= size
+
+    def _skip_to(self, pattern: re.Pattern) -> bool:
+        while not (found := pattern.search(self._data)):
+            del self._data[:-_LOOKAHEAD]
+            if not self._fill(len(self._data) + 1):
+                self._data.clear()
+                return False
+        del self._data[: found.start()]
+        return True
+
+
+def _record(named: dict[str, str], block: bytes) -> dict:
     status, headers, payload = _STATUS.match(block), [], block
     if status:
         head, payload, *_ = *_HEAD_END.split(block, maxsplit=1), b""

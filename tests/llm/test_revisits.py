@@ -1,10 +1,14 @@
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+
+from aislewise.llm.queries import archived_revisits
 from aislewise.llm.revisits import resolve_revisits, with_payloads
 from aislewise.llm.urls import canonical_url
-from aislewise.llm.warc import parse_warc, read_warc
+from aislewise.llm.warc import archive_records, parse_warc, read_warc
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import small_table
@@ -39,19 +43,62 @@ def test_plain_gzipped_and_damaged_archives_are_read(spark, tmp_path):
     body = "é\r\n\r\nWARC/1.1\r\n" + "x" * 1_000_000
     first = record("1", 200, 0, "A: b,", " c", "A:d", body=body)
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(record("2", 304, 1)))
-    (tmp_path / "b.warc").write_bytes(record("3", 404, None) + first[:-900])
+    (tmp_path / "b c.warc").write_bytes(record("3", 404, None) + first[:-900])
     read = read_warc(spark, str(tmp_path))
+    damage = f"file:{tmp_path}/b c.warc, after 1 rows: a block that does not have its length"
     assert tuples(read, "record_id", "warc_type", "status", "headers", "payload") == [
-        (None, "damaged", None, None, None),
         ("1", "response", 200, [("A", "b, c"), ("A", "d")], body.encode()),
         ("2", "revisit", 304, [], b""),
         ("3", "response", 404, [], b""),
+        (damage, "damaged", None, None, None),
     ]
     assert values(
         records(spark, None, b"", b"junk", b"\x1f\x8bjunk"), "warc_type"
     ) == ["damaged"] * 2
 
 
+def test_records_after_damage_are_resolved_and_the_damage_is_reported(spark):
+    lost, zipped = record("lost", 200, 1, body="x" * 300), gzip.compress
+    spoiled = [
+        (bytes, b"a junk line\r\n"),
+        (bytes, lost[:60]),
+        (bytes, lost[:-200]),
+        (bytes, lost.replace(b"Content-Length: ", b"Content-Length: 99999999")),
+        (bytes, lost.replace(b"Content-Length: 3", b"Content-Length: ")),
+        (zipped, b"junk between members"),
+        (zipped, zipped(lost)[:90]),
+        (zipped, zipped(lost)[:-8] + b"checksum"),
+    ]
+    archives = [
+        pack(record("full", 200, 0, url=n)) + damage + pack(record(n, 304, 2, url=n))
+        for n, (pack, damage) in enumerate(spoiled)
+    ]
+    found = archived_revisits(small_table(spark, zip(archives), "content binary"))
+    resolved = tuples(found.where("outcome != 'damaged'"), "record_id", "outcome", "original_id")
+    assert resolved == [(str(n), "resolved", "full") for n in range(len(spoiled))]
+    assert found.where("outcome = 'damaged'").count() == len(spoiled)
+
+
+def test_large_gzipped_archive_is_read_in_little_memory(tmp_path):
+    member = gzip.compress(record("1", 200, 0, body="page " * 200_000) * 50)
+    (tmp_path / "large.warc.gz").write_bytes(member * 8)
+    tracemalloc.start()
+    with pa.OSFile(f"{tmp_path}/large.warc.gz") as source:
+        n_bytes = sum(len(row["payload"]) for row in archive_records(source, "large", 1 << 27))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes == 400_000_000 and peak < 16_000_000
+
+
+def test_304_stored_as_a_response_resolves_despite_the_digest_of_its_empty_body(spark):
+    full, unchanged = (
+        record(status, status, status, 'ETag: "1"', fields=[f"WARC-Payload-Digest: sha1:{status}"])
+        for status in (200, 304)
+    )
+    table = records(spark, full + unchanged.replace(b"Type: revisit", b"Type: response"))
+    assert tuples(resolve_revisits(table), "outcome", "payload_digest") == [("resolved", "sha1:200")]
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTPS://me@WWW.Example.ORG:443/A/?utm_source=x&b=2&a=1#top": "example.org/A?a=1&b=2",
@@ -61,6 +108,9 @@ def test_canonical_urls(spark):
         "http://example.org/../a/%2E%2e/.b//c": "example.org/.b//c",
         "http://example.org/100%/%zz%2541%4": "example.org/100%/%zz%2541%4",
         "http://example.org?%61": "example.org?a",
+        "http://example.org:80/a": "example.org/a",
+        "http://example.org:443/a": "example.org:443/a",
+        "https://example.org:80/a": "example.org:80/a",
         " ": None,
         None: None,
     }
