@@ -12,7 +12,8 @@ is left as it is, and taking one backslash away restores the original.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.functions.numeric import floor_div
+from aislewise.llm.turns import TURN_ORDER, split_by_length
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line feed inside a role, where a real one would end the message's head.
@@ -27,26 +28,17 @@ def format_chats(
 ) -> DataFrame:
     """`conv_id, segment, formatted, loss_spans` from rows of `conv_id, turn, role, text`.
 
-    A conversation gives one row for each range of `segment_turns` turn numbers that it uses, so
-    even a huge one is never gathered in one place. Its text is that of its segments in order.
-    `loss_spans` lists `start, length`, in code points from 0, for each text of `loss_role`.
+    A conversation gives one row for every `segment_turns` of its turns, so even a huge one is never
+    gathered in one place. Its text is that of its segments in order, wherever they are cut: a message
+    can go on in the next. `loss_spans` lists `start, length`, in code points from 0 of the segment,
+    for each text of `loss_role`.
 
-    A null text or role is empty. A null turn comes before all others, in a null segment, and rows
-    without a `conv_id` form one conversation. Rows with the same turn are ordered by role and text,
-    and repeated rows are all kept. Other columns are ignored, and no rows give none.
+    A null text or role is empty, and a very long text stays whole. A null turn comes before all
+    others, and rows without a `conv_id` form one conversation. Rows with the same turn are ordered by
+    role and text, and repeated rows are all kept. Other columns are ignored, and no rows give none.
     """
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    ordered = F.sort_array(F.collect_list(F.struct("turn", *filled))).alias("turns")
-    segments = turns.select("conv_id", "turn", "role", "text").groupBy("conv_id", segment)
-    messages = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn).alias("messages")
-    merged = segments.agg(ordered).select("conv_id", "segment", messages)
-    return merged.select(
-        "conv_id",
-        "segment",
-        F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
-        _loss_spans(F.col("messages"), loss_role).alias("loss_spans"),
-    )
+    whole, cut = _segments(turns, segment_turns)
+    return _formatted(whole.union(cut), loss_role)
 
 
 def parsed_turns(formatted: Column | str = "formatted") -> Column:
@@ -84,41 +76,30 @@ def chat_digests(segments: DataFrame) -> DataFrame:
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    parsed = segments.withColumn("turns", parsed_turns())
-    listing = F.array_join(F.transform("turns", listed), "").alias("listing")
-    part = F.struct("segment", listing, masked_text().alias("masked"))
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
-    masked = F.array_join("parts.masked", "")
-    return whole.select(
+    part = F.struct("segment", "formatted", masked_text().alias("masked"))
+    gathered = segments.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    joined = [F.array_join(f"parts.{name}", "").alias(name) for name in ("formatted", "masked")]
+    parsed = gathered.select("conv_id", *joined).withColumn("turns", parsed_turns())
+    return parsed.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.listing", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", listed), ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 
-def audit_chats(turns: DataFrame, *, segment_turns: int = 256) -> DataFrame:
+def audit_chats(
+    turns: DataFrame, *, loss_role: str = "assistant", segment_turns: int = 256
+) -> DataFrame:
     """Format `turns` and give the `chat_digests` of the result. Odd rows: as in `format_chats`.
 
-    A conversation that lies within segment 0, as nearly all do, is digested in the task that
-    formats it, so its texts cross one shuffle. Only the others are gathered a second time.
+    A conversation of one segment, as nearly all are, is digested in the task that formats it, so its
+    texts cross one shuffle. Only the others are gathered a second time.
     """
-    # Unlike `conv_id`, its hash is never null, so every conversation can be joined on it.
-    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
-    in_first = F.col("turn").between(0, segment_turns - 1).eqNullSafe(True)
-    spread = KeyedTable.computed(keyed.where(~in_first).select("key").distinct(), "key")
-
-    def digested(some: DataFrame) -> DataFrame:
-        return chat_digests(format_chats(some, segment_turns=segment_turns))
-
-    compact = lookup(keyed, spread, how="left_anti").repartition("conv_id")
-    return digested(compact).union(digested(lookup(keyed, spread, how="left_semi")))
+    whole, cut = (_formatted(some, loss_role) for some in _segments(turns, segment_turns))
+    return chat_digests(whole).union(chat_digests(cut))
 
 
 def escape(text: Column) -> Column:
@@ -135,6 +116,45 @@ def _literally(text: str) -> str:
     return rf"\Q{text}\E"
 
 
+def _segments(turns: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """`conv_id, segment, turns, role_before, role_after`, of the whole and the cut conversations."""
+    if size < 1:
+        raise ValueError("A segment must hold at least one turn")
+    short, long = split_by_length(turns, size)
+    turn, no_role = F.struct(*TURN_ORDER), F.lit(None).cast("string")
+    whole = short.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    # A turn at the edge of a segment also shows its role to the segment beyond that edge.
+    place, side = F.col("position") % size, F.col("side")
+    sides = F.array_compact(F.array(F.lit(0), F.when(place == 0, -1), F.when(place == size - 1, 1)))
+    segment = (floor_div(F.col("position"), size) + side).alias("segment")
+    cut = long.withColumn("side", F.explode(sides)).groupBy("conv_id", segment).agg(
+        F.sort_array(F.collect_list(F.when(side == 0, turn))).alias("turns"),
+        F.max(F.when(side == 1, F.col("role"))).alias("role_before"),
+        F.max(F.when(side == -1, F.col("role"))).alias("role_after"),
+    )
+    whole = whole.select("conv_id", F.lit(0).cast("long"), "turns", no_role, no_role)
+    return whole.toDF(*cut.columns), cut.where(F.size("turns") > 0)
+
+
+def _formatted(segments: DataFrame, loss_role: str) -> DataFrame:
+    messages = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn)
+    merged = segments.withColumn("messages", messages)
+
+    def framed(message: Column, place: Column) -> Column:
+        goes_back = (place == 0) & (message["role"] == F.col("role_before"))
+        goes_on = (place == F.size("messages") - 1) & (message["role"] == F.col("role_after"))
+        head = F.when(goes_back, SEPARATOR).otherwise(_head(message))
+        return message.withField("head", head).withField("foot", F.when(goes_on, "").otherwise(END))
+
+    return merged.withColumn("messages", F.transform("messages", framed)).select(
+        "conv_id",
+        "segment",
+        F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
+        _loss_spans(F.col("messages"), loss_role).alias("loss_spans"),
+    )
+
+
 def _add_turn(messages: Column, turn: Column) -> Column:
     last, text = F.try_element_at(messages, F.lit(-1)), escape(turn["text"])
     continued = last.withField("texts", F.array_append(last["texts"], text))
@@ -151,7 +171,7 @@ def _head(message: Column) -> Column:
 
 
 def _rendered(message: Column) -> Column:
-    return F.concat(_head(message), F.array_join(message["texts"], SEPARATOR), F.lit(END))
+    return F.concat(message["head"], F.array_join(message["texts"], SEPARATOR), message["foot"])
 
 
 def _loss_spans(messages: Column, loss_role: str) -> Column:
@@ -167,7 +187,7 @@ def _loss_spans(messages: Column, loss_role: str) -> Column:
 
         return F.aggregate(
             message["texts"],
-            moved(cursor, F.length(_head(message))),
+            moved(cursor, F.length(message["head"])),
             past_text,
             lambda inner: moved(inner, len(END) - len(SEPARATOR)),
         )
