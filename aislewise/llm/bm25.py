@@ -23,6 +23,22 @@ _BOUNDS_AT_ONCE = 1 << 19
 _SLACK = 1e-7
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 weighs by: all items' number and mean length, and how many hold some `terms`."""
+
+    n_items: int
+    mean_length: float
+    terms: np.ndarray
+    n_holders: np.ndarray
+
+    def idf(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of each of these terms."""
+        order = np.argsort(self.terms)
+        n_holders = self.n_holders[order[np.searchsorted(self.terms, terms, sorter=order)]]
+        return np.log(1 + (self.n_items - n_holders + 0.5) / (n_holders + 0.5))
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Posting lists by term, cut into blocks that each cover `block_items` item numbers.
@@ -43,17 +59,25 @@ class Bm25Index:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, lengths: np.ndarray, block_items: int = 4) -> "Bm25Index":
-        """Index items from the hashes of their terms, end to end. There must be at least one."""
+    def of(
+        cls,
+        hashes: np.ndarray,
+        lengths: np.ndarray,
+        block_items: int = 4,
+        collection: Collection | None = None,
+    ) -> "Bm25Index":
+        """Index items from the hashes of their terms, end to end. There must be at least one.
+
+        They may be just a part of a `collection`, and then score as they would in an index of all.
+        """
         vocabulary, term_of_word = np.unique(hashes, return_inverse=True)
         n_items = len(lengths)
         occurrences = term_of_word * n_items + owners_of(lengths)
         postings, counts = np.unique(occurrences, return_counts=True)
         term, item = np.divmod(postings, n_items)
-        n_holders = np.bincount(term)[term]
-        idf = np.log(1 + (n_items - n_holders + 0.5) / (n_holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[item] / lengths.mean())
-        weights = idf * counts * (K1 + 1) / (counts + damping)
+        whole = collection or Collection(n_items, lengths.mean(), vocabulary, np.bincount(term))
+        damping = K1 * (1 - B + B * lengths[item] / whole.mean_length)
+        weights = whole.idf(vocabulary)[term] * counts * (K1 + 1) / (counts + damping)
         weights /= np.bincount(item, weights)[item]
 
         n_ranges = -(-n_items // block_items)

@@ -1,9 +1,9 @@
 """Finding benchmark items in training texts: BM25 retrieval, then a check of the wording.
 
 Every text is cut into overlapping passages, twice as long as the longest item, so that any copy of
-an item lies wholly in one. Each passage queries the index of the items. A retrieved item has leaked
-if enough of the words of its question or of its answer lie in three-word runs that the passage has
-too.
+an item lies wholly in one. Each passage queries an index in which an item's question and its answer
+are entries of their own. A retrieved question or answer has leaked if enough of its words lie in
+three-word runs that the passage has too.
 """
 
 import math
@@ -13,12 +13,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import owners_of, ranges
-from aislewise.llm.bm25 import Bm25Index
+from aislewise.llm.bm25 import Bm25Index, Collection
 from aislewise.llm.tasks import Shared, per_text, valid_text
 from aislewise.llm.text import terms, window_hashes
 from aislewise.operators.joins import KeyedTable, lookup
@@ -26,39 +25,49 @@ from aislewise.sources.scratch import materialize
 
 _RUN_WORDS = 3
 _SHORTEST_STRIDE = 32
-_LEAK = "item_id bigint, bm25 double, question_overlap double, answer_overlap double"
+_FIGURES = "bm25", "question_overlap", "answer_overlap"
+_LEAK = f"item_id bigint, leaked string, {', '.join(f'{name} double' for name in _FIGURES)}"
+# The verdict, by whether the question and the answer have leaked.
+_VERDICTS = {(True, True): "both", (True, False): "question", (False, True): "answer"}
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a leak, and how large an index may be.
 
-    `min_bm25` is the share of an item's own score that retrieves it, and `min_overlap` the share of
-    its question or answer that confirms it. An index goes to every executor, so a suite of over
-    `index_bytes` of text is indexed in parts, each with its own pass over the corpus.
+    `min_bm25` is the share of an entry's own score that retrieves it, and `min_overlap` the share of
+    a question or answer that confirms it. A match of under `min_words` words proves nothing. An
+    index goes to every executor, so a suite of over `index_bytes` is indexed in parts, each with its
+    own pass over the corpus; that changes no result.
     """
 
     min_bm25: float = 0.5
     min_overlap: float = 0.7
+    min_words: int = 8
     index_bytes: int = 16 << 20
 
+    def __post_init__(self):
+        if min(vars(self).values()) <= 0:
+            raise ValueError("All limits must be positive")
+
 
 @dataclass(frozen=True)
 class LeakFinder:
-    """Indexed items with their words."""
+    """Indexed entries, and the words of the items that they belong to."""
 
     index: Bm25Index
+    item_of_entry: np.ndarray
     item_ids: list[int | None]
     words: np.ndarray
     bounds: np.ndarray
     question_words: np.ndarray
+    stride: int
     rules: LeakRules
 
-    def leaks(self, strings: pa.Array) -> list[list[dict]]:
-        """For each text, its leaked items with the figures of their best passage."""
-        words = terms(strings)
+    def leaks(self, strings: pa.Array) -> list[list[tuple]]:
+        """For each text, its leaked items with the verdict and figures of their best passage."""
+        words, stride = terms(strings), self.stride
         hashes = words.hashes()
-        stride = max(_SHORTEST_STRIDE, np.diff(self.bounds).max())
         n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
         text = owners_of(n_passages)
         starts = words.bounds[text] + ranges(0, n_passages) * stride
@@ -71,24 +80,26 @@ class LeakFinder:
         queries = owners_of(n_known), numbers[known][ranges(firsts, n_known)]
 
         best = [{} for _ in strings]
-        for passage, item, score in self.index.search(*queries, self.rules.min_bm25):
-            question, answer = self._overlaps(item, hashes[starts[passage] : ends[passage]])
-            if max(question, answer) >= self.rules.min_overlap:
-                of_text, figures = best[text[passage]], (question + answer, score, question, answer)
-                of_text[item] = max(figures, of_text.get(item, figures))
-        return [self._listed(of_text) for of_text in best]
-
-    def _overlaps(self, item: int, passage: np.ndarray) -> list[float]:
+        for passage, entry, score in self.index.search(*queries, self.rules.min_bm25):
+            item = self.item_of_entry[entry]
+            if verified := self._verify(item, hashes[starts[passage] : ends[passage]]):
+                of_text, ranked = best[text[passage]], (sum(verified[1:]), round(score, 9), verified)
+                of_text[item] = max(ranked, of_text.get(item, ranked))
+        return [
+            [(self.item_ids[item], v[0], score, *v[1:]) for item, (_, score, v) in of_text.items()]
+            for of_text in best
+        ]
+
+    def _verify(self, item: int, passage: np.ndarray) -> tuple[str, float, float] | None:
+        """The verdict and both overlaps, if the passage has enough of the item."""
         words = self.words[self.bounds[item] : self.bounds[item + 1]]
         width = min(_RUN_WORDS, len(words))
         found = np.isin(window_hashes(words, width), window_hashes(passage, width))
-        covered = np.convolve(found, np.ones(width)) > 0
-        parts = np.split(covered, [self.question_words[item]])
-        return [float(part.mean()) if part.size else 0.0 for part in parts]
-
-    def _listed(self, figures: dict[int, tuple]) -> list[dict]:
-        names = "item_id", "bm25", "question_overlap", "answer_overlap"
-        return [dict(zip(names, (self.item_ids[item], *own[1:]))) for item, own in figures.items()]
+        parts = np.split(np.convolve(found, np.ones(width)) > 0, [self.question_words[item]])
+        overlaps = [float(part.mean()) if part.size else 0.0 for part in parts]
+        leaked = tuple(overlap >= self.rules.min_overlap for overlap in overlaps)
+        evidence = sum(part.sum() for part, counts in zip(parts, leaked) if counts)
+        return (_VERDICTS[leaked], *overlaps) if evidence >= self.rules.min_words else None
 
 
 def as_completions(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
@@ -104,19 +115,25 @@ def as_completions(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFra
     )
 
 
+def too_short_to_judge(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """`item_id, n_words` for the items that no text can be shown to have taken."""
+    counted = _with_words(items).select("item_id", F.size("words").alias("n_words"))
+    return counted.where(F.col("n_words") < rules.min_words)
+
+
 def find_contamination(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """`doc_id, contaminated, n_leaks` for every row, and the figures of its best leak.
+    """`doc_id, contaminated, n_leaks` for every row, and the details of its best leak.
 
-    `items` has `item_id, question, answer`. The figures are
-    `bm25, question_overlap, answer_overlap` and `item_id`; of equally good leaks, the best has the
-    lowest id. With one index, nothing is shuffled.
+    `items` has `item_id, question, answer`. The details are `bm25, question_overlap, answer_overlap`,
+    the `item_id`, and what has `leaked`: the `question`, the `answer` or `both`. Of equally good
+    leaks, the best has the lowest id. With one index, no text is shuffled.
 
-    Without a leak, as for a null or empty text, the figures are 0 and `item_id` is null. Repeated
-    rows and null ids pass through, and other columns are ignored. A null question or answer is
-    empty, an item without words is never found, a repeated item counts once, and no items leave all
-    clean.
+    A very long text is searched to its end. Without a leak, as for a null or empty text, the figures
+    are 0 and the rest is null. Repeated rows and null ids pass through, and other columns are
+    ignored. A null question or answer is empty, an item that is `too_short_to_judge` is never found,
+    a repeated item counts once, and no items leave all clean.
     """
     found = _with_leaks(docs.select("doc_id", "text"), items, rules)
 
@@ -124,27 +141,28 @@ def find_contamination(
         negated = -(leak["question_overlap"] + leak["answer_overlap"])
         return F.struct(negated.alias("negated"), leak.alias("leak"))
 
-    best, figures = F.col("best.leak"), ("bm25", "question_overlap", "answer_overlap")
+    best = F.col("best.leak")
     return found.withColumn("best", F.array_min(F.transform("leaks", best_first))).select(
         "doc.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_leaks"),
-        *(F.coalesce(best[name], F.lit(0.0)).alias(name) for name in figures),
-        best["item_id"].alias("item_id"),
+        *(F.coalesce(best[name], F.lit(0.0)).alias(name) for name in _FIGURES),
+        *(best[name].alias(name) for name in ("item_id", "leaked")),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The rows, unchanged, into which no item has leaked."""
+    """The rows, unchanged, in which `find_contamination` finds no question and no answer."""
     return _with_leaks(docs, items, rules).where(F.size("leaks") == 0).select("doc.*")
 
 
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """Every row as the struct `doc`, with the `leaks` of all parts of the suite."""
     by_part, digest = _leaks_by_part(items, rules), F.xxhash64("text").alias("digest")
-    found = docs.select(F.struct("*").alias("doc"), digest, next(by_part).alias("leaks"))
+    first = next(by_part, F.array().cast(f"array<struct<{_LEAK}>>"))
+    found = docs.select(F.struct("*").alias("doc"), digest, first.alias("leaks"))
     hits = (docs.select(digest, leaks.alias("more")).where("size(more) > 0") for leaks in by_part)
     stored = [materialize(of_part.dropDuplicates(["digest"])).df for of_part in hits]
     if not stored:
@@ -157,25 +175,74 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFram
     return lookup(found, more, how="left").withColumn("leaks", everything)
 
 
+def _with_words(items: DataFrame) -> DataFrame:
+    """`item_id, words, n_asked` per distinct item: the hashes of its words, the question's first."""
+
+    def hashed(strings: pa.Array) -> dict:
+        words = terms(strings)
+        bounds, hashes = words.bounds.astype(np.int32), words.hashes().view(np.int64)
+        return {"words": pa.ListArray.from_arrays(bounds, hashes)}
+
+    question, answer = (
+        per_text(hashed, "words array<bigint>", name)["words"] for name in ("question", "answer")
+    )
+    words, n_asked = F.concat(question, answer).alias("words"), F.size(question).alias("n_asked")
+    return items.select(F.col("item_id").cast("long"), words, n_asked).distinct()
+
+
+def _entries(rules: LeakRules) -> Column:
+    """An item's question and answer, if they could prove a leak alone, or else both as one."""
+    n_asked = F.col("n_asked")
+    parts = F.array(F.slice("words", 1, n_asked), F.slice("words", n_asked + 1, F.size("words")))
+    telling = F.filter(parts, lambda part: F.size(part) >= rules.min_words)
+    return F.when(F.size(telling) > 0, telling).otherwise(F.array("words"))
+
+
 def _leaks_by_part(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
-    texts = [valid_text(name).alias(name) for name in ("question", "answer")]
-    distinct = items.select(F.col("item_id").cast("long"), *texts).distinct()
-    item_bytes = F.octet_length("question") + F.octet_length("answer") + 32
-    n_parts = math.ceil((distinct.agg(F.sum(item_bytes)).first()[0] or 1) / rules.index_bytes)
+    """Term weights and passages follow from the whole suite, however it is cut into parts."""
+    judged = _with_words(items).where(F.size("words") >= rules.min_words)
+    suite = materialize(
+        judged.withColumn("entries", _entries(rules)),
+        n_entries=F.sum(F.size("entries")),
+        n_words=F.sum(F.size(F.flatten("entries"))),
+        longest=F.max(F.size("words")),
+        n_bytes=F.zeroifnull(F.sum(8 * F.size("words") + 32)),
+    )
+    n_entries, n_words, longest, n_bytes = map(
+        suite.metrics.get, ("n_entries", "n_words", "longest", "n_bytes")
+    )
+    distinct_terms = F.transform("entries", lambda entry: F.array_distinct(entry))
+    held = suite.df.select(F.explode(F.flatten(distinct_terms)))
+    holders = held.toDF("term").groupBy("term").count()
+    n_parts = math.ceil(n_bytes / rules.index_bytes)
     for part in range(n_parts):
-        yield _leaks(distinct.where(F.pmod(F.xxhash64(*distinct.columns), n_parts) == part), rules)
-
-
-def _leaks(items: DataFrame, rules: LeakRules) -> Column:
-    table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
-    question, answer = table["question"].combine_chunks(), table["answer"].combine_chunks()
-    words = terms(pc.binary_join_element_wise(question, answer, " "))
-    if not words.starts.size:
-        return F.array().cast(f"array<struct<{_LEAK}>>")
-    hashes, ids = words.hashes(), table["item_id"].to_pylist()
-    index, n_asked = Bm25Index.of(hashes, words.counts), terms(question).counts
-    finder = Shared(
-        items.sparkSession, LeakFinder(index, ids, hashes, words.bounds, n_asked, rules)
+        own = suite.df.where(F.pmod(F.xxhash64("item_id", "words"), n_parts) == part)
+        if table := own.orderBy("item_id").toArrow():
+            own_terms = own.select(F.explode("words").alias("term"))
+            counts = holders.join(own_terms, "term", "left_semi").toArrow()
+            hashes, n_holders = (column.to_numpy() for column in counts.columns)
+            collection = Collection(n_entries, n_words / n_entries, hashes.view(np.uint64), n_holders)
+            finder = _finder(table, collection, max(_SHORTEST_STRIDE, longest), rules)
+            yield _leaks(Shared(items.sparkSession, finder))
+    suite.discard()
+
+
+def _finder(items: pa.Table, collection: Collection, stride: int, rules: LeakRules) -> LeakFinder:
+    words, by_item = items["words"].combine_chunks(), items["entries"].combine_chunks()
+    entries = by_item.flatten()
+    of_entries, of_items = (lists.flatten().to_numpy().view(np.uint64) for lists in (entries, words))
+    return LeakFinder(
+        Bm25Index.of(of_entries, entries.value_lengths().to_numpy(), collection=collection),
+        by_item.value_parent_indices().to_numpy(),
+        items["item_id"].to_pylist(),
+        of_items,
+        words.offsets.to_numpy(),
+        items["n_asked"].to_numpy(),
+        stride,
+        rules,
     )
+
+
+def _leaks(finder: Shared) -> Column:
     fields = f"leaks array<struct<{_LEAK}>>"
     return per_text(lambda strings: {"leaks": finder.value.leaks(strings)}, fields)["leaks"]

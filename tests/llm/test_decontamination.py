@@ -12,6 +12,7 @@ from aislewise.llm.decontamination import (
     as_completions,
     drop_contaminated,
     find_contamination,
+    too_short_to_judge,
 )
 from aislewise.llm.queries import benchmark_leaks
 from aislewise.sources.tables import small_table
@@ -87,10 +88,26 @@ def test_leaks_are_found_anywhere_in_any_dress_and_shuffled_words_are_not(spark)
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [43, 44, 45])
 
 
+def test_question_and_answer_are_judged_apart_and_a_few_words_prove_nothing(spark):
+    _, question, answer = ITEMS[29]
+    brief = [(30, "The", None), (31, "which of these five words", "is the answer"), (32, question, "no")]
+    texts = [answer, question, f"{question} {answer}", "the end, no", *(row[1] for row in brief[:2])]
+    docs = documents(spark, [f"{prose(0, 50)} {text} {prose(1, 50)}" for text in texts])
+    docs = docs.union(documents(spark, ["Which of these five words is the answer?"], [6]))
+    suite = items(spark, ITEMS + brief)
+    assert tuples(find_contamination(docs, suite).dropna(), "doc_id", "item_id", "leaked") == [
+        (0, 29, "answer"),
+        (1, 29, "question"),
+        (2, 29, "both"),
+        (6, 31, "both"),
+    ]
+    assert tuples(too_short_to_judge(suite)) == [(30, 1)]
+
+
 def test_odd_rows_and_odd_items(spark):
     odd = [(None, "no id", None), (1, None, None), (2, "", "?"), (3, "twice", "")]
     odd += [(4, "Twice", "")] * 2
-    found = find_contamination(odd_documents(spark), items(spark, odd))
+    found = find_contamination(odd_documents(spark), items(spark, odd), LeakRules(min_words=1))
     assert found.count() == 12
     leaks = tuples(found.where("contaminated"), "doc_id", "n_leaks", "item_id")
     assert leaks == [(None, 1, None), (20, 2, 3), (20, 2, 3)]
@@ -104,9 +121,12 @@ def test_odd_rows_and_odd_items(spark):
 def test_suite_too_large_for_one_index_is_checked_in_parts(spark, as_if_large):
     quotes = [f"{question} {answer}" for _, question, answer in ITEMS]
     docs = documents(spark, [*quotes, " ".join(quotes), prose("clean", 500), None])
-    found = find_contamination(docs, items(spark), LeakRules(index_bytes=5000))
+    shortened = documents(spark, [quote[40:-12] for quote in quotes], range(40, 70))
+    found = find_contamination(docs.union(shortened), items(spark), LeakRules(index_bytes=5000))
+    assert tuples(found) == tuples(find_contamination(docs.union(shortened), items(spark)))
+    assert found.where("bm25 BETWEEN 0.5 AND 0.99").count() > 20
     expected = [*((n, 1, n) for n in range(30)), (30, 30, 0), (31, 0, None), (32, 0, None)]
-    assert tuples(found, "doc_id", "n_leaks", "item_id") == expected
+    assert tuples(found.where("doc_id < 40"), "doc_id", "n_leaks", "item_id") == expected
 
 
 def test_last_third_of_a_plain_item_is_its_answer(spark):
