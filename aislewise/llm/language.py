@@ -1,8 +1,9 @@
 """Language identification that treats every text as a mixture of languages.
 
 Each language is a smoothed distribution over hashed byte n-grams of lower-cased letters, counted in
-all training texts. A text is cut into short spans, each written in one unknown language, and the
-proportions of the languages are inferred from the spans' n-gram likelihoods.
+all training texts. A text is cut into short spans, each written in a single language, and the
+proportions of the languages are inferred from the spans' n-gram likelihoods. The share of the spans
+that random n-grams explain better than any language is taken to be in none that the model knows.
 """
 
 from collections import defaultdict
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import floor_div
 from aislewise.llm.arrays import bounds_of, owners_of, ranges
-from aislewise.llm.mixture import infer_mixtures, mean_posteriors
+from aislewise.llm.mixture import infer_mixtures, maximise, mean_posteriors
 from aislewise.llm.tasks import Shared, binary_lists, chunks, joined_lists, per_text, valid_text
 from aislewise.llm.text import Texts, letter_bytes
 
@@ -70,15 +71,18 @@ class LanguageModel:
         proportions, score = np.zeros((len(self.languages), len(strings))), np.zeros(len(strings))
         has_letter = np.array(pc.match_substring_regex(strings, _LETTER))
         if self.languages and has_letter.any():
-            likelihoods, n_spans = self._span_likelihoods(strings.filter(has_letter))
+            likelihoods, of_random, n_spans = self._span_likelihoods(strings.filter(has_letter))
             found = infer_mixtures(likelihoods, n_spans, self.penalty)
             # One more span, shared by all languages, lets a doubtful short text score low.
             hedged = mean_posteriors(likelihoods, n_spans, found * n_spans + 1 / len(found))
+            rivals = np.stack([np.ones_like(of_random), of_random])
+            hedged *= maximise(rivals, n_spans, np.ones((2, len(n_spans)), bool))[0][0]
             proportions[:, has_letter] = found
             score[has_letter] = hedged[found.argmax(axis=0), np.arange(len(n_spans))].clip(0, 1)
         return proportions, score
 
-    def _span_likelihoods(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _span_likelihoods(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By language and for random n-grams, relative to each span's best language; and counts."""
         buckets, bounds = _ngram_buckets(strings)
         n_places = np.diff(bounds)
         n_spans = -(-n_places // _SPAN_BYTES)
@@ -91,7 +95,9 @@ class LanguageModel:
                 logs[language] += np.add.reduceat(table[of_order], starts)
         # The orders describe the same bytes, so their evidence is averaged.
         relative = (logs - logs.max(axis=0)) / len(_ORDERS)
-        return np.exp(np.maximum(relative, -_SPAN_EVIDENCE)), n_spans
+        uniform = -np.log(_BUCKETS) * np.diff(starts, append=bounds[-1])
+        of_random = (uniform - logs.max(axis=0) / len(_ORDERS)).clip(-_SPAN_EVIDENCE, _SPAN_EVIDENCE)
+        return np.exp(np.maximum(relative, -_SPAN_EVIDENCE)), np.exp(of_random), n_spans
 
 
 def fit_languages(docs: DataFrame, *, penalty: float = 10.0) -> LanguageModel:
@@ -123,9 +129,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id, lang_pred, score, mixture` for every row, from its whole text alone. No shuffle.
 
     `mixture` lists the selected languages by falling share, and `lang_pred` is the first; of tied
-    languages, the first by name. `score` is the expected share of the text that is in it. A text
-    that is null or has no letter, and any text if the model was fitted on no rows, gets `und`, 0
-    and an empty list. Repeated rows and null ids pass through, and other columns are ignored.
+    languages, the first by name. `score` is the expected share of the text that is in it, so
+    gibberish or an unknown language gets the nearest known one and a score near 0. A text that is
+    null or has no letter, and any text if the model was fitted on no rows, gets `und`, 0 and an
+    empty list. Repeated rows and null ids pass through, and other columns are ignored.
     """
     predicted = docs.select("doc_id", model.column(docs.sparkSession).alias("language"))
     return predicted.select("doc_id", "language.*")

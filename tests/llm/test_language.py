@@ -1,6 +1,10 @@
+import re
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.llm import corpus
 from aislewise.llm.language import fit_languages, identify_languages, keep_identified
@@ -52,6 +56,47 @@ def test_planted_mixture_is_recovered(model, sizes):
     assert [part["share"] for part in mixture] == pytest.approx(shares, abs=0.03)
 
 
+def test_language_set_is_the_best_of_all_sets_by_penalised_likelihood():
+    random, subsets = np.random.default_rng(0), np.array([*product([False, True], repeat=3)][1:])
+    for _ in range(40):
+        truth = random.choice(3, 30, p=random.dirichlet([0.4] * 3))
+        likelihoods = np.exp(-random.uniform(3, 9, (3, 30)) * (np.c_[:3] != truth))
+        fits = [maximise(likelihoods, np.array([30]), np.c_[subset])[1][0] for subset in subsets]
+        best = subsets[np.argmax(fits - subsets.sum(axis=1) * (10 + np.log(30) / 2))]
+        assert ((infer_mixtures(likelihoods, np.array([30]), 10)[:, 0] > 0) == best).all()
+
+
+def test_model_equals_counting_the_ngrams_one_by_one(spark):
+    texts = {"aa": "Ta ro, ta!", "bb": "schück 7 ein"}
+
+    def shares(text, order):
+        letters = b"\0" + re.sub(rb"[^a-z\x80-\xff]", b"\0", text.lower().encode()) + b"\0" * 4
+        grams = [letters[at : at + order] for at in range(len(letters)) if any(letters[at : at + 2])]
+        buckets = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 16 for gram in grams]
+        return np.bincount(buckets, minlength=2**16) / len(grams)
+
+    own = np.array([[shares(text, order) for order in (2, 3, 4)] for text in texts.values()])
+    expected = np.log(0.98 * own + 0.02 * (own.sum(axis=0) + 2**-16) / 3)
+    fitted = fit_languages(training_rows(spark, [(text, lang) for lang, text in texts.items()]))
+    np.testing.assert_allclose(fitted.log_probabilities, expected, rtol=1e-5)
+
+
+def test_unknown_languages_and_gibberish_go_but_bilingual_texts_stay(spark, medium_shop):
+    docs = corpus.load(spark, medium_shop, "documents")
+    plain = docs.where("n_chars BETWEEN 2000 AND 4000").groupBy("lang").agg(F.min_by("text", "doc_id"))
+    known = [text[:1500] for _, text in tuples(plain)]
+    unknown = [
+        "Сегодня хорошая погода, и мы пойдём гулять в парк. " * 9,
+        "الطقس جميل اليوم وسنذهب للتنزه في الحديقة",
+        "今日は天気がいいので公園に散歩に行きます。",
+        "qzx vbn kkk wqp jjz xkq " * 20,
+    ]
+    texts = [*known, known[0] + known[1], known[2] + unknown[1], *unknown]
+    fitted, tried = fit_languages(docs), documents(spark, texts)
+    assert values(keep_identified(tried, fitted), "doc_id") == list(range(6))
+    assert set(values(identify_languages(tried, fitted), "lang_pred")) == set(fitted.languages)
+
+
 def test_prediction_does_not_depend_on_neighbouring_texts(model):
     texts = [prose(n, n % 4, lang) + " ki ri" for n in range(8) for lang in SYLLABLES]
     alone = [model.predict(pa.array([text]))["score"][0] for text in texts]
@@ -63,7 +108,7 @@ def test_odd_rows_get_a_defined_language(spark, model):
     docs = odd_documents(spark).union(documents(spark, ["× ÷ € 😀", "µ"], [9, 10]))
     predicted = identify_languages(docs, model)
     assert values(predicted.where("lang_pred = 'und' AND score = 0"), "doc_id") == [0, 1, 2, 3, 9]
-    assert predicted.where("lang_pred != 'und' AND score BETWEEN 0.01 AND 1").count() == 9
+    assert predicted.where("lang_pred != 'und' AND score > 0 AND score <= 1").count() == 9
     assert "Exchange" not in plan_of(predicted)
     kept = keep_identified(docs, model, min_score=0)
     assert (kept.columns, kept.count()) == (docs.columns, 9)
