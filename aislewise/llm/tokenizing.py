@@ -83,8 +83,11 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = " x ".join([_PROBE, *(token.content for token in added), _PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Added tokens are split off first, so the white space before one stays together.
+        self._opens_word = _SURELY_VISIBLE.copy()
+        self._opens_word[[token.encode()[0] for token in added]] = False
+        probe = " x \n\n".join([_PROBE, *added, _PROBE])
         self._may_cut = True
         self._may_cut = self.encode(pa.array([probe]))[0].tolist() == self._tokenize([probe])[0]
 
@@ -102,7 +105,7 @@ class PieceEncoder:
         if self._may_cut:
             marks = np.flatnonzero(data[1:-1] <= ord("?")) + 1
             before, mark, after = data[marks - 1], data[marks], data[marks + 1]
-            opens_word = ((mark == 0x20) | (mark == 0x0A)) & _SURELY_VISIBLE[after]
+            opens_word = ((mark == 0x20) | (mark == 0x0A)) & self._opens_word[after]
             cut[marks] = opens_word | (_CLOSING_MARK[mark] & in_range(before | 0x20, "a", "z"))
         cut[texts.bounds] = True
         cuts = np.flatnonzero(cut)

@@ -28,6 +28,24 @@ def test_group_goes_where_its_demand_meets_the_most_room():
     assert residual[:2, :2].round(9).tolist() == [[0.3, 0.1], [0.1, 0.4]]
 
 
+def test_shards_equal_placing_one_group_after_another(spark):
+    random = np.random.default_rng(1)
+    texts = [f"{n}" + "x" * random.integers(900) + " y" * random.integers(99) for n in range(90)]
+    texts += texts[:10] * 2
+    own = {text: np.array([len(text) + 1, text.count(" ") + 1, 1]) for text in texts}
+    demands = {text: n * own[text] / sum(map(own.get, texts)) for text, n in Counter(texts).items()}
+
+    def dot(one, other):
+        return sum(weight * a * b for weight, a, b in zip((64, 16, 1), one, other))
+
+    room, shard_of = [np.full(3, 1 / 4) for _ in range(4)], {}
+    for text in sorted(demands, key=lambda text: -dot(demands[text], demands[text])):
+        shard_of[text] = max(range(4), key=lambda shard: dot(demands[text], room[shard]))
+        room[shard_of[text]] -= demands[text]
+    sharded = assign_shards(documents(spark, texts), 4, word_count())
+    assert tuples(sharded, "doc_id", "shard") == list(enumerate(map(shard_of.get, texts)))
+
+
 def test_unrelated_dimensions_are_all_balanced_over_many_lanes(spark):
     random = np.random.default_rng(0)
     texts = [
