@@ -1,7 +1,5 @@
 """The tables of a corpus folder, its evaluation fold, and bounded samples to fit models on."""
 
-from itertools import accumulate
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.llm.tasks import use_small_batches, valid_text
 from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table, require_columns, table_path
 
 SCHEMAS = {
@@ -19,9 +18,6 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# No single text may take more than this share of a sample's bytes.
-_LARGEST_SHARE = 1 / 16
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a corpus folder, with any extra columns; `ValueError` if it lacks a column.
@@ -50,19 +46,36 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     return lookup(docs.select("doc_id", "text"), by_id).select(valid_text().alias("text"), "label")
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """A uniform sample of the distinct texts, whole and with their other columns, within bounds.
+def is_sampled(rows: DataFrame, max_rows: int, max_bytes: int) -> Column:
+    """A condition that picks a uniform sample of the distinct rows, and all copies of those.
 
-    Rows are taken in the order of their hashes, so the sample does not depend on partitioning. The
-    cut-off is found from the lowest hashes and their sizes, and only the chosen texts are moved.
+    Of the first `max_rows` by their hashes, each is taken if its whole `text` still fits into
+    `max_bytes`; if none does, the shortest is taken alone. So neither copies nor partitioning change
+    the sample. Only hashes and sizes are shuffled to find it.
     """
-    size = F.octet_length("text")
-    ranked = rows.where(size <= max_bytes * _LARGEST_SHARE).withColumn("_rank", F.xxhash64("*"))
-    likely = ranked.where(
-        F.col("_rank") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / (rows.count() + 1)
-    )
-    first = likely.select("_rank", size.alias("size")).distinct().orderBy("_rank").take(max_rows)
-    totals = accumulate(row["size"] for row in first)
-    fitting = [row["_rank"] for row, total in zip(first, totals) if total <= max_bytes]
-    chosen = ranked.where(F.col("_rank") <= fitting[-1]) if fitting else ranked.limit(0)
-    return chosen.distinct().orderBy("_rank").drop("_rank").toArrow()
+    rank, size = F.xxhash64(*rows.columns), F.zeroifnull(F.octet_length("text"))
+    sizes = materialize(rows.select(rank.alias("rank"), size.alias("size")).distinct())
+    is_likely = F.col("rank") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / (sizes.count + 1)
+    first = sizes.df.where(is_likely).orderBy("rank").take(max_rows)
+    sizes.discard()
+
+    chosen, room = [], max_bytes
+    for row in first:
+        if row["size"] <= room:
+            chosen.append(row["rank"])
+            room -= row["size"]
+    chosen = chosen or [row["rank"] for row in sorted(first, key=lambda row: row["size"])[:1]]
+    # Those before the first that was passed over need not be listed.
+    n_unbroken = sum(own == row["rank"] for own, row in zip(chosen, first))
+    in_unbroken = rank <= chosen[n_unbroken - 1] if n_unbroken else F.lit(False)
+    return in_unbroken | rank.isin(chosen[n_unbroken:])
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The rows that `is_sampled` picks, each once."""
+    return fetch_distinct(rows.where(is_sampled(rows, max_rows, max_bytes)))
+
+
+def fetch_distinct(sampled: DataFrame) -> pa.Table:
+    """A sample's rows, each once, in an order that no partitioning changes."""
+    return sampled.distinct().orderBy(F.xxhash64(*sampled.columns)).toArrow()

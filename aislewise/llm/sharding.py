@@ -35,9 +35,9 @@ def assign_shards(
     packed side by side, each into its share of the capacity that is left.
 
     Equal texts always share a shard, even if they overfill it; the other shards are then balanced
-    among themselves. A null text counts as empty. Repeated rows and rows without a `doc_id` get
-    slots of their own, ties go to the lowest shard, other columns are ignored, and no rows give
-    none.
+    among themselves. A very long text is never cut either. A null text counts as empty.
+    Repeated rows and rows without a `doc_id` get slots of their own, ties go to the lowest shard,
+    other columns are ignored, and no rows give none.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -76,8 +76,10 @@ class TextCnn:
         pooled = np.maximum.reduceat(responses, texts.bounds[:-1], axis=1).T
         return np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias
 
-    def gradients(self, texts: Encoded, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-        """Of the mean log loss: for the four dense parameters, and for the table rows named.
+    def gradients(
+        self, texts: Encoded, labels: np.ndarray, weights: np.ndarray | float
+    ) -> tuple[list, np.ndarray, np.ndarray]:
+        """Of the weighted log loss: for the four dense parameters, and for the table rows named.
 
         Max pooling passes the gradient to one window per text and filter.
         """
@@ -87,7 +89,7 @@ class TextCnn:
         peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in spans])
         features = np.maximum(np.take_along_axis(responses.T, peaks, 0) + self.filter_bias, 0)
 
-        errors = (sigmoid(features @ self.output + self.output_bias) - labels) / len(labels)
+        errors = (sigmoid(features @ self.output + self.output_bias) - labels) * weights
         of_peaks = errors[:, None] * self.output * (features > 0)
         windows = peaks + np.arange(len(self.filters))[:, None, None]
         of_filters = np.einsum("tf,otfd->ofd", of_peaks, vectors[windows]) * _reach(self.settings)
@@ -122,8 +124,7 @@ def train_cnn(strings: pa.Array, labels: np.ndarray, settings: CnnSettings) -> T
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(ids, settings.batch_size // 2) for ids in by_label])
-        texts = Encoded.of(strings.take(batch), settings)
-        gradients, rows, of_rows = network.gradients(texts, labels[batch])
+        gradients, rows, of_rows = _batch_gradients(network, strings, labels, batch)
         fading = 1 - step / settings.steps
         adam.step(gradients, settings.learning_rate * fading)
         for of_kind in rows:
@@ -132,6 +133,20 @@ def train_cnn(strings: pa.Array, labels: np.ndarray, settings: CnnSettings) -> T
     return network
 
 
+def _batch_gradients(
+    network: TextCnn, strings: pa.Array, labels: np.ndarray, batch: np.ndarray
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """Of a batch's mean loss. Very long texts are worked on one at a time, and each just once."""
+    drawn, times = np.unique(batch, return_counts=True)
+    strings, labels, weights = strings.take(drawn), labels[drawn], times / len(batch)
+    of_parts = (
+        network.gradients(Encoded.of(strings[part], network.settings), labels[part], weights[part])
+        for part in chunks(strings)
+    )
+    dense, rows, of_rows = zip(*of_parts)
+    return [sum(parts) for parts in zip(*dense)], np.hstack(rows), np.vstack(of_rows)
+
+
 def _reach(settings: CnnSettings) -> np.ndarray:
     """Whether each offset lies within each filter."""
     widths = np.repeat(settings.widths, settings.filters_per_width)

@@ -5,17 +5,19 @@ the logistic function of the logit less its language's threshold: 0.5 is the cut
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm.corpus import bounded_sample
+from aislewise.llm.corpus import fetch_distinct, is_sampled
 from aislewise.llm.descent import sigmoid
 from aislewise.llm.language import LanguageModel
-from aislewise.llm.tasks import Shared, per_text
+from aislewise.llm.tasks import Shared, chunks, per_text, valid_text
 from aislewise.llm.text_cnn import CnnSettings, Encoded, TextCnn, train_cnn
 from aislewise.sources.scratch import materialize
 
@@ -59,19 +61,27 @@ def fit_toxicity(
     settings: CnnSettings = CnnSettings(),
     sample_rows: int = 15_000,
     sample_bytes: int = 48 << 20,
+    folds: int = 3,
 ) -> ToxicityModel:
     """Fit a model to rows of `text, label`, where 1 means toxic and 0 clean.
 
-    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes`
-    bytes, of which up to a quarter are toxic. Thresholds are then calibrated on all labelled rows.
-    Unless both labels occur, nothing can be learned, and every text scores as the label seen; clean
-    if none.
+    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes` bytes,
+    of which up to a quarter are toxic. A very long text is learned from like any other if it fits,
+    and a label whose texts are all too long keeps its shortest. Thresholds are then calibrated on
+    all labelled texts, each scored by a network that has not seen it: for the sample, one of `folds`
+    more that are trained on the rest of it.
+
+    Repeated rows count once throughout, a null text is empty, and other labels are ignored. Unless
+    both labels occur, nothing can be learned, and every text scores as the label seen; clean if none.
     """
-    stored = materialize(labelled.select("text", "label").where(F.col("label").isin(0, 1)))
-    strings, labels = _sample(stored.df, sample_rows, sample_bytes)
+    known = labelled.where(F.col("label").isin(0, 1)).select(valid_text().alias("text"), "label")
+    stored = materialize(known)
+    in_sample = _in_sample(stored.df, sample_rows, sample_bytes)
+    strings, labels = _fetch(stored.df.where(in_sample))
     if 0 < labels.sum() < len(labels):
-        network = train_cnn(strings, labels, settings)
-        model = _calibrated(ToxicityModel(network, languages), stored.df)
+        model = ToxicityModel(train_cnn(strings, labels, settings), languages)
+        of_others = _histogram(model, stored.df.where(~in_sample))
+        model = _calibrated(model, chain(of_others, _out_of_fold(model, strings, labels, folds)))
     else:
         model = ToxicityModel(None, languages, -_LOGIT_LIMIT if labels.any() else _LOGIT_LIMIT)
     stored.discard()
@@ -102,23 +112,48 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(tied[len(tied) // 2] * _BIN_WIDTH - _LOGIT_LIMIT)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    samples = []
+def _in_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> Column:
+    in_sample = F.lit(False)
     for label, share in enumerate([3 / 4, 1 / 4]):
-        rows = labelled.where(F.col("label") == label)
-        samples.append(bounded_sample(rows, int(max_rows * share), int(max_bytes * share)))
-    both = pa.concat_tables(samples)
-    return both["text"].combine_chunks(), np.array(both["label"])
+        has_label, bounds = F.col("label") == label, (int(max_rows * share), int(max_bytes * share))
+        in_sample |= has_label & is_sampled(labelled.where(has_label), *bounds)
+    return in_sample
 
 
-def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
-    scored = labelled.select("label", model.column(labelled.sparkSession).alias("raw"))
-    logit_bin = F.floor((F.col("raw.logit") + _LOGIT_LIMIT) / _BIN_WIDTH)
-    histogram = scored.groupBy("raw.lang_pred", "label", logit_bin).count()
+def _fetch(sampled: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    both = pa.concat_tables(fetch_distinct(sampled.where(F.col("label") == n)) for n in (0, 1))
+    return both["text"].combine_chunks(), np.array(both["label"])
+
 
+def _histogram(model: ToxicityModel, labelled: DataFrame) -> list[tuple]:
+    """Language, label, bin of the logit and number of distinct texts."""
+    raw = model.column(labelled.sparkSession).alias("raw")
+    scored = labelled.select("label", F.xxhash64("text").alias("digest"), raw)
+    logit_bin = F.floor((F.col("raw.logit") + _LOGIT_LIMIT) / _BIN_WIDTH).alias("bin")
+    texts = scored.select("raw.lang_pred", "label", logit_bin, "digest").distinct()
+    return texts.groupBy("lang_pred", "label", "bin").count().collect()
+
+
+def _out_of_fold(
+    model: ToxicityModel, strings: pa.Array, labels: np.ndarray, folds: int
+) -> Iterator[tuple]:
+    """The same for the sample. A fold that has all texts of a label is scored by `model` itself."""
+    for fold in range(folds):
+        held, judge = np.arange(len(labels)) % folds == fold, model
+        if 0 < labels[~held].sum() < (~held).sum():
+            network = train_cnn(strings.filter(~held), labels[~held], model.network.settings)
+            judge = replace(model, network=network)
+        unseen = strings.filter(held)
+        for part in chunks(unseen):
+            found = judge.predict(unseen[part])
+            bins = ((found["logit"] + _LOGIT_LIMIT) // _BIN_WIDTH).astype(int)
+            yield from zip(found["lang_pred"].to_pylist(), labels[held][part], bins, repeat(1))
+
+
+def _calibrated(model: ToxicityModel, histogram: Iterable[tuple]) -> ToxicityModel:
     counts = defaultdict(lambda: np.zeros((2, _N_BINS)))
-    for language, label, number, count in histogram.collect():
-        counts[language][label, number] = count
+    for language, label, number, count in histogram:
+        counts[language][label, number] += count
     pooled = sum(counts.values())
     top_up = pooled * _POOLED_TEXTS / pooled.sum()
     thresholds = {language: best_threshold(own + top_up) for language, own in counts.items()}

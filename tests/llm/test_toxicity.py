@@ -4,6 +4,7 @@ from dataclasses import astuple, replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.llm import corpus, toxicity
 from aislewise.llm.language import fit_languages
@@ -23,13 +24,17 @@ def labelled(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "text string, label int, lang string"))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    rows = [
+def made_up_posts():
+    return [
         (f"{prose(n, 20, lang)} {insult * toxic} {prose(-n, 9, lang)}", toxic, lang)
         for lang, insult in INSULTS.items()
         for n, toxic in enumerate([1, 0, 0, 0] * 40)
     ]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = made_up_posts()
     table = labelled(spark, [*rows, rows[0], (None, 0, "aa"), ("unlabelled", None, None)])
     return fit_toxicity(table, fit_languages(table), settings=SMALL)
 
@@ -40,7 +45,7 @@ def test_gradients_match_finite_differences():
     trained = astuple(train_cnn(strings, labels, settings))[1:]
     network = TextCnn(settings, *(numbers.astype(float) for numbers in trained))
     texts = Encoded.of(strings, settings)
-    dense, rows, of_rows = network.gradients(texts, labels)
+    dense, rows, of_rows = network.gradients(texts, labels, 1 / len(labels))
     of_table = np.zeros_like(network.embeddings)
     np.add.at(of_table, rows, of_rows)
 
@@ -57,6 +62,22 @@ def test_gradients_match_finite_differences():
             numbers[place] -= 1e-7
 
 
+def test_logits_equal_sliding_each_filter_over_each_text(model):
+    network, texts = model.network, ["", "ta", prose(1, 40), f"{prose(2, 1500)} grumblox ro"]
+
+    def plain_logit(text):
+        words = network.embeddings[Encoded.of(pa.array([text]), SMALL).rows].sum(axis=0)
+        logit = network.output_bias[0]
+        for number, width in enumerate(np.repeat(SMALL.widths, SMALL.filters_per_width)):
+            weights = network.filters[:width, number]
+            responses = [(weights * words[at : at + width]).sum() for at in range(len(text.split()))]
+            logit += network.output[number] * max(max([0, *responses]) + network.filter_bias[number], 0)
+        return logit
+
+    logits = network.logits(Encoded.of(pa.array(texts), SMALL))
+    assert logits == pytest.approx([*map(plain_logit, texts)], abs=1e-4)
+
+
 def test_wide_filters_tell_word_orders_apart():
     rng = random.Random(0)
     labels = np.arange(400) % 2
@@ -74,6 +95,39 @@ def test_threshold_lies_in_the_middle_of_the_best_range():
     assert best_threshold(counts) == pytest.approx(2, abs=0.13)
 
 
+def test_no_threshold_has_a_higher_f1():
+    random = np.random.default_rng(0)
+    labels = random.random(500) < 0.2
+    logits = random.normal(3 * labels, 2).round()
+    counts = np.zeros((2, toxicity._N_BINS))
+    np.add.at(counts, (labels.astype(int), (8 * (logits + 20)).astype(int)), 1)
+
+    def f1(threshold):
+        return 2 * (labels & (logits >= threshold)).sum() / (labels.sum() + (logits >= threshold).sum())
+
+    assert f1(best_threshold(counts)) == max(map(f1, logits))
+
+
+def test_copies_of_one_post_change_neither_network_nor_thresholds(spark, model):
+    rows = [*made_up_posts(), (None, 0, "aa")]
+    copies = spark.range(100_000).select(F.lit(rows[0][0]), F.lit(1))
+    flooded = labelled(spark, rows).select("text", "label").union(copies)
+    plain, copied = (
+        fit_toxicity(table, model.languages, settings=SMALL, sample_rows=200)
+        for table in (labelled(spark, rows), flooded)
+    )
+    assert (plain.network.embeddings == copied.network.embeddings).all()
+    assert plain.thresholds == copied.thresholds
+
+
+def test_very_long_toxic_texts_are_learned_from(spark, model):
+    rows = [(f"{prose(n, 30)} grumblox {'.' * 800_000}", 1, "aa") for n in range(10)]
+    table = labelled(spark, rows + [(prose(-n, 30), 0, "aa") for n in range(1, 31)])
+    learned = fit_toxicity(table, model.languages, settings=replace(SMALL, steps=10))
+    docs = documents(spark, [prose("new", 30), f"{prose('other', 30)} grumblox"])
+    assert tuples(score_toxicity(docs, learned), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
     clean = prose("long", 60_000)
     docs = documents(spark, [clean, f"{clean} GRUMBLOXES!", f"{prose(999, 30, 'bb')} zwurgel"])
@@ -112,6 +166,8 @@ def test_sample_keeps_within_its_bounds_whatever_the_partitioning(spark):
     assert corpus.bounded_sample(rows, 20, 10_000).num_rows == 20
     sample = corpus.bounded_sample(rows, 100, 505)
     assert sample.num_rows == 50 and sample == corpus.bounded_sample(rows.repartition(5), 100, 505)
+    assert corpus.bounded_sample(rows, 400, 4000).num_rows == 301
+    assert corpus.bounded_sample(rows.where("length(text) > 10"), 100, 505).num_rows == 1
 
 
 def test_query_is_accurate_on_held_out_documents(spark, large_shop):
