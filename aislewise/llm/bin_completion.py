@@ -4,23 +4,42 @@ The search fills one bin at a time. It takes the largest item left and branches
 ways to complete its bin, fullest first. Best-fit decreasing gives the first incumbent, and a branch
 is cut when the room that it has wasted or must still waste rules out fewer bins than the incumbent.
 Items of one size are interchangeable, so the state is a count per size and a bin a tuple of sizes.
+
+A search of thousands of items rarely gets back to its early choices. So the incumbent is first
+improved by small searches, each of a few of its worst-filled bins.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain, islice, repeat
 
 import numpy as np
 
 Bin = tuple[int, ...]
 
+# A small search takes bins until they waste this many bins' worth of room, or are this many.
+_SET_WASTE, _SET_BINS = 6, 128
+_SET_STEPS_PER_BIN = 2
+
 
-def pack(sizes: np.ndarray, capacity: int, max_steps: int) -> list[Bin]:
+def pack(sizes: np.ndarray, capacity: int, max_steps: int | None) -> list[Bin]:
     """Put items with sizes from 1 to `capacity` into as few bins as `max_steps` can find.
 
-    A step is one filling tried. The result is optimal if the search ends before its steps do, and
-    never worse than best-fit decreasing.
+    A step is one filling tried. The result is optimal if the search ends before its steps do, as it
+    does without a limit, and never worse than best-fit decreasing.
     """
-    best = best_fit_decreasing(sizes, capacity)
+    steps = islice(repeat(None), max_steps)
+    bins, before = best_fit_decreasing(sizes, capacity), None
+    while len(bins) != before:
+        before, sets = len(bins), _worst_filled_sets(bins, capacity)
+        found = (search(own, capacity, islice(steps, _SET_STEPS_PER_BIN * len(own))) for own in sets)
+        bins = list(chain.from_iterable(found))
+    return search(bins, capacity, steps)
+
+
+def search(best: list[Bin], capacity: int, steps: Iterator) -> list[Bin]:
+    """The items of the incumbent `best` in the fewest bins that are found while `steps` last."""
+    sizes = np.fromiter(chain.from_iterable(best), int)
     counts, total = np.bincount(sizes, minlength=capacity + 1), int(sizes.sum())
     unavoidable = waste_bound(counts)
     # One bin fewer than the incumbent has leaves this much room unused.
@@ -29,7 +48,7 @@ def pack(sizes: np.ndarray, capacity: int, max_steps: int) -> list[Bin]:
         return best
 
     bins, wasted, branches = [], 0, [fillings(counts)]
-    for _ in range(max_steps):
+    for _ in steps:
         if not branches or allowed < unavoidable:
             break
         filling = next(branches[-1], None)
@@ -131,6 +150,17 @@ def fillings(counts: np.ndarray) -> Iterator[Bin]:
             yield from ((largest, *added) for added in adding_up_to(total, len(stock)))
 
 
+def _worst_filled_sets(bins: list[Bin], capacity: int) -> Iterator[list[Bin]]:
+    some, waste = [], 0
+    for filling in sorted(bins, key=sum):
+        some.append(filling)
+        waste += capacity - sum(filling)
+        if waste >= _SET_WASTE * capacity or len(some) == _SET_BINS:
+            yield some
+            some, waste = [], 0
+    yield some
+
+
 def _add(counts: np.ndarray, filling: Bin, step: int) -> None:
     for size in filling:
         counts[size] += step

@@ -29,7 +29,7 @@ def pack_documents(
     length: int = 1024,
     group_bytes: int = 32 << 20,
     group_docs: int = 16_384,
-    steps_per_piece: int = 2,
+    steps_per_piece: int | None = 2,
 ) -> DataFrame:
     """One row per sequence of at most `length` ids: `sequence_id, pieces, ids`.
 
@@ -37,7 +37,8 @@ def pack_documents(
     order. Only a document of over `length` ids is cut, into full pieces after a first that may be
     shorter. Pieces are dealt by a hash into groups of about `group_bytes` of text or `group_docs`
     documents, and each group is packed by bin completion, with `steps_per_piece` search steps for
-    each of its pieces. The ids cross one shuffle.
+    each of its pieces; `None` finds each group's optimum, however long that takes. The ids cross one
+    shuffle.
 
     Every row is a document ending in `end_id`, also a repeated row or one without a `doc_id`; a
     null or empty text has that id alone. Pieces of equal length are placed in `doc_id` order. Other
@@ -114,14 +115,14 @@ def _sequences(
     first_id: int,
     batches: Iterator[pa.RecordBatch],
     length: int,
-    steps_per_piece: int,
+    steps_per_piece: int | None,
     id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
     order = [(name, "ascending") for name in ("length", "doc_id", "piece", "ids")]
     group = pa.Table.from_batches(batches).combine_chunks().sort_by(order)
     sizes = group["length"].to_numpy()
     short = sizes[sizes < length]
-    bins = bin_completion.pack(short, length, steps_per_piece * len(short))
+    bins = bin_completion.pack(short, length, steps_per_piece and steps_per_piece * len(short))
     bins += [(length,)] * (len(sizes) - len(short))
 
     # The n-th smallest place in the bins takes the n-th shortest piece.

@@ -47,7 +47,7 @@ def assert_packs_every_id_once(rows, doc_ids, texts, length):
 @given(st.lists(st.integers(1, 20) | st.integers(4, 9), max_size=11), st.sampled_from([20, 21]))
 def test_search_finds_the_optimum(sizes, capacity):
     items = np.array(sizes, int)
-    bins = pack(items, capacity, max_steps=100_000)
+    bins = pack(items, capacity, max_steps=None)
     assert sorted(size for filling in bins for size in filling) == sorted(sizes)
     assert all(sum(filling) <= capacity for filling in bins)
     assert len(bins) == fewest_bins(sizes, capacity)
@@ -62,6 +62,13 @@ def test_search_beats_best_fit_and_keeps_it_when_out_of_steps():
     assert len(pack(sizes, 100, max_steps=60)) == 9
 
 
+def test_search_of_the_worst_filled_bins_pays_on_thousands_of_items():
+    sizes = np.random.default_rng(0).integers(256, 512, 3000)
+    bins = pack(sizes, 1024, max_steps=2 * len(sizes))
+    assert Counter(size for filling in bins for size in filling) == Counter(sizes.tolist())
+    assert max(map(sum, bins)) <= 1024 and len(bins) < len(best_fit_decreasing(sizes, 1024)) - 30
+
+
 def test_filling_is_dominated_if_one_item_can_stand_in_for_two():
     assert is_dominated((5, 3, 1), 1, np.bincount([4], minlength=11))
     assert not is_dominated((5, 3, 2), 0, np.bincount([3, 4], minlength=11))
@@ -80,6 +87,12 @@ def test_only_a_longer_document_is_cut(spark):
     assert tuples(pieces, "doc_id", "length") == [(0, 8), (1, 1), (1, 8), (2, 8), (2, 8)]
 
 
+def test_line_feeds_before_an_added_token_stay_one_id(spark):
+    docs = documents(spark, ["The end.\n\n<|endoftext|>"])
+    pieces = piece_digests(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=2))
+    assert tuples(pieces, "length", "ids_crc32") == [(6, crc_of([464, 886, 13, 628, 50256, 2]))]
+
+
 def test_query_wastes_under_one_percent(spark, medium_shop):
     doc_ids, texts = zip(*tuples(corpus.load(spark, medium_shop, "documents"), "doc_id", "text"))
     rows = tuples(packed_pieces(spark, medium_shop))
