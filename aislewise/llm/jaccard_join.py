@@ -9,6 +9,8 @@ See Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set simi
 4. A prefix index whose lists are skipped by position pairs the families (`set_index`).
 5. Each pair's overlaps are derived from those of its pivots. Only link counts and a spanning forest
    leave the task, so a group of near copies never becomes a table of all its pairs.
+
+Deduplication needs no link counts, and skips most comparisons within such a group (`set_clans`).
 """
 
 from collections.abc import Iterator
@@ -19,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.set_families import SKETCH_SIZE, Family, form_families
+from aislewise.llm.set_clans import Clans
+from aislewise.llm.set_families import SKETCH_SIZE, Family, contents_as, form_families, tile_links
 from aislewise.llm.set_index import candidate_pairs
 from aislewise.llm.shingles import Similarity, count_own_shingles, set_content, set_summary
-from aislewise.operators.components import contraction_steps, lowest_reachable
+from aislewise.operators.components import contraction_steps
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources.scratch import Materialized, materialize
 
@@ -38,11 +41,12 @@ def similarity_classes(
     smallest `doc_id` that a row reaches by links, and `n_links` counts the other rows that it links
     with, copies included. A task compares about `tile` sets with `tile` others at most.
 
-    A null text or one without words has the empty set and links with nothing. A similarity of
-    exactly the threshold links. A repeated row links with its copy. A row without a `doc_id` links
-    like any other but never names a component. Other columns are ignored, and no rows give none.
+    A null text or one without words has the empty set and links with nothing, and a very long one
+    is compared whole. A similarity of exactly the threshold links. A repeated row links with its
+    copy. A row without a `doc_id` links like any other but never names a component. Other columns
+    are ignored, and no rows give none.
     """
-    rows, classes = _join(docs, similarity, tile)
+    rows, classes = _join(docs, similarity, tile, every_link=True)
     return lookup(rows.df, classes, how="left").select(
         "doc_id",
         "n_shingles",
@@ -58,7 +62,7 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Texts without words link with nothing, so they all stay.
     """
-    rows, classes = _join(docs, similarity, tile)
+    rows, classes = _join(docs, similarity, tile, every_link=False)
     leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
     grouped = lookup(rows.df, classes).select("row", "root", leads).distinct()
     roles = KeyedTable.computed(grouped, "row")
@@ -74,7 +78,9 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 
 
-def _join(docs: DataFrame, similarity: Similarity, tile: int) -> tuple[Materialized, KeyedTable]:
+def _join(
+    docs: DataFrame, similarity: Similarity, tile: int, every_link: bool
+) -> tuple[Materialized, KeyedTable]:
     """Each row's set; and `root, component_id, n_links` for the sets with a copy or a link."""
     described = docs.select("doc_id", _row_key(), set_summary(similarity).alias("set"))
     rows = materialize(
@@ -86,7 +92,7 @@ def _join(docs: DataFrame, similarity: Similarity, tile: int) -> tuple[Materiali
     own = count_own_shingles(docs, similarity, rows.metrics["n_shingles"])
     is_open = similarity.can_link(F.col("n_shingles"), F.zeroifnull("n_own"))
     open_sets = sets.join(own, "set_id", "left").where(is_open).drop("doc_id", "n_own")
-    links = _links(docs, KeyedTable.computed(open_sets, "row"), similarity, tile)
+    links = _links(docs, KeyedTable.computed(open_sets, "row"), similarity, tile, every_link)
 
     linked = links.df.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     roots = _roots(links.df)
@@ -104,25 +110,30 @@ def _join(docs: DataFrame, similarity: Similarity, tile: int) -> tuple[Materiali
     return rows, classes
 
 
-def _links(docs: DataFrame, chosen: KeyedTable, similarity: Similarity, tile: int) -> Materialized:
+def _links(
+    docs: DataFrame, chosen: KeyedTable, similarity: Similarity, tile: int, every_link: bool
+) -> Materialized:
     """Per chosen set and pair of families in which it links: with how many, and a leader."""
     texts = lookup(docs.select(_row_key(), "text"), chosen).dropDuplicates(["row"])
     content = texts.withColumn("set", set_content(similarity, SKETCH_SIZE))
-    sets = materialize(content.select("set_id", "copies", "n_shingles", "set.*"))
-    families = form_families(sets.df, tile)
+    no_clan = F.lit(None).cast("long").alias("clan")
+    sets = materialize(content.select("set_id", no_clan, "copies", "n_shingles", "set.*"))
+    formed = form_families(sets.df, tile)
+    may_skip = formed.metrics["n_cut"] and not every_link
+    clans = Clans(sets.df, formed.df, similarity, tile) if may_skip else None
+    families = clans.families if clans else formed.df.withColumn("unit", F.col("family"))
     chosen.discard()
     sets.discard()
 
-    pairs = candidate_pairs(families.df, similarity, tile)
-    between = pairs.df
-    for side in ("left", "right"):
-        contents = families.df.select("family", "content").toDF(side, f"{side}_content")
-        between = between.join(contents, side).drop(side)
-    within = families.df.where("n_members > 1").select(F.col("content").alias("left_content"))
-    tiles = between.unionByName(within, allowMissingColumns=True)
-    links = materialize(tiles.mapInArrow(partial(_verify, similarity=similarity), _LINKS))
-    families.discard()
-    pairs.discard()
+    candidates = candidate_pairs(families, similarity, tile)
+    pairs = clans.family_pairs(candidates.df) if clans else candidates.df
+    between = lookup(pairs, *(contents_as(families, side) for side in pairs.columns))
+    within = families.where("n_members > 1 AND clan IS NULL").selectExpr("content AS left_content")
+    tiles = between.drop(*pairs.columns).unionByName(within, allowMissingColumns=True)
+    found = tiles.mapInArrow(partial(_verify, similarity=similarity), _LINKS)
+    links = materialize(found.union(clans.links) if clans else found)
+    for table in filter(None, (formed, candidates, clans)):
+        table.discard()
     return links
 
 
@@ -132,23 +143,10 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         for left, right in zip(batch["left_content"], batch["right_content"]):
             family = Family.from_bytes(left.as_py())
             other = Family.from_bytes(right.as_py()) if right.is_valid else family
-            found.append(_tile_links(family, other, similarity))
+            found.append(tile_links(family, other, similarity))
         yield pa.record_batch(list(np.hstack(found)), ["set_id", "n_links", "leader"])
 
 
-def _tile_links(left: Family, right: Family, similarity: Similarity) -> np.ndarray:
-    linked = similarity.links(left.overlaps(right), left.sizes[:, None], right.sizes)
-    if right is left:
-        np.fill_diagonal(linked, False)
-    set_ids, n_links, ends = left.set_ids, linked @ right.copies, np.array(np.nonzero(linked))
-    if right is not left:
-        ends[1] += len(set_ids)
-        set_ids = np.append(set_ids, right.set_ids)
-        n_links = np.append(n_links, left.copies @ linked)
-    leaders = set_ids[lowest_reachable(len(set_ids), ends)]
-    return np.stack([set_ids, n_links, leaders])[:, n_links > 0]
-
-
 def _roots(links: DataFrame) -> KeyedTable:
     """`set_id, root` for every linked set, where `root` is one set of its component."""
     steps = list(contraction_steps(links, "set_id", "leader"))

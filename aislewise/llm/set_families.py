@@ -6,6 +6,7 @@ Families have a bounded size, so a huge group of near copies becomes many. How s
 decides only how much work is saved, never which of them link.
 """
 
+import sys
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import bounds_of, owners_of, sums_between
+from aislewise.llm.shingles import Similarity
 from aislewise.llm.tasks import joined_lists
+from aislewise.operators.components import lowest_reachable
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources.scratch import Materialized, materialize
 
@@ -109,39 +112,66 @@ class Family:
         return matrix[:, :-1]
 
 
+def tile_links(left: Family, right: Family, similarity: Similarity) -> np.ndarray:
+    """A column for each set that links in the tile: its id, its links, and a leader of its group."""
+    linked = similarity.links(left.overlaps(right), left.sizes[:, None], right.sizes)
+    if right is left:
+        np.fill_diagonal(linked, False)
+    set_ids, n_links, ends = left.set_ids, linked @ right.copies, np.array(np.nonzero(linked))
+    if right is not left:
+        ends[1] += len(set_ids)
+        set_ids = np.append(set_ids, right.set_ids)
+        n_links = np.append(n_links, left.copies @ linked)
+    leaders = set_ids[lowest_reachable(len(set_ids), ends)]
+    return np.stack([set_ids, n_links, leaders])[:, n_links > 0]
+
+
 _CONTENT = ", ".join(f"{field.name} binary" for field in fields(Family))
-_SCHEMA = f"family bigint, n_members bigint, shingles array<bigint>, content struct<{_CONTENT}>"
+_SCHEMA = (
+    "family bigint, mark bigint, clan bigint, n_members bigint, shingles array<bigint>, "
+    f"content struct<{_CONTENT}>"
+)
 
 
 def form_families(sets: DataFrame, family_size: int) -> Materialized:
-    """Group rows of `set_id, copies, n_shingles, shingles, sketch` into families.
+    """Group rows of `set_id, clan, copies, n_shingles, shingles, sketch` into families.
 
     Most of a set's sketch is shared with just its near copies. So the set joins the family of the
     first sketch shingle that is about as common as the median one: neither an edit nor boilerplate.
+    Sets of different clans stay apart. Where a group had to be cut, its families share a `mark`.
     """
     load = (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("load")
-    sketched = sets.select("set_id", load, F.explode("sketch").alias("mark"))
+    of_clan = F.transform("sketch", lambda shingle: shingle.bitwiseXOR(F.zeroifnull("clan")))
+    sketched = sets.select("set_id", load, F.explode(of_clan).alias("mark"))
     loads = KeyedTable.computed(sketched.groupBy("mark").agg(F.sum("load").alias("load")), "mark")
     weighed = lookup(sketched.drop("load"), loads).groupBy("set_id")
     marks = weighed.agg(F.sort_array(F.collect_list(F.struct("mark", "load"))).alias("marks"))
 
     middle = F.get(F.sort_array("marks.load"), (F.size("marks") / 2).cast("int"))
     typical = F.filter("marks", lambda mark: mark["load"].between(middle / 1.5, middle * 1.5))[0]
-    part = F.pmod("set_id", F.ceil(typical["load"] / family_size))
-    placed = marks.select("set_id", F.xxhash64(typical["mark"], part).alias("family"))
-    families = materialize(
-        sets.drop("sketch").join(placed, "set_id").groupBy("family").applyInArrow(_as_row, _SCHEMA)
-    )
+    n_parts = F.ceil(typical["load"] / family_size)
+    group = F.xxhash64(typical["mark"], F.pmod("set_id", n_parts)).alias("group")
+    placed = marks.select("set_id", group, F.when(n_parts > 1, typical["mark"]).alias("mark"))
+    grouped = sets.drop("sketch").join(placed, "set_id").groupBy("group", "clan")
+    families = materialize(grouped.applyInArrow(_as_row, _SCHEMA), n_cut=F.count("mark"))
     loads.discard()
     return families
 
 
+def contents_as(families: DataFrame, key: str) -> KeyedTable:
+    """Adds `<key>_content`. It is never broadcast, but salted for a family with many partners."""
+    contents = families.select("family", "content").toDF(key, f"{key}_content")
+    return KeyedTable(contents, (key,), sys.maxsize)
+
+
 def _as_row(members: pa.Table) -> pa.Table:
     family = Family.of(members)
     content = pa.RecordBatch.from_pylist([family.to_bytes()]).to_struct_array()
     return pa.table(
         {
-            "family": members["family"][:1],
+            "family": [family.set_ids.min()],
+            "mark": members["mark"][:1],
+            "clan": members["clan"][:1],
             "n_members": [members.num_rows],
             "shingles": [family.shingles],
             "content": content,

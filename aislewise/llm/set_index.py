@@ -20,35 +20,38 @@ from aislewise.llm.shingles import Similarity
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources.scratch import Materialized, materialize
 
-_ENTRIES = "shingle bigint, family bigint, size bigint, reach bigint"
+_ENTRIES = "shingle bigint, unit bigint, size bigint, reach bigint"
 _ENTRIES_PER_GROUP = 4096
 
 
 def candidate_pairs(families: DataFrame, similarity: Similarity, segment: int) -> Materialized:
-    """`left, right`: all pairs of different families in which a link is not ruled out.
+    """`left, right`: all pairs of different units in which a link is not ruled out.
 
-    An index list of over `segment` entries is cut into segments, and each pair of those is probed
-    by itself, so no list has to fit in one task.
+    A family's `unit` is itself, or a clan of families that need not be compared with each other and
+    are indexed as one. An index list of over `segment` entries is cut into segments, and each pair
+    of those is probed by itself, so no list has to fit in one task.
     """
     held = families.select("family", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("n_families"))
     shared = KeyedTable.computed(counts.where("n_families > 1"), "shingle")
     rare_first = F.sort_array(F.collect_list(F.struct("n_families", "shingle")))["shingle"]
     orders = lookup(held, shared).groupBy("family").agg(rare_first.alias("shared"))
-    ordered = families.select("family", "content").join(orders, "family")
-    entries = materialize(ordered.mapInArrow(partial(_index, similarity=similarity), _ENTRIES))
+    ordered = families.select("family", "unit", "content").join(orders, "family")
+    indexed = ordered.mapInArrow(partial(_index, similarity=similarity), _ENTRIES)
+    loosest = F.min("size").alias("size"), F.max("reach").alias("reach")
+    entries = materialize(indexed.groupBy("shingle", "unit").agg(*loosest))
 
     lengths = entries.df.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     n_segments = F.ceil(F.col("n") / segment).alias("n_segments")
     lists = KeyedTable.computed(lengths.select("shingle", "n", n_segments), "shingle")
     (n_probes,) = lists.df.agg(F.zeroifnull(F.sum(F.col("n") * F.col("n_segments")))).first()
-    own, other = F.pmod("family", "n_segments"), F.col("other")
+    own, other = F.pmod(F.xxhash64("unit"), "n_segments"), F.col("other")
     tiled = lookup(entries.df, lists).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1))
     )
     tile = F.xxhash64("shingle", F.least(own, other), F.greatest(own, other))
     group = F.pmod(tile, math.ceil((n_probes + 1) / _ENTRIES_PER_GROUP))
-    tiled = tiled.select(group.alias("group"), tile.alias("list"), "family", "size", "reach")
+    tiled = tiled.select(group.alias("group"), tile.alias("list"), "unit", "size", "reach")
     probed = tiled.groupBy("group").applyInArrow(_probe_group, "left bigint, right bigint")
     pairs = materialize(probed.distinct())
     for table in (shared, entries, lists):
@@ -80,11 +83,11 @@ def probe(lists: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> np.ndarr
 
 
 def _probe_group(entries: pa.Table) -> pa.Table:
-    families, numbers = np.unique(entries["family"].to_numpy(), return_inverse=True)
+    units, numbers = np.unique(entries["unit"].to_numpy(), return_inverse=True)
     pairs = numbers[probe(*(entries[name].to_numpy() for name in ("list", "size", "reach")))]
-    codes = distinct(pairs.min(axis=0) * len(families) + pairs.max(axis=0))
-    left, right = np.divmod(codes, len(families))
-    return pa.table({"left": families[left], "right": families[right]})
+    codes = distinct(pairs.min(axis=0) * len(units) + pairs.max(axis=0))
+    left, right = np.divmod(codes, len(units))
+    return pa.table({"left": units[left], "right": units[right]})
 
 
 def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -94,8 +97,8 @@ def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
             for content, shared in zip(batch["content"], batch["shared"])
         ]
         shingle, size, reach = np.hstack(found)
-        family = np.repeat(batch["family"].to_numpy(), [each.shape[1] for each in found])
-        yield pa.record_batch({"shingle": shingle, "family": family, "size": size, "reach": reach})
+        unit = np.repeat(batch["unit"].to_numpy(), [each.shape[1] for each in found])
+        yield pa.record_batch({"shingle": shingle, "unit": unit, "size": size, "reach": reach})
 
 
 def _entries(family: Family, shared: np.ndarray, similarity: Similarity) -> np.ndarray:

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from aislewise.llm import corpus, shingles
 from aislewise.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from aislewise.llm.queries import near_duplicate_classes
+from aislewise.llm.set_clans import Clans
 from aislewise.llm.set_families import Family
 from aislewise.llm.set_index import probe
 from aislewise.llm.shingles import Similarity, count_own_shingles
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, plain_classes, prose
-from tests.support import tuples
+from tests.support import tuples, values
 
 SETS = st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=5)
 
@@ -103,5 +104,38 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert [row[0] for row in tuples(kept)] == [*range(len(ODD_TEXTS)), 20, 20, 30, 32]
 
 
+def near_copies(n_copies):
+    """Made-up texts that each change one word of the same text; every fiftieth changes many."""
+    texts = []
+    for number in range(n_copies):
+        words = prose("copied", 160).split()
+        for edit in range(1 if number % 50 else number // 50 % 5 + 1):
+            words[(number + 31 * edit) % len(words)] = f"edit{number}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_deduplicating_four_times_the_copies_costs_about_four_times_the_tiles(spark, monkeypatch):
+    family_pairs, n_tiles = Clans.family_pairs, []
+
+    def counted(clans, unit_pairs):
+        pairs = family_pairs(clans, unit_pairs)
+        n_tiles.append(clans.families.count() + unit_pairs.count() + pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Clans, "family_pairs", counted)
+    for texts in map(near_copies, (160, 640)):
+        kept = drop_near_duplicates(documents(spark, texts), tile=16)
+        assert values(kept, "doc_id") == sorted({row[2] for row in plain_classes(texts, 5, 80)})
+    assert n_tiles[1] <= 5 * n_tiles[0]
+
+
+@pytest.mark.parametrize("words, percent, tile", [(5, 80, 3), (2, 50, 1)])
+def test_skipping_links_within_clans_keeps_the_same_rows(spark, words, percent, tile):
+    texts = tangled_texts()
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(words, percent), tile=tile)
+    assert values(kept, "doc_id") == sorted({row[2] for row in plain_classes(texts, words, percent)})
+
+
 def test_no_rows_give_none(spark):
     assert tuples(similarity_classes(documents(spark, []))) == []
