@@ -27,31 +27,48 @@ from aislewise.sources.tables import is_finished, read_table, table_path, write_
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mainly in one known language, as those without letters.
+    """Drop the documents that are not mainly in one known language.
 
-    A null `lang` only keeps a document out of training; if all are null, all with letters stay.
+    Gibberish, unknown languages and texts without letters go, null ones included, and so does a tie
+    with the limit. Long texts are judged whole and repeated rows alike. A null `lang` only keeps a
+    document out of training; if all are null, all with letters stay.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null labels are ignored; without labels, all stay."""
+    """Drop the documents that score as toxic, a tie with the threshold included.
+
+    Long texts are scored whole, a null text as the empty one, and repeated rows alike; in training,
+    repeats count once. Null labels are ignored, and without labels all stay.
+    """
     labelled = corpus.labelled_texts(docs, corpus.load(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, fit_toxicity(labelled, fit_languages(docs)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of near copies, and one of any repeated rows."""
+    """Keep the smallest `doc_id` of each group of near copies, and one of any repeated rows.
+
+    Long texts are compared whole, and a tie with the threshold links. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which a benchmark item has leaked. Without items, all stay."""
+    """Drop the documents into which a benchmark item's question or answer has leaked.
+
+    Long texts are searched to their end, a tie with a limit is a leak, and repeated rows fare alike.
+    Null and empty texts stay, as all do without items of at least eight words.
+    """
     return drop_contaminated(docs, as_completions(corpus.load(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents, however long, into sequences of 1,024 tokens: one row per piece."""
+    """Pack all documents, however long, into sequences of 1,024 tokens: one row per piece.
+
+    A null or empty text is the end id alone, a repeated row is packed each time, and pieces of tied
+    length are placed in `doc_id` order.
+    """
     return piece_digests(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=END_ID))
 
 
