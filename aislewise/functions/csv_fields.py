@@ -1,4 +1,4 @@
-"""Strict splitting of one-line CSV records.
+"""Strict splitting of CSV records.
 
 `from_csv` repairs broken quoting silently and needs one schema for all rows, so it cannot tell a
 bad line from a good one in files whose headers differ.
@@ -15,6 +15,15 @@ TYPES = ("bigint", "double", "string")
 # A field is enclosed in quotes, with inner quotes doubled, or has neither comma nor quote.
 # The quantifiers are possessive, so matching stays linear and iterative on very long fields.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+# For finding where a record ends, a quote counts only at the start of a field, as in most readers.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"[^,]*+|[^",][^,]*+)?,)*+{_OPEN_FIELD}\z'
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line leaves a quoted field open. A stray quote within a field opens none."""
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), whole.rlike(_ENDS_OPEN)).otherwise(starts_inside)
 
 
 def split_record(line: Column) -> Column:

@@ -4,14 +4,20 @@ Spark's CSV reader applies one header to all files, by position. Reading lines i
 file have its own header, and a large file is still split over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.session import shuffle_partitions
 from aislewise.sources import files
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table, small_table
 
+# The columns that name an input split.
+SPLIT = "uri", "split_start"
+
+# Spark gives a file's number five digits, so only this many files sort by name in their order.
+_MOST_FILES = 100_000
 # `write_lines` stores a file as a folder of consecutive parts: csv=<digest of its name>/part-<n>.
 _PART_OF_FILE = r"^csv=([0-9a-f]{32})/part-(\d+)[^/]*$"
 _NAMES = "_archive/names"
@@ -20,6 +26,21 @@ _NAMES = "_archive/names"
 _GUARD, _BYTE_ORDER_MARK = "\x1b", "\ufeff"
 
 
+def write_csv(rows: DataFrame, folder: str, order_by: str) -> None:
+    """Write the other columns as headered CSV files in a new folder, in order by name and line.
+
+    Values are kept as they are, and quoted if they hold a comma, a quote or a line break. Null and
+    the empty text both become an empty field.
+    """
+    ranges = rows.repartitionByRange(order_by)
+    if shuffle_partitions(rows.sparkSession) > _MOST_FILES:
+        ranges = rows.repartitionByRange(_MOST_FILES, order_by)
+    writer = ranges.sortWithinPartitions(order_by).drop(order_by).write
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer.option("maxRecordsPerFile", 0)
+    writer.csv(folder, header=True, escape='"', emptyValue="", lineSep="\n", **untrimmed)
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Lay archived lines out as files in a new folder; a long file is written by many tasks.
 
@@ -48,40 +69,53 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files below a folder, numbered from 1 within each file.
+def of_split() -> list[Column]:
+    """The `SPLIT` columns of rows that are being read from files."""
+    sources = "_metadata.file_path", "_metadata.file_block_start"
+    return [F.col(source).alias(name) for source, name in zip(sources, SPLIT)]
 
-    Lines are stored with their place in their input split. The splits' sizes then give the line
-    numbers, without a sort.
-    """
-    files.require_path(spark, path)
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
-    ).df
 
+def name_splits(splits: DataFrame, path: str) -> DataFrame:
+    """Add to the splits below `path` their `file_name`, and whether that file was `archived`."""
+    spark = splits.sparkSession
     depth = files.hadoop_path(spark, files.qualified(spark, path))[1].depth()
     below_root = F.regexp_extract("uri", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.+)$", 1)
     name = _unescape(F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("uri", "/", -1)))
-    splits = (
-        lines.groupBy("uri", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .withColumn("csv", F.regexp_extract(name, _PART_OF_FILE, 1))
+    return (
+        splits.withColumn("csv", F.regexp_extract(name, _PART_OF_FILE, 1))
         .withColumn("part", F.regexp_extract(name, _PART_OF_FILE, 2).try_cast("long"))
         .join(_archived_names(spark, path), "csv", "left")
         .withColumn("archived", F.col("file_name").isNotNull())
         .withColumn("file_name", F.coalesce("file_name", name))
     )
-    in_file = Window.partitionBy("file_name").orderBy("part", "split_start")
-    shift = F.sum("n_lines").over(in_file) - F.col("last_place")
-    shifts = splits.select("uri", "split_start", "file_name", "archived", shift.alias("shift"))
+
+
+def in_file_order() -> WindowSpec:
+    """The named splits of each file, from its start."""
+    return Window.partitionBy("file_name").orderBy("part", "split_start")
+
+
+def unguarded() -> Column:
+    """The `line_text` of a named split, as it was before `write_lines` stored it."""
     is_guarded = F.col("archived") & F.col("line_text").startswith(_GUARD)
-    restored = F.when(is_guarded, F.substr("line_text", F.lit(2))).otherwise(F.col("line_text"))
-    return lookup(lines, KeyedTable.computed(shifts, "uri", "split_start")).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), restored.alias("line_text")
-    )
+    return F.when(is_guarded, F.substr("line_text", F.lit(2))).otherwise(F.col("line_text"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files below a folder, numbered from 1 within each file.
+
+    Lines are stored with their place in their input split. The splits' sizes then give the line
+    numbers, without a sort.
+    """
+    files.require_path(spark, path)
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    place = F.monotonically_increasing_id().alias("place")
+    lines = materialize(text.select(*of_split(), place, F.col("value").alias("line_text"))).df
+
+    extent = F.count("*").alias("n_lines"), F.max("place").alias("last_place")
+    splits = name_splits(lines.groupBy(*SPLIT).agg(*extent), path)
+    shift = F.sum("n_lines").over(in_file_order()) - F.col("last_place")
+    shifts = splits.select(*SPLIT, "file_name", "archived", shift.alias("shift"))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    placed = lookup(lines, KeyedTable.computed(shifts, *SPLIT))
+    return placed.select("file_name", line_no, unguarded().alias("line_text"))

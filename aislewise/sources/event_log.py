@@ -1,14 +1,14 @@
 """Opening an event log, whether it is a Parquet table or headered CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.csv_fields import TYPES, to_integer, type_rank
 from aislewise.operators.ordering import number_rows
 from aislewise.sources import files
-from aislewise.sources.csv_files import read_lines
+from aislewise.sources.csv_records import read_records
 from aislewise.sources.event_csv import (
     ID_COLUMNS,
     ORDER_COLUMNS,
@@ -32,29 +32,36 @@ def read_event_log(
 ) -> DataFrame:
     """The log at `path`; a `timestamp` column becomes `timestamp_ms`.
 
-    Of CSV, other columns than the log's five are read only if `extra_columns` is set. Line order
-    supplies a missing `row_id`, unless `own_row_ids` demands one. Raises `FileNotFoundError`
-    without an input, and `ValueError` without a required column or, unless `skip_bad_input` is set,
-    for a rejected file or an unreadable line.
+    Of CSV, other columns than the log's five are read only if `extra_columns` is set. Quoted fields
+    may hold line breaks. Record order supplies a missing `row_id`, unless `own_row_ids` demands one.
+    Raises `FileNotFoundError` without an input, and `ValueError` without a required column or,
+    unless `skip_bad_input` is set, for a rejected file, an unreadable record or an unclosed quote.
     """
     files.require_path(spark, path)
     if files.first_data_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
         events = read_table(spark, path)
     else:
-        csv = EventFiles(read_lines(spark, path))
-        if not skip_bad_input and (bad := csv.rejected_files().first()):
-            raise ValueError(f"{bad.file_name} lacks required columns: {bad.missing_columns}")
-        names = csv.column_names(None if extra_columns else _KNOWN_COLUMNS)
+        readable, names = _readable_records(spark, path, skip_bad_input, extra_columns)
         if own_row_ids and "row_id" not in names:
             raise ValueError(f"{path} has no row_id, so new events cannot be told from resent ones")
-        readable, others = csv.sorted_out(names)
-        if not skip_bad_input and (bad := others.where(F.col("reason").isin(*UNREADABLE)).first()):
-            raise ValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
         events = typed_events(readable, names)
     require_columns(events, ["row_id", *REQUIRED_COLUMNS], f"The event log {path}")
-    if "timestamp_ms" in events.columns:
-        return events
-    return events.withColumnRenamed("timestamp", "timestamp_ms")
+    return _with_time_in_ms(events)
+
+
+def read_csv_verbatim(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of CSV event files with all its columns, after a `record_no` that counts from 0.
+
+    Times and ids become integers and empty fields null; all other text stays exactly as it is. Fails
+    as `read_event_log` does.
+    """
+    readable, names = _readable_records(spark, path, skip_bad_input=False, extra_columns=True)
+    if "record_no" in names:
+        raise ValueError(f"{path} has a column record_no of its own")
+    columns = {name: F.nullif(F.col("values")[place], F.lit("")) for place, name in enumerate(names)}
+    events = _numbered(readable, _with_integers(columns), "record_no")
+    require_columns(events, REQUIRED_COLUMNS, f"The event log {path}")
+    return _with_time_in_ms(events)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -75,12 +82,38 @@ def typed_events(readable: DataFrame, names: Sequence[str]) -> DataFrame:
     ranks = extras and readable.agg(*[F.max(type_rank(columns[name])) for name in extras]).first()
     for name, rank in zip(extras, ranks):
         columns[name] = columns[name].try_cast("string" if rank is None else TYPES[rank])
-    for name in columns.keys() & {*ORDER_COLUMNS, *ID_COLUMNS}:
-        columns[name] = to_integer(columns[name])
+    columns = _with_integers(columns)
+    if "row_id" in names:
+        return readable.select([column.alias(name) for name, column in columns.items()])
+    return _numbered(readable, columns, "row_id")
+
+
+def _readable_records(
+    spark: SparkSession, path: str, skip_bad_input: bool, extra_columns: bool
+) -> tuple[DataFrame, list[str]]:
+    csv = EventFiles(read_records(spark, path, strict=not skip_bad_input))
+    if not skip_bad_input and (bad := csv.rejected_files().first()):
+        raise ValueError(f"{bad.file_name} lacks required columns: {bad.missing_columns}")
+    names = csv.column_names(None if extra_columns else _KNOWN_COLUMNS)
+    readable, others = csv.sorted_out(names)
+    if not skip_bad_input and (bad := others.where(F.col("reason").isin(*UNREADABLE)).first()):
+        raise ValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
+    return readable, names
 
+
+def _with_integers(columns: Mapping[str, Column]) -> dict[str, Column]:
+    whole = {*ORDER_COLUMNS, *ID_COLUMNS}
+    return {name: to_integer(text) if name in whole else text for name, text in columns.items()}
+
+
+def _numbered(readable: DataFrame, columns: Mapping[str, Column], number: str) -> DataFrame:
     typed = [column.alias(name) for name, column in columns.items()]
-    if "row_id" in names:
-        return readable.select(typed)
     placed = readable.select(F.struct("file_name", "line_no").alias("_line"), *typed)
-    numbered = number_rows(placed, ["_line.file_name", "_line.line_no"], "row_id")
-    return numbered.select("row_id", *[F.col(f"`{name}`") for name in names])
+    numbered = number_rows(placed, ["_line.file_name", "_line.line_no"], number)
+    return numbered.select(number, *[F.col(f"`{name}`") for name in columns])
+
+
+def _with_time_in_ms(events: DataFrame) -> DataFrame:
+    if "timestamp_ms" in events.columns:
+        return events
+    return events.withColumnRenamed("timestamp", "timestamp_ms")
