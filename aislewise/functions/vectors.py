@@ -22,6 +22,20 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(rows: np.ndarray) -> pa.Array:
+    """Each row's numbers as one binary value, which Spark moves far faster than an array."""
+    rows = np.ascontiguousarray(rows)
+    width = pa.binary(rows.itemsize * int(np.prod(rows.shape[1:])))
+    buffers = [None, pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(width, len(rows), buffers).cast(pa.binary())
+
+
+def from_binary(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """One row for each value that `to_binary` made."""
+    numbers = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+    return numbers.reshape(len(packed), -1 if numbers.size else 0)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length one, in double precision; zero rows stay zero."""
     matrix = matrix.astype(np.float64)

@@ -59,13 +59,14 @@ class RatingNetwork:
         return attached.withColumn(output, self._score()).drop("user_vec", "item_vec")
 
     def parameters(self) -> DataFrame:
-        """Every vector and unit as `kind, param_id, weights, bias`."""
+        """Every vector and unit as `kind, param_id, weights, bias`, as precise as the vectors."""
         vectors = self.embeddings.table.toDF("kind", "param_id", "weights")
+        number = vectors.schema["weights"].dataType.elementType.simpleString()
         kinds = dict(enumerate(DenseLayers._fields, start=1))
         units = small_table(
             vectors.sparkSession,
             [(kinds[layer], *unit) for layer, *unit in self.layers.units()],
-            "kind string, param_id bigint, weights array<float>, bias float",
+            f"kind string, param_id bigint, weights array<{number}>, bias {number}",
         )
         return vectors.unionByName(units, allowMissingColumns=True)
 

@@ -14,6 +14,7 @@ class TrainingSettings:
     validation error. `vector_scale` is the deviation of new random vectors. `shards` is the number
     of tasks that train side by side; there are more if a shard would not fit in a task. Their
     copies are averaged `merges` times per epoch; more come closer to one machine, at one job each.
+    With `dense_adam`, momentum keeps moving the vectors that a batch does not use.
     """
 
     embedding_dim: int = 32
@@ -26,10 +27,11 @@ class TrainingSettings:
     vector_scale: float = 1.0
     shards: int = 4
     merges: int = 1
+    dense_adam: bool = False
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if name != "seed" and not value > 0:
+            if name not in ("seed", "dense_adam") and not value > 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
 

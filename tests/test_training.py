@@ -93,11 +93,12 @@ def test_stopping_rule(losses, epochs_run, best):
 
 
 @pytest.mark.parametrize("merges", [1, 3])
-def test_one_shard_is_plain_minibatch_adam(spark, merges):
+@pytest.mark.parametrize("dense", [False, True])
+def test_one_shard_is_plain_minibatch_adam(spark, merges, dense):
     network, users, items = random_network(spark, 41, 23)
     rows = planted(spark, 100)
     settings = replace(QUICK, epochs=2, shards=1, learning_rate=0.001, merges=merges)
-    trained, _ = train_further(network, rows, settings)
+    trained, _ = train_further(network, rows, replace(settings, dense_adam=dense))
 
     layers = DenseLayers(*[matrix.copy() for matrix in network.layers])
     tables = [users.astype(float), items.astype(float), *layers]
@@ -110,7 +111,7 @@ def test_one_shard_is_plain_minibatch_adam(spark, merges):
         gradients = [np.zeros_like(tables[0]), np.zeros_like(tables[1]), *by_layers]
         for gradient, used, part in zip(gradients, ids, np.hsplit(by_inputs, 2)):
             np.add.at(gradient, used, part)
-        touched = [*map(np.unique, ids), ..., ...]
+        touched = [...] * 4 if dense else [*map(np.unique, ids), ..., ...]
         for table, (m, v), g, at in zip(tables, moments, gradients, touched):
             m[at], v[at] = 0.9 * m[at] + 0.1 * g[at], 0.999 * v[at] + 0.001 * g[at] ** 2
             spread = np.sqrt(v[at] / (1 - 0.999**step)) + 1e-8
@@ -132,6 +133,12 @@ def test_sharded_training_learns_a_planted_signal(spark, fitted):
     assert rmse(unseen) < 0.3 * unseen["rating"].std()
 
 
+def test_sharded_training_learns_it_with_dense_updates_too(spark, fitted):
+    dense = fit_network(planted(spark), replace(QUICK, dense_adam=True))
+    unseen = dense.transform(planted(spark, 4000).where("row_id >= 3000")).toPandas()
+    assert rmse(unseen) < 0.3 * unseen["rating"].std() and dense.losses != fitted.losses
+
+
 def test_stopped_fit_resumes_to_the_same_model_whatever_the_partitioning(
     spark, fitted, tmp_path, monkeypatch
 ):
