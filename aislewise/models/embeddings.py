@@ -1,5 +1,6 @@
 """User and item vectors as a table of `side, id, vec`, which is never collected."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,10 +22,14 @@ def ids_of(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Embeddings:
-    """At most one vector of `dim` floats per user and per item."""
+    """At most one vector of `dim` floats per user and per item.
+
+    `bucketed` names the sides that are stored by the hash of their ids, and so are never shuffled.
+    """
 
     table: DataFrame
     dim: int
+    bucketed: Collection[str] = ()
 
     @classmethod
     def seeded(cls, ids: DataFrame, dim: int, seed: int, scale: float = 1.0) -> "Embeddings":
@@ -60,12 +65,13 @@ class Embeddings:
         """A lookup table that adds `user_vec` or `item_vec`."""
         size = fixed_width_bytes(self.counts[side], 4 + self.dim // 2)
         named = self.of(side).withColumnRenamed("vec", f"{side}_vec")
-        return KeyedTable(named, (SIDES[side],), size)
+        return KeyedTable(named, (SIDES[side],), size, bucketed=side in self.bucketed)
 
     def known(self, side: str) -> KeyedTable:
         """A lookup table that adds `user_known` or `item_known`, without reading the vectors."""
         ids = self.of(side).select(SIDES[side], F.lit(True).alias(f"{side}_known"))
-        return KeyedTable(ids, (SIDES[side],), fixed_width_bytes(self.counts[side], 2))
+        size = fixed_width_bytes(self.counts[side], 2)
+        return KeyedTable(ids, (SIDES[side],), size, bucketed=side in self.bucketed)
 
     def attach(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add each pair's `user_vec` and `item_vec`.

@@ -1,9 +1,12 @@
 """Saved rating networks: the tables `user_vectors`, `item_vectors` and `dense_layers`.
 
-Each version is a partition of those tables, plus a JSON record of its sizes and settings.
+Each version is a partition of those tables, plus a JSON record of its sizes and settings. Vectors that
+are too many to broadcast are stored in buckets by id, so that scoring never shuffles them.
 """
 
+import math
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -16,8 +19,10 @@ from aislewise.models.network import RatingNetwork
 from aislewise.models.registry import Registry
 from aislewise.models.settings import PRODUCTION_SETTINGS
 from aislewise.operators.interactions import SIDES
-from aislewise.session import concurrently
+from aislewise.operators.joins import fits_broadcast
+from aislewise.session import concurrently, shuffle_partitions
 from aislewise.sources import files
+from aislewise.sources.buckets import read_bucketed, write_bucketed
 from aislewise.sources.tables import (
     SCHEMAS,
     load_table,
@@ -27,6 +32,8 @@ from aislewise.sources.tables import (
     write_table,
 )
 
+_BUCKET_BYTES = 128 << 20
+
 
 class ModelStore:
     """The networks saved in `root`, with their `registry`. See `Registry` for `base`."""
@@ -57,15 +64,19 @@ class ModelStore:
         network: RatingNetwork,
         details: Mapping[str, Any] | None = None,
         dictionaries: DataFrame | None = None,
+        buckets: int | None = None,
     ) -> None:
         """Write a network's tables, and last its metadata, which includes `details`.
 
         A network that was trained on indexes comes with its `dictionaries`. Its vectors are stored
         under the original ids, so that every saved model can serve, and keep their index in `idx`.
+        `buckets` stores both sides in so many, whatever their size.
         """
-        paths, tables = self.paths(version), {}
+        paths, tables, layout = self.paths(version), {}, {}
         for side, key in SIDES.items():
-            vectors = network.embeddings.of(side)
+            if n_buckets := buckets or self._bucket_count(network.embeddings, side):
+                layout[side] = n_buckets
+            vectors = network.embeddings.of(side).select(key, F.col("vec").cast("array<float>"))
             if dictionaries is not None:
                 entries = dictionaries.where(F.col("side") == side)
                 named = vectors.withColumnRenamed(key, "idx").join(entries, "idx")
@@ -81,11 +92,14 @@ class ModelStore:
                 raise FileExistsError(f"Cannot add to {name} in {self.root}: it is not partitioned")
 
         def write(name: str) -> int:
+            if (side := name.removesuffix("_vectors")) in layout:
+                return write_bucketed(tables[name], paths[name], SIDES[side], layout[side]).count()
             return write_table(tables[name], paths[name]).count()
 
         n_users, n_items, _ = concurrently(self.spark, *[partial(write, name) for name in tables])
         sizes = {"n_users": n_users, "n_items": n_items, "embedding_dim": network.embeddings.dim}
-        files.write_json(self.spark, paths["metadata"], sizes | (details or {}))
+        described = {**(details or {}), **sizes, **({"buckets": layout} if layout else {})}
+        files.write_json(self.spark, paths["metadata"], described)
 
     def load(self, version: int, by_index: bool = False) -> RatingNetwork:
         """A saved network, keyed by original ids or by the indexes it was trained on.
@@ -114,10 +128,23 @@ class ModelStore:
         units = layers.select("layer", "unit", "weights", "bias").collect()
         if not units:
             return None
+        layout = {} if by_index else (self.metadata(version) or {}).get("buckets", {})
         sides = []
         for side, key in SIDES.items():
             name = f"{side}_vectors"
-            schema = f"{SCHEMAS[name]}, idx bigint"
-            vectors = read_table(self.spark, table_path(self.root, name), schema).where(of_version)
+            if side in layout:
+                schema, path = f"{key} bigint, vec array<float>", self.paths(version)[name]
+                vectors = read_bucketed(self.spark, path, schema, key, layout[side])
+            else:
+                schema, path = f"{SCHEMAS[name]}, idx bigint", table_path(self.root, name)
+                vectors = read_table(self.spark, path, schema).where(of_version)
             sides.append(vectors.withColumn(key, F.col("idx")) if by_index else vectors)
-        return RatingNetwork(Embeddings.from_sides(*sides, dim), DenseLayers.from_units(units, dim))
+        embeddings = replace(Embeddings.from_sides(*sides, dim), bucketed=tuple(layout))
+        return RatingNetwork(embeddings, DenseLayers.from_units(units, dim))
+
+    def _bucket_count(self, embeddings: Embeddings, side: str) -> int | None:
+        """A join has a task per bucket, so there are at least as many as the session would use."""
+        size = embeddings.vectors(side).size_bytes
+        if fits_broadcast(self.spark, size):
+            return None
+        return max(shuffle_partitions(self.spark), math.ceil(size / _BUCKET_BYTES))

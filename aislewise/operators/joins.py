@@ -1,7 +1,8 @@
 """Joining many skewed rows to tables that hold one row per key.
 
 A table is broadcast only when its measured size allows. Otherwise the join shuffles, with the
-rows of hot keys salted over several tasks and the table's row for such a key copied to each.
+rows of hot keys salted over several tasks and the table's row for such a key copied to each. A
+bucketed table stays where it is stored, and only the rows travel.
 """
 
 from collections.abc import Callable, Iterable
@@ -70,12 +71,16 @@ def _extra_bytes(value: Column, kind: DataType) -> Column | int:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with at most one row per key, and a proven upper bound on its size."""
+    """A table with at most one row per key, and a proven upper bound on its size.
+
+    A `bucketed` one is stored by the hash of its only key, which is a `bigint`.
+    """
 
     df: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
     stored: Materialized | None = None
+    bucketed: bool = False
 
     @classmethod
     def computed(cls, df: DataFrame, *keys: str) -> "KeyedTable":
@@ -102,7 +107,7 @@ def lookup(
     aggregate copies first. Hot keys that are `known` already save a scan of `rows`.
     """
     spark = rows.sparkSession
-    shuffled = [table.keys for table in tables if not fits_broadcast(spark, table.size_bytes)]
+    shuffled = [t.keys for t in tables if t.bucketed or not fits_broadcast(spark, t.size_bytes)]
     hot = {found.keys: found for found in known if found.keys in shuffled}
     if unknown := [keys for keys in shuffled if keys not in hot]:
         hot |= zip(unknown, find_hot_keys(rows, *unknown))
@@ -110,6 +115,8 @@ def lookup(
     for table in tables:
         if table.keys not in hot:
             joined = joined.join(F.broadcast(table.df), list(table.keys), how)
+        elif table.bucketed:
+            joined = _bucketed_join(joined, table, hot[table.keys], rows.columns, how)
         elif hot[table.keys].hashes:
             joined = _salted_join(joined, table, hot[table.keys], rows.columns, how)
         else:
@@ -123,3 +130,25 @@ def _salted_join(
     copies = table.df.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.fan_out() - 1)))
     salted = rows.withColumn("_salt", hot.salt(*salt_from))
     return salted.join(copies, [*table.keys, "_salt"], how).drop("_salt")
+
+
+def _bucketed_join(
+    rows: DataFrame, table: KeyedTable, hot: HotKeys, salt_from: list[str], how: str
+) -> DataFrame:
+    """A salt would undo the buckets, so the rows of hot keys are scattered over all of them instead.
+
+    They then take their entries from a broadcast, which has one row for each hot key.
+    """
+    (key,) = table.keys
+    if not hot.hashes:
+        return rows.join(table.df.hint("merge"), key, how)
+    entry = F.struct(*table.df.columns)
+    in_place = table.df.select(F.col(key).alias("_key"), entry.alias("_in_place")).hint("merge")
+    of_hot = F.broadcast(table.df.where(hot.is_hot()).select(key, entry.alias("_of_hot")))
+    scattered = F.when(hot.is_hot(), F.xxhash64(*salt_from)).otherwise(F.col(key))
+    both = rows.withColumn("_key", scattered).join(in_place, "_key", "left").join(of_hot, key, "left")
+
+    found = F.when(hot.is_hot(), F.col("_of_hot")).otherwise(F.col("_in_place"))
+    kept = both if how == "left" else both.where(found.isNull() == (how == "left_anti"))
+    added = [name for name in table.df.columns if name != key] if how in ("inner", "left") else []
+    return kept.select(*rows.columns, *(found[name].alias(name) for name in added))

@@ -13,12 +13,32 @@ from aislewise.models.recommending import (
 from aislewise.models.shortlists import DEFAULT_CLUSTERS
 from aislewise.models.store import ModelStore
 from aislewise.operators.interactions import PAIR, interactions
-from aislewise.session import concurrently
+from aislewise.session import concurrently, shuffle_partitions
+from aislewise.sources import files
 from aislewise.sources.event_log import read_delivery, read_event_log
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import write_table
 
 
+def bucket_model(
+    spark: SparkSession, model_dir: str, output_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Copy the production model to a store in which scoring never shuffles its vectors.
+
+    They are stored in `buckets` by id, by default in as many as the session has shuffle partitions.
+    Large models that this library saves have that layout already. Returns the new store's registry.
+    """
+    files.require_apart(spark, output_dir, model_dir)
+    source, target = ModelStore(spark, model_dir), ModelStore(spark, output_dir, model_dir)
+    entry = source.registry.production()
+    version = entry["model_version"] if entry else None
+    if version in source.stored_versions():
+        n_buckets = buckets or shuffle_partitions(spark)
+        target.save(version, source.load(version), source.metadata(version), buckets=n_buckets)
+    target.registry.set_production(version if target.metadata(version) else None)
+    return target.registry.versions()
+
+
 def score(
     spark: SparkSession, events_path: str, model_dir: str, output_path: str, strict: bool = False
 ) -> DataFrame:

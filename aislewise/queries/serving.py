@@ -7,7 +7,7 @@ from aislewise.models.neighbours import nearest_items
 from aislewise.models.store import ModelStore
 from aislewise.operators.changes import each_once
 from aislewise.operators.interactions import PAIR, interactions, with_both_ids, with_common_names
-from aislewise.plans.recommend import hit_rate, recommend
+from aislewise.plans.recommend import bucket_model, hit_rate, recommend
 from aislewise.queries.inputs import (
     DELIVERED_INTERACTIONS,
     INTERACTIONS,
@@ -63,6 +63,17 @@ NEURAL_SCORE_SQL = f"""
     LEFT JOIN {of_production_sql(scores_sql(INTERACTIONS))} USING (user_id, item_id)"""
 
 
+def score_with_bucketed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the production model in buckets, and score the log with the vectors left in place."""
+    model_dir = scratch_path(spark, "models")
+    bucket_model(spark, data_dir, model_dir)
+    rows = log_interactions(spark, data_dir).drop("rating")
+    return production_network(spark, model_dir).transform(rows)
+
+
+SCORE_WITH_BUCKETED_VECTORS_SQL = NEURAL_SCORE_SQL
+
+
 def rank_request_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scored candidates of each request."""
     candidates = load_table(spark, data_dir, "ranking_candidates")

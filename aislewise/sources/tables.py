@@ -66,14 +66,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     A path that holds anything but such a table is refused, so a mistyped one destroys nothing.
     """
     spark = df.sparkSession
-    for name in files.list_names(spark, path):
-        if not _TABLE_ENTRY.fullmatch(name):
-            raise FileExistsError(f"Not overwriting {path}: {name} is no part of a Spark table")
+    require_replaceable(spark, path)
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     marked.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if `path` holds anything but a Parquet table that Spark wrote."""
+    for name in files.list_names(spark, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"Not overwriting {path}: {name} is no part of a Spark table")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
     return files.exists(spark, f"{path}/_SUCCESS")
