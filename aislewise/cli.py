@@ -19,6 +19,7 @@ from aislewise.plans import (
     factorize,
     features,
     ingest,
+    journeys,
     prepare,
     recommend,
     refresh_model,
@@ -29,7 +30,7 @@ from aislewise.plans import (
 from aislewise.session import build_session
 from aislewise.sources.scratch import release_scratch
 from aislewise.sources.tables import write_table
-from aislewise.streaming import arrivals, counters, online_model
+from aislewise.streaming import arrivals, counters, online_model, visits
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -46,9 +47,15 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "audit": ingest.audit,
     "ingest": ingest.ingest,
     "convert": ingest.convert,
+    "load-csv": ingest.load_csv,
+    "export-csv": ingest.export_csv,
     "describe-csv": ingest.describe_csv,
     "explore": reports.explore,
     "report": reports.report,
+    "visits": journeys.visits,
+    "attribute": journeys.attribute,
+    "retention": journeys.retention,
+    "bought-together": journeys.bought_together,
     "prepare": prepare.prepare,
     "features": features.make_features,
     "train": train.train,
@@ -58,6 +65,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "tune": train.tune,
     "retrain-full": reproduce.retrain_full,
     "train-more": refresh_model.train_more,
+    "train-exact": refresh_model.train_exact,
     "fine-tune": refresh_model.fine_tune,
     "watch-drift": refresh_model.watch_drift,
     "evaluate-production": evaluate.evaluate_production,
@@ -66,6 +74,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "backtest": backtest.backtest,
     "factorize": factorize.factorize,
     "learn-ranking": factorize.learn_ranking,
+    "learn-pairwise": factorize.learn_pairwise,
+    "bucket-model": recommend.bucket_model,
     "score": recommend.score,
     "recommend": recommend.recommend,
     "hit-rate": recommend.hit_rate,
@@ -73,6 +83,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "erase": erase.erase,
     "stream-interactions": arrivals.load_interactions,
     "stream-users": arrivals.supported_users,
+    "stream-visits": visits.visitor_sessions,
     "stream-funnel": counters.daily_funnel,
     "stream-top-items": counters.daily_top_items,
     "stream-pairs": counters.pair_ratings,

@@ -11,6 +11,7 @@ from aislewise.queries.inputs import (
     CORE,
     INTERACTIONS,
     RAW_ROWS,
+    TIMED_INTERACTIONS,
     USABLE_PREDICTIONS,
     UTC_DAY,
     event_log,
@@ -36,9 +37,6 @@ def _rows_per_id_sql(rows: str) -> str:
     return f"(SELECT side, original_id, count(*) AS n FROM {sides_sql(rows)} GROUP BY ALL)"
 
 
-_TIMED = f"(FROM {interactions_sql(keep='timestamp_ms, event')} WHERE timestamp_ms IS NOT NULL)"
-
-
 def long_tail_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-core's users and items in 50 bins of their number of interactions."""
     return activity.activity_histogram(activity.activity_levels(_core(spark, data_dir)))
@@ -91,7 +89,7 @@ def item_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEM_CONVERSION_FUNNEL_SQL = f"""
-    WITH timed AS {_TIMED},
+    WITH timed AS {TIMED_INTERACTIONS},
     viewed AS (
         SELECT user_id, item_id, min(timestamp_ms) AS viewed_at
         FROM timed WHERE event = 'view' GROUP BY ALL),
@@ -132,7 +130,7 @@ WEEKLY_BEHAVIOUR_DRIFT_SQL = f"""
     WITH weekly AS (
         SELECT *, date_trunc('week', {UTC_DAY})::DATE AS week_start,
                week_start = min(week_start) OVER (PARTITION BY user_id) AS is_new
-        FROM {_TIMED})
+        FROM {TIMED_INTERACTIONS})
     SELECT week_start, count(*) AS n_interactions, avg(rating) AS mean_rating,
            events.shift AS event_shift, items.shift AS item_shift,
            count(DISTINCT user_id) FILTER (is_new) / count(DISTINCT user_id) AS new_user_share

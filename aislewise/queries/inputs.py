@@ -111,6 +111,8 @@ RATED_ROWS = f"""(
     SELECT row_id, visitorid AS user_id, itemid AS item_id, {RATING} AS rating
     FROM visitor_events WHERE rating IS NOT NULL)"""
 INTERACTIONS = interactions_sql()
+TIMED_INTERACTIONS = f"""(
+    FROM {interactions_sql(keep="timestamp_ms, event")} WHERE timestamp_ms IS NOT NULL)"""
 SCALED_INTERACTIONS = interactions_sql(rating=SCALED_RATING)
 DELIVERED_INTERACTIONS = interactions_sql("incoming_events", SCALED_RATING)
 CORE = core_sql(INTERACTIONS)

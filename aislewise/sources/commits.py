@@ -77,6 +77,27 @@ class ReplacedTable(AppendTable):
         return self._scan("commit", self._latest("commit", before), self.schema)
 
 
+class StateTable(ReplacedTable):
+    """A stream's state, of which a replayed batch needs only the commit before its own.
+
+    Older commits are removed if this object wrote them. So a run leaves at most two behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._written = []
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Write `rows` as the given commit, unless it has finished already."""
+        is_new = not files.exists(self.spark, self._folder("commit", number))
+        super().commit(number, rows)
+        self._written += [number] * is_new
+        while self._written and self._written[0] < number - 1:
+            outdated = self._folder("commit", self._written.pop(0))
+            file_system, folder = files.hadoop_path(self.spark, outdated)
+            file_system.delete(folder, True)
+
+
 class UpsertTable(AppendTable):
     """A table in which each commit's rows replace the earlier rows with their non-null keys.
 

@@ -8,7 +8,7 @@ from aislewise.queries import streams
 from aislewise.queries.inputs import DELIVERED_INTERACTIONS, log_path, production_network, sides_sql
 from aislewise.sources.commits import AppendTable
 from aislewise.sources.tables import load_table
-from aislewise.streaming import arrivals, counters, online_model
+from aislewise.streaming import arrivals, counters, online_model, visits
 from aislewise.streaming.feeds import Feed, replay, replay_in_order
 from tests.odd_shop import arrow_table
 from tests.support import Stopped, assert_same_rows, sql, tuples, vectors_of
@@ -16,6 +16,7 @@ from tests.support import Stopped, assert_same_rows, sql, tuples, vectors_of
 JOBS = {
     "load": (arrivals.load_interactions, "incoming_events", streams.STREAM_LOAD_INTERACTIONS_SQL),
     "users": (arrivals.supported_users, "visitor_events", streams.STREAM_USER_SUPPORT_SQL),
+    "visits": (visits.visitor_sessions, "visitor_events", streams.STREAM_VISITOR_SESSIONS_SQL),
     "funnel": (counters.daily_funnel, "visitor_events", streams.STREAM_DAILY_FUNNEL_SQL),
     "top items": (counters.daily_top_items, "visitor_events", streams.STREAM_DAILY_TOP_ITEMS_SQL),
     "pairs": (counters.pair_ratings, "visitor_events", streams.STREAM_UPSERT_PAIR_RATINGS_SQL),
@@ -48,7 +49,7 @@ def run_with_stops(monkeypatch, run):
 @pytest.mark.parametrize("name", JOBS)
 def test_stream_resumes_with_no_row_lost_or_doubled(spark, odd_shop, tmp_path, monkeypatch, name):
     job, table, statement = JOBS[name]
-    to_feed = replay_in_order if name == "users" else replay
+    to_feed = replay_in_order if name in ("users", "visits") else replay
     feed = to_feed(load_table(spark, odd_shop, table), f"{tmp_path}/feed")
     model = (log_path(odd_shop), odd_shop) if name == "scores" else ()
     result = run_with_stops(monkeypatch, lambda: job(spark, feed, *model, f"{tmp_path}/output"))
