@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.activity import rows_per_id
-from aislewise.operators.changes import before_and_after, changed_rows
+from aislewise.operators.changes import before_and_after, changed_rows, require_same_schema
 from aislewise.operators.indexing import new_entries
 from aislewise.operators.interactions import INTERACTION_SCHEMA, interactions
 from aislewise.operators.kcore import DEFAULT_K, k_core
@@ -16,7 +16,7 @@ from aislewise.operators.profiling import daily_counts
 from aislewise.sources.commits import AppendTable, ReplacedTable, UpsertTable
 from aislewise.sources.event_log import read_delivery
 from aislewise.sources.scratch import materialize, scratch_scope
-from aislewise.sources.tables import EVENT_SCHEMA, require_columns, within_ranges_of
+from aislewise.sources.tables import EVENT_SCHEMA, key_ranges, require_columns, within
 
 
 class EventStore:
@@ -40,16 +40,19 @@ class EventStore:
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Upsert a delivery by `row_id`. Returns the rows that changed, with their `outcome`."""
-        changes = materialize(changed_rows(self.log.read(), delivery))
+        log = self.log.read()
+        require_same_schema(delivery, log)
+        ranges = key_ranges(delivery, "row_id")
+        changes = materialize(changed_rows(log, delivery, ranges))
         if changes.count:
-            self.log.commit(self.log.next_commit(), changes.df)
+            self.log.commit(self.log.next_commit(), changes.df, ranges=ranges)
         return changes.df
 
     def refresh_daily_counts(self) -> None:
         """Add each pending commit's rows to their days, and take off the rows they replaced."""
         for number in range(self.daily_counts.next_commit(), self.log.next_commit()):
             arrived = self.log.changes(number)
-            nearby = self.log.read(before=number).where(within_ranges_of(arrived, "row_id"))
+            nearby = self.log.read(before=number).where(within(self.log.ranges(number), "row_id"))
             replaced = nearby.join(arrived, "row_id", "left_semi")
             moves = daily_counts(arrived).union(daily_counts(replaced).select("day", -F.col("n")))
             deltas = moves.groupBy("day").agg(F.sum("n").alias("delta")).where("delta != 0")

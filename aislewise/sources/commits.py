@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.sources import files
-from aislewise.sources.tables import is_finished, small_table, within_ranges_of, write_table
+from aislewise.sources.tables import (
+    Ranges,
+    is_finished,
+    key_ranges,
+    small_table,
+    within,
+    write_table,
+)
 
 
 class AppendTable:
@@ -120,8 +127,15 @@ class UpsertTable(AppendTable):
         self.snapshot_every = snapshot_every
         self.clustered = clustered
 
-    def commit(self, number: int, rows: DataFrame, deleted: Column | bool = False) -> None:
-        """Upsert `rows`, one per key, and delete the keys of those for which `deleted` holds."""
+    def commit(
+        self, number: int, rows: DataFrame, deleted: Column | bool = False, ranges: Ranges = ()
+    ) -> None:
+        """Upsert `rows`, one per key, and delete the keys of those for which `deleted` holds.
+
+        `ranges` that are known to cover their first key are kept, and save every reader two scans.
+        """
+        if self.clustered and not self.has_commit(number):
+            files.write_json(self.spark, self._ranges_file(number), {"ranges": ranges})
         stamped = self._stamped(rows, number, deleted)
         super().commit(number, stamped if number else self._laid_out(stamped))
         due = number > 0 and number % self.snapshot_every == 0
@@ -145,18 +159,26 @@ class UpsertTable(AppendTable):
             changes = self._scan("commit", later, schema)
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_commit")))
             newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = self._without(rows, changes.select(self.keys)).unionByName(newest)
+            rows = self._without(rows, changes.select(self.keys), later).unionByName(newest)
         return rows.where(~F.col("_deleted")).select(self.columns)
 
+    def ranges(self, number: int) -> Ranges:
+        """Ranges that cover the first key of a commit's rows."""
+        kept = files.read_json(self.spark, self._ranges_file(number)) or {}
+        return kept.get("ranges") or key_ranges(self.changes(number), self.keys[0])
+
+    def _ranges_file(self, number: int) -> str:
+        return f"{self._folder('ranges', number)}.json"
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.clustered:
             return rows
         return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def _without(self, rows: DataFrame, keys: DataFrame, commits: list[int]) -> DataFrame:
         if not self.clustered:
             return rows.join(keys, self.keys, "left_anti")
-        nearby = within_ranges_of(keys, self.keys[0])
+        nearby = within([own for number in commits for own in self.ranges(number)], self.keys[0])
         checked = rows.where(nearby).join(keys, self.keys, "left_anti")
         return checked.unionByName(rows.where(~nearby))
 

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import accumulate
 from operator import or_
 
 import pyarrow as pa
@@ -40,6 +42,10 @@ SCHEMAS = {
 # What a Parquet write by Spark leaves in its folder, whether it finished or not.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary|__magic.*)(\.crc)?")
 
+# The first and last value of each of some ranges of a whole number.
+Ranges = Sequence[Sequence[int]]
+_MOST_RANGES = 32
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -84,14 +90,25 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def within_ranges_of(changes: DataFrame, key: str, n_ranges: int = 32) -> Column:
-    """A condition that all the keys of `changes` meet, as a few ranges that Parquet can skip by."""
+def key_ranges(changes: DataFrame, key: str) -> Ranges:
+    """A few ranges that cover all the keys of `changes`."""
     extremes = F.min(key), F.max(key)
     low, high = changes.agg(*extremes).first()
     if low is None:
+        return []
+    buckets = changes.groupBy(F.width_bucket(key, F.lit(low), F.lit(high), _MOST_RANGES))
+    return [(first, last) for _, first, last in buckets.agg(*extremes).collect()]
+
+
+def within(ranges: Ranges, key: str) -> Column:
+    """A condition that Parquet can skip by. Of the gaps between the ranges, it keeps the widest."""
+    if not ranges:
         return F.lit(False)
-    buckets = changes.groupBy(F.width_bucket(key, F.lit(low), F.lit(high), n_ranges)).agg(*extremes)
-    return reduce(or_, [F.col(key).between(first, last) for _, first, last in buckets.collect()])
+    lows, highs = zip(*sorted(map(tuple, ranges)))
+    gaps = [(end, start) for end, start in zip(accumulate(highs, max), lows[1:]) if start > end + 1]
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [lows[0], *(edge for gap in widest for edge in gap), max(highs)]
+    return reduce(or_, map(F.col(key).between, edges[::2], edges[1::2]))
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:

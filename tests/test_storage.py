@@ -8,8 +8,8 @@ from aislewise.session import concurrently
 from aislewise.sources import commits, files
 from aislewise.sources.commits import AppendTable, UpsertTable
 from aislewise.sources.scratch import materialize, scratch_path, scratch_scope
-from aislewise.sources.tables import load_table, small_table, table_path, write_table
-from tests.support import tuples
+from aislewise.sources.tables import load_table, small_table, table_path, within, write_table
+from tests.support import tuples, values
 
 SCHEMA = "key int, value string"
 
@@ -104,3 +104,10 @@ def test_reading_looks_into_no_commit_before_the_last_snapshot(spark, tmp_path):
     with patch.object(commits, "is_finished", wraps=commits.is_finished) as looking:
         assert tuples(table.read()) == [(0, 3), (1, 4), (2, 5)]
     assert {int(call.args[1][-10:]) for call in looking.call_args_list} == {4, 5}
+
+
+def test_many_ranges_become_a_few_that_still_cover_them_and_skip_the_wide_gap(spark):
+    ranges = [(n, n + 1) for n in range(0, 400, 4)] + [(5, 30), (900, 900)]
+    covered = set(values(spark.range(-5, 1000).where(within(ranges, "id")), "id"))
+    assert covered >= {n for first, last in ranges for n in range(first, last + 1)}
+    assert covered <= {*range(398), 900}
