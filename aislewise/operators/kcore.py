@@ -47,7 +47,8 @@ def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     hot = dict(zip(PAIR, find_hot_keys(rows, *[[key] for key in PAIR])))
     columns, passes, in_use = rows.columns, _FIRST_PASSES, []
     while True:
-        swept = materialize(_sweep(rows, k, hot, passes), lost=F.count_if("_lost"))
+        counts = {"lost": F.count_if("_lost"), "thin": F.count_if("_thin")}
+        swept = materialize(_sweep(rows, k, hot, passes), **counts)
         for table in in_use:
             table.discard()
         rows, passes, in_use = swept.df.where("NOT _lost").select(columns), _LATER_PASSES, [swept]
@@ -56,7 +57,7 @@ def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
             fallen = [_fallen(brink, key) for key in PAIR]
             rows = lookup(rows, *fallen, how="left_anti", known=hot.values())
             in_use.append(brink)
-        elif dwindled := _dwindled(rows, k, hot):
+        elif swept.metrics["thin"] and (dwindled := _dwindled(rows, k, hot)):
             hot = {key: hot[key].without(dwindled.get(key, ())) for key in PAIR}
         else:
             return rows
@@ -66,13 +67,19 @@ def _sweep(rows: DataFrame, k: int, hot: dict[str, HotKeys], passes: int) -> Dat
     """Prune users and items in turn. The rows of the last rare items stay, flagged `_lost`.
 
     `_n_user_id` and `_n_item_id` count each id's rows in the result. Hot ids are spread over many
-    windows, where they cannot be counted, so theirs are null and they pass unchecked.
+    windows, where they cannot be counted, so theirs are null and they pass unchecked. They
+    need counting only if one of those windows is `_thin`, with fewer than `k` rows.
     """
-    rows = rows.withColumn("_lost", F.lit(False))
+    rows = rows.withColumns({"_lost": F.lit(False), "_thin": F.lit(False)})
     for key in PAIR * passes:
         support = F.count("*").over(Window.partitionBy(key, hot[key].salt("row_id")))
-        rows = rows.where("NOT _lost").withColumn(f"_n_{key}", F.when(~hot[key].is_hot(), support))
-        rows = rows.withColumn("_lost", (F.col(f"_n_{key}") < k).eqNullSafe(True))
+        name, is_hot = f"_n_{key}", hot[key].is_hot()
+        verdicts = {
+            name: F.when(~is_hot, F.col(name)),
+            "_lost": ~is_hot & (F.col(name) < k),
+            "_thin": F.col("_thin") | (is_hot & (F.col(name) < k)),
+        }
+        rows = rows.where("NOT _lost").withColumn(name, support).withColumns(verdicts)
     return rows
 
 
