@@ -1,7 +1,7 @@
 """Saved rating networks: the tables `user_vectors`, `item_vectors` and `dense_layers`.
 
-Each version is a partition of those tables, plus a JSON record of its sizes and settings. Vectors that
-are too many to broadcast are stored in buckets by id, so that scoring never shuffles them.
+Each version is a partition of those tables, plus a JSON record of its sizes and settings. Vectors
+that are too many to broadcast are stored in buckets by id, so that scoring never shuffles them.
 """
 
 import math
@@ -91,12 +91,14 @@ class ModelStore:
             if entry and not entry.startswith("model_version="):
                 raise FileExistsError(f"Cannot add to {name} in {self.root}: it is not partitioned")
 
-        def write(name: str) -> int:
+        def write(name: str) -> None:
             if (side := name.removesuffix("_vectors")) in layout:
-                return write_bucketed(tables[name], paths[name], SIDES[side], layout[side]).count()
-            return write_table(tables[name], paths[name]).count()
+                write_bucketed(tables[name], paths[name], SIDES[side], layout[side])
+            else:
+                write_table(tables[name], paths[name])
 
-        n_users, n_items, _ = concurrently(self.spark, *[partial(write, name) for name in tables])
+        concurrently(self.spark, *[partial(write, name) for name in tables])
+        n_users, n_items = map(network.embeddings.counts.get, SIDES)
         sizes = {"n_users": n_users, "n_items": n_items, "embedding_dim": network.embeddings.dim}
         described = {**(details or {}), **sizes, **({"buckets": layout} if layout else {})}
         files.write_json(self.spark, paths["metadata"], described)
