@@ -17,10 +17,11 @@ def attribute_purchases(rows: DataFrame, window_hours: int = DEFAULT_WINDOW_HOUR
     """One row per purchase, from interactions with `timestamp_ms` and `event`.
 
     Its views are the same user's, from `window_hours` before it up to its own time, both included.
-    `n_views` counts them, `n_items` their distinct items and `n_item_views` those of the item bought.
-    By time and then `row_id`, `entry_item_id` is the first one's item, `last_view_row_id` the bought
-    item's last view and `decision_ms` the time since its first; each is null without such a view.
-    Rows without a time are left out. The cost follows the rows, not the pairs of purchase and view.
+    `n_views` counts them, `n_items` their distinct items and `n_item_views` those of the item
+    bought. By time and then `row_id`, `entry_item_id` is the first one's item, `last_view_row_id`
+    the bought item's last view and `decision_ms` the time since its first; each is null without
+    such a view. Rows without a time are left out. The cost follows the rows, not the pairs of
+    purchase and view.
     """
     if window_hours < 0:
         raise ValueError("The window must not be negative")
@@ -37,7 +38,8 @@ def attribute_purchases(rows: DataFrame, window_hours: int = DEFAULT_WINDOW_HOUR
     views.discard()
     of_users = _of_users(of_pairs.df.where("n_now > 0"), purchases, hot_users, reach)
     of_item = F.col("n_item_views") > 0
-    return lookup(purchases, of_pairs.narrowed(lambda df: df.where("is_purchase")), of_users).select(
+    at_purchases = of_pairs.narrowed(lambda df: df.where("is_purchase"))
+    return lookup(purchases, at_purchases, of_users).select(
         "row_id",
         *PAIR,
         *(F.zeroifnull(name).alias(name) for name in ("n_views", "n_items", "n_item_views")),
@@ -53,7 +55,7 @@ def _ticks(rows: DataFrame, hot: HotKeys, time: Column, **values: Column) -> Dat
 
 
 def _of_pairs(views: DataFrame, purchases: DataFrame, hot: HotKeys, reach: int) -> KeyedTable:
-    """At each time when a user viewed or bought an item, their views of it that are within reach."""
+    """At each time when a user viewed or bought an item, their views of it within reach."""
     time, one = F.col("time"), F.lit(1)
     seen = {"n_now": one, "first_row_id": F.col("row_id"), "last_view": F.struct("time", "row_id")}
     ticks = [

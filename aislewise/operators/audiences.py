@@ -1,7 +1,7 @@
 """Sets of users as bitmaps, which are merged, intersected and counted exactly.
 
-Users get compact numbers once. A set is then the rows `word, bits` of its non-empty 64-bit words, so
-one AND compares 64 users, and a set of any size is spread over all tasks.
+Users get compact numbers once. A set is then the rows `word, bits` of its non-empty 64-bit words,
+so one AND compares 64 users, and a set of any size is spread over all tasks.
 """
 
 from dataclasses import dataclass

@@ -23,8 +23,8 @@ DEFAULT_SLICE = 3_600_000
 def shortly_before(rows: DataFrame, later: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """The rows that may lie up to `reach` before one of `later` with the same keys.
 
-    Time is cut into buckets as long as the reach, which turns the range into a join on equal buckets.
-    Rows from up to twice as far back, or a little after, pass too.
+    Time is cut into buckets as long as the reach, which turns the range into a join on equal
+    buckets. Rows from up to twice as far back, or a little after, pass too.
     """
     bucket = F.floor(F.col("time") / (reach + 1))
     wanted = later.select(*keys, F.explode(F.array(bucket - 1, bucket)).alias("_bucket"))
@@ -65,7 +65,8 @@ def sweep(
     sliced = every.withColumn("_slice", F.when(hot.is_hot(), F.floor(F.col("time") / slice_length)))
     moments = sliced.groupBy(*keys, "_slice", "time").agg(*taken({**now, **so_far, **ahead}))
     if hot.hashes:
-        slices = sliced.where(hot.is_hot()).groupBy(*keys, "_slice").agg(*taken({**so_far, **ahead}))
+        by_slice = sliced.where(hot.is_hot()).groupBy(*keys, "_slice")
+        slices = by_slice.agg(*taken({**so_far, **ahead}))
         others = slices.withColumns(running(Window.partitionBy(*keys), "_slice", -1))
         moments = moments.unionByName(others, allowMissingColumns=True)
     swept = moments.withColumns(running(Window.partitionBy(*keys, "_slice"), "time", 0))

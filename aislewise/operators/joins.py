@@ -135,7 +135,7 @@ def _salted_join(
 def _bucketed_join(
     rows: DataFrame, table: KeyedTable, hot: HotKeys, salt_from: list[str], how: str
 ) -> DataFrame:
-    """A salt would undo the buckets, so the rows of hot keys are scattered over all of them instead.
+    """A salt would undo the buckets, so the rows of hot keys are scattered over them instead.
 
     They then take their entries from a broadcast, which has one row for each hot key.
     """
@@ -146,7 +146,8 @@ def _bucketed_join(
     in_place = table.df.select(F.col(key).alias("_key"), entry.alias("_in_place")).hint("merge")
     of_hot = F.broadcast(table.df.where(hot.is_hot()).select(key, entry.alias("_of_hot")))
     scattered = F.when(hot.is_hot(), F.xxhash64(*salt_from)).otherwise(F.col(key))
-    both = rows.withColumn("_key", scattered).join(in_place, "_key", "left").join(of_hot, key, "left")
+    moved = rows.withColumn("_key", scattered).join(in_place, "_key", "left")
+    both = moved.join(of_hot, key, "left")
 
     found = F.when(hot.is_hot(), F.col("_of_hot")).otherwise(F.col("_in_place"))
     kept = both if how == "left" else both.where(found.isNull() == (how == "left_anti"))

@@ -61,8 +61,9 @@ class SessionRules:
 def mark_late(rows: DataFrame, rules: SessionRules, latest_ms: int = NEVER) -> Materialized:
     """The rows that have a time, with `is_late`, if they arrive by `row_id` after `latest_ms`.
 
-    Each range of `row_id` finds its own running maximum, and then takes up that of the ranges before
-    it. The table's metrics are the new `latest_ms`, and its `first_row_id` and `last_row_id`.
+    Each range of `row_id` finds its own running maximum, and then takes up that of the ranges
+    before it. The table's metrics are the new `latest_ms`, and its `first_row_id` and
+    `last_row_id`.
     """
 
     def with_running_maximum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,8 @@ def merge_fragments(fragments: DataFrame, rules: SessionRules) -> DataFrame:
         .withColumn("end_ms", F.max("end_ms").over(Window.partitionBy("user_id", "start_ms")))
         .drop("opening")
     )
-    spanned = lookup(celled.drop("start_ms", "end_ms"), KeyedTable.computed(spans, "user_id", "cell"))
+    by_cell = KeyedTable.computed(spans, "user_id", "cell")
+    spanned = lookup(celled.drop("start_ms", "end_ms"), by_cell)
     return spanned.groupBy(*PAIR, "start_ms", "end_ms").agg(*_totals())
 
 

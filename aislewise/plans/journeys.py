@@ -36,7 +36,7 @@ def attribute(
 
 
 def retention(spark: SparkSession, events_path: str, output_path: str) -> DataFrame:
-    """Count how many of each week's visitors, and of its newcomers, come back in each later week."""
+    """Count how many of each week's visitors, and of its newcomers, come back in later weeks."""
     rows = _interactions(spark, events_path, output_path, "timestamp_ms")
     return write_table(weekly_retention(rows), output_path)
 

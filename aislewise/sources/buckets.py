@@ -24,7 +24,9 @@ def write_bucketed(df: DataFrame, path: str, key: str, n_buckets: int) -> DataFr
     return read_bucketed(spark, path, df.schema.toNullable().toDDL(), key, n_buckets)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, n_buckets: int) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, path: str, schema: str, key: str, n_buckets: int
+) -> DataFrame:
     """A table that `write_bucketed` wrote with this key and number of buckets."""
     files.require_path(spark, path)
     location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")

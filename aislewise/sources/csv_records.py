@@ -2,8 +2,8 @@
 
 Spark's own multi-line mode gives a whole file to one task, because a task that starts in the middle
 cannot tell whether it is inside quotes. Here each split is scanned once under both assumptions. A
-prefix scan over the splits of a file then settles which one held, and only the lines of records that
-have several are shuffled together.
+prefix scan over the splits of a file then settles which one held, and only the lines of records
+that have several are shuffled together.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ from aislewise.sources.scratch import materialize
 DEFAULT_RECORD_BYTES = 64 << 20
 
 # For a split that begins outside quotes and for one that begins inside: whether a line ends inside,
-# and the place of the line with which its record starts, which is -1 if that is in an earlier split.
+# and the place of the line with which its record starts, or -1 if that is in an earlier split.
 _ASSUMED = "outside", "inside"
 _SCANNED = "uri string, split_start bigint, line_text string, place bigint, " + ", ".join(
     f"open_if_{start} boolean, first_if_{start} bigint" for start in _ASSUMED

@@ -33,8 +33,8 @@ def read_event_log(
     """The log at `path`; a `timestamp` column becomes `timestamp_ms`.
 
     Of CSV, other columns than the log's five are read only if `extra_columns` is set. Quoted fields
-    may hold line breaks. Record order supplies a missing `row_id`, unless `own_row_ids` demands one.
-    Raises `FileNotFoundError` without an input, and `ValueError` without a required column or,
+    may hold line breaks. Record order supplies a missing `row_id`, unless `own_row_ids` demands
+    one. Raises `FileNotFoundError` without an input, and `ValueError` without a required column or,
     unless `skip_bad_input` is set, for a rejected file, an unreadable record or an unclosed quote.
     """
     files.require_path(spark, path)
@@ -52,13 +52,13 @@ def read_event_log(
 def read_csv_verbatim(spark: SparkSession, path: str) -> DataFrame:
     """Every record of CSV event files with all its columns, after a `record_no` that counts from 0.
 
-    Times and ids become integers and empty fields null; all other text stays exactly as it is. Fails
-    as `read_event_log` does.
+    Times and ids become integers and empty fields null; all other text stays exactly as it is.
+    Fails as `read_event_log` does.
     """
     readable, names = _readable_records(spark, path, skip_bad_input=False, extra_columns=True)
     if "record_no" in names:
         raise ValueError(f"{path} has a column record_no of its own")
-    columns = {name: F.nullif(F.col("values")[place], F.lit("")) for place, name in enumerate(names)}
+    columns = {name: F.nullif(F.col("values")[at], F.lit("")) for at, name in enumerate(names)}
     events = _numbered(readable, _with_integers(columns), "record_no")
     require_columns(events, REQUIRED_COLUMNS, f"The event log {path}")
     return _with_time_in_ms(events)

@@ -49,7 +49,8 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group of near copies, and one of any repeated rows.
 
-    Long texts are compared whole, and a tie with the threshold links. Null and empty texts all stay.
+    Long texts are compared whole, and a tie with the threshold links. Null and empty texts all
+    stay.
     """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
@@ -57,8 +58,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents into which a benchmark item's question or answer has leaked.
 
-    Long texts are searched to their end, a tie with a limit is a leak, and repeated rows fare alike.
-    Null and empty texts stay, as all do without items of at least eight words.
+    Long texts are searched to their end, a tie with a limit is a leak, and repeated rows fare
+    alike. Null and empty texts stay, as all do without items of at least eight words.
     """
     return drop_contaminated(docs, as_completions(corpus.load(spark, sf_dir, "benchmark")))
 

@@ -3,6 +3,7 @@ import re
 import pytest
 
 from aislewise.models.store import ModelStore
+from aislewise.operators.interactions import PAIR
 from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.operators.ordering import top_k
 from aislewise.sources.buckets import write_bucketed
@@ -33,7 +34,7 @@ def test_large_model_is_bucketed_and_scored_without_moving_its_vectors(spark, tm
     assert "buckets" not in store.metadata(1)
     assert store.metadata(2)["buckets"] == {"user": 8, "item": 8}
     plain, bucketed = (store.load(version).transform(pairs) for version in (1, 2))
-    assert sorted(shuffled_scans(plain)) == ["item_id,vec,model_version", "user_id,vec,model_version"]
+    assert sorted(shuffled_scans(plain)) == [f"{key},vec,model_version" for key in sorted(PAIR)]
     assert shuffled_scans(bucketed) == []
     assert tuples(bucketed) == tuples(plain) == expected
     assert spark.catalog.listTables() == []

@@ -86,8 +86,9 @@ def test_stream_closes_visits_when_it_can_and_keeps_only_the_open_ones(spark, tm
     (tmp_path / "feed").mkdir()
     for cuts in ([149], [150, 420, 600]):
         for cut in cuts:
-            pq.write_table(arrow_table("visitor_events", rows[sent:cut]), f"{feed.path}/{cut}.parquet")
-            os.utime(f"{feed.path}/{cut}.parquet", (cut, cut))
+            path = f"{feed.path}/{cut}.parquet"
+            pq.write_table(arrow_table("visitor_events", rows[sent:cut]), path)
+            os.utime(path, (cut, cut))
             sent = cut
         expected = plain_sessions(rows[:sent])
         assert tuples(visitor_sessions(spark, feed, store.root, RULES)) == expected
@@ -126,7 +127,8 @@ def test_sweep_splits_a_crawler_over_the_tasks(spark, many_tasks):
     (hot,) = find_hot_keys(ticks, ["user_id"])
     swept = sweep([ticks], hot, now={}, so_far={"n": F.sum}, ahead={"next": F.min}, slice_length=50)
     found = tuples(swept, "time", "n", "next", F.spark_partition_id())
-    assert [row[:3] for row in found] == [(n, n + 1, n + 1 if n < 7999 else None) for n in range(8000)]
+    expected = [(n, n + 1, n + 1 if n < 7999 else None) for n in range(8000)]
+    assert [row[:3] for row in found] == expected
     assert max(Counter(row[3] for row in found).values()) < 2000
 
 
@@ -152,7 +154,7 @@ def test_audiences_combine_as_sets_do(spark, many_tasks):
 def test_associations_equal_counting_all_pairs(spark, many_tasks, min_baskets, tile):
     rng = random.Random(0)
     sizes = [50, 20, 20, *(rng.randint(1, 7) for _ in range(60))]
-    held = [{0, *rng.sample(range(60), size)} if size % 2 else {size, *range(9, size)} for size in sizes]
+    held = [{0, *rng.sample(range(60), n)} if n % 2 else {n, *range(9, n)} for n in sizes]
     n = Counter(item for basket in held for item in basket)
     pairs = Counter(pair for basket in held for pair in permutations(basket, 2))
     expected = [
