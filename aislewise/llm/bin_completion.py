@@ -31,9 +31,9 @@ def pack(sizes: np.ndarray, capacity: int, max_steps: int | None) -> list[Bin]:
     steps = islice(repeat(None), max_steps)
     bins, before = best_fit_decreasing(sizes, capacity), None
     while len(bins) != before:
-        before, sets = len(bins), _worst_filled_sets(bins, capacity)
-        found = (search(own, capacity, islice(steps, _SET_STEPS_PER_BIN * len(own))) for own in sets)
-        bins = list(chain.from_iterable(found))
+        before, sets, bins = len(bins), _worst_filled_sets(bins, capacity), []
+        for some in sets:
+            bins += search(some, capacity, islice(steps, _SET_STEPS_PER_BIN * len(some)))
     return search(bins, capacity, steps)
 
 

@@ -29,13 +29,14 @@ def format_chats(
     """`conv_id, segment, formatted, loss_spans` from rows of `conv_id, turn, role, text`.
 
     A conversation gives one row for every `segment_turns` of its turns, so even a huge one is never
-    gathered in one place. Its text is that of its segments in order, wherever they are cut: a message
-    can go on in the next. `loss_spans` lists `start, length`, in code points from 0 of the segment,
-    for each text of `loss_role`.
+    gathered in one place. Its text is that of its segments in order, wherever they are cut: a
+    message can go on in the next. `loss_spans` lists `start, length`, in code points from 0 of the
+    segment, for each text of `loss_role`.
 
     A null text or role is empty, and a very long text stays whole. A null turn comes before all
-    others, and rows without a `conv_id` form one conversation. Rows with the same turn are ordered by
-    role and text, and repeated rows are all kept. Other columns are ignored, and no rows give none.
+    others, and rows without a `conv_id` form one conversation. Rows with the same turn are ordered
+    by role and text, and repeated rows are all kept. Other columns are ignored, and no rows give
+    none.
     """
     whole, cut = _segments(turns, segment_turns)
     return _formatted(whole.union(cut), loss_role)
@@ -95,8 +96,8 @@ def audit_chats(
 ) -> DataFrame:
     """Format `turns` and give the `chat_digests` of the result. Odd rows: as in `format_chats`.
 
-    A conversation of one segment, as nearly all are, is digested in the task that formats it, so its
-    texts cross one shuffle. Only the others are gathered a second time.
+    A conversation of one segment, as nearly all are, is digested in the task that formats it, so
+    its texts cross one shuffle. Only the others are gathered a second time.
     """
     whole, cut = (_formatted(some, loss_role) for some in _segments(turns, segment_turns))
     return chat_digests(whole).union(chat_digests(cut))
@@ -117,7 +118,7 @@ def _literally(text: str) -> str:
 
 
 def _segments(turns: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """`conv_id, segment, turns, role_before, role_after`, of the whole and the cut conversations."""
+    """`conv_id, segment, turns, role_before, role_after` of whole and of cut conversations."""
     if size < 1:
         raise ValueError("A segment must hold at least one turn")
     short, long = split_by_length(turns, size)

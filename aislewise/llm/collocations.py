@@ -56,8 +56,8 @@ def score_collocations(counts: PhraseCounts, *, absorbed_percent: int = 80) -> D
     longer frequent one accounts for `absorbed_percent` of its occurrences or more.
     """
     words, n_words = F.col("words"), F.size("words")
-    split = counts.phrases.df.toDF("lang", "phrase", "a").withColumn("words", F.split("phrase", " "))
-    candidates = split.where(n_words > 1)
+    frequent = counts.phrases.df.toDF("lang", "phrase", "a")
+    candidates = frequent.withColumn("words", F.split("phrase", " ")).where(n_words > 1)
 
     def part(first: Column | int, length: Column) -> Column:
         return F.array_join(F.slice(words, first, length), " ")

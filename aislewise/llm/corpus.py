@@ -50,8 +50,8 @@ def is_sampled(rows: DataFrame, max_rows: int, max_bytes: int) -> Column:
     """A condition that picks a uniform sample of the distinct rows, and all copies of those.
 
     Of the first `max_rows` by their hashes, each is taken if its whole `text` still fits into
-    `max_bytes`; if none does, the shortest is taken alone. So neither copies nor partitioning change
-    the sample. Only hashes and sizes are shuffled to find it.
+    `max_bytes`; if none does, the shortest is taken alone. So neither copies nor partitioning
+    change the sample. Only hashes and sizes are shuffled to find it.
     """
     rank, size = F.xxhash64(*rows.columns), F.zeroifnull(F.octet_length("text"))
     sizes = materialize(rows.select(rank.alias("rank"), size.alias("size")).distinct())

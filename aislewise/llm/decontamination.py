@@ -35,10 +35,10 @@ _VERDICTS = {(True, True): "both", (True, False): "question", (False, True): "an
 class LeakRules:
     """What counts as a leak, and how large an index may be.
 
-    `min_bm25` is the share of an entry's own score that retrieves it, and `min_overlap` the share of
-    a question or answer that confirms it. A match of under `min_words` words proves nothing. An
-    index goes to every executor, so a suite of over `index_bytes` is indexed in parts, each with its
-    own pass over the corpus; that changes no result.
+    `min_bm25` is the share of an entry's own score that retrieves it, and `min_overlap` the share
+    of a question or answer that confirms it. A match of under `min_words` words proves nothing. An
+    index goes to every executor, so a suite of over `index_bytes` is indexed in parts, each with
+    its own pass over the corpus; that changes no result.
     """
 
     min_bm25: float = 0.5
@@ -83,12 +83,11 @@ class LeakFinder:
         for passage, entry, score in self.index.search(*queries, self.rules.min_bm25):
             item = self.item_of_entry[entry]
             if verified := self._verify(item, hashes[starts[passage] : ends[passage]]):
-                of_text, ranked = best[text[passage]], (sum(verified[1:]), round(score, 9), verified)
+                verdict, *overlaps = verified
+                leak = self.item_ids[item], verdict, round(score, 9), *overlaps
+                of_text, ranked = best[text[passage]], (sum(overlaps), round(score, 9), leak)
                 of_text[item] = max(ranked, of_text.get(item, ranked))
-        return [
-            [(self.item_ids[item], v[0], score, *v[1:]) for item, (_, score, v) in of_text.items()]
-            for of_text in best
-        ]
+        return [[leak for *_, leak in of_text.values()] for of_text in best]
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple[str, float, float] | None:
         """The verdict and both overlaps, if the passage has enough of the item."""
@@ -126,14 +125,15 @@ def find_contamination(
 ) -> DataFrame:
     """`doc_id, contaminated, n_leaks` for every row, and the details of its best leak.
 
-    `items` has `item_id, question, answer`. The details are `bm25, question_overlap, answer_overlap`,
-    the `item_id`, and what has `leaked`: the `question`, the `answer` or `both`. Of equally good
-    leaks, the best has the lowest id. With one index, no text is shuffled.
+    `items` has `item_id, question, answer`. The details are
+    `bm25, question_overlap, answer_overlap`, the `item_id`, and what has `leaked`: the `question`,
+    the `answer` or `both`. Of equally good leaks, the best has the lowest id. With one index, no
+    text is shuffled.
 
-    A very long text is searched to its end. Without a leak, as for a null or empty text, the figures
-    are 0 and the rest is null. Repeated rows and null ids pass through, and other columns are
-    ignored. A null question or answer is empty, an item that is `too_short_to_judge` is never found,
-    a repeated item counts once, and no items leave all clean.
+    A very long text is searched to its end. Without a leak, as for a null or empty text, the
+    figures are 0 and the rest is null. Repeated rows and null ids pass through, and other columns
+    are ignored. A null question or answer is empty, an item that is `too_short_to_judge` is never
+    found, a repeated item counts once, and no items leave all clean.
     """
     found = _with_leaks(docs.select("doc_id", "text"), items, rules)
 
@@ -176,7 +176,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFram
 
 
 def _with_words(items: DataFrame) -> DataFrame:
-    """`item_id, words, n_asked` per distinct item: the hashes of its words, the question's first."""
+    """`item_id, words, n_asked` per distinct item: its words' hashes, the question's first."""
 
     def hashed(strings: pa.Array) -> dict:
         words = terms(strings)
@@ -221,8 +221,8 @@ def _leaks_by_part(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
             own_terms = own.select(F.explode("words").alias("term"))
             counts = holders.join(own_terms, "term", "left_semi").toArrow()
             hashes, n_holders = (column.to_numpy() for column in counts.columns)
-            collection = Collection(n_entries, n_words / n_entries, hashes.view(np.uint64), n_holders)
-            finder = _finder(table, collection, max(_SHORTEST_STRIDE, longest), rules)
+            whole = Collection(n_entries, n_words / n_entries, hashes.view(np.uint64), n_holders)
+            finder = _finder(table, whole, max(_SHORTEST_STRIDE, longest), rules)
             yield _leaks(Shared(items.sparkSession, finder))
     suite.discard()
 
@@ -230,7 +230,7 @@ def _leaks_by_part(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
 def _finder(items: pa.Table, collection: Collection, stride: int, rules: LeakRules) -> LeakFinder:
     words, by_item = items["words"].combine_chunks(), items["entries"].combine_chunks()
     entries = by_item.flatten()
-    of_entries, of_items = (lists.flatten().to_numpy().view(np.uint64) for lists in (entries, words))
+    of_entries, of_items = (own.flatten().to_numpy().view(np.uint64) for own in (entries, words))
     return LeakFinder(
         Bm25Index.of(of_entries, entries.value_lengths().to_numpy(), collection=collection),
         by_item.value_parent_indices().to_numpy(),

@@ -29,7 +29,7 @@ from aislewise.llm.text import Texts, hash_ranges
 from aislewise.operators.joins import KeyedTable
 from aislewise.sources.scratch import materialize
 
-# The characters at which a text falls into pieces, which no phrase crosses; and those between words.
+# The characters that end a piece of text, which no phrase crosses; and those between words.
 _PIECE_ENDS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _ENDS_PIECE = np.array([byte in _PIECE_ENDS for byte in range(256)])
 _IN_WORD = np.array([byte not in _PIECE_ENDS + _BLANKS for byte in range(256)])

@@ -95,8 +95,8 @@ class LanguageModel:
                 logs[language] += np.add.reduceat(table[of_order], starts)
         # The orders describe the same bytes, so their evidence is averaged.
         relative = (logs - logs.max(axis=0)) / len(_ORDERS)
-        uniform = -np.log(_BUCKETS) * np.diff(starts, append=bounds[-1])
-        of_random = (uniform - logs.max(axis=0) / len(_ORDERS)).clip(-_SPAN_EVIDENCE, _SPAN_EVIDENCE)
+        uniform, best = -np.log(_BUCKETS) * np.diff(starts, append=bounds[-1]), logs.max(axis=0)
+        of_random = np.clip(uniform - best / len(_ORDERS), -_SPAN_EVIDENCE, _SPAN_EVIDENCE)
         return np.exp(np.maximum(relative, -_SPAN_EVIDENCE)), np.exp(of_random), n_spans
 
 

@@ -37,8 +37,8 @@ def pack_documents(
     order. Only a document of over `length` ids is cut, into full pieces after a first that may be
     shorter. Pieces are dealt by a hash into groups of about `group_bytes` of text or `group_docs`
     documents, and each group is packed by bin completion, with `steps_per_piece` search steps for
-    each of its pieces; `None` finds each group's optimum, however long that takes. The ids cross one
-    shuffle.
+    each of its pieces; `None` finds each group's optimum, however long that takes. The ids cross
+    one shuffle.
 
     Every row is a document ending in `end_id`, also a repeated row or one without a `doc_id`; a
     null or empty text has that id alone. Pieces of equal length are placed in `doc_id` order. Other

@@ -60,8 +60,8 @@ def fit_line_model(
     are turned into examples. An article can hold junk too, so its lines count as content only if a
     model of the judged texts agrees.
 
-    Repeated rows count once. A very long row is learned from if it fits into the sample, or if it is
-    the shortest there is. With no rows at all, the model marks every line as content.
+    Repeated rows count once. A very long row is learned from if it fits into the sample, or if it
+    is the shortest there is. With no rows at all, the model marks every line as content.
     """
     spark = judged.sparkSession
     tasks = spark.sparkContext.defaultParallelism
@@ -101,7 +101,8 @@ def assess_quality(
     rules and its share reaches `min_content_share`. A value exactly at a limit passes.
 
     A null or empty text has counts and a share of 0 and is not kept, and a very long one is judged
-    whole. Repeated rows and null ids pass through, other columns are ignored, and no rows give none.
+    whole. Repeated rows and null ids pass through, other columns are ignored, and no rows give
+    none.
     """
 
     def measure(strings: pa.Array) -> dict:

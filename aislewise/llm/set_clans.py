@@ -1,9 +1,9 @@
 """Skipping the comparisons that cannot change a component.
 
 Counting the links within a group of near copies takes time in its square. Where only components are
-wanted, each family of such a group is first compared with one of them, and the sets that are thereby
-connected form a clan. Nothing more is compared within a clan, and only one of its families meets a
-partner, unless that leaves some of the partner's sets unconnected.
+wanted, each family of such a group is first compared with one of them, and the sets that are
+thereby connected form a clan. Nothing more is compared within a clan, and only one of its families
+meets a partner, unless that leaves some of the partner's sets unconnected.
 """
 
 from collections.abc import Iterator
@@ -95,7 +95,7 @@ def _find_clans(families: DataFrame, similarity: Similarity) -> DataFrame:
             columns = {"set_id": own.set_ids, "mark": mark, "clan": pa.array(clan, mask=missed)}
             yield pa.record_batch(columns)
 
-    heads = families.groupBy("mark").agg(F.min("family").alias("head"))
-    headed = lookup(families.select("family", "mark", "content"), KeyedTable.computed(heads, "mark"))
+    heads = KeyedTable.computed(families.groupBy("mark").agg(F.min("family").alias("head")), "mark")
+    headed = lookup(families.select("family", "mark", "content"), heads)
     stars = lookup(headed, contents_as(families, "head"))
     return stars.mapInArrow(reach_heads, "set_id bigint, mark bigint, clan bigint")

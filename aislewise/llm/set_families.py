@@ -113,7 +113,7 @@ class Family:
 
 
 def tile_links(left: Family, right: Family, similarity: Similarity) -> np.ndarray:
-    """A column for each set that links in the tile: its id, its links, and a leader of its group."""
+    """A column for each set that links in the tile: its id, its links and its group's leader."""
     linked = similarity.links(left.overlaps(right), left.sizes[:, None], right.sizes)
     if right is left:
         np.fill_diagonal(linked, False)

@@ -65,14 +65,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to rows of `text, label`, where 1 means toxic and 0 clean.
 
-    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes` bytes,
-    of which up to a quarter are toxic. A very long text is learned from like any other if it fits,
-    and a label whose texts are all too long keeps its shortest. Thresholds are then calibrated on
-    all labelled texts, each scored by a network that has not seen it: for the sample, one of `folds`
-    more that are trained on the rest of it.
+    The network is trained on a sample of at most `sample_rows` whole texts and `sample_bytes`
+    bytes, of which up to a quarter are toxic. A very long text is learned from like any other if it
+    fits, and a label whose texts are all too long keeps its shortest. Thresholds are then
+    calibrated on all labelled texts, each scored by a network that has not seen it: for the sample,
+    one of `folds` more that are trained on the rest of it.
 
     Repeated rows count once throughout, a null text is empty, and other labels are ignored. Unless
-    both labels occur, nothing can be learned, and every text scores as the label seen; clean if none.
+    both labels occur, nothing can be learned, and every text scores as the label seen; clean if
+    none.
     """
     known = labelled.where(F.col("label").isin(0, 1)).select(valid_text().alias("text"), "label")
     stored = materialize(known)

@@ -36,7 +36,7 @@ class Part(NamedTuple):
 
 
 def mine_shard(strands: Sequence[Strand]) -> list[Part]:
-    """The nodes that the strands pass, depth first, so that every subtree is one run of the list."""
+    """The nodes that the strands pass, depth first, so every subtree is one run of the list."""
     strands = sorted(strands)
     stems, postings, ending = defaultdict(int), defaultdict(int), defaultdict(int)
     last = sum(strand.is_last << number for number, strand in enumerate(strands))

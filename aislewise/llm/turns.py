@@ -15,7 +15,7 @@ TURN_ORDER = ("turn", "role", "text")
 
 
 def split_by_length(turns: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of the conversations that have up to `limit`, and the others' with their `position`.
+    """The turns of the conversations that have up to `limit`, and the others with a `position`.
 
     Positions count from 0. They come from even ranges of all long conversations' turns, so neither
     one conversation nor any number of equal rows fills a task.

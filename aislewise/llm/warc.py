@@ -40,7 +40,9 @@ _VISIBLE = re.compile(rb"\S")
 _LOOKAHEAD = 16
 
 
-def read_warc(spark: SparkSession, path: str, record_bytes: int = DEFAULT_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, record_bytes: int = DEFAULT_RECORD_BYTES
+) -> DataFrame:
     """The records of the plain or gzipped archives at `path`, as `parse_warc` describes them.
 
     Only the paths pass through Spark. Tasks open the files, of any size, through PyArrow.
@@ -58,9 +60,9 @@ def parse_warc(archives: DataFrame, record_bytes: int = DEFAULT_RECORD_BYTES) ->
     """The records of each archive in the binary column `content`; none for a null or empty one.
 
     `status`, `headers` and `payload` are those of the HTTP response that a record holds; any other
-    record's block is its payload. An unreadable date is null. A stretch that is damaged or cut short,
-    or a record that claims over `record_bytes`, gives one row with the `warc_type` "damaged", whose
-    `record_id` says in which archive, after how many rows, and why.
+    record's block is its payload. An unreadable date is null. A stretch that is damaged or cut
+    short, or a record that claims over `record_bytes`, gives one row with the `warc_type`
+    "damaged", whose `record_id` says in which archive, after how many rows, and why.
     """
     content = F.coalesce("content", F.lit(b""))
     named = archives.select(F.hex(F.xxhash64(content)).alias("name"), content.alias("content"))

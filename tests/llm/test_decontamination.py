@@ -90,8 +90,9 @@ def test_leaks_are_found_anywhere_in_any_dress_and_shuffled_words_are_not(spark)
 
 def test_question_and_answer_are_judged_apart_and_a_few_words_prove_nothing(spark):
     _, question, answer = ITEMS[29]
-    brief = [(30, "The", None), (31, "which of these five words", "is the answer"), (32, question, "no")]
-    texts = [answer, question, f"{question} {answer}", "the end, no", *(row[1] for row in brief[:2])]
+    brief = [(30, "The", None), (31, "which of these five words", "is the answer")]
+    texts = [answer, question, f"{question} {answer}", "the end, no", *(row[1] for row in brief)]
+    brief.append((32, question, "no"))
     docs = documents(spark, [f"{prose(0, 50)} {text} {prose(1, 50)}" for text in texts])
     docs = docs.union(documents(spark, ["Which of these five words is the answer?"], [6]))
     suite = items(spark, ITEMS + brief)

@@ -134,7 +134,8 @@ def test_deduplicating_four_times_the_copies_costs_about_four_times_the_tiles(sp
 def test_skipping_links_within_clans_keeps_the_same_rows(spark, words, percent, tile):
     texts = tangled_texts()
     kept = drop_near_duplicates(documents(spark, texts), Similarity(words, percent), tile=tile)
-    assert values(kept, "doc_id") == sorted({row[2] for row in plain_classes(texts, words, percent)})
+    components = {row[2] for row in plain_classes(texts, words, percent)}
+    assert values(kept, "doc_id") == sorted(components)
 
 
 def test_no_rows_give_none(spark):

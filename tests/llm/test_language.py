@@ -71,7 +71,8 @@ def test_model_equals_counting_the_ngrams_one_by_one(spark):
 
     def shares(text, order):
         letters = b"\0" + re.sub(rb"[^a-z\x80-\xff]", b"\0", text.lower().encode()) + b"\0" * 4
-        grams = [letters[at : at + order] for at in range(len(letters)) if any(letters[at : at + 2])]
+        places = [at for at in range(len(letters)) if any(letters[at : at + 2])]
+        grams = [letters[at : at + order] for at in places]
         buckets = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 16 for gram in grams]
         return np.bincount(buckets, minlength=2**16) / len(grams)
 
@@ -83,8 +84,8 @@ def test_model_equals_counting_the_ngrams_one_by_one(spark):
 
 def test_unknown_languages_and_gibberish_go_but_bilingual_texts_stay(spark, medium_shop):
     docs = corpus.load(spark, medium_shop, "documents")
-    plain = docs.where("n_chars BETWEEN 2000 AND 4000").groupBy("lang").agg(F.min_by("text", "doc_id"))
-    known = [text[:1500] for _, text in tuples(plain)]
+    plain = docs.where("n_chars BETWEEN 2000 AND 4000").groupBy("lang")
+    known = [text[:1500] for _, text in tuples(plain.agg(F.min_by("text", "doc_id")))]
     unknown = [
         "Сегодня хорошая погода, и мы пойдём гулять в парк. " * 9,
         "الطقس جميل اليوم وسنذهب للتنزه في الحديقة",

@@ -19,7 +19,8 @@ def made_up_turns():
             rows += [(conv_id, turn, "user", "é😀") for turn in range(4)]
             continue
         for turn in range(rng.randint(1, 9)):
-            role, text = rng.choice(["user"] * 6 + ["us", None]), rng.choice(["é😀"] * 4 + ["er", None])
+            role = rng.choice(["user"] * 6 + ["us", None])
+            text = rng.choice(["é😀"] * 4 + ["er", None])
             rows.append((conv_id, rng.choice([turn] * 5 + [None, 0]), role, text))
     return rows
 
@@ -27,7 +28,8 @@ def made_up_turns():
 def test_bitmaps_give_children_counts_and_end_lists():
     said = {7: [1, 2], 3: [1, 2], 5: [1], 9: [4, 2]}
     parts = mine_shard([Strand(n, 0, 0, turns, turns, True) for n, turns in said.items()])
-    found = {(p.depth, p.conv_id): (p.n_convs, p.ends, n) for p, n in zip(parts, subtree_sizes(parts))}
+    sized = zip(parts, subtree_sizes(parts))
+    found = {(part.depth, part.conv_id): (part.n_convs, part.ends, size) for part, size in sized}
     assert found == {
         (0, 3): (4, [], 5),
         (1, 3): (3, [5], 2),

@@ -96,7 +96,8 @@ def test_304_stored_as_a_response_resolves_despite_the_digest_of_its_empty_body(
         for status in (200, 304)
     )
     table = records(spark, full + unchanged.replace(b"Type: revisit", b"Type: response"))
-    assert tuples(resolve_revisits(table), "outcome", "payload_digest") == [("resolved", "sha1:200")]
+    resolved = resolve_revisits(table)
+    assert tuples(resolved, "outcome", "payload_digest") == [("resolved", "sha1:200")]
 
 
 def test_canonical_urls(spark):

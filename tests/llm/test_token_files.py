@@ -46,7 +46,8 @@ def test_remembered_pieces_give_the_tokenizers_own_ids(tokenizer_and_encoder, te
 @settings(deadline=None, max_examples=300)
 @given(st.data())
 def test_white_space_around_added_tokens_gives_them_too(tokenizer_and_encoder, data):
-    added = [token.content for token in tokenizer_and_encoder[0].get_added_tokens_decoder().values()]
+    tokenizer, _ = tokenizer_and_encoder
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     parts = st.sampled_from([*added, *map(str.upper, added), "end.", "<"])
     runs = st.text(" \n\t\r\xa0", max_size=4)
     text = "".join(run + part for run, part in data.draw(st.lists(st.tuples(runs, parts))))

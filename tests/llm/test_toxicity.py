@@ -69,9 +69,9 @@ def test_logits_equal_sliding_each_filter_over_each_text(model):
         words = network.embeddings[Encoded.of(pa.array([text]), SMALL).rows].sum(axis=0)
         logit = network.output_bias[0]
         for number, width in enumerate(np.repeat(SMALL.widths, SMALL.filters_per_width)):
-            weights = network.filters[:width, number]
-            responses = [(weights * words[at : at + width]).sum() for at in range(len(text.split()))]
-            logit += network.output[number] * max(max([0, *responses]) + network.filter_bias[number], 0)
+            weights, starts = network.filters[:width, number], range(len(text.split()))
+            peak = max([0, *((weights * words[at : at + width]).sum() for at in starts)])
+            logit += network.output[number] * max(peak + network.filter_bias[number], 0)
         return logit
 
     logits = network.logits(Encoded.of(pa.array(texts), SMALL))
@@ -103,7 +103,8 @@ def test_no_threshold_has_a_higher_f1():
     np.add.at(counts, (labels.astype(int), (8 * (logits + 20)).astype(int)), 1)
 
     def f1(threshold):
-        return 2 * (labels & (logits >= threshold)).sum() / (labels.sum() + (logits >= threshold).sum())
+        alarms = logits >= threshold
+        return 2 * (labels & alarms).sum() / (labels.sum() + alarms.sum())
 
     assert f1(best_threshold(counts)) == max(map(f1, logits))
 
