@@ -61,7 +61,7 @@ def prefix_trie(
     """
     if min(shard_strands, strand_turns) < 1:
         raise ValueError("A shard must hold a strand, and a strand a turn")
-    strands = materialize(_strands(turns, conv_ids, strand_turns)).df
+    strands = _strands(turns, conv_ids, strand_turns)
     parts = materialize(_mine(strands, shard_strands)).df
     nodes = materialize(
         parts.groupBy("node", "parent", "depth", "chars").agg(
@@ -107,18 +107,26 @@ def _strands(turns: DataFrame, conv_ids: DataFrame | None, strand_turns: int) ->
         *(F.bit_xor(half).alias(half) for half in _HALVES),
     )
     if conv_ids is not None:
-        listed = conv_ids.select(conv_id).dropna().distinct()
-        strands = strands.join(listed, "conv_id", "full").fillna(0, ["depth"])
+        listed = conv_ids.select(conv_id, F.lit(0).cast("long").alias("depth")).dropna().distinct()
+        strands = strands.join(listed, ["conv_id", "depth"], "full")
+    stored = materialize(strands).df
 
+    # This window sees a few numbers for each strand of a long conversation.
     in_order = Window.partitionBy("conv_id").orderBy("depth")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return strands.select(
+    chained = stored.where((F.col("depth") > 0) | (F.size("turns") == strand_turns)).select(
         "conv_id",
         "depth",
-        _key(*(F.zeroifnull(F.bit_xor(half).over(earlier)) for half in _HALVES)).alias("stem"),
+        _key(*(F.bit_xor(half).over(earlier) for half in _HALVES)).alias("stem"),
+        F.lead("depth").over(in_order).alias("next_depth"),
+    )
+    return lookup(stored, KeyedTable.computed(chained, "conv_id", "depth"), how="left").select(
+        "conv_id",
+        "depth",
+        F.coalesce("stem", F.lit(_as_bytes(0))).alias("stem"),
         F.coalesce("turns.key", F.array()).alias("turns"),
         F.coalesce("turns.chars", F.array()).alias("chars"),
-        F.lead("depth").over(in_order).isNull().alias("is_last"),
+        F.col("next_depth").isNull().alias("is_last"),
     )
 
 
