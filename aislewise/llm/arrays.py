@@ -50,6 +50,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit hashes, and the hashes in it.
+
+    Sorting them with their places in the low bits is several times faster than `argsort`, and
+    leaves next to nothing for that to put right.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small natural numbers, ascending, with the places where it occurs."""
     narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

@@ -1,19 +1,19 @@
 """Files that map 64-bit hashes to rows of counts, and are searched where they are memory-mapped.
 
 The hashes are sorted and cut into a head, which about six of them share, and a tail of the next 32
-bits. So at any size, an absent hash passes for a stored one about once in a billion lookups. A file
-is little-endian and holds, in this order:
+bits. So at any size, an absent hash passes for a stored one about twice in a billion lookups. A
+file is little-endian and holds, in this order:
 
     header   magic, then as int64: hashes, bits of a head, distinct rows, counts in a row
     rows     int64; the first is all zeros
     starts   uint32: per head and for the end, the hashes before it
-    tails    uint32 per hash, and one of padding
-    codes    per hash and for the padding, the number of its row, in as few bytes as will do
+    tails    uint32 per hash, and eight of padding
+    codes    per hash and padding, the number of its row, in as few bytes as will do
 """
 
 import struct
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,69 +21,89 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from aislewise.llm.arrays import bounds_of, groups_of, mix
+from aislewise.llm.arrays import bounds_of, groups_of, mix, sort_hashes
 from aislewise.llm.tasks import arrow_path
 
 MAGIC = b"HASHES01"
 _HEADER = "<8s4q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
+# Tails are compared this many at a time, which gives one 64-bit word of verdicts.
+_WINDOW = 8
+
+# Hashes, and the columns of their rows.
+Entries = tuple[np.ndarray, Sequence[np.ndarray]]
+
 
 class HashArray:
-    """A view of one file's bytes, which copies none of them."""
+    """A view of one file's bytes, which copies none of them. `rows` has its distinct rows."""
 
     def __init__(self, data: pa.Buffer | bytes):
         if len(data) < _HEADER_BYTES or struct.unpack_from(_HEADER, data)[0] != MAGIC:
             raise ValueError("Not a file of sorted hashes")
         _, n_hashes, self._head_bits, n_rows, width = struct.unpack_from(_HEADER, data)
         kinds = "<i8", "<u4", "<u4", np.min_scalar_type(n_rows)
-        sizes = n_rows * width, (1 << self._head_bits) + 1, n_hashes + 1, n_hashes + 1
+        sizes = n_rows * width, (1 << self._head_bits) + 1, *[n_hashes + _WINDOW] * 2
         sections, at = [], _HEADER_BYTES
         for kind, size in zip(kinds, sizes):
             sections.append(np.frombuffer(data, kind, size, at))
             at += sections[-1].nbytes
-        rows, self._starts, self._tails, self._codes = sections
-        self._rows = rows.reshape(n_rows, width)
+        rows, self._starts, tails, self._codes = sections
+        self.rows = rows.reshape(n_rows, width)
+        self._windows = np.ndarray(n_hashes + 1, (np.void, 4 * _WINDOW), tails, strides=(4,))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's row; zeros if it has none."""
+        """The number of each hash's row; 0 if it has none."""
         heads, tails = _cut(hashes, self._head_bits)
-        places, ends = self._starts[heads].astype(np.intp), self._starts[heads + 1]
-        behind = np.flatnonzero((places < ends) & (self._tails[places] < tails))
-        while behind.size:
-            places[behind] = moved = places[behind] + 1
-            behind = behind[(moved < ends[behind]) & (self._tails[moved] < tails[behind])]
-        found = (places < ends) & (self._tails[places] == tails)
-        return self._rows.take(self._codes[places] * found, axis=0)
-
-
-def to_bytes(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """The file for distinct hashes and a row of counts for each."""
-    width = counts.shape[1]
-    digests = counts.view(np.uint64) @ mix(np.arange(1, width + 1, dtype=np.uint64))
-    codes = pa.array(digests).dictionary_encode().indices.to_numpy() + 1
-    rows = np.zeros((codes.max(initial=0) + 1, width), "<i8")
-    rows[codes] = counts
-
-    order, head_bits = np.argsort(hashes), max(len(hashes) // 8, 1).bit_length()
-    heads, tails = _cut(hashes[order], head_bits)
+        starts = self._starts.take(heads).astype(np.intp)
+        codes = self._match(starts, tails)
+        missed = np.flatnonzero(codes == 0)
+        while (missed := missed[starts[missed] + _WINDOW < self._starts[heads[missed] + 1]]).size:
+            starts[missed] += _WINDOW
+            codes[missed] = self._match(starts[missed], tails[missed])
+            missed = missed[codes[missed] == 0]
+        return codes
+
+    def _match(self, starts: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        verdicts = (self._windows[starts].view("<u4") == tails.repeat(_WINDOW)).view("<u8")
+        first = np.bitwise_count(~verdicts & verdicts - 1) >> 3
+        return self._codes.take(starts + first, mode="clip") * (verdicts > 0)
+
+
+def to_bytes(entries: Iterable[Entries], width: int) -> bytes:
+    """The file for distinct hashes. Their rows are filled up with zeros to `width` counts."""
+    hashes, codes, rows = [], [], np.zeros((1, width), "<i8")
+    factors = mix(np.arange(1, width + 1, dtype=np.uint64)).view(np.int64)
+    for own, columns in entries:
+        coded = pa.array(sum(map(np.multiply, columns, factors))).dictionary_encode()
+        numbers, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.intp)
+        examples[numbers] = np.arange(len(own))
+        hashes.append(own)
+        codes.append(numbers + len(rows))
+        added = np.column_stack([column[examples] for column in columns])
+        rows = np.vstack([rows, np.pad(added, [(0, 0), (0, width - len(columns))])])
+
+    hashes = np.concatenate(hashes)
+    codes = np.concatenate(codes).astype(np.min_scalar_type(len(rows)))
+    (order, hashes), head_bits = sort_hashes(hashes), max(len(hashes) // 8, 1).bit_length()
+    heads, tails = _cut(hashes, head_bits)
     sections = (
         rows,
         bounds_of(np.bincount(heads, minlength=1 << head_bits)).astype("<u4"),
-        np.pad(tails, (0, 1)),
-        np.pad(codes[order], (0, 1)).astype(np.min_scalar_type(len(rows))),
+        np.pad(tails, (0, _WINDOW)),
+        np.pad(codes[order], (0, _WINDOW)),
     )
     header = struct.pack(_HEADER, MAGIC, len(hashes), head_bits, *rows.shape)
     return b"".join([header, *(section.tobytes() for section in sections)])
 
 
-def write_array(folder: str, hashes: np.ndarray, counts: np.ndarray) -> tuple[str, int]:
+def write_array(folder: str, entries: Iterable[Entries], width: int) -> tuple[str, int]:
     """Write a file under a name that no other task attempt has. Returns the name and the size."""
     file_system, path = arrow_path(folder)
     name = f"{uuid.uuid4().hex}.hashes"
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{name}") as sink:
-        return name, sink.write(to_bytes(hashes, counts))
+        return name, sink.write(to_bytes(entries, width))
 
 
 def open_array(folder: str, name: str, *, keep_copy: bool) -> HashArray:
@@ -109,23 +129,28 @@ def open_array(folder: str, name: str, *, keep_copy: bool) -> HashArray:
 
 
 class MappedArrays:
-    """Numbered files, each mapped when it is first needed. A number without a file is empty."""
+    """Numbered files, mapped once they are needed. A number without a file is empty."""
 
-    def __init__(self, folder: str, names: Mapping[int, str], width: int):
-        self._folder, self._names, self._width = folder, names, width
-        self._mapped = {}
+    def __init__(self, folder: str, names: Mapping[int, str]):
+        self._folder, self._names = folder, names
+        self._arrays = self._first_rows = self._rows = None
 
-    def find(self, numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's row in the file of its number."""
-        counts = np.zeros((len(hashes), self._width), np.int64)
-        # Rows are moved as single values, which is several times faster.
-        row = np.dtype((np.void, counts.itemsize * self._width))
+    def find(self, numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of all files, and each hash's row in the file of its number."""
+        if self._arrays is None:
+            self._map()
+        found = np.zeros(len(hashes), np.int32)
         for number, places in groups_of(numbers):
-            if name := self._names.get(number):
-                if name not in self._mapped:
-                    self._mapped[name] = open_array(self._folder, name, keep_copy=True)
-                counts.view(row).put(places, self._mapped[name].find(hashes[places]).view(row))
-        return counts
+            if number in self._arrays:
+                found[places] = self._arrays[number].find(hashes[places]) + self._first_rows[number]
+        return self._rows, found
+
+    def _map(self) -> None:
+        arrays = [open_array(self._folder, name, keep_copy=True) for name in self._names.values()]
+        first_rows = bounds_of(np.array([len(array.rows) for array in arrays])).astype(np.int32)
+        self._rows = np.asfortranarray(np.vstack([array.rows for array in arrays]))
+        self._first_rows = dict(zip(self._names, first_rows))
+        self._arrays = dict(zip(self._names, arrays))
 
 
 def _cut(hashes: np.ndarray, head_bits: int) -> tuple[np.ndarray, np.ndarray]:

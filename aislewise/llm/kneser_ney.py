@@ -34,8 +34,8 @@ _LOT_BYTES = 2 << 20
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTS = [f"count{place}" for place in range(ENTRY_WIDTH)]
 
-# Gives the stored counts for shards and hashes.
-Finder = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# For shards and hashes, gives some rows of counts and the number of each hash's row among them.
+Finder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def estimate_discounts(tallies: np.ndarray) -> np.ndarray:
@@ -67,22 +67,26 @@ class Scorer:
         """`n_tokens, n_known, base_score, score` for some texts."""
         totals = np.zeros((4, len(strings)))
         for grams, texts in ngrams_of(strings, self.order):
-            entries = find(*self.layout.addresses(grams)).reshape(self.order, 2, -1, ENTRY_WIDTH)
-            occurrences = entries[0, 1, :, 1]
+            rows, found = find(*self.layout.addresses(grams))
+            entries = [found[:1], *found[1:].reshape(-1, len(texts)).astype(np.intp)]
+            occurrences = rows[:, 1].take(entries[1])
             smoothed_total = self.n_tokens + _BASE_SMOOTHING * (self.n_types + 1)
             base = (occurrences + _BASE_SMOOTHING) / smoothed_total
-            of_tokens = None, occurrences > 0, np.log10(base), np.log10(self._interpolate(entries))
+            smoothed = self._interpolate(rows, entries[::2], entries[1::2])
+            of_tokens = None, occurrences > 0, np.log10(base), np.log10(smoothed)
             totals += [np.bincount(texts, values, len(strings)) for values in of_tokens]
         n_tokens, n_known = totals[:2].astype(np.int64)
         return dict(n_tokens=n_tokens, n_known=n_known, base_score=totals[2], score=totals[3])
 
-    def _interpolate(self, entries: np.ndarray) -> np.ndarray:
-        probability = np.full(entries.shape[2], 1 / (self.n_types + 1))
-        for discounts, (context, gram) in zip(self.discounts, entries):
-            total, count = context[:, 0], gram[:, 0]
-            kept = count - np.append(0, discounts)[np.minimum(count, 3)]
-            set_aside = sum(discount * n for discount, n in zip(discounts, context.T[1:]))
-            np.divide(kept + set_aside * probability, total, out=probability, where=total > 0)
+    def _interpolate(self, rows: np.ndarray, contexts: list, grams: list) -> np.ndarray:
+        probability = np.full(len(grams[0]), 1 / (self.n_types + 1))
+        for discounts, context, gram in zip(self.discounts, contexts, grams):
+            total, *sizes = (column.take(context) for column in rows.T)
+            count = rows[:, 0].take(gram)
+            kept = count - np.append(0, discounts).take(np.minimum(count, len(discounts)))
+            set_aside = sum(map(np.multiply, discounts, sizes))
+            # A context that was never seen sets everything aside.
+            probability = (kept + (set_aside + (total == 0)) * probability) / np.maximum(total, 1)
         return probability
 
 
@@ -161,7 +165,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, mapped_bytes: int = 8 <<
 
 def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
     names = dict(model.manifest.select("shard", "name").collect())
-    mapped = MappedArrays(f"{model.folder}/arrays", names, ENTRY_WIDTH)
+    mapped = MappedArrays(f"{model.folder}/arrays", names)
     shared = Shared(texts.sparkSession, (model.scorer, mapped))
 
     def score(strings: pa.Array) -> dict:
@@ -185,7 +189,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = pa.concat_arrays([batch["text"] for batch in batches])
         for grams, _ in ngrams_of(strings, scorer.value.order):
-            shards, hashes = scorer.value.layout.addresses(grams)
+            shards, hashes, _ = scorer.value.lookups(grams)
             hashes, firsts = np.unique(hashes, return_index=True)
             lots = np.full(len(hashes), key[0].as_py())
             yield asking.send(shards[firsts], {"hash": hashes, "lot": lots})
@@ -195,16 +199,16 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
         counts = np.zeros((len(asked["hash"]), ENTRY_WIDTH), np.int64)
         if listed and questions:
             array = open_array(folder, listed["name"][0].as_py(), keep_copy=False)
-            counts = array.find(asked["hash"])
+            counts = array.rows[array.find(asked["hash"])]
         found = np.flatnonzero(counts[:, 0])
         records = {"hash": asked["hash"][found], **dict(zip(_COUNTS, counts[found].T))}
         return pa.table(answering.send(asked["lot"][found], records))
 
     def score(answers: pa.Table, lot: pa.Table) -> pa.Table:
         known = answering.receive(answers)
-        array = HashArray(to_bytes(known["hash"], np.column_stack([known[c] for c in _COUNTS])))
+        array = HashArray(to_bytes([(known["hash"], [*map(known.get, _COUNTS)])], ENTRY_WIDTH))
         strings = lot["text"].combine_chunks()
-        scores = scorer.value.score(strings, lambda _, hashes: array.find(hashes))
+        scores = scorer.value.score(strings, lambda _, hashes: (array.rows, array.find(hashes)))
         return pa.table({"doc_id": lot["doc_id"], **scores})
 
     def lots() -> GroupedData:

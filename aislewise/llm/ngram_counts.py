@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm import packets
-from aislewise.llm.arrays import run_bounds
-from aislewise.llm.hash_arrays import write_array
-from aislewise.llm.ngrams import Routing, all_ngrams, context_hashes, gram_hashes
+from aislewise.llm.arrays import run_bounds, sort_hashes
+from aislewise.llm.hash_arrays import Entries, write_array
+from aislewise.llm.ngrams import Routing, all_ngrams, context_hashes, gram_hashes, scaled
 from aislewise.llm.packets import PACKETS, Exchange, Records, freeing_shuffles
+from aislewise.llm.tasks import reuse_freed_memory
 from aislewise.sources.scratch import Materialized, materialize
 from aislewise.sources.tables import arrow_schema, small_table
 
@@ -55,19 +56,18 @@ class Layout:
     later_shards: tuple[int, ...]
 
     def addresses(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shards and hashes, by order and then by n-gram, of each one's context and itself."""
-        contexts = context_hashes(grams)
-        home, n_hot = self.routing.place(grams, contexts)
-        hashes = np.array([(context, gram_hashes(context, grams[0])) for context in contexts])
-        shards = np.broadcast_to(home.astype(np.int32), hashes.shape).copy()
-        first, last = self.routing.n_shards, self.routing.n_shards + sum(self.later_shards)
-        for length, n_shards in zip(reversed(range(len(grams))), (0, *self.later_shards)):
-            moved = np.flatnonzero(n_hot > length)
-            shards[length, 0, moved] = last
-            if n_shards:
-                shards[length, 1, moved] = first + hashes[length, 1, moved] % n_shards
-            first += n_shards
-        return shards.ravel(), hashes.ravel()
+        """Shards and hashes, by order from 1: the contexts, the empty one once; the n-grams."""
+        (home, n_hot), addresses = self.routing.place(grams), []
+        last = first = self.routing.n_shards + sum(self.later_shards)
+        by_order = zip(context_hashes(grams), (*reversed(self.later_shards), 0))
+        for length, (contexts, n_shards) in enumerate(by_order):
+            first -= n_shards
+            is_hot, hashes = n_hot > length, gram_hashes(contexts, grams[0])
+            shards = np.where(is_hot, first + _dealt(hashes, n_shards), home) if n_shards else home
+            needed = slice(None if length else 1)
+            addresses.append((np.where(is_hot, last, home)[needed], contexts[needed]))
+            addresses.append((shards, hashes))
+        return tuple(map(np.concatenate, zip(*addresses)))
 
 
 class _Counts(NamedTuple):
@@ -98,8 +98,9 @@ class _Counts(NamedTuple):
         return gram_hashes(context_hashes(self.grams)[-1], self.grams[0])
 
     def merged(self) -> "_Counts":
-        firsts, totals = _add_up(self.hashes(), self.counts, self.occurrences)
-        return _Counts(self.grams.take(firsts, axis=1), *totals)
+        order, runs = _runs(self.hashes())
+        totals = (_totals(values[order], runs) for values in (self.counts, self.occurrences))
+        return _Counts(self.grams.take(order[runs[:-1]], axis=1), *totals)
 
 
 def count_ngrams(
@@ -131,7 +132,7 @@ def count_ngrams(
     counted = reduce(DataFrame.union, [done.df for done in stages])
     hot = counted.select(F.inline("hot")).groupBy("context").sum(*_STATISTICS).toArrow()
     contexts, *statistics = (column.to_numpy() for column in hot.columns)
-    of_hot = write_array(arrays, contexts.view(np.uint64), np.column_stack(statistics))
+    of_hot = write_array(arrays, [(contexts.view(np.uint64), statistics)], ENTRY_WIDTH)
     last = small_table(spark, [(next_shard, *of_hot)], MANIFEST)
     counted.select(last.columns).union(last).hint("rebalance").write.parquet(f"{folder}/manifest")
 
@@ -150,6 +151,7 @@ def _count_stage(
     exchange, schema = Exchange.of(_Counts.fields(order), len(shards)), arrow_schema(_COUNTED)
 
     def count(key: tuple, received: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         row = _write_shard(_Counts.of(exchange.receive(received)), routing, folder)
         return pa.Table.from_pylist([{"shard": shards[key[0].as_py()], **row}], schema)
 
@@ -165,16 +167,15 @@ def _send_longest(
     routing: Routing,
     shards: range,
 ) -> Iterator[pa.RecordBatch]:
-    def shards_of(grams: np.ndarray) -> np.ndarray:
-        return routing.place(grams, context_hashes(grams))[0]
+    is_own = np.isin(np.arange(routing.n_shards), shards)
 
     def of_this_pass() -> Iterator[_Counts]:
         for grams in all_ngrams(batches, order):
-            own = grams.compress(shards_of(grams) % shards.step == shards.start, axis=1)
+            own = grams.compress(is_own[routing.place(grams)[0]], axis=1)
             yield _Counts(own, *np.ones((2, own.shape[1]), np.int64))
 
     for some in _combined(of_this_pass()):
-        yield exchange.send(shards_of(some.grams) // shards.step, some.records())
+        yield exchange.send(routing.place(some.grams)[0] // shards.step, some.records())
 
 
 def _send_handed_on(
@@ -182,7 +183,12 @@ def _send_handed_on(
 ) -> Iterator[pa.RecordBatch]:
     fields = _Counts.fields(order)
     for some in _combined(_Counts.of(packets.decode(rows["payload"], fields)) for rows in batches):
-        yield exchange.send(some.hashes() % exchange.n_buckets, some.records())
+        yield exchange.send(_dealt(some.hashes(), exchange.n_buckets), some.records())
+
+
+def _dealt(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards by the hashes' low bits, since their high ones order the entries within a shard."""
+    return scaled(hashes << 32, n_shards)
 
 
 def _combined(parts: Iterable[_Counts]) -> Iterator[_Counts]:
@@ -210,40 +216,40 @@ def _write_shard(whole: _Counts, routing: Routing, folder: str) -> dict:
     entries, hot, handed_on = [], [], []
     tallies = np.zeros((order, _TALLIED), np.int64)
     for length in reversed(range(order)):
-        contexts = context_hashes(whole.grams)
-        n_hot = routing.place(whole.grams, contexts)[1]
-        of_grams = np.zeros((len(n_hot), ENTRY_WIDTH), np.int64)
-        of_grams[:, 0], of_grams[:, 1] = whole.counts, whole.occurrences
-        entries.append((gram_hashes(contexts[-1], whole.grams[0]), of_grams))
+        contexts, n_hot = context_hashes(whole.grams)[-1], routing.place(whole.grams)[1]
+        entries.append((gram_hashes(contexts, whole.grams[0]), (whole.counts, whole.occurrences)))
         tallies[length] = np.bincount(np.minimum(whole.counts, _TALLIED) - 1, minlength=_TALLIED)
         for listed, rows in ((entries, n_hot <= length), (hot, n_hot > length)):
-            listed.append(_context_entries(contexts[-1][rows], whole.counts[rows]))
+            listed.append(_context_entries(contexts.compress(rows), whole.counts.compress(rows)))
         if length:
             shorter = _Counts(whole.grams[:-1], np.ones_like(whole.counts), whole.occurrences)
             handed_on.insert(0, shorter.take(np.flatnonzero(n_hot >= length)).merged())
             whole = shorter.take(np.flatnonzero(n_hot < length)).merged()
 
-    hashes, counts = map(np.concatenate, zip(*entries))
-    entries.clear()
-    name, n_bytes = write_array(folder, hashes, counts)
-    of_hot, statistics = map(np.concatenate, zip(*hot))
+    name, n_bytes = write_array(folder, entries, ENTRY_WIDTH)
+    of_hot = np.hstack([[hashes.view(np.int64), *statistics] for hashes, statistics in hot])
     return {
         "name": name,
         "n_bytes": n_bytes,
         "tallies": tallies.ravel(),
-        "hot": list(zip(of_hot.view(np.int64).tolist(), *statistics.T.tolist())),
+        "hot": list(zip(*of_hot.tolist())),
         "handed_on": [packets.encode(some.records()) for some in handed_on],
         "n_handed_on": [len(some.counts) for some in handed_on],
     }
 
 
-def _context_entries(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    firsts, statistics = _add_up(contexts, counts, counts == 1, counts == 2, counts > 2)
-    return contexts[firsts], np.column_stack(statistics)
+def _context_entries(contexts: np.ndarray, counts: np.ndarray) -> Entries:
+    order, runs = _runs(contexts)
+    counts = counts[order]
+    total, ones, twos = (_totals(values, runs) for values in (counts, counts == 1, counts == 2))
+    return contexts[order[runs[:-1]]], (total, ones, twos, np.diff(runs) - ones - twos)
+
+
+def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, and the bounds of their runs in it."""
+    order, ordered = sort_hashes(hashes)
+    return order, run_bounds(ordered)
 
 
-def _add_up(hashes: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """One row of each hash, and each column's totals by hash."""
-    order = np.argsort(hashes)
-    lasts = run_bounds(hashes[order])[1:] - 1
-    return order[lasts], [np.diff(np.cumsum(values[order])[lasts], prepend=0) for values in columns]
+def _totals(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, runs[:-1], dtype=np.int64)

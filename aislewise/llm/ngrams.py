@@ -6,7 +6,7 @@ that of the token `k` places earlier. So its first rows are the shorter n-gram t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import bounds_of, mix, owners_of, ranges
-from aislewise.llm.tasks import chunks
+from aislewise.llm.tasks import chunks, reuse_freed_memory
 from aislewise.llm.text import Texts
 from aislewise.sources.scratch import materialize
 
@@ -35,6 +35,7 @@ def ngrams_of(strings: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.nd
 
     A text's tokens are its words, with A to Z lower-cased, and then its end.
     """
+    reuse_freed_memory()
     words = Texts.of(pc.ascii_lower(strings)).words()
     padded = bounds_of(words.counts + order)
     places, texts = ranges(padded[:-1] + order - 1, words.counts + 1), owners_of(words.counts + 1)
@@ -65,6 +66,11 @@ def gram_hashes(contexts: np.ndarray, last_tokens: np.ndarray) -> np.ndarray:
     return mix(contexts - last_tokens)
 
 
+def scaled(hashes: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+    """Hashes as numbers below `n`, by their high bits, which is far faster than a remainder."""
+    return ((hashes >> 32) * n >> 32).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Routing:
     """N-grams share a shard with all that have the same shortest context that is not hot.
@@ -85,18 +91,28 @@ class Routing:
         order = np.argsort(hot)
         return cls(n_shards, hot[order], np.minimum(fan_outs[order], n_shards))
 
-    def place(self, grams: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def place(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's shard, and how many of its contexts are hot, from the empty one on."""
-        first, *others = *grams[1:], grams[0]
-        shards, n_hot = first % self.n_shards, np.ones(len(first), np.int8)
-        rows = np.arange(len(first))
-        for context, token in zip(contexts[1:], others):
-            at = np.searchsorted(self.hot[:-1], context[rows])
-            is_hot = self.hot[at] == context[rows]
-            rows, at = rows[is_hot], at[is_hot]
-            shards[rows] = ((self.hot[at] >> 1) + token[rows] % self.fan_outs[at]) % self.n_shards
-            n_hot[rows] += 1
-        return shards.view(np.int64), n_hot
+        tokens, *others = *grams[1:], grams[0]
+        shards, n_hot = scaled(tokens, self.n_shards), np.ones(len(tokens), np.int8)
+        rows, contexts = np.arange(len(tokens)), np.uint64(_EMPTY)
+        for length, following in enumerate(others, start=1):
+            contexts = mix(contexts + tokens)
+            at = self._firsts.take(scaled(contexts, len(self._firsts)))
+            behind = np.flatnonzero(self.hot.take(at) < contexts)
+            at[behind] = np.searchsorted(self.hot[:-1], contexts[behind])
+            are_hot = np.flatnonzero(self.hot.take(at) == contexts)
+            rows, contexts, at = rows[are_hot], contexts[are_hot], at[are_hot]
+            tokens = following[rows]
+            spread = scaled(contexts, self.n_shards) + scaled(tokens, self.fan_outs[at])
+            shards[rows], n_hot[rows] = spread % self.n_shards, length + 1
+        return shards, n_hot
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """Where to start looking in `hot`, for each of many equal ranges of hashes."""
+        bits = min(len(self.hot).bit_length() + 6, 24)
+        return np.searchsorted(self.hot[:-1], np.arange(1 << bits, dtype=np.uint64) << 64 - bits)
 
 
 def find_hot_contexts(texts: DataFrame, order: int, shard_tokens: int) -> tuple[pa.Table, int]:

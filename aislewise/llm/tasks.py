@@ -1,5 +1,7 @@
 """Running NumPy code over a column of texts inside Spark tasks."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -18,6 +20,8 @@ from aislewise.sources.tables import arrow_schema
 # Texts are worked on about this many bytes at a time, which keeps temporary arrays in the cache.
 _CHUNK_BYTES = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The GNU allocator's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and what they are raised to.
+_ALLOCATOR_LIMITS = {-1: 512 << 20, -3: 32 << 20}
 
 
 class Shared:
@@ -45,6 +49,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(2 << 20))
 
 
+def reuse_freed_memory() -> None:
+    """Within a task that makes many large arrays: keep their memory for the next ones.
+
+    The GNU allocator would hand it back to the system each time, and having it mapped and cleared
+    again can cost as much as the arithmetic on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, limit in _ALLOCATOR_LIMITS.items():
+            ctypes.CDLL(None).mallopt(option, limit)
+
+
 def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop URI, and the path within it."""
     scheme, rest = uri.split(":", 1)

@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 
 from aislewise.llm import corpus, hash_arrays, kneser_ney, packets
-from aislewise.llm.arrays import mix
+from aislewise.llm.arrays import mix, sort_hashes
 from aislewise.llm.hash_arrays import HashArray, open_array, to_bytes, write_array
 from aislewise.llm.kneser_ney import fit_ngram_model, load_ngram_model, score_texts
 from aislewise.llm.queries import language_model_scores
@@ -160,20 +160,27 @@ def test_model_of_no_rows_knows_nothing_and_keeps_its_folder(spark, tmp_path):
 def test_hash_array_finds_exactly_what_it_stores(size):
     hashes = mix(np.arange(2 * size + 1, dtype=np.uint64))
     counts = np.random.default_rng(size).integers(1, 2**40, (size, 3))
-    found = HashArray(to_bytes(hashes[:size], counts)).find(hashes)
+    stored = to_bytes([(hashes[:size], counts.T)], 3)
+    found = HashArray(stored).rows[HashArray(stored).find(hashes)]
     assert (found[:size] == counts).all() and not found[size:].any()
     with pytest.raises(ValueError):
-        HashArray(to_bytes(hashes[:size], counts)[:-1])
+        HashArray(stored[:-1])
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    hashes = np.append(mix(np.arange(99, dtype=np.uint64)), np.uint64([7, 3, 7, 1]))
+    order, ordered = sort_hashes(hashes)
+    assert (order == np.argsort(hashes, kind="stable")).all() and (ordered == hashes[order]).all()
 
 
 def test_array_in_a_remote_store_is_fetched_once(spark, tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(hash_arrays, "arrow_path", lambda uri: (store, uri.removeprefix("far:")))
     hashes = mix(np.arange(5, dtype=np.uint64))
-    name, _ = write_array("far:arrays", hashes, np.arange(10).reshape(5, 2))
-    for keep_copy in (False, True):
-        assert open_array("far:arrays", name, keep_copy=keep_copy).find(hashes)[4, 1] == 9
-    assert open_array("far:elsewhere", name, keep_copy=True).find(hashes)[4, 1] == 9
+    name, _ = write_array("far:arrays", [(hashes, np.arange(10).reshape(2, 5))], 2)
+    for folder, keep_copy in [("far:arrays", False), ("far:arrays", True), ("far:gone", True)]:
+        array = open_array(folder, name, keep_copy=keep_copy)
+        assert array.rows[array.find(hashes), 1].tolist() == [5, 6, 7, 8, 9]
 
 
 def test_query_learns_from_nine_in_ten_documents(spark, small_shop):
