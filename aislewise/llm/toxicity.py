@@ -140,13 +140,13 @@ def _out_of_fold(
 ) -> Iterator[tuple]:
     """The same for the sample. A fold that has all texts of a label is scored by `model` itself."""
     for fold in range(folds):
-        held, judge = np.arange(len(labels)) % folds == fold, model
+        held, scorer = np.arange(len(labels)) % folds == fold, model
         if 0 < labels[~held].sum() < (~held).sum():
             network = train_cnn(strings.filter(~held), labels[~held], model.network.settings)
-            judge = replace(model, network=network)
+            scorer = replace(model, network=network)
         unseen = strings.filter(held)
         for part in chunks(unseen):
-            found = judge.predict(unseen[part])
+            found = scorer.predict(unseen[part])
             bins = ((found["logit"] + _LOGIT_LIMIT) // _BIN_WIDTH).astype(int)
             yield from zip(found["lang_pred"].to_pylist(), labels[held][part], bins, repeat(1))
 
