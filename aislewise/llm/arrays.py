@@ -62,9 +62,10 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     tagged.sort()
     order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
     ordered = hashes.take(order)
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = np.argsort(ordered, kind="stable")
-        return order[mended], ordered[mended]
+    for least in distinct(ordered[1:][ordered[1:] < ordered[:-1]] & ~low_bits):
+        run = slice(ordered.searchsorted(least), ordered.searchsorted(least | low_bits, "right"))
+        mended = np.argsort(ordered[run], kind="stable")
+        order[run], ordered[run] = order[run][mended], ordered[run][mended]
     return order, ordered
 
 

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 from aislewise.llm.arrays import bounds_of, groups_of, mix, sort_hashes
-from aislewise.llm.tasks import arrow_path
+from aislewise.llm.tasks import arrow_path, release_freed_memory
 
 MAGIC = b"HASHES01"
 _HEADER = "<8s4q"
@@ -54,7 +54,7 @@ class HashArray:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hash's row; 0 if it has none."""
-        heads, tails = _cut(hashes, self._head_bits)
+        heads, tails = _heads(hashes, self._head_bits), _tails(hashes, self._head_bits)
         starts = self._starts.take(heads).astype(np.intp)
         codes = self._match(starts, tails)
         missed = np.flatnonzero(codes == 0)
@@ -83,18 +83,15 @@ def to_bytes(entries: Iterable[Entries], width: int) -> bytes:
         added = np.column_stack([column[examples] for column in columns])
         rows = np.vstack([rows, np.pad(added, [(0, 0), (0, width - len(columns))])])
 
+    rows, renumbered = np.unique(rows, axis=0, return_inverse=True)
+    codes = renumbered.astype(np.min_scalar_type(len(rows)))[np.concatenate(codes)]
     hashes = np.concatenate(hashes)
-    codes = np.concatenate(codes).astype(np.min_scalar_type(len(rows)))
-    (order, hashes), head_bits = sort_hashes(hashes), max(len(hashes) // 8, 1).bit_length()
-    heads, tails = _cut(hashes, head_bits)
-    sections = (
-        rows,
-        bounds_of(np.bincount(heads, minlength=1 << head_bits)).astype("<u4"),
-        np.pad(tails, (0, _WINDOW)),
-        np.pad(codes[order], (0, _WINDOW)),
-    )
+    order, hashes = sort_hashes(hashes)
+    head_bits = max(len(hashes) // _WINDOW, 1).bit_length()
+    starts = bounds_of(np.bincount(_heads(hashes, head_bits), minlength=1 << head_bits))
+    padded = (np.pad(values, (0, _WINDOW)) for values in (_tails(hashes, head_bits), codes[order]))
     header = struct.pack(_HEADER, MAGIC, len(hashes), head_bits, *rows.shape)
-    return b"".join([header, *(section.tobytes() for section in sections)])
+    return b"".join([header, rows.tobytes(), starts.astype("<u4"), *padded])
 
 
 def write_array(folder: str, entries: Iterable[Entries], width: int) -> tuple[str, int]:
@@ -146,6 +143,7 @@ class MappedArrays:
         return self._rows, found
 
     def _map(self) -> None:
+        release_freed_memory()
         arrays = [open_array(self._folder, name, keep_copy=True) for name in self._names.values()]
         first_rows = bounds_of(np.array([len(array.rows) for array in arrays])).astype(np.int32)
         self._rows = np.asfortranarray(np.vstack([array.rows for array in arrays]))
@@ -153,5 +151,9 @@ class MappedArrays:
         self._arrays = dict(zip(self._names, arrays))
 
 
-def _cut(hashes: np.ndarray, head_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> 64 - head_bits).view(np.int64), (hashes >> 32 - head_bits).astype("<u4")
+def _heads(hashes: np.ndarray, head_bits: int) -> np.ndarray:
+    return (hashes >> 64 - head_bits).view(np.int64)
+
+
+def _tails(hashes: np.ndarray, head_bits: int) -> np.ndarray:
+    return (hashes >> 32 - head_bits).astype("<u4")

@@ -11,9 +11,10 @@ hot context, which they hand on, partly counted, to a smaller shuffle for each l
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ MANIFEST = "shard int, name string, n_bytes bigint"
 # Counts from 1 up to this one, which stands for all higher ones too, are tallied for each order.
 _TALLIED = 5
 _GRAMS_SENT_AT_ONCE = 1 << 19
+# A shard is counted in this many independent lanes, which keeps its temporary arrays small.
+_LANES = 8
 _STATISTICS = "total", "ones", "twos", "more"
 _HOT = ", ".join(f"{name} bigint" for name in ("context", *_STATISTICS))
 _COUNTED = (
@@ -87,11 +90,16 @@ class _Counts(NamedTuple):
         grams = np.array([values for name, values in records.items() if name.startswith("token")])
         return cls(grams, records["count"], records["count"] + records["surplus"])
 
+    @classmethod
+    def added_up(cls, parts: Sequence["_Counts"]) -> "_Counts":
+        return cls(*(np.concatenate(columns, axis=-1) for columns in zip(*parts))).merged()
+
     def records(self) -> Records:
         columns = self.counts, self.occurrences - self.counts, *self.grams
         return dict(zip(self.fields(len(self.grams)), columns))
 
-    def take(self, rows: np.ndarray) -> "_Counts":
+    def where(self, chosen: np.ndarray) -> "_Counts":
+        rows = np.flatnonzero(chosen)
         return _Counts(*(values.take(rows, axis=-1) for values in self))
 
     def hashes(self) -> np.ndarray:
@@ -193,41 +201,40 @@ def _dealt(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _combined(parts: Iterable[_Counts]) -> Iterator[_Counts]:
     """The same counts in large lots, each with an n-gram once, however common it is."""
-
-    def lot() -> _Counts:
-        joined = _Counts(*(np.concatenate(columns, axis=-1) for columns in zip(*gathered)))
-        gathered.clear()
-        return joined.merged()
-
     gathered, n_gathered = [], 0
     for part in parts:
         gathered.append(part)
         n_gathered += len(part.counts)
         if n_gathered >= _GRAMS_SENT_AT_ONCE:
-            yield lot()
-            n_gathered = 0
+            yield _Counts.added_up(gathered)
+            gathered, n_gathered = [], 0
     if n_gathered:
-        yield lot()
+        yield _Counts.added_up(gathered)
 
 
-def _write_shard(whole: _Counts, routing: Routing, folder: str) -> dict:
+def _write_shard(received: _Counts, routing: Routing, folder: str) -> dict:
     """Store the n-grams that a shard received, and the shorter ones that it alone has seen."""
-    whole, order = whole.merged(), len(whole.grams)
-    entries, hot, handed_on = [], [], []
+    order, lanes = len(received.grams), _lanes(received, routing)
+    hot, partial_counts = [], [[] for _ in range(order - 1)]
     tallies = np.zeros((order, _TALLIED), np.int64)
-    for length in reversed(range(order)):
-        contexts, n_hot = context_hashes(whole.grams)[-1], routing.place(whole.grams)[1]
-        entries.append((gram_hashes(contexts, whole.grams[0]), (whole.counts, whole.occurrences)))
-        tallies[length] = np.bincount(np.minimum(whole.counts, _TALLIED) - 1, minlength=_TALLIED)
-        for listed, rows in ((entries, n_hot <= length), (hot, n_hot > length)):
-            listed.append(_context_entries(contexts.compress(rows), whole.counts.compress(rows)))
-        if length:
-            shorter = _Counts(whole.grams[:-1], np.ones_like(whole.counts), whole.occurrences)
-            handed_on.insert(0, shorter.take(np.flatnonzero(n_hot >= length)).merged())
-            whole = shorter.take(np.flatnonzero(n_hot < length)).merged()
-
-    name, n_bytes = write_array(folder, entries, ENTRY_WIDTH)
+
+    def entries(whole: _Counts) -> Iterator[Entries]:
+        for length in reversed(range(order)):
+            grams, counts, occurrences = whole.merged()
+            contexts, n_hot = context_hashes(grams)[-1], routing.place(grams)[1]
+            tallies[length] += np.bincount(np.minimum(counts, _TALLIED) - 1, minlength=_TALLIED)
+            yield gram_hashes(contexts, grams[0]), (counts, occurrences)
+            yield _context_entries(contexts, counts, n_hot <= length)
+            hot.append(_context_entries(contexts, counts, n_hot > length))
+            if length:
+                shorter = _Counts(grams[:-1], np.ones_like(counts), occurrences)
+                partial_counts[length - 1].append(shorter.where(n_hot >= length).merged())
+                whole = shorter.where(n_hot < length)
+
+    of_lanes = (entries(received.where(lanes == lane)) for lane in range(_LANES))
+    name, n_bytes = write_array(folder, chain.from_iterable(of_lanes), ENTRY_WIDTH)
     of_hot = np.hstack([[hashes.view(np.int64), *statistics] for hashes, statistics in hot])
+    handed_on = [_Counts.added_up(parts) for parts in partial_counts]
     return {
         "name": name,
         "n_bytes": n_bytes,
@@ -238,9 +245,16 @@ def _write_shard(whole: _Counts, routing: Routing, folder: str) -> dict:
     }
 
 
-def _context_entries(contexts: np.ndarray, counts: np.ndarray) -> Entries:
+def _lanes(received: _Counts, routing: Routing) -> np.ndarray:
+    """The token that chose an n-gram's shard also chooses its lane."""
+    chooser = routing.place(received.grams)[1] % len(received.grams)
+    return np.take_along_axis(received.grams, chooser[None], 0)[0].astype(np.uint8) % _LANES
+
+
+def _context_entries(contexts: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> Entries:
+    contexts = contexts.compress(chosen)
     order, runs = _runs(contexts)
-    counts = counts[order]
+    counts = counts.compress(chosen)[order]
     total, ones, twos = (_totals(values, runs) for values in (counts, counts == 1, counts == 2))
     return contexts[order[runs[:-1]]], (total, ones, twos, np.diff(runs) - ones - twos)
 

@@ -1,6 +1,7 @@
 """Running NumPy code over a column of texts inside Spark tasks."""
 
 import ctypes
+import gc
 import platform
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -21,7 +22,7 @@ from aislewise.sources.tables import arrow_schema
 _CHUNK_BYTES = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The GNU allocator's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and what they are raised to.
-_ALLOCATOR_LIMITS = {-1: 512 << 20, -3: 32 << 20}
+_ALLOCATOR_LIMITS = {-1: 256 << 20, -3: 32 << 20}
 
 
 class Shared:
@@ -60,6 +61,32 @@ def reuse_freed_memory() -> None:
             ctypes.CDLL(None).mallopt(option, limit)
 
 
+def release_freed_memory() -> None:
+    """Hand back what a worker has kept from earlier tasks, before work of another kind."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def release_executor_memory(spark: SparkSession) -> None:
+    """Have the executors and their workers hand back the memory that earlier jobs have freed.
+
+    A heap that has grown for a job of joins stays that large, and leaves little room beside it for
+    a job that needs its memory in Python. One task per core asks for a collection, which shrinks
+    it.
+    """
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()
+        release_freed_memory()
+        yield from batches
+
+    n_cores = spark.sparkContext.defaultParallelism
+    collect = F.java_method(F.lit("java.lang.System"), F.lit("gc")).alias("nothing")
+    on_each = spark.range(n_cores, numPartitions=n_cores).select(collect)
+    on_each.mapInArrow(release, on_each.schema).write.format("noop").mode("append").save()
+
+
 def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop URI, and the path within it."""
     scheme, rest = uri.split(":", 1)
