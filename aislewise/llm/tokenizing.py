@@ -6,6 +6,7 @@ before go through the tokenizer. Pieces are recognised by a 64-bit hash.
 """
 
 import os
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from aislewise.llm.text import Texts, hash_ranges, in_range
 _REMEMBERED_PIECES = 1 << 21
 _REMEMBERED_IDS = 1 << 24
 _PIECES_AT_ONCE = 1 << 18
+# The tokenizer's answer for a piece takes about a kilobyte.
+_ENCODED_AT_ONCE = 1 << 12
 
 # The first bytes of the UTF-8 forms of all white space outside ASCII are C2, E1, E2 and E3.
 _SURELY_VISIBLE = np.array([b > 0x20 and b not in b"\xc2\xe1\xe2\xe3" for b in range(256)])
@@ -79,7 +82,10 @@ class PieceEncoder:
     def _load(self) -> None:
         # A task has one core, so the tokenizer must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The worker may still hold memory from other work, and is about to need its own.
+        pa.default_memory_pool().release_unused()
         self._tokenizer = Tokenizer.from_str(self._definition)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
@@ -96,7 +102,8 @@ class PieceEncoder:
         self._slots = HashSlots(_REMEMBERED_PIECES)
         # Per slot, where the piece's ids start (high half) and how many there are; -1 if unknown.
         self._places = np.full(len(self._slots), -1, np.int64)
-        self._ids = np.empty(1 << 20, np.uint32)
+        # Only the part that is filled takes memory.
+        self._ids = np.empty(2 * _REMEMBERED_IDS, self._id_type)
         self._n_pieces = self._n_ids = 0
 
     def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -125,18 +132,19 @@ class PieceEncoder:
             self._learn(slots[new], [str(view[start:end], "utf-8") for start, end in spans])
             places[unknown] = self._places[slots[unknown]]
         counts = places & 0xFFFFFFFF
-        return self._ids[ranges(places >> 32, counts)], counts
+        return self._ids[ranges(places >> 32, counts)].astype(np.uint32), counts
 
     def _learn(self, slots: np.ndarray, pieces: list[str]) -> None:
         encoded = self._tokenize(pieces)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         bounds = self._n_ids + bounds_of(counts)
         if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
+            self._ids = np.resize(self._ids, bounds[-1])
         self._ids[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32)
         self._places[slots] = bounds[:-1] << 32 | counts
         self._n_pieces, self._n_ids = self._n_pieces + len(pieces), int(bounds[-1])
 
     def _tokenize(self, pieces: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        firsts = range(0, len(pieces), _ENCODED_AT_ONCE)
+        return [coded.ids for at in firsts for coded in encode(pieces[at : at + _ENCODED_AT_ONCE])]
