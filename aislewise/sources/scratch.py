@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType
 
 from aislewise.sources import files
 
@@ -87,7 +87,7 @@ def materialize(df: DataFrame, *, under: str | None = None, **metrics: Column) -
     # Trying to dictionary-encode vectors costs time and never pays.
     has_vectors = any(isinstance(field.dataType, ArrayType) for field in df.schema)
     writer.option("parquet.enable.dictionary", not has_vectors)
-    if any(isinstance(field.dataType, BinaryType) for field in df.schema):
+    if any("binary" in kind for _, kind in df.dtypes):
         # Parquet would otherwise buffer a hundred rows, however large, before it looks at a page.
         writer.option("parquet.page.size.row.check.min", 1)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
