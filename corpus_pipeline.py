@@ -18,6 +18,7 @@ from aislewise.llm.language import fit_languages, keep_identified
 from aislewise.llm.packing import pack_documents, piece_digests
 from aislewise.llm.queries import BYTE_TOKENIZER, END_ID
 from aislewise.llm.shingles import Similarity
+from aislewise.llm.tasks import release_executor_memory
 from aislewise.llm.tokenizing import tokenizer_file
 from aislewise.llm.toxicity import drop_toxic, fit_toxicity
 from aislewise.session import build_session
@@ -52,6 +53,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Long texts are compared whole, and a tie with the threshold links. Null and empty texts all
     stay.
     """
+    release_executor_memory(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
@@ -70,6 +72,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end id alone, a repeated row is packed each time, and pieces of tied
     length are placed in `doc_id` order.
     """
+    release_executor_memory(spark)
     return piece_digests(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=END_ID))
 
 
