@@ -5,7 +5,9 @@ finished. So a change is seen wholly or not at all, repeating it is harmless, an
 the size of the change, not that of the table. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +24,13 @@ from aislewise.sources.tables import (
     write_table,
 )
 
+# A hashed table's keys fall into this many slots. No commit has more files, and no more numbers
+# than this reach the driver in a lookup.
+_SLOTS = 1 << 16
+
+# Spark names a file after the partition that it was written from.
+_PARTITION_OF_FILE = "int(split(_metadata.file_name, '-')[1])"
+
 
 class AppendTable:
     """A table to which each commit adds rows."""
@@ -47,7 +56,7 @@ class AppendTable:
     def commit(self, number: int, rows: DataFrame) -> None:
         """Write `rows` as the given commit, unless it has finished already."""
         if not self.has_commit(number):
-            write_table(rows, self._folder("commit", number))
+            self._write("commit", number, rows)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
@@ -70,6 +79,9 @@ class AppendTable:
     def _latest(self, kind: str, before: int | None) -> list[int]:
         return list(islice(self._newest_first(kind, before), 1))
 
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        write_table(rows, self._folder(kind, number))
+
     def _scan(self, kind: str, numbers: list[int], schema: str) -> DataFrame:
         if not numbers:
             return small_table(self.spark, [], schema)
@@ -141,32 +153,35 @@ class UpsertTable(AppendTable):
         due = number > 0 and number % self.snapshot_every == 0
         if due and not is_finished(self.spark, self._folder("snapshot", number)):
             whole = self._stamped(self.read(before=number + 1), number, False)
-            write_table(self._laid_out(whole), self._folder("snapshot", number))
+            self._write("snapshot", number, self._laid_out(whole))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given commit.
 
         Only the changes are grouped by key; the large base is just filtered against them.
         """
+        return self._merged(before, self._scan)
+
+    def ranges(self, number: int) -> Ranges:
+        """Ranges that cover the first key of a commit's rows."""
+        kept = files.read_json(self.spark, self._ranges_file(number)) or {}
+        return kept.get("ranges") or key_ranges(self.changes(number), self.keys[0])
+
+    def _merged(self, before: int | None, scan: Callable[..., DataFrame]) -> DataFrame:
         schema = f"{self.schema}, _commit bigint, _deleted boolean"
         snapshot = self._latest("snapshot", before)
         covered = max(snapshot, default=-1)
         commits = sorted(takewhile(lambda n: n > covered, self._newest_first("commit", before)))
         first = snapshot or commits[:1]
-        rows = self._scan("snapshot" if snapshot else "commit", first, schema)
+        rows = scan("snapshot" if snapshot else "commit", first, schema)
         later = [number for number in commits if number > first[0]]
         if later:
-            changes = self._scan("commit", later, schema)
+            changes = scan("commit", later, schema)
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_commit")))
             newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
             rows = self._without(rows, changes.select(self.keys), later).unionByName(newest)
         return rows.where(~F.col("_deleted")).select(self.columns)
 
-    def ranges(self, number: int) -> Ranges:
-        """Ranges that cover the first key of a commit's rows."""
-        kept = files.read_json(self.spark, self._ranges_file(number)) or {}
-        return kept.get("ranges") or key_ranges(self.changes(number), self.keys[0])
-
     def _ranges_file(self, number: int) -> str:
         return f"{self._folder('ranges', number)}.json"
 
@@ -185,3 +200,59 @@ class UpsertTable(AppendTable):
     def _stamped(self, rows: DataFrame, number: int, deleted: Column | bool) -> DataFrame:
         stamp = F.lit(number).cast("long")
         return rows.select(*self.columns, stamp.alias("_commit"), F.lit(deleted).alias("_deleted"))
+
+
+class HashedTable(UpsertTable):
+    """An upsert table from which some keys can be fetched without scanning the others.
+
+    Each commit and snapshot is dealt by the hash of its keys into files of about `rows_per_file`
+    rows. Its rows are counted first, so they should be cheap to read twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        rows_per_file: int = 8192,
+    ):
+        super().__init__(spark, path, schema, keys, snapshot_every)
+        self.rows_per_file = rows_per_file
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in `wanted`.
+
+        A key opens at most one file of the last snapshot and one of each commit since.
+        """
+        slots = [slot for (slot,) in wanted.select(self._slot()).distinct().collect()]
+
+        def scan(kind: str, numbers: list[int], schema: str) -> DataFrame:
+            parts = [
+                self._scan(kind, [number], schema).where(self._holds(kind, number, slots))
+                for number in numbers
+            ]
+            return reduce(DataFrame.union, parts) if parts else self._scan(kind, [], schema)
+
+        return self._merged(None, scan).join(wanted, self.keys, "left_semi").select(self.columns)
+
+    def _slot(self) -> Column:
+        # A number's hash depends on its type, so keys are hashed as the table declares them.
+        fields = StructType.fromDDL(self.schema)
+        keys = [F.col(key).cast(fields[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*keys), _SLOTS).cast("int")
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        n_files = min(max(1, math.ceil(rows.count() / self.rows_per_file)), _SLOTS)
+        files.write_json(self.spark, self._layout_file(kind, number), {"files": n_files})
+        super()._write(kind, number, rows.repartitionById(n_files, self._slot() % n_files))
+
+    def _holds(self, kind: str, number: int, slots: list[int]) -> Column:
+        """Whether a row's file holds one of the slots, which Spark settles before opening it."""
+        n_files = files.read_json(self.spark, self._layout_file(kind, number))["files"]
+        chosen = ", ".join(map(str, sorted({slot % n_files for slot in slots})))
+        return F.expr(f"{_PARTITION_OF_FILE} IN ({chosen})") if chosen else F.lit(False)
+
+    def _layout_file(self, kind: str, number: int) -> str:
+        return f"{self._folder(kind, number)}.json"

@@ -102,6 +102,15 @@ def write_json(spark: SparkSession, path: str, record: dict) -> None:
     context.rename(draft, location, options)
 
 
+def first_record(spark: SparkSession, path: str, record: dict) -> dict:
+    """The JSON record that an earlier run kept at `path`, or else `record`, which is kept now."""
+    kept = read_json(spark, path)
+    if kept is not None:
+        return kept
+    write_json(spark, path, record)
+    return record
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str | None:
     """A digest of the names, sizes and times of all files below `paths`; `None` if one is absent.
 

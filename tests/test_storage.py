@@ -1,12 +1,14 @@
+import random
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.session import concurrently
 from aislewise.sources import commits, files
-from aislewise.sources.commits import AppendTable, UpsertTable
+from aislewise.sources.commits import AppendTable, HashedTable, UpsertTable
 from aislewise.sources.scratch import materialize, scratch_path, scratch_scope
 from aislewise.sources.tables import load_table, small_table, table_path, within, write_table
 from tests.support import tuples, values
@@ -111,3 +113,35 @@ def test_many_ranges_become_a_few_that_still_cover_them_and_skip_the_wide_gap(sp
     covered = set(values(spark.range(-5, 1000).where(within(ranges, "id")), "id"))
     assert covered >= {n for first, last in ranges for n in range(first, last + 1)}
     assert covered <= {*range(398), 900}
+
+
+def test_fetched_rows_are_the_latest_across_commits_of_different_sizes(spark, tmp_path):
+    table = HashedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3, rows_per_file=8)
+    generator, expected = random.Random(0), {}
+    assert tuples(table.fetch(small_table(spark, [(1,)], "key int"))) == []
+    for number, size in enumerate([20, 70, 0, 3, 45]):
+        keys = generator.sample(range(90), size)
+        rows = [(key, generator.choice(["gone", f"a{number}", f"b{number}"])) for key in keys]
+        table.commit(number, small_table(spark, rows, SCHEMA), deleted=F.col("value") == "gone")
+        expected = {key: value for key, value in (expected | dict(rows)).items() if value != "gone"}
+
+        asked = [*generator.choices(range(100), k=9), None]
+        fetched = table.fetch(small_table(spark, zip(asked * 2), "key bigint"))
+        assert tuples(fetched) == sorted(row for row in expected.items() if row[0] in asked)
+    assert tuples(table.fetch(spark.range(100).toDF("key"))) == sorted(expected.items())
+    assert tuples(table.read()) == sorted(expected.items())
+    assert tuples(table.fetch(small_table(spark, [], "key int"))) == []
+
+
+def test_fetch_opens_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = HashedTable(spark, str(tmp_path), SCHEMA, ["key"], rows_per_file=20)
+    for number, value in enumerate(["old", "new"]):
+        rows = [(key, value) for key in range(400 - 100 * number)]
+        table.commit(number, small_table(spark, rows, SCHEMA))
+    parts = list(tmp_path.glob("commit-*/part-*"))
+    others = [part for part in parts if not {7, 8} & set(pq.read_table(part)["key"].to_pylist())]
+    assert len(parts) == 35 and len(others) >= 31
+    for part in others:
+        # Made-up damage, on which any reader of the file would fail.
+        part.write_bytes(b"not a Parquet file")
+    assert tuples(table.fetch(spark.range(7, 9).toDF("key"))) == [(7, "new"), (8, "new")]
