@@ -1,4 +1,5 @@
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from aislewise.sources.tables import load_table
 from aislewise.streaming import arrivals, counters, online_model, visits
 from aislewise.streaming.feeds import Feed, replay, replay_in_order
 from tests.odd_shop import arrow_table
-from tests.support import Stopped, assert_same_rows, sql, tuples, vectors_of
+from tests.support import Stopped, assert_same_rows, settings, sql, tuples, vectors_of
 
 JOBS = {
     "load": (arrivals.load_interactions, "incoming_events", streams.STREAM_LOAD_INTERACTIONS_SQL),
@@ -69,6 +70,31 @@ def test_user_is_announced_in_the_batch_that_completes_them(spark, tmp_path):
     assert announced == [[first], [second, first], [second, first]]
 
 
+def test_announcements_equal_a_plain_count_however_users_are_grouped(spark, tmp_path):
+    generator, k, ratings = random.Random(0), 3, {"view": 1.0, "addtocart": 2.0, "transaction": 3.0}
+    # One user holds a third of the rows, and the ids need all 64 bits.
+    users = [2**63 - 1 - n for n in range(200)] + [-(2**63)] * 100
+    items = [-(2**63), 2**63 - 2, 2**63 - 1]
+    rows = [
+        (row_id, 0, *map(generator.choice, (users, list(ratings), items))) for row_id in range(900)
+    ]
+    expected = []
+    for user in sorted(set(users)):
+        if len(first := [row for row in rows if row[2] == user][:k]) == k:
+            row_ids, _, _, names, met = zip(*first)
+            strongest = max(map(ratings.get, names))
+            expected.append((user, row_ids[0], row_ids[-1], len(set(met)), strongest))
+
+    (tmp_path / "feed").mkdir()
+    feed, folder = Feed(f"{tmp_path}/feed"), f"{tmp_path}/out"
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        for number, expected_users in enumerate([1000, 10**12]):
+            shuffled = generator.sample(rows[450 * number : 450 * (number + 1)], 450)
+            pq.write_table(arrow_table("visitor_events", shuffled), f"{feed.path}/{number}.parquet")
+            table = arrivals.supported_users(spark, feed, folder, k, expected_users)
+    assert tuples(table) == expected and 50 < len(expected) < 200
+
+
 def test_replay_orders_its_files_by_the_given_column(spark, odd_shop, tmp_path):
     replay(load_table(spark, odd_shop, "visitor_events"), f"{tmp_path}/feed", ["row_id"])
     parts = sorted((tmp_path / "feed").glob("part-*"), key=os.path.getmtime)
@@ -103,3 +129,11 @@ def test_online_model_learns_each_batch_once_despite_stops(spark, odd_shop, tmp_
     assert all(is_new or moved > 0 for _, _, is_new, moved, _ in unbroken)
     after = vectors_of(online_model.updated_network(spark, odd_shop, f"{tmp_path}/stopped"))
     assert after == before | {(side, key): vec for side, key, _, _, vec in unbroken}
+
+
+def test_online_model_refuses_another_production_version(spark, odd_shop, empty_shop, tmp_path):
+    (tmp_path / "feed").mkdir()
+    feed, folder = Feed(f"{tmp_path}/feed"), f"{tmp_path}/out"
+    assert tuples(online_model.update_model(spark, feed, odd_shop, folder)) == []
+    with pytest.raises(ValueError, match="start a new folder"):
+        online_model.update_model(spark, feed, empty_shop, folder)
