@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.activity import rows_per_id
-from aislewise.operators.changes import before_and_after, changed_rows, require_same_schema
+from aislewise.operators.changes import StagedDelivery, before_and_after, require_same_schema
 from aislewise.operators.indexing import new_entries
 from aislewise.operators.interactions import INTERACTION_SCHEMA, interactions
 from aislewise.operators.kcore import DEFAULT_K, k_core
@@ -16,7 +16,7 @@ from aislewise.operators.profiling import daily_counts
 from aislewise.sources.commits import AppendTable, ReplacedTable, UpsertTable
 from aislewise.sources.event_log import read_delivery
 from aislewise.sources.scratch import materialize, scratch_scope
-from aislewise.sources.tables import EVENT_SCHEMA, key_ranges, require_columns, within
+from aislewise.sources.tables import EVENT_SCHEMA, require_columns, within
 
 
 class EventStore:
@@ -39,13 +39,16 @@ class EventStore:
         self.log.commit(0, events)
 
     def merge(self, delivery: DataFrame) -> DataFrame:
-        """Upsert a delivery by `row_id`. Returns the rows that changed, with their `outcome`."""
+        """Upsert a delivery by `row_id`. Returns the rows that changed, with their `outcome`.
+
+        One with different events under the same `row_id` raises `ValueError` and changes nothing.
+        """
         log = self.log.read()
         require_same_schema(delivery, log)
-        ranges = key_ranges(delivery, "row_id")
-        changes = materialize(changed_rows(log, delivery, ranges))
+        staged = StagedDelivery.of(delivery)
+        changes = materialize(staged.changes_to(log))
         if changes.count:
-            self.log.commit(self.log.next_commit(), changes.df, ranges=ranges)
+            self.log.commit(self.log.next_commit(), changes.df, ranges=staged.ranges)
         return changes.df
 
     def refresh_daily_counts(self) -> None:

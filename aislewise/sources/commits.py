@@ -177,11 +177,14 @@ class UpsertTable(AppendTable):
         later = [number for number in commits if number > first[0]]
         if later:
             changes = scan("commit", later, schema)
-            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_commit")))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            newest = self._newest(changes) if len(later) > 1 else changes
             rows = self._without(rows, changes.select(self.keys), later).unionByName(newest)
         return rows.where(~F.col("_deleted")).select(self.columns)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_commit")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _ranges_file(self, number: int) -> str:
         return f"{self._folder('ranges', number)}.json"
 

@@ -90,10 +90,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def key_ranges(changes: DataFrame, key: str) -> Ranges:
-    """A few ranges that cover all the keys of `changes`."""
+def key_ranges(changes: DataFrame, key: str, span: Sequence[int | None] = ()) -> Ranges:
+    """A few ranges that cover all the keys of `changes`.
+
+    Their least and greatest value, if known as `span`, save a scan.
+    """
     extremes = F.min(key), F.max(key)
-    low, high = changes.agg(*extremes).first()
+    low, high = span or changes.agg(*extremes).first()
     if low is None:
         return []
     buckets = changes.groupBy(F.width_bucket(key, F.lit(low), F.lit(high), _MOST_RANGES))
