@@ -4,14 +4,14 @@
 2. Prefix polynomials give every n-gram of a block its fingerprint. Occurrences with equal ones are
    compared word by word, and become one entry: fingerprint, count and a pointer.
 3. A shuffle adds up the entries of each fingerprint. Collisions can only raise a total, so no
-   frequent phrase is missed.
+   frequent phrase is missed. Those of a fingerprint that has proved frequent are passed on unheld.
 4. The pointers of the frequent fingerprints go back to their blocks, and only those phrases are
    spelled out. Counting them by their text takes apart what has collided.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import bounds_of, groups_of, mix, ranges, run_bounds
-from aislewise.llm.packets import PACKETS, Exchange, freeing_shuffles
+from aislewise.llm.packets import PACKETS, Exchange, Records, freeing_shuffles
 from aislewise.llm.tasks import binary_lists, chunks
 from aislewise.llm.text import Texts, hash_ranges
 from aislewise.operators.joins import KeyedTable
@@ -43,6 +43,7 @@ _BLOCKS_HELD = 4
 
 _BLOCK = "lang string, n_words bigint, text binary"
 _POINTER = {"block": np.int64, "pointer": np.int64, "count": np.int64}
+_ENTRY = {"fingerprint": np.uint32, **_POINTER}
 _PHRASE = "lang string, phrase string, count bigint"
 
 
@@ -97,7 +98,7 @@ def count_phrases(
     numbered = cut.withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(numbered, n_words=F.zeroifnull(F.sum("n_words")))
     n_buckets = math.ceil(longest * blocks.metrics["n_words"] / block_words / _BLOCKS_HELD)
-    adding = Exchange.of({"fingerprint": np.uint32, **_POINTER}, max(n_buckets, 1))
+    adding = Exchange.of(_ENTRY, max(n_buckets, 1))
     returning = Exchange.of(_POINTER, blocks.count | 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +114,10 @@ def count_phrases(
                 }
                 yield adding.send((fingerprints >> 32) % adding.n_buckets, records)
 
-    def keep_frequent(received: pa.Table) -> pa.Table:
-        entries = adding.receive(received)
-        frequent = np.flatnonzero(_totals(entries["fingerprint"], entries["count"]) >= min_count)
-        kept = {name: entries[name][frequent] for name in _POINTER}
-        return pa.table(returning.send(kept["block"] % returning.n_buckets, kept))
+    def keep_frequent(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = map(adding.receive, received)
+        for kept in frequent_entries(arrivals, min_count, _BLOCKS_HELD * block_words):
+            yield returning.send(kept["block"] % returning.n_buckets, kept)
 
     def spell_out(received: pa.Table, stored: pa.Table) -> pa.Table:
         entries, tables = returning.receive(received), []
@@ -143,6 +143,40 @@ def count_phrases(
     return phrases, words
 
 
+def frequent_entries(
+    arrivals: Iterable[Records], min_count: int, lot_size: int
+) -> Iterator[Records]:
+    """The pointers and counts of all entries whose fingerprint has `min_count` occurrences in all.
+
+    Entries are added up about `lot_size` at a time. Only those of fingerprints that are still rare
+    wait for the next lot, so a phrase that every block has takes no more memory than a rare one.
+    """
+    entries = {name: np.empty(0, kind) for name, kind in _ENTRY.items()}
+    proven, is_frequent = entries["fingerprint"], np.empty(0, bool)
+    for lot in _lots(arrivals, lot_size):
+        proven = np.union1d(proven, entries["fingerprint"][is_frequent])
+        entries = {
+            name: np.concatenate([earlier[~is_frequent], *(part[name] for part in lot)])
+            for name, earlier in entries.items()
+        }
+        is_frequent = _totals(entries["fingerprint"], entries["count"]) >= min_count
+        is_frequent |= np.isin(entries["fingerprint"], proven)
+        frequent = np.flatnonzero(is_frequent)
+        yield {name: entries[name][frequent] for name in _POINTER}
+
+
+def _lots(arrivals: Iterable[Records], size: int) -> Iterator[list[Records]]:
+    lot, n_entries = [], 0
+    for entries in arrivals:
+        lot.append(entries)
+        n_entries += len(entries["count"])
+        if n_entries >= size:
+            yield lot
+            lot, n_entries = [], 0
+    if n_entries:
+        yield lot
+
+
 def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
     return (table.slice(number, 1).to_pylist()[0] for number in range(table.num_rows))
 

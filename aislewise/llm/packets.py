@@ -85,7 +85,7 @@ class Exchange:
         """Within a task: the records as rows of `PACKETS`."""
         return self._packets({**records, "bucket": buckets.astype(np.int64)}, self.range_size)
 
-    def receive(self, packets: pa.Table) -> Records:
+    def receive(self, packets: pa.Table | pa.RecordBatch) -> Records:
         """Within a task: the records of some packets, with their `bucket`."""
         return decode(packets["payload"], {**self.fields, "bucket": np.int64})
 

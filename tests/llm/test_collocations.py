@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from aislewise.llm import corpus, packets
 from aislewise.llm.collocations import PhraseCounts, frequent_phrases, top_collocations
-from aislewise.llm.fingerprints import Block
+from aislewise.llm.fingerprints import Block, frequent_entries
 from aislewise.llm.queries import strongest_collocations
 from aislewise.operators.joins import KeyedTable
 from aislewise.sources.tables import small_table
@@ -94,6 +95,34 @@ def test_equal_phrases_have_one_fingerprint_wherever_they_stand():
     assert all(other[phrase] == one[phrase] for phrase in one.keys() - {"b a"})
 
 
+def entries_of(fingerprints, counts, pointers):
+    numbers = {"block": np.zeros_like(pointers), "pointer": pointers, "count": counts}
+    return {"fingerprint": fingerprints.astype(np.uint32), **numbers}
+
+
+@pytest.mark.parametrize("lot_size", [1, 100, 10_000])
+def test_every_entry_of_a_frequent_fingerprint_is_kept_once_whatever_the_lots(lot_size):
+    rng = np.random.default_rng(0)
+    fingerprints, counts = rng.zipf(1.3, 2000) % 500, rng.integers(1, 4, 2000)
+    parts = np.array_split(np.arange(2000), 70)
+    arrivals = (entries_of(fingerprints[part], counts[part], part) for part in parts)
+    kept = [place for lot in frequent_entries(arrivals, 9, lot_size) for place in lot["pointer"]]
+    expected = np.flatnonzero(np.bincount(fingerprints, counts)[fingerprints] >= 9)
+    assert sorted(kept) == expected.tolist() and 0 < len(kept) < 2000
+
+
+def test_entries_of_a_phrase_in_ten_million_blocks_are_never_held_together():
+    ones = np.ones(10_000, np.int64)
+    arrivals = (entries_of(ones, ones, ones * number) for number in range(1000))
+    tracemalloc.start()
+    try:
+        n_kept = sum(len(lot["count"]) for lot in frequent_entries(arrivals, 30, 20_000))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_kept == 10_000_000 and peak_bytes < 16 << 20
+
+
 def test_odd_rows_need_no_broadcast(spark, as_if_large):
     rows = [(lang, text) for text in ODD_TEXTS for lang in (None, "und")] + [("xx", "z " * 90_000)]
     counts = frequent_phrases(texts(spark, rows), min_count=2, block_words=50_000)
