@@ -9,6 +9,8 @@ among the known tokens and one unknown word.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from aislewise.llm.ngram_counts import ENTRY_WIDTH, MANIFEST, Layout, count_ngra
 from aislewise.llm.ngrams import Routing, find_hot_contexts, ngrams_of
 from aislewise.llm.packets import PACKETS, Exchange
 from aislewise.llm.tasks import Shared, per_text, valid_text
+from aislewise.operators.joins import KeyedTable, lookup
 from aislewise.sources import files
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table
@@ -30,6 +33,11 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BASE_SMOOTHING = 0.1
 # The text that one task asks the shards about, if the model is too large to map everywhere.
 _LOT_BYTES = 2 << 20
+# Questions and answers are many times the size of their text, so lots take turns: about this many
+# in a turn, or more if it would take over this many turns.
+_LOTS_PER_TURN, _MOST_TURNS = 128, 32
+# Every slice of a model costs a pass over the texts, so a model that needs more is not sliced.
+_MOST_SLICES = 16
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTS = [f"count{place}" for place in range(ENTRY_WIDTH)]
@@ -63,10 +71,21 @@ class Scorer:
         """The length of the longest n-grams."""
         return len(self.discounts)
 
-    def score(self, strings: pa.Array, find: Finder) -> dict[str, np.ndarray]:
-        """`n_tokens, n_known, base_score, score` for some texts."""
+    def score(
+        self, strings: pa.Array, find: Finder, homes: range | None = None
+    ) -> dict[str, np.ndarray]:
+        """`n_tokens, n_known, base_score, score` for some texts.
+
+        With `homes`, only the tokens whose longest n-gram lies in one of those shards count.
+        """
         totals = np.zeros((4, len(strings)))
         for grams, texts in ngrams_of(strings, self.order):
+            if homes is not None:
+                home, _ = self.layout.routing.place(grams)
+                is_own = (homes.start <= home) & (home < homes.stop)
+                grams, texts = grams.compress(is_own, axis=1), texts.compress(is_own)
+                if not len(texts):
+                    continue
             rows, found = find(*self.layout.addresses(grams))
             entries = [found[:1], *found[1:].reshape(-1, len(texts)).astype(np.intp)]
             occurrences = rows[:, 1].take(entries[1])
@@ -151,29 +170,78 @@ def score_texts(docs: DataFrame, model: NgramModel, *, mapped_bytes: int = 8 <<
 
     `score` is the log10 probability of the whole text, however long, and `base_score` that under
     add-0.1 unigrams. `n_known` counts the tokens seen in training. Every worker maps a model of up
-    to `mapped_bytes`, and nothing is shuffled. For a larger one the lookups travel instead, each to
-    the one task that maps its shard; the results are the same.
+    to `mapped_bytes`, and nothing is shuffled. A larger one on a shared mount is mapped a slice of
+    that size at a time, and only each text's sums are shuffled. Failing that the lookups travel, in
+    turns, each to the one task that maps its shard. The results are the same up to rounding.
 
     A null or empty text is one end token, and equal texts score equally. Repeated rows and null ids
     pass through, other columns are ignored, and no rows give none. A model that knows nothing gives
     every text the scores 0.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    scored = (_score_in_place if model.n_bytes <= mapped_bytes else _score_at_shards)(texts, model)
+    if model.n_bytes <= mapped_bytes:
+        scored = _score_in_place(texts, model)
+    elif slices := _slices(model, mapped_bytes):
+        scored = _score_in_slices(texts, model, slices)
+    else:
+        scored = _score_at_shards(texts, model)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
-    names = dict(model.manifest.select("shard", "name").collect())
+def _score_in_place(texts: DataFrame, model: NgramModel, homes: range | None = None) -> DataFrame:
+    """Replace `text` by its scores, over all tokens or over those of some `homes`."""
+    n_homes = model.scorer.layout.routing.n_shards
+    names = {
+        shard: name
+        for shard, name in model.manifest.select("shard", "name").collect()
+        if homes is None or shard in homes or shard >= n_homes
+    }
     mapped = MappedArrays(f"{model.folder}/arrays", names)
     shared = Shared(texts.sparkSession, (model.scorer, mapped))
 
     def score(strings: pa.Array) -> dict:
         scorer, arrays = shared.value
-        return scorer.score(strings, arrays.find)
+        return scorer.score(strings, arrays.find, homes)
+
+    others = texts.drop("text").columns
+    scored = texts.select(*others, per_text(score, _SCORES).alias("scores"))
+    return scored.select(*others, "scores.*")
+
 
-    scored = texts.select("doc_id", per_text(score, _SCORES).alias("scores"))
-    return scored.select("doc_id", "scores.*")
+def _slices(model: NgramModel, mapped_bytes: int) -> list[range]:
+    """The fewest equal ranges of home shards that can each be mapped; none if there are no such.
+
+    A token needs only its home shard and the later ones, which hold what follows hot contexts. A
+    remote model is not sliced, since every executor would end up with a copy of all of it.
+    """
+    is_mounted = files.mounted_path(model.manifest.sparkSession, model.folder)
+    if not is_mounted or model.n_bytes > _MOST_SLICES * mapped_bytes:
+        return []
+    n_homes = model.scorer.layout.routing.n_shards
+    sizes = dict(model.manifest.select("shard", "n_bytes").collect())
+    room = mapped_bytes - sum(size for shard, size in sizes.items() if shard >= n_homes)
+    for n_slices in range(2, min(_MOST_SLICES, n_homes) + 1):
+        bounds = [n_homes * number // n_slices for number in range(n_slices + 1)]
+        slices = [range(*ends) for ends in pairwise(bounds)]
+        if all(sum(sizes.get(shard, 0) for shard in homes) <= room for homes in slices):
+            return slices
+    return []
+
+
+def _score_in_slices(texts: DataFrame, model: NgramModel, slices: list[range]) -> DataFrame:
+    """Score each slice's tokens in a job of its own, and add up each distinct text's parts."""
+    marked = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    parts = [materialize(_score_in_place(marked, model, homes)) for homes in slices]
+    numbered = [part.df.withColumn("part", F.lit(number)) for number, part in enumerate(parts)]
+    totals = [
+        sum(F.max(F.when(F.col("part") == n, F.col(name))) for n in range(len(parts))).alias(name)
+        for name in parts[0].df.drop("doc_id", "digest").columns
+    ]
+    summed = reduce(DataFrame.union, numbered).groupBy("digest").agg(*totals)
+    by_digest = KeyedTable.computed(summed, "digest")
+    for part in parts[1:]:
+        part.discard()
+    return lookup(parts[0].df.select("doc_id", "digest"), by_digest).drop("digest")
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -181,9 +249,11 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
     size = F.zeroifnull(F.sum(F.octet_length("text") + 8))
     rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), size=size)
     n_lots = rows.metrics["size"] // _LOT_BYTES + 1
+    n_turns = min(math.ceil(n_lots / _LOTS_PER_TURN), _MOST_TURNS)
+    per_turn = math.ceil(n_lots / n_turns)
     (last_shard,) = model.manifest.agg(F.max("shard")).first()
     asking = Exchange.of({"hash": np.uint64, "lot": np.int64}, last_shard + 1)
-    answering = Exchange.of({"hash": np.uint64, **dict.fromkeys(_COUNTS, np.int64)}, n_lots)
+    answering = Exchange.of({"hash": np.uint64, **dict.fromkeys(_COUNTS, np.int64)}, per_turn)
     scorer, folder = Shared(texts.sparkSession, model.scorer), f"{model.folder}/arrays"
 
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,11 +281,17 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
         scores = scorer.value.score(strings, lambda _, hashes: (array.rows, array.find(hashes)))
         return pa.table({"doc_id": lot["doc_id"], **scores})
 
-    def lots() -> GroupedData:
-        lot = F.pmod(F.xxhash64("row"), n_lots).cast("int")
-        return answering.grouped(rows.df.withColumn("bucket", lot))
+    def lots(turn: int) -> GroupedData:
+        lot = (F.pmod(F.xxhash64("row"), n_turns * per_turn) - turn * per_turn).cast("int")
+        own = rows.df.withColumn("bucket", lot).where(F.col("bucket").between(0, per_turn - 1))
+        return answering.grouped(own)
 
     shards = asking.grouped(model.manifest.select(F.col("shard").alias("bucket"), "name"))
-    questions = asking.deliver(lots().applyInArrow(ask, PACKETS))
-    answers = answering.deliver(questions.cogroup(shards).applyInArrow(answer, PACKETS))
-    return answers.cogroup(lots()).applyInArrow(score, f"doc_id bigint, {_SCORES}")
+    scored = []
+    for turn in range(n_turns):
+        questions = asking.deliver(lots(turn).applyInArrow(ask, PACKETS))
+        answers = answering.deliver(questions.cogroup(shards).applyInArrow(answer, PACKETS))
+        of_turn = answers.cogroup(lots(turn)).applyInArrow(score, f"doc_id bigint, {_SCORES}")
+        scored.append(materialize(of_turn).df)
+    rows.discard()
+    return reduce(DataFrame.union, scored)

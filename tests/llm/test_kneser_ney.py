@@ -191,3 +191,29 @@ def test_query_learns_from_nine_in_ten_documents(spark, small_shop):
     assert_scores(scored, plain, texts)
     folds = [(doc_id, out, plain.unigrams.total()) for doc_id, out in zip(ids, held_out)]
     assert tuples(scored, "doc_id", "held_out", "train_tokens") == folds
+
+
+def test_model_over_the_limit_is_mapped_in_slices_and_no_lookup_travels(spark, model, monkeypatch):
+    sizes, mapped = dict(tuples(model.manifest, "name", "n_bytes")), []
+
+    def measured(folder, names):
+        mapped.append(sum(map(sizes.get, names.values())))
+        return hash_arrays.MappedArrays(folder, names)
+
+    monkeypatch.setattr(kneser_ney, "MappedArrays", measured)
+    texts, limit = TRAINING + UNSEEN, model.n_bytes * 3 // 4
+    docs = documents(spark, texts)
+    scored = score_texts(docs, model, mapped_bytes=limit)
+    assert len(mapped) > 1 and max(mapped) <= limit
+    assert_scores(scored, PlainModel(TRAINING, 3), texts)
+
+    repeated = docs.union(docs).selectExpr("if(doc_id % 2 = 0, doc_id, NULL) AS doc_id", "text")
+    sliced, whole = (score_texts(repeated, model, mapped_bytes=n) for n in (limit, model.n_bytes))
+    assert tuples(sliced, "doc_id", *FIGURES[:2]) == tuples(whole, "doc_id", *FIGURES[:2])
+
+
+def test_lookups_that_travel_in_turns_give_the_same_scores(spark, model, monkeypatch):
+    for name, value in {"_LOT_BYTES": 3000, "_LOTS_PER_TURN": 1, "_MOST_TURNS": 3}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    scored = score_texts(documents(spark, TRAINING + UNSEEN), model, mapped_bytes=0)
+    assert_scores(scored, PlainModel(TRAINING, 3), TRAINING + UNSEEN)
