@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import bounds_of, groups_of, mix, ranges, run_bounds
-from aislewise.llm.packets import PACKETS, Exchange, Records, freeing_shuffles
+from aislewise.llm.packets import PACKETS, Exchange, Records
 from aislewise.llm.tasks import binary_lists, chunks
 from aislewise.llm.text import Texts, hash_ranges
 from aislewise.operators.joins import KeyedTable
+from aislewise.session import freeing_shuffles
 from aislewise.sources.scratch import materialize
 
 # The characters that end a piece of text, which no phrase crosses; and those between words.

@@ -26,8 +26,9 @@ from aislewise.llm import packets
 from aislewise.llm.arrays import run_bounds, sort_hashes
 from aislewise.llm.hash_arrays import Entries, write_array
 from aislewise.llm.ngrams import Routing, all_ngrams, context_hashes, gram_hashes, scaled
-from aislewise.llm.packets import PACKETS, Exchange, Records, freeing_shuffles
+from aislewise.llm.packets import PACKETS, Exchange, Records
 from aislewise.llm.tasks import reuse_freed_memory
+from aislewise.session import freeing_shuffles
 from aislewise.sources.scratch import Materialized, materialize
 from aislewise.sources.tables import arrow_schema, small_table
 

@@ -5,16 +5,15 @@ A row per record would cost Spark several times the record's own size and time.
 
 import struct
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import bounds_of, groups_of
-from aislewise.session import default_settings, shuffle_partitions
+from aislewise.session import shuffle_partitions
 
 PACKETS = "bucket int, payload binary"
 
@@ -26,7 +25,6 @@ FAN_OUT = 2048
 
 # The number of records; and for a column of numbers, the least one and the bytes of a distance.
 _LENGTH, _FRAME = "<q", "<qB"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def encode(records: Records) -> bytes:
@@ -112,8 +110,3 @@ class Exchange:
             payloads.append(encode({name: records[name][rows] for name in names}))
         columns = [pa.array(addresses, pa.int32()), pa.array(payloads, pa.binary())]
         return pa.record_batch(columns, ["bucket", "payload"])
-
-
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark drops a job's shuffle files as soon as its result is written."""
-    return default_settings(spark, {_SHUFFLE_CLEANUP: "true"})

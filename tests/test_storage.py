@@ -1,4 +1,6 @@
 import random
+import time
+from glob import glob
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -145,3 +147,16 @@ def test_fetch_opens_only_the_files_that_hold_its_keys(spark, tmp_path):
         # Made-up damage, on which any reader of the file would fail.
         part.write_bytes(b"not a Parquet file")
     assert tuples(table.fetch(spark.range(7, 9).toDF("key"))) == [(7, "new"), (8, "new")]
+
+
+def test_shuffle_files_go_once_their_table_is_written(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in glob(f"{folder}/*/shuffle_*")}
+
+    earlier, deadline = shuffle_files(), time.monotonic() + 30
+    assert materialize(spark.range(1000).repartition(3, "id")).count == 1000
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
