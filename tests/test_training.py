@@ -276,3 +276,16 @@ def test_default_fit_comes_close_to_the_variance_of_its_validation_ratings(spark
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="batch_size"):
         TrainingSettings(batch_size=0)
+
+
+def test_only_the_epoch_that_training_goes_on_from_keeps_its_moments(spark, tmp_path, monkeypatch):
+    train_epoch, kept = ShardedRows.train_epoch, []
+
+    def counted(*arguments):
+        kept.append(len([*tmp_path.glob("*/moments")]))
+        return train_epoch(*arguments)
+
+    monkeypatch.setattr(ShardedRows, "train_epoch", counted)
+    first, again = (fit_network(planted(spark), QUICK, progress_dir=str(tmp_path)) for _ in (1, 2))
+    assert kept == [0, 1, 1] and not any(tmp_path.glob("*/moments"))
+    assert_same_network(again.network, first.network)
