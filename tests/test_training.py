@@ -289,3 +289,13 @@ def test_only_the_epoch_that_training_goes_on_from_keeps_its_moments(spark, tmp_
     first, again = (fit_network(planted(spark), QUICK, progress_dir=str(tmp_path)) for _ in (1, 2))
     assert kept == [0, 1, 1] and not any(tmp_path.glob("*/moments"))
     assert_same_network(again.network, first.network)
+
+
+def test_leaving_the_moments_unmerged_changes_no_value(spark):
+    start, settings = parameter_rows(random_network(spark, 41, 23)[0]), replace(QUICK, epochs=1)
+    whole, light = (
+        train_parameters(start, planted(spark, 300), settings, with_moments=wanted)[0]
+        for wanted in (True, False)
+    )
+    assert tuples(light, "side", "id", "vec") == tuples(whole, "side", "id", "vec")
+    assert whole.where("moments IS NULL").isEmpty() and light.where("moments IS NOT NULL").isEmpty()
