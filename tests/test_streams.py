@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from aislewise.queries import streams
 from aislewise.queries.inputs import DELIVERED_INTERACTIONS, log_path, production_network, sides_sql
+from aislewise.sources import files
 from aislewise.sources.commits import AppendTable
 from aislewise.sources.tables import load_table
 from aislewise.streaming import arrivals, counters, online_model, visits
@@ -137,3 +138,12 @@ def test_online_model_refuses_another_production_version(spark, odd_shop, empty_
     assert tuples(online_model.update_model(spark, feed, odd_shop, folder)) == []
     with pytest.raises(ValueError, match="start a new folder"):
         online_model.update_model(spark, feed, empty_shop, folder)
+
+
+def test_groups_of_users_grow_with_the_root_of_their_number(spark, odd_shop, tmp_path):
+    feed = Feed(f"{tmp_path}/feed")
+    load_table(spark, odd_shop, "visitor_events").write.parquet(feed.path)
+    users = arrivals.supported_users(spark, feed, f"{tmp_path}/out", expected_users=10**8)
+    assert files.read_json(spark, f"{tmp_path}/out/layout.json") == {"groups": 10**4}
+    expected = sql(odd_shop, streams.STREAM_USER_SUPPORT_SQL)
+    assert_same_rows(users.toDF(*expected.column_names).toArrow(), expected)
