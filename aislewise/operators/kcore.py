@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.interactions import PAIR, with_both_ids
-from aislewise.operators.joins import KeyedTable, fixed_width_bytes, lookup
+from aislewise.operators.joins import KeyedTable, fits_broadcast, fixed_width_bytes, lookup
 from aislewise.operators.skew import HotKeys, find_hot_keys
 from aislewise.sources.scratch import Materialized, materialize
 from aislewise.sources.tables import require_columns
@@ -21,6 +22,9 @@ _FIRST_PASSES, _LATER_PASSES, _CASCADE_PASSES = 2, 1, 3
 # An id with fewer than this many times `k` rows is on the brink: a cascade may reach it.
 _BRINK = 3
 
+# After each of this many first sweeps, a cascade is followed by up to this many scans.
+_SCANNED_SWEEPS, _MOST_SCANS = 2, 16
+
 
 def keep_supported(rows: DataFrame, key: str, k: int = DEFAULT_K) -> DataFrame:
     """The rows whose `key` has at least `k` rows."""
@@ -36,9 +40,10 @@ def prune_once(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The largest subset of the rows in which every user and every item has at least `k` rows.
 
-    Nearly all pruning happens in the first sweep of the table. The long, thin cascade after it is
-    followed in a small table of the rows between ids on the brink, for as many steps as it takes.
-    Another sweep then confirms the result, or starts the same round again.
+    Nearly all pruning happens in the first sweep of the table. The cascade after it is followed by
+    scans that shuffle only the rows it reaches. A very long one is followed in a small table of the
+    rows between ids on the brink, for as many steps as it takes; another sweep then confirms the
+    result, or starts the same round again.
     """
     require_columns(rows, ["row_id", *PAIR], "The interaction table")
     rows = with_both_ids(rows)
@@ -46,13 +51,23 @@ def k_core(rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         return rows
     hot = dict(zip(PAIR, find_hot_keys(rows, *[[key] for key in PAIR])))
     columns, passes, in_use = rows.columns, _FIRST_PASSES, []
-    while True:
+    for n_sweeps in count(1):
         counts = {"lost": F.count_if("_lost"), "thin": F.count_if("_thin")}
         swept = materialize(_sweep(rows, k, hot, passes), **counts)
         for table in in_use:
             table.discard()
         rows, passes, in_use = swept.df.where("NOT _lost").select(columns), _LATER_PASSES, [swept]
-        if swept.metrics["lost"]:
+        if swept.metrics["lost"] and n_sweeps <= _SCANNED_SWEEPS:
+            casualties, has_ended = _scan_cascade(swept.df, k)
+            fallen = [_of_side(casualties, key) for key in PAIR]
+            rows = lookup(rows, *fallen, how="left_anti", known=hot.values())
+            in_use.append(casualties)
+            if has_ended and not _dwindled(rows, k, hot):
+                core = materialize(rows)
+                for table in in_use:
+                    table.discard()
+                return core.df
+        elif swept.metrics["lost"]:
             brink = _follow_cascade(swept.df, k)
             fallen = [_fallen(brink, key) for key in PAIR]
             rows = lookup(rows, *fallen, how="left_anti", known=hot.values())
@@ -98,6 +113,36 @@ def _dwindled(rows: DataFrame, k: int, hot: dict[str, HotKeys]) -> dict[str, lis
     return dwindled
 
 
+def _scan_cascade(swept: DataFrame, k: int) -> tuple[Materialized, bool]:
+    """The ids that fall after a sweep, each in its own column, and whether these are all of them.
+
+    Each scan takes the rows lost so far off their ids' counts. Hot ids have none, and stand. Items
+    whose rows are flagged `_lost` already are not listed.
+    """
+    sides = [[key, f"_n_{key}"] for key in PAIR]
+    had = F.coalesce(*(name for _, name in sides))
+    lost, fallen = swept.where("_lost"), None
+    for _ in range(_MOST_SCANS):
+        losses = lost.groupingSets(sides, *sides[0], *sides[1]).count()
+        falling = losses.where((had >= k) & (had - F.col("count") < k)).select(PAIR)
+        before, fallen = fallen, materialize(falling, **{key: F.count(key) for key in PAIR})
+        if before:
+            before.discard()
+        if fallen.count == (before.count if before else 0):
+            return fallen, True
+        tables = [_of_side(fallen, key) for key in PAIR]
+        if not all(fits_broadcast(swept.sparkSession, table.size_bytes) for table in tables):
+            break
+        lost = lookup(swept, *tables, how="left").where("_lost OR _fell_user_id OR _fell_item_id")
+    return fallen, False
+
+
+def _of_side(fallen: Materialized, key: str) -> KeyedTable:
+    """One side's ids from `_scan_cascade`, with `_fell_user_id` or `_fell_item_id`."""
+    ids = fallen.df.where(F.col(key).isNotNull()).select(key, F.lit(True).alias(f"_fell_{key}"))
+    return KeyedTable(ids, (key,), fixed_width_bytes(fallen.metrics[key], 2))
+
+
 def _follow_cascade(swept: DataFrame, k: int) -> Materialized:
     """The rows between ids on the brink, with `_fell_user_id` and `_fell_item_id`.
 

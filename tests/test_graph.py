@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from aislewise.operators import kcore
 from aislewise.operators.components import component_sizes
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.operators.kcore import k_core, prune_once
@@ -95,3 +96,10 @@ def test_components_of_the_shop(spark, small_shop):
     rows = sql(small_shop, f"SELECT user_id, item_id FROM {INTERACTIONS}").to_pylist()
     expected = plain_components([tuple(row.values()) for row in rows])
     assert tuples(interaction_components(spark, small_shop)) == expected
+
+
+def test_short_cascade_needs_no_second_sweep(spark, monkeypatch):
+    sweep, sweeps = kcore._sweep, []
+    monkeypatch.setattr(kcore, "_sweep", lambda *given: sweeps.append(given) or sweep(*given))
+    assert core_rows(spark, [*SQUARE, (100, 20), *path(8)], 2) == [0, 1, 2, 3]
+    assert len(sweeps) == 1
