@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.events import CART, PURCHASE
 from aislewise.operators.interactions import PAIR
 from aislewise.operators.joins import KeyedTable, lookup
+from aislewise.operators.skew import find_hot_keys
 from aislewise.sources.scratch import Materialized, materialize
 
 _SPAN = "start_ms bigint, end_ms bigint"
@@ -107,26 +108,39 @@ def as_fragments(rows: DataFrame) -> DataFrame:
 def merge_fragments(fragments: DataFrame, rules: SessionRules) -> DataFrame:
     """Join each user's visits that overlap or lie within the gap of each other.
 
-    Time is cut into cells as wide as the gap. All that starts in one cell is one visit, so the
-    window that finds the pauses sees a single row per user and cell.
+    An ordinary user's fragments are shuffled once, and merged where they meet. For a very active
+    user, time is cut into cells as wide as the gap. All that starts in one cell is one visit, so
+    the window that finds the pauses sees a single row per cell.
     """
-    gap = rules.gap_minutes * _MINUTE
-    celled = fragments.withColumn("cell", F.floor(F.col("start_ms") / (gap + 1)))
+    gap, fragments = rules.gap_minutes * _MINUTE, fragments.where("user_id IS NOT NULL")
+
+    def merged(spanned: DataFrame) -> DataFrame:
+        return spanned.groupBy(*PAIR, "start_ms", "end_ms").agg(*_totals())
+
+    (hot,) = find_hot_keys(fragments, ["user_id"])
+    of_ordinary = merged(_widened_to_visits(fragments.where(~hot.is_hot()), gap))
+    if not hot.hashes:
+        return of_ordinary
+    cell = F.floor(F.col("start_ms") / (gap + 1))
+    celled = fragments.where(hot.is_hot()).withColumn("cell", cell)
     cells = celled.groupBy("user_id", "cell").agg(
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
     )
-    in_time = Window.partitionBy("user_id").orderBy("cell")
+    by_cell = KeyedTable.computed(_widened_to_visits(cells, gap), "user_id", "cell")
+    return of_ordinary.union(merged(lookup(celled.drop("start_ms", "end_ms"), by_cell)))
+
+
+def _widened_to_visits(spans: DataFrame, gap: int) -> DataFrame:
+    """Replace each row's `start_ms` and `end_ms` by those of the visit that it lies in."""
+    in_time = Window.partitionBy("user_id").orderBy("start_ms")
     reached = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col("start_ms") - reached > gap, F.lit(True)), F.col("start_ms"))
-    spans = (
-        cells.withColumn("opening", opening)
+    return (
+        spans.withColumn("opening", opening)
         .withColumn("start_ms", F.max("opening").over(in_time))
         .withColumn("end_ms", F.max("end_ms").over(Window.partitionBy("user_id", "start_ms")))
         .drop("opening")
     )
-    by_cell = KeyedTable.computed(spans, "user_id", "cell")
-    spanned = lookup(celled.drop("start_ms", "end_ms"), by_cell)
-    return spanned.groupBy(*PAIR, "start_ms", "end_ms").agg(*_totals())
 
 
 def as_sessions(fragments: DataFrame) -> DataFrame:

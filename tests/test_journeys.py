@@ -16,13 +16,13 @@ from aislewise.operators.audiences import Audiences
 from aislewise.operators.baskets import item_associations
 from aislewise.operators.interactions import interactions
 from aislewise.operators.intervals import sweep
-from aislewise.operators.sessions import SessionRules, sessions
-from aislewise.operators.skew import find_hot_keys
+from aislewise.operators.sessions import SessionRules, as_fragments, merge_fragments, sessions
+from aislewise.operators.skew import MIN_HOT_ROWS, find_hot_keys
 from aislewise.sources.tables import small_table
 from aislewise.streaming.feeds import Feed
 from aislewise.streaming.visits import VisitStore, visitor_sessions
 from tests.odd_shop import arrow_table
-from tests.support import events, rated, settings, tuples, values
+from tests.support import events, plan_of, rated, settings, tuples, values
 
 MINUTE, HOUR = 60_000, 3_600_000
 RULES = SessionRules(gap_minutes=30, lateness_minutes=120)
@@ -179,3 +179,18 @@ def test_basket_with_the_whole_catalogue_counts_without_being_paired(spark, monk
     rows = crawler.union(rated(spark, [(1, 5), (1, 6), (2, 6)]).select(crawler.columns))
     assert tuples(item_associations(rows)) == [(5, 6, 2, 2, 3, 1, 1), (6, 5, 2, 3, 2, 2 / 3, 1)]
     assert paired == [2]
+
+
+def test_ordinary_users_fragments_are_merged_in_one_shuffle(spark):
+    rows = spark.range(300).selectExpr(
+        "id AS row_id",
+        f"pmod(xxhash64(id), 200) * {10 * MINUTE} AS timestamp_ms",
+        "if(id % 3 = 0, 0, id % 20) AS user_id",
+        "id % 4 AS item_id",
+        "'view' AS event",
+    )
+    merged = merge_fragments(as_fragments(rows), RULES)
+    assert plan_of(merged).count(") Exchange") == 1 and "Join" not in plan_of(merged)
+    with settings(spark, {MIN_HOT_ROWS: "20"}):
+        with_crawler = merge_fragments(as_fragments(rows), RULES)
+    assert "Join" in plan_of(with_crawler) and tuples(with_crawler) == tuples(merged)
