@@ -3,9 +3,11 @@ import random
 import numpy as np
 import pytest
 
+from aislewise.models import baselines
 from aislewise.models.baselines import MeanBaseline, fit_mean, fit_offsets
 from aislewise.models.choices import fit_model
 from aislewise.models.factors import fit_implicit_ranker, fit_rating_factors
+from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.plans.factorize import factorize
 from aislewise.queries.inputs import CORE, SCALED_INTERACTIONS, log_path, split_sql
 from aislewise.queries.learning import bias_baseline, train_implicit_ranker
@@ -145,3 +147,13 @@ def test_implicit_ranker_beats_popularity_on_held_out_pairs(spark, medium_shop):
 
     by_popularity = mean_auc(lambda _: items["n_train"].to_numpy())
     assert mean_auc(lambda user: item_vectors @ users["vec"][user]) > by_popularity + 0.05
+
+
+def test_offsets_too_many_to_broadcast_are_not_joined_to_the_pairs(spark, as_if_large, monkeypatch):
+    training = [*skewed_triples(), *((7, item, item % 2) for item in range(100))]
+    pairs = [(7, 0), (7, 99), (2, 3), (999, 0)]
+    with settings(spark, {BROADCAST_BYTES: 300}), monkeypatch.context() as patched:
+        patched.delattr(baselines, "lookup")
+        model = fit_offsets(rated(spark, training))
+    scored = [row[-1] for row in tuples(model.transform(rated(spark, pairs)))]
+    assert scored == pytest.approx(exact_offset_predictions(training, pairs), abs=0.001)
