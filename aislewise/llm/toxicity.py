@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aislewise.llm.corpus import fetch_distinct, is_sampled
 from aislewise.llm.descent import sigmoid
 from aislewise.llm.language import LanguageModel
-from aislewise.llm.tasks import Shared, chunks, per_text, valid_text
+from aislewise.llm.tasks import Shared, chunks, per_text, release_driver_memory, valid_text
 from aislewise.llm.text_cnn import CnnSettings, Encoded, TextCnn, train_cnn
 from aislewise.sources.scratch import materialize
 
@@ -80,6 +80,7 @@ def fit_toxicity(
     in_sample = _in_sample(stored.df, sample_rows, sample_bytes)
     strings, labels = _fetch(stored.df.where(in_sample))
     if 0 < labels.sum() < len(labels):
+        release_driver_memory(labelled.sparkSession)
         model = ToxicityModel(train_cnn(strings, labels, settings), languages)
         of_others = _histogram(model, stored.df.where(~in_sample))
         model = _calibrated(model, chain(of_others, _out_of_fold(model, strings, labels, folds)))

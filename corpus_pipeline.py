@@ -18,7 +18,7 @@ from aislewise.llm.language import fit_languages, keep_identified
 from aislewise.llm.packing import pack_documents, piece_digests
 from aislewise.llm.queries import BYTE_TOKENIZER, END_ID
 from aislewise.llm.shingles import Similarity
-from aislewise.llm.tasks import release_executor_memory
+from aislewise.llm.tasks import release_driver_memory, release_executor_memory
 from aislewise.llm.tokenizing import tokenizer_file
 from aislewise.llm.toxicity import drop_toxic, fit_toxicity
 from aislewise.session import build_session
@@ -43,6 +43,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Long texts are scored whole, a null text as the empty one, and repeated rows alike; in training,
     repeats count once. Null labels are ignored, and without labels all stay.
     """
+    release_driver_memory(spark)
     labelled = corpus.labelled_texts(docs, corpus.load(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, fit_toxicity(labelled, fit_languages(docs)))
 
@@ -53,6 +54,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Long texts are compared whole, and a tie with the threshold links. Null and empty texts all
     stay.
     """
+    release_driver_memory(spark)
     release_executor_memory(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
@@ -63,6 +65,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Long texts are searched to their end, a tie with a limit is a leak, and repeated rows fare
     alike. Null and empty texts stay, as all do without items of at least eight words.
     """
+    release_driver_memory(spark)
     return drop_contaminated(docs, as_completions(corpus.load(spark, sf_dir, "benchmark")))
 
 
@@ -72,6 +75,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end id alone, a repeated row is packed each time, and pieces of tied
     length are placed in `doc_id` order.
     """
+    release_driver_memory(spark)
     release_executor_memory(spark)
     return piece_digests(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=END_ID))
 

@@ -1,3 +1,6 @@
+import gc
+import weakref
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +83,17 @@ def test_stopped_run_goes_on_at_its_unfinished_stage(spark, tmp_path, monkeypatc
         corpus_pipeline.run_into(spark, other, output)
     with pytest.raises(ValueError, match="overlaps"):
         corpus_pipeline.run_into(spark, folder, f"{folder}/output")
+
+
+def test_stage_begins_by_collecting_what_earlier_ones_left_in_memory(spark, tmp_path):
+    folder = write_corpus(spark, str(tmp_path))
+    docs = corpus.load(spark, folder, "documents")
+    gc.disable()
+    try:
+        leftover = Stopped()
+        leftover.cycle, watched = leftover, weakref.ref(leftover)
+        del leftover
+        corpus_pipeline.decontaminate(spark, docs, folder)
+        assert watched() is None
+    finally:
+        gc.enable()
