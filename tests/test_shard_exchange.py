@@ -1,15 +1,20 @@
 """What the shards of a fit keep to themselves, send each other and leave on disk."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from aislewise.functions.parcels import pack, unpack
-from aislewise.models.sharding import ShardedRows, parameter_rows
+from aislewise.models.layers import DenseLayers
+from aislewise.models.shard_tasks import Copies, Shard, _Side
+from aislewise.models.sharding import ShardedRows, StartingParameters, parameter_rows
 from aislewise.models.training import train_further
+from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.sources import files
 from tests.support import random_network, rated
+from tests.support import settings as session_settings
 from tests.test_training import QUICK, assert_same_network, planted
 
 
@@ -36,3 +41,39 @@ def test_a_store_that_tasks_cannot_open_gives_the_same_network(spark, monkeypatc
     on_mount, _ = train_further(network, rows, settings)
     monkeypatch.setattr(files, "mounted_path", lambda *_: None)
     assert_same_network(train_further(network, rows, settings)[0], on_mount)
+
+
+def test_shards_read_mapped_starting_vectors_and_reach_the_same_network(spark):
+    network, _, _ = random_network(spark, 41, 23)
+    rows, settings = planted(spark, 300), replace(QUICK, epochs=2)
+    joined, _ = train_further(network, rows, settings)
+    with session_settings(spark, {BROADCAST_BYTES: 1000}):
+        source = StartingParameters(parameter_rows(network))
+        assert list(source.mapped) == ["user", "item"] and source.joined.df.isEmpty()
+        assert_same_network(train_further(network, rows, settings)[0], joined)
+
+
+def test_an_unstretched_step_passes_through_the_layers_once(monkeypatch):
+    generator, forward, passes = np.random.default_rng(0), DenseLayers._forward, []
+    sides = [
+        _Side.from_contents(np.arange(len(v)), np.ones(len(v)), np.zeros(len(v), bool), v)
+        for v in (*generator.normal(size=(2, 9, 4)), *DenseLayers.seeded(4, 0))
+    ]
+    slots, numbers = generator.integers(9, size=(2, 96)), np.arange(96)
+    shard = Shard(0, 0, numbers, slots, np.ones(96), np.zeros(96, bool), sides)
+    monkeypatch.setattr(DenseLayers, "_forward", lambda *given: passes.append(1) or forward(*given))
+    shard.train(numbers, QUICK, 0)
+    assert len(passes) == shard.steps == 3
+
+
+def test_averaging_is_exact_and_needs_less_memory_than_the_copies():
+    generator, n = np.random.default_rng(0), 20_000
+    ids, weights = np.sort(generator.geometric(0.04, n)), generator.random(n)
+    numbers = generator.standard_normal((n, 64), np.float32)
+    tracemalloc.start()
+    means = Copies("item", np.arange(n), ids, weights, numbers).averaged(n).numbers
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    starts = np.unique(ids, return_index=True)[1]
+    sums, totals = (np.add.reduceat(terms * weights[:, None], starts) for terms in (numbers, 1))
+    assert peak < numbers.nbytes and means.tobytes() == (sums / totals).astype("f").tobytes()
