@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from aislewise.models.store import ModelStore
 from aislewise.operators import mapped
 from aislewise.operators.joins import BROADCAST_BYTES, KeyedTable
 from tests.support import plan_of, random_network, rated, settings, tuples
@@ -31,3 +32,13 @@ def test_scoring_joins_only_the_larger_side(spark):
             assert "hashpartitioning(item_id" not in plan_of(scored) and tuples(scored) == rows
         with pytest.raises(PySparkException, match="No vector for user"):
             network.transform(rated(spark, [(1, 22)]), on_missing="fail").count()
+
+
+def test_scoring_with_buckets_shuffles_no_pair_that_has_a_vector(spark, tmp_path):
+    (network, _, _), store = random_network(spark, 30, 20), ModelStore(spark, str(tmp_path))
+    pairs = rated(spark, [(n % 33, n % 23) for n in range(200)])
+    store.save(1, network, buckets=4)
+    expected = tuples(network.transform(pairs))
+    with settings(spark, {BROADCAST_BYTES: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        scored = store.load(1).transform(pairs)
+        assert "hashpartitioning(item_id" not in plan_of(scored) and tuples(scored) == expected

@@ -10,10 +10,10 @@ from aislewise.functions.parcels import pack, unpack
 from aislewise.models.layers import DenseLayers
 from aislewise.models.shard_tasks import Copies, Shard, _Side
 from aislewise.models.sharding import ShardedRows, StartingParameters, parameter_rows
-from aislewise.models.training import train_further
+from aislewise.models.training import train_further, train_parameters
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.sources import files
-from tests.support import random_network, rated
+from tests.support import random_network, rated, tuples
 from tests.support import settings as session_settings
 from tests.test_training import QUICK, assert_same_network, planted
 
@@ -77,3 +77,12 @@ def test_averaging_is_exact_and_needs_less_memory_than_the_copies():
     starts = np.unique(ids, return_index=True)[1]
     sums, totals = (np.add.reduceat(terms * weights[:, None], starts) for terms in (numbers, 1))
     assert peak < numbers.nbytes and means.tobytes() == (sums / totals).astype("f").tobytes()
+
+
+def test_a_single_pass_stores_no_shard_and_gives_the_same_parameters(spark, monkeypatch):
+    start, rows = parameter_rows(random_network(spark, 300, 200)[0]), planted(spark, 300)
+    data = ShardedRows(rows.withColumn("held_out", F.lit(False)), QUICK.shards)
+    expected = data.parameters(data.train_epoch(data.start(start).df, 5, QUICK).df).df
+    monkeypatch.delattr(ShardedRows, "start")
+    trained, _ = train_parameters(start, rows, replace(QUICK, epochs=1), epochs_done=4)
+    assert tuples(trained) == tuples(expected)
