@@ -4,15 +4,18 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aislewise.functions.parcels import pack, unpack
+from aislewise.models import sharding
 from aislewise.models.layers import DenseLayers
-from aislewise.models.shard_tasks import Copies, Shard, _Side
+from aislewise.models.shard_tasks import PARAMETER_SCHEMA, Copies, Shard, _Side
 from aislewise.models.sharding import ShardedRows, StartingParameters, parameter_rows
-from aislewise.models.training import train_further, train_parameters
+from aislewise.models.training import train_further, train_into, train_parameters
 from aislewise.operators.joins import BROADCAST_BYTES
 from aislewise.sources import files
+from aislewise.sources.commits import HashedTable
 from tests.support import random_network, rated, tuples
 from tests.support import settings as session_settings
 from tests.test_training import QUICK, assert_same_network, planted
@@ -86,3 +89,20 @@ def test_a_single_pass_stores_no_shard_and_gives_the_same_parameters(spark, monk
     monkeypatch.delattr(ShardedRows, "start")
     trained, _ = train_parameters(start, rows, replace(QUICK, epochs=1), epochs_done=4)
     assert tuples(trained) == tuples(expected)
+
+
+@pytest.mark.parametrize("fan_in", [2, 1024])
+def test_the_merge_fills_the_files_of_a_hashed_table(spark, tmp_path, monkeypatch, fan_in):
+    monkeypatch.setattr(sharding, "FAN_IN", fan_in)
+    start, rows = parameter_rows(random_network(spark, 41, 23)[0]), planted(spark, 300)
+    settings = replace(QUICK, epochs=1)
+    expected, _ = train_parameters(start, rows, settings)
+    table = HashedTable(spark, str(tmp_path), PARAMETER_SCHEMA, ["side", "id"], rows_per_file=50)
+    table.commit(0, train_into(table.planned(0, 129), start, rows, settings))
+    assert len([*tmp_path.glob("commit-*/part-*")]) == 3
+    assert tuples(table.read()) == tuples(expected)
+    assert tuples(table.fetch(expected.where("id = 40"))) == tuples(expected.where("id = 40"))
+
+    table.planned(1, 129)
+    with pytest.raises(Exception, match="not in its layout"):
+        table.commit(1, expected.coalesce(1))
