@@ -8,9 +8,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from aislewise.operators import ordering
 from aislewise.plans.ingest import audit, export_csv, load_csv
 from aislewise.plans.prepare import prepare
 from aislewise.plans.reports import explore
+from aislewise.sources import csv_records
 from aislewise.sources.csv_records import read_records
 from aislewise.sources.event_log import read_event_log
 from aislewise.sources.tables import load_table, table_path
@@ -109,3 +111,31 @@ def test_exported_log_reads_back_in_order(spark, odd_shop, tmp_path):
     assert len(parts) > 1 and pd.concat(map(pd.read_csv, parts))["row_id"].is_monotonic_increasing
     with pytest.raises(FileExistsError):
         export_csv(spark, table_path(odd_shop, "visitor_events"), f"{tmp_path}/files")
+
+
+def test_lines_are_joined_where_they_are_read(spark, tmp_path, monkeypatch):
+    materialize, stored = csv_records.materialize, []
+
+    def watched(rows, **metrics):
+        stored.append(materialize(rows, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_records, "materialize", watched)
+    records = [f'{n},1,"a\r\n\n{n}",view,2' for n in range(50)]
+    found = read_records(spark, file_of(tmp_path, "\n".join([HEADER, *records])))
+    assert tuples(found, "line_no", "line_text") == [(1, HEADER), *zip(range(2, 152, 3), records)]
+    # Only the first record's three lines wait for the split's start to be settled.
+    assert [table.count for table in stored] == [53, 3, 1]
+
+
+def test_oversized_record_in_the_middle_of_a_split_is_refused(spark, tmp_path):
+    path = file_of(tmp_path, 'a,b\n1,"x"\n2,"' + "y\n" * 60 + '"\n3,z\n')
+    with pytest.raises(ValueError, match="record in line 3 of log.csv has 125 bytes"):
+        read_records(spark, path, record_bytes=124)
+
+
+def test_positions_with_gaps_are_numbered_across_blocks_and_files(spark):
+    rows = spark.range(300).selectExpr("string(id % 11) AS file", "id * id * 7 AS line")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = tuples(ordering.number_by_position(rows, "file", "line", "number"))
+    assert numbered == [(*row, number) for number, row in enumerate(tuples(rows))]
