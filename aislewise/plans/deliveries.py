@@ -78,7 +78,7 @@ class EventStore:
         if not self.core.has_commit(number):
             rows = interactions(self.log.read(before=number + 1))
             with scratch_scope(self.core.spark):
-                self.core.commit(number, k_core(rows, self.k))
+                self.core.commit(number, k_core(rows, self.k, read_once=True))
         return self.core.changes(number)
 
 

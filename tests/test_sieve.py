@@ -1,9 +1,11 @@
-"""Rows that cannot match are set aside before a join shuffles them."""
+"""Rows that cannot match, or that are in place already, stay out of shuffles."""
 
 import pytest
 
 from aislewise.operators.joins import BROADCAST_BYTES, sieve
-from tests.support import random_network, settings, tuples, values
+from aislewise.plans.deliveries import EventStore
+from aislewise.sources import commits
+from tests.support import events, plan_of, random_network, settings, tuples, values
 
 
 @pytest.mark.parametrize("limit, most_passing", [(10**6, 1600), (2000, 5000), (-1, 10_000)])
@@ -22,3 +24,30 @@ def test_large_model_keeps_exactly_the_vectors_that_are_not_replaced(spark):
     expected = tuples(older.table.where("side = 'user' AND id >= 280").union(newer))
     with settings(spark, {BROADCAST_BYTES: 4000}):
         assert tuples(older.overlaid_with(newer).table) == expected
+
+
+def test_delivery_too_large_to_broadcast_replaces_exactly_its_rows(spark, tmp_path):
+    log = {n: (n, 0, n % 7, "view", 1) for n in range(900)}
+    delivered = {n: (n, n % 2, n % 7, "view", 1) for n in range(0, 1000, 5)}
+    store = EventStore(spark, str(tmp_path))
+    store.start_from(events(spark, list(log.values())))
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        changes = store.merge(events(spark, list(delivered.values())))
+        merged = store.log.read()
+    assert values(changes, "row_id") == [n for n, row in delivered.items() if row != log.get(n)]
+    assert "bit_or" in plan_of(merged) and tuples(merged) == sorted((log | delivered).values())
+
+
+@pytest.mark.parametrize("key, is_shuffled", [("id * 3", False), ("xxhash64(id)", True)])
+def test_only_rows_out_of_order_are_shuffled(spark, tmp_path, monkeypatch, key, is_shuffled):
+    write_table, plans = commits.write_table, []
+
+    def watched(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(commits, "write_table", watched)
+    table = commits.UpsertTable(spark, str(tmp_path), "key bigint", ["key"], clustered=True)
+    table.commit(0, spark.range(0, 500_000, 1, 4).selectExpr(f"{key} AS key"))
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+    assert table.read().count() == 500_000
