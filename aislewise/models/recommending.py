@@ -1,5 +1,7 @@
 """Lists of items for users, and reports on whom and what those lists reach."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def rank_candidates(
     """The `k` best-scored distinct candidates of each request and user that can be scored."""
     request = ["request_id", "user_id"]
     distinct = candidates.select(*request, "item_id").distinct()
+    network = replace(network, embeddings=network.embeddings.likely_needed(candidates, "user"))
     scored = network.transform(distinct, "score", on_missing="drop")
     ranked = top_k(scored, [without_noise("score").desc(), "item_id"], k, by=request)
     return ranked.select(*request, "rank", "item_id", "score")

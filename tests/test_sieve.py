@@ -2,6 +2,8 @@
 
 import pytest
 
+from aislewise.models.embeddings import Embeddings
+from aislewise.models.recommending import rank_candidates
 from aislewise.operators.joins import BROADCAST_BYTES, sieve
 from aislewise.plans.deliveries import EventStore
 from aislewise.sources import commits
@@ -51,3 +53,19 @@ def test_only_rows_out_of_order_are_shuffled(spark, tmp_path, monkeypatch, key,
     table.commit(0, spark.range(0, 500_000, 1, 4).selectExpr(f"{key} AS key"))
     assert ["Exchange" in plan for plan in plans] == [is_shuffled]
     assert table.read().count() == 500_000
+
+
+def test_ranking_leaves_out_the_vectors_of_users_without_a_request(spark, monkeypatch):
+    (network, _, _), attach, counts = random_network(spark, 500, 30), Embeddings.attach, []
+    columns = "id % 9 AS request_id", "nullif(id % 9 * 70, 0) AS user_id", "id % 32 AS item_id"
+    candidates = spark.range(400).selectExpr(*columns)
+    expected = tuples(rank_candidates(network, candidates))
+
+    def watched(embeddings, *arguments):
+        counts.append(embeddings.counts["user"])
+        return attach(embeddings, *arguments)
+
+    monkeypatch.setattr(Embeddings, "attach", watched)
+    with settings(spark, {BROADCAST_BYTES: 200}):
+        assert tuples(rank_candidates(network, candidates)) == expected and len(expected) == 70
+    assert max(counts) < 50
